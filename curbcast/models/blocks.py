@@ -40,6 +40,7 @@ class TrainingBlocks:
     """Cached training rows, as one row of raw numbers per Arrow batch."""
 
     packed: DataFrame
+    partitions: int
 
     def total(self, summarize: Callable[[int, Iterator[Block]], np.ndarray]) -> np.ndarray:
         """Call `summarize(partition number, blocks)` on every partition and add up the resulting vectors.
@@ -52,7 +53,7 @@ class TrainingBlocks:
             yield from _partial_sum(part, summarize(part, _unpack(batches))).to_batches()
 
         partials = self.packed.mapInArrow(summarize_partition, _PARTIAL_SUMS)
-        remaining = self.packed.rdd.getNumPartitions()
+        remaining = self.partitions
         while remaining > FAN_IN:
             remaining = -(-remaining // FAN_IN)
             grouped = partials.withColumn("group", F.expr(f"part div {FAN_IN}")).repartition(remaining, "group")
@@ -65,7 +66,7 @@ def training_blocks(rows: DataFrame, features: str, label: str) -> Iterator[Trai
     """Pack an array column and its label into blocks, cached for the length of a `with` block."""
     selected = rows.select(F.col(features).cast("array<double>"), F.col(label).cast("double"))
     with cached(selected.mapInArrow(_pack, "inputs binary, labels binary")) as packed:
-        yield TrainingBlocks(packed)
+        yield TrainingBlocks(packed, packed.rdd.getNumPartitions())
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,7 +8,6 @@ reweighted least squares. Each iteration is one pass in which the executors add
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 from functools import partial
 
@@ -26,8 +25,14 @@ from curbcast.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Residuals closer than this to a corner of the loss are weighted as if they were this far away.
-_CORNER_WIDTH = 1e-3
+# Landmarks are picked from a random sample that is this many times their number.
+_CANDIDATES_PER_LANDMARK = 8
+
+# Residuals within this share of the mean loss of one of its corners are weighted as if they were that far away.
+_CORNER_SHARE, _NARROWEST_CORNER = 0.03, 1e-3
+
+# Each least-squares solution is overshot by this factor. Anything below 2 still descends, and it halves the passes.
+_OVERSHOOT = 1.9
 
 # Directions in which the landmarks hardly differ are left out, relative to the strongest one.
 _WEAKEST_DIRECTION = 1e-8
@@ -55,16 +60,17 @@ class KernelSVR(SavableStage, Estimator, HasFeaturesCol, HasLabelCol, HasPredict
     gamma = setting("gamma", "kernel width; if unset, 1 / (inputs * variance of all values)", TypeConverters.toFloat)
     numLandmarks = setting("numLandmarks", "how many training rows carry a kernel", TypeConverters.toInt)
 
-    defaults = {"cost": 1.0, "epsilon": 0.1, "numLandmarks": 400, "maxIter": 40, "tol": 1e-3, "seed": SEED}
+    defaults = {"cost": 1.0, "epsilon": 0.1, "numLandmarks": 256, "maxIter": 40, "tol": 1e-3, "seed": SEED}
 
     def _fit(self, dataset: DataFrame) -> KernelSVRModel:
-        features = self.getFeaturesCol()
-        drawn = sample_exact(dataset.select(features), self.getOrDefault(self.numLandmarks), [features], self.getSeed())
-        landmarks = np.array([inputs for (inputs,) in drawn.collect()], np.float64)
-        if not len(landmarks):
+        features, wanted = self.getFeaturesCol(), self.getOrDefault(self.numLandmarks)
+        drawn = sample_exact(dataset.select(features), wanted * _CANDIDATES_PER_LANDMARK, [features], self.getSeed())
+        candidates = np.array([inputs for (inputs,) in drawn.collect()], np.float64)
+        if not len(candidates):
             raise ValueError("There are no rows to train on.")
         with training_blocks(dataset, features, self.getLabelCol()) as blocks:
-            gamma = self.getOrDefault(self.gamma) if self.isSet(self.gamma) else _scaled_gamma(blocks, landmarks)
+            gamma = self.getOrDefault(self.gamma) if self.isSet(self.gamma) else _scaled_gamma(blocks)
+            landmarks = _pick_landmarks(candidates, wanted, gamma, self.getSeed())
             weights, objectives = self._minimize(blocks, landmarks, gamma)
         return KernelSVRModel(
             featuresCol=features,
@@ -80,17 +86,18 @@ class KernelSVR(SavableStage, Estimator, HasFeaturesCol, HasLabelCol, HasPredict
         whitening = _whitening(landmarks, gamma)
         size, directions = whitening.shape
         penalized = np.append(np.ones(directions - 1), 0.0)
-        position, objectives = np.zeros(directions), []
-        for _ in range(self.getMaxIter()):
-            summarize = partial(_normal_equations, landmarks, gamma, whitening @ position, epsilon)
-            (loss,), target, gram = np.split(blocks.total(summarize), [1, 1 + size])
-            previous = objectives[-1] if objectives else math.inf
+        position, corner_width, objectives = np.zeros(directions), _NARROWEST_CORNER, []
+        for iteration in range(self.getMaxIter()):
+            summarize = partial(_normal_equations, landmarks, gamma, whitening @ position, epsilon, corner_width)
+            (rows, loss), target, gram = np.split(blocks.total(summarize), [2, 2 + size])
             objectives.append(0.5 * penalized @ position**2 + cost * loss)
             curvature = np.diag(penalized) + cost * whitening.T @ gram.reshape(size, size) @ whitening
-            position = np.linalg.solve(curvature, cost * whitening.T @ target)
-            if previous - objectives[-1] <= self.getTol() * objectives[-1]:
+            solution = np.linalg.solve(curvature, cost * whitening.T @ target)
+            if iteration and objectives[-2] - objectives[-1] <= self.getTol() * objectives[-1]:
                 break
-        return whitening @ position, objectives
+            position += (_OVERSHOOT if iteration else 1) * (solution - position)
+            corner_width = max(_CORNER_SHARE * loss / rows, _NARROWEST_CORNER)
+        return whitening @ solution, objectives
 
 
 def kernel_basis(inputs: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarray:
@@ -103,6 +110,22 @@ def kernel_basis(inputs: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.
     return np.exp(basis, out=basis)
 
 
+def _pick_landmarks(candidates: np.ndarray, wanted: int, gamma: float, seed: int) -> np.ndarray:
+    """Draw each landmark in proportion to how badly the earlier ones explain it (Chen et al., 2022).
+
+    This also places some among rare rows, such as those of the busiest zones, which a plain sample would miss.
+    """
+    random, picked = np.random.default_rng(seed), []
+    unexplained, factors = np.ones(len(candidates)), np.zeros((0, len(candidates)))
+    while len(picked) < wanted and unexplained.max() > _WEAKEST_DIRECTION:
+        pick = random.choice(len(candidates), p=unexplained / unexplained.sum())
+        rest = kernel_basis(candidates, candidates[[pick]], gamma)[:, 0] - factors[:, pick] @ factors
+        factors = np.vstack([factors, rest / np.sqrt(unexplained[pick])])
+        unexplained = np.maximum(unexplained - factors[-1] ** 2, 0.0)
+        picked.append(pick)
+    return candidates[picked]
+
+
 def _whitening(landmarks: np.ndarray, gamma: float) -> np.ndarray:
     """The map to kernel weights from coordinates in which the penalty is a plain sum of squares."""
     strengths, directions = np.linalg.eigh(kernel_basis(landmarks, landmarks, gamma)[:, :-1])
@@ -112,30 +135,37 @@ def _whitening(landmarks: np.ndarray, gamma: float) -> np.ndarray:
     return whitening
 
 
-def _scaled_gamma(blocks: TrainingBlocks, landmarks: np.ndarray) -> float:
+def _scaled_gamma(blocks: TrainingBlocks) -> float:
     def moments(_: int, partition: Iterator[Block]) -> np.ndarray:
-        return sum((np.array([x.size, x.sum(), np.square(x).sum()]) for x, _ in partition), np.zeros(3))
+        return sum((np.array([len(x), x.size, x.sum(), np.square(x).sum()]) for x, _ in partition), np.zeros(4))
 
-    count, total, squares = blocks.total(moments)
-    variance = squares / count - (total / count) ** 2
-    return 1 / (landmarks.shape[1] * variance) if variance > 0 else 1.0
+    rows, values, total, squares = blocks.total(moments)
+    variance = squares / values - (total / values) ** 2
+    return rows / (values * variance) if variance > 0 else 1.0
 
 
 def _normal_equations(
-    landmarks: np.ndarray, gamma: float, weights: np.ndarray, epsilon: float, _: int, partition: Iterator[Block]
+    landmarks: np.ndarray,
+    gamma: float,
+    weights: np.ndarray,
+    epsilon: float,
+    corner_width: float,
+    _: int,
+    partition: Iterator[Block],
 ) -> np.ndarray:
-    """A partition's loss at `weights`, and the least-squares problem that touches the loss there from above.
+    """A partition's rows, its loss at `weights`, and the least-squares problem that touches the loss there from above.
 
     The loss of a residual r is (|r - epsilon| + |r + epsilon|) / 2 - epsilon, and each absolute value lies under
     the parabola that meets it at the current residual.
     """
-    loss, target, gram = 0.0, np.zeros(len(weights)), np.zeros((len(weights), len(weights)))
+    rows, loss, target, gram = 0, 0.0, np.zeros(len(weights)), np.zeros((len(weights), len(weights)))
     for inputs, labels in partition:
         basis = kernel_basis(inputs, landmarks, gamma)
         residuals = labels - basis @ weights
-        upper, lower = (0.5 / np.maximum(np.abs(residuals - corner), _CORNER_WIDTH) for corner in (epsilon, -epsilon))
+        upper, lower = (0.5 / np.maximum(np.abs(residuals - corner), corner_width) for corner in (epsilon, -epsilon))
+        rows += len(labels)
         loss += np.maximum(np.abs(residuals) - epsilon, 0.0).sum()
         target += (upper * (labels - epsilon) + lower * (labels + epsilon)) @ basis
         basis *= np.sqrt(upper + lower)[:, None]
         gram += basis.T @ basis
-    return np.concatenate([[loss], target, gram.ravel()])
+    return np.concatenate([[rows, loss], target, gram.ravel()])

@@ -17,9 +17,6 @@ ship_with_tasks(__name__)
 # Adam's published decay rates and its guard against dividing by zero.
 _MEAN_DECAY, _SQUARE_DECAY, _GUARD = 0.9, 0.999, 1e-8
 
-# A short block is cut into smaller batches, down to the smallest, so that a pass still makes this many updates.
-_MIN_UPDATES, _SMALLEST_BATCH = 100, 8
-
 
 @dataclass(frozen=True)
 class Network:
@@ -115,10 +112,9 @@ class LocalTraining:
 
     def _train(self, state: np.ndarray, inputs: np.ndarray, labels: np.ndarray) -> float:
         weights, mean, square = state[1:].reshape(3, -1)
-        size = min(self.batch_size, max(_SMALLEST_BATCH, len(labels) // _MIN_UPDATES))
         total_error = 0.0
-        for start in range(0, len(labels), size):
-            batch = slice(start, start + size)
+        for start in range(0, len(labels), self.batch_size):
+            batch = slice(start, start + self.batch_size)
             error, gradient = self.network.gradient(weights, inputs[batch], labels[batch], self.penalty)
             total_error += error
             state[0] += 1

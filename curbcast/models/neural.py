@@ -35,6 +35,13 @@ from curbcast.models.stage import MatrixRegressionModel, SavableStage, setting
 
 log = logging.getLogger(__name__)
 
+# Short partitions use smaller batches, down to the smallest, so that a pass still makes this many updates.
+_UPDATES_PER_PASS, _SMALLEST_BATCH = 100, 8
+
+# An average of n partitions moves about 1/n as far as a pass over all rows in a row would. Carrying a share of each
+# move over into the next pass makes up for that (Chen and Huo, 2016); this is the largest share.
+_MOST_CARRIED_OVER = 0.8
+
 
 class NeuralRegressionModel(MatrixRegressionModel):
     """A fitted network of rectified linear units, with the record of its training."""
@@ -113,12 +120,13 @@ class NeuralRegressor(
         if not rows:
             raise ValueError("There are no rows to train on.")
         mean = total / rows
+        batch_size = max(_SMALLEST_BATCH, int(rows / blocks.partitions / _UPDATES_PER_PASS))
         return LocalTraining(
             network=Network([round(values / rows), *self.getOrDefault(self.hiddenLayers), 1]),
             label_mean=mean,
             label_scale=math.sqrt(max(squares / rows - mean**2, 0.0)) or 1.0,
             holdout=self.getOrDefault(self.holdout),
-            batch_size=self.getOrDefault(self.batchSize),
+            batch_size=min(batch_size, self.getOrDefault(self.batchSize)),
             step_size=self.getStepSize(),
             penalty=self.getRegParam(),
             seed=self.getSeed(),
@@ -130,13 +138,17 @@ def _passes(blocks: TrainingBlocks, training: LocalTraining) -> Iterator[tuple[n
 
     The job that trains one pass first scores the result of the one before, which halves the number of jobs.
     """
-    state, previous_mse = training.initial_state(), None
+    carried_over = min(_MOST_CARRIED_OVER, 1 - 1 / blocks.partitions)
+    state, previous_average, previous_mse = training.initial_state(), None, None
     for epoch in count():
         sums = blocks.total(partial(training.run_pass, state, epoch))
         held_rows, held_total, held_squares, held_error, trained_rows, trained_error = sums[:6]
         if not trained_rows:
             raise ValueError("There are too few rows to hold some out and train on the rest.")
+        scored, state = state, sums[6:] / trained_rows
+        average = training.weights_of(state).copy()
         if epoch:
             spread = held_squares - held_total**2 / held_rows
-            yield training.weights_of(state), previous_mse, 1 - held_error / (spread if spread > 1e-9 else held_rows)
-        state, previous_mse = sums[6:] / trained_rows, trained_error / trained_rows * training.label_scale**2
+            yield training.weights_of(scored), previous_mse, 1 - held_error / (spread if spread > 1e-9 else held_rows)
+            training.weights_of(state)[:] += carried_over * (average - previous_average)
+        previous_average, previous_mse = average, trained_error / trained_rows * training.label_scale**2

@@ -58,7 +58,9 @@ class ModelRegistry:
             found.append(ModelVersion(**json.loads(files.read_text(self.spark, card))))
         return found
 
-    def register(self, model: PipelineModel, name: str, trained_until: int, train_rows: int, reason: str) -> ModelVersion:
+    def register(
+        self, model: PipelineModel, name: str, trained_until: int, train_rows: int, reason: str
+    ) -> ModelVersion:
         """Save a model as the next version. Its description is written last, so a half-saved one is never listed."""
         entry = ModelVersion(len(self.versions()) + 1, name, trained_until, train_rows, reason)
         save_model(model, self.path_of(entry.version))
@@ -71,10 +73,10 @@ class ModelRegistry:
             raise LookupError(f"There is no version {version} in {self.folder}")
         files.write_text(self.spark, self._pointer, str(version))
 
-    def deployed(self) -> ModelVersion | None:
-        """The version that was promoted last, if any."""
+    def deployed(self) -> ModelVersion:
+        """The version that was promoted last."""
         if not files.exists(self.spark, self._pointer):
-            return None
+            raise LookupError(f"No model is deployed in {self.folder}")
         return self.versions()[int(files.read_text(self.spark, self._pointer)) - 1]
 
     @property

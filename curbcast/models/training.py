@@ -6,7 +6,7 @@ import math
 from collections.abc import Mapping, Sequence
 from itertools import chain
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +30,9 @@ ROWS_PER_PARTITION = 250_000
 # A small table is still spread over this many partitions, as long as each gets the least number of rows.
 _SMALL_TABLE_PARTITIONS, _LEAST_ROWS = 8, 1_000
 
+# With fewer rows, a tree's resample may come out empty, and that tree would predict 0.
+_LEAST_ROWS_TO_RESAMPLE = 30
+
 _SCORES = "model string, split string, row_count long, rmse double, mae double, r2 double"
 
 
@@ -61,10 +64,7 @@ def fit_models(specs: Sequence[ModelSpec], train: DataFrame) -> list[PipelineMod
                 raise ValueError(f"There are no usable rows to train {spec.name} on.")
             encoding = fit_encoding(rows, _workable_encoding(spec, categories, usable_rows), spec.inputs, zone_index)
             encoded = encoding.transform(rows).select(FEATURES, COUNT)
-            regressor = spec.regressor(featuresCol=FEATURES, labelCol=COUNT, **spec.settings)
-            if spec.grows_trees:
-                regressor.setMaxBins(max(regressor.getMaxBins(), _largest_category(encoded)))
-            return PipelineModel([*encoding.stages, regressor.fit(encoded)])
+            return PipelineModel([*encoding.stages, _regressor_for(spec, encoded, usable_rows).fit(encoded)])
 
         return run_concurrently(spark, fit, specs)
 
@@ -101,6 +101,11 @@ def _workable_encoding(spec: ModelSpec, categories: int, usable_rows: int) -> En
     return Encoding.TREE if categories > MAX_CATEGORY_SIZE else spec.encoding
 
 
-def _largest_category(encoded: DataFrame) -> int:
-    slots = encoded.schema[FEATURES].metadata["ml_attr"].get("attrs", {})
-    return max((len(slot["vals"]) for slot in slots.get("nominal", [])), default=0)
+def _regressor_for(spec: ModelSpec, encoded: DataFrame, usable_rows: int) -> Estimator:
+    regressor = spec.regressor(featuresCol=FEATURES, labelCol=COUNT, **spec.settings)
+    if spec.grows_trees:
+        categories = encoded.schema[FEATURES].metadata["ml_attr"].get("attrs", {}).get("nominal", [])
+        regressor.setMaxBins(max([regressor.getMaxBins(), *(len(category["vals"]) for category in categories)]))
+    if regressor.hasParam("bootstrap") and usable_rows < _LEAST_ROWS_TO_RESAMPLE:
+        regressor.setBootstrap(False)
+    return regressor

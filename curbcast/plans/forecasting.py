@@ -16,6 +16,7 @@ from curbcast.functions.clock import MICROS_PER_HOUR, hours, instant
 from curbcast.models.catalog import NEXT_HOUR_FOREST, ModelSpec
 from curbcast.models.registry import load_model, save_model
 from curbcast.models.training import fit_model
+from curbcast.operators.allocation import allocate_fleet, zone_workload
 from curbcast.operators.features import add_clock_history, calendar_features
 from curbcast.operators.panel import fill_gaps, recorded_hours
 from curbcast.plans.serving import predict_pickups
@@ -72,3 +73,8 @@ def forecast_next_hour(history: DemandHistory, model_path: str, output: str) ->
     forecast = predict_pickups(load_model(model_path), history.coming_rows(), *HISTORY_COLUMNS)
     hour = dt.datetime.fromtimestamp(history.coming_hour // 1_000_000, dt.UTC)
     return write_table(forecast, f"{output}/forecast_for={hour:%Y-%m-%dT%H}")
+
+
+def plan_fleet(history: DemandHistory, forecast: DataFrame, fleet_size: int | None = None) -> DataFrame:
+    """Divide a fleet among the zones by an hour's forecast pickups and each zone's usual trip length."""
+    return allocate_fleet(materialize(zone_workload(forecast, history.series), "workload"), fleet_size)

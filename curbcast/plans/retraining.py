@@ -46,9 +46,7 @@ def retrain_if_drifted(
     The new version learns from everything before the test split of the stored `features`. If the newest one already
     has, nothing is trained, so a rerun registers nothing. Returns `compare_versions` either way.
     """
-    if registry.deployed() is None:
-        raise LookupError(f"No model is deployed in {registry.folder}")
-    newest = registry.versions()[-1]
+    newest = _rivals(registry)[-1]
     alerts = drift.where(F.col("drifted") & (F.col("week_start") >= week_start(instant(newest.trained_until))))
     worst = alerts.orderBy(F.desc(F.col("mae") - F.col("past_mae")), "model", "week_start").first()
     if worst and (until := quantile_cuts(features).val_end) > newest.trained_until:
@@ -62,8 +60,7 @@ def compare_versions(registry: ModelRegistry, features: DataFrame) -> DataFrame:
 
     `recommended` marks the one with the lowest mean absolute error; on a tie the older one keeps its place.
     """
-    deployed = registry.deployed()
-    rivals = registry.versions()[deployed.version - 1 :]
+    rivals = _rivals(registry)
     unseen = features.where(F.col(HOUR) >= instant(max(entry.trained_until for entry in rivals)))
 
     def score(entry: ModelVersion) -> Row:
@@ -73,7 +70,12 @@ def compare_versions(registry: ModelRegistry, features: DataFrame) -> DataFrame:
     scores = dict(zip(rivals, run_concurrently(registry.spark, score, rivals)))
     best = min((entry for entry in rivals if scores[entry].mae is not None), key=lambda e: scores[e].mae, default=None)
     rows = (
-        (*astuple(entry), "deployed" if entry == deployed else "candidate", *scores[entry], entry == best)
+        (*astuple(entry), "deployed" if entry == rivals[0] else "candidate", *scores[entry], entry == best)
         for entry in rivals
     )
     return small_table(registry.spark, rows, _COMPARISON)
+
+
+def _rivals(registry: ModelRegistry) -> list[ModelVersion]:
+    deployed = registry.deployed()
+    return [entry for entry in registry.versions() if entry.version >= deployed.version]

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbcast.operators.allocation import allocate_fleet, zone_workload
 from curbcast.plans.demand_run import THREE_MODEL_RUN, run_demand
-from curbcast.plans.forecasting import DemandHistory, forecast_next_hour, train_forecaster
+from curbcast.plans.forecasting import DemandHistory, forecast_next_hour, plan_fleet, train_forecaster
 from curbcast.queries.features import hourly_zone_panel
 from curbcast.sources.tables import table_path
-from curbcast.workspace import materialize, new_folder
+from curbcast.workspace import new_folder
 
 
 def demand_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,8 +32,7 @@ def next_hour_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def driver_allocation_plan(spark: SparkSession, data_dir: str, fleet_size: int | None = None) -> DataFrame:
     """Turn the coming hour's forecasts and each zone's usual trip length into a number of taxi drivers per zone."""
     history = DemandHistory.of(hourly_zone_panel(spark, data_dir))
-    workload = materialize(zone_workload(_forecast(spark, history), history.series), "workload")
-    return allocate_fleet(workload, fleet_size)
+    return plan_fleet(history, _forecast(spark, history), fleet_size)
 
 
 def _forecast(spark: SparkSession, history: DemandHistory) -> DataFrame:

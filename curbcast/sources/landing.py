@@ -15,7 +15,7 @@ from curbcast.sources.parquet import scan_parquet_many
 log = logging.getLogger(__name__)
 
 
-def load_trips(spark: SparkSession, landing: str, schema: StructType = TRIP_SCHEMA) -> DataFrame:
+def load_landed(spark: SparkSession, landing: str, schema: StructType) -> DataFrame:
     """Load every dump at `landing` (a folder, a file or a glob) as one uncleaned table with the declared schema.
 
     Parquet wins: CSV files are read only when there is no Parquet file. Finding neither is an error.
@@ -25,4 +25,9 @@ def load_trips(spark: SparkSession, landing: str, schema: StructType = TRIP_SCHE
         if files:
             log.info("Loading %d %s file(s) from %s", len(files), extension, landing)
             return scan(spark, files, schema)
-    raise FileNotFoundError(f"No trips to load: there is no .parquet or .csv file at {landing}")
+    raise FileNotFoundError(f"Nothing to load: there is no .parquet or .csv file at {landing}")
+
+
+def load_trips(spark: SparkSession, landing: str) -> DataFrame:
+    """The raw trips of all dumps at `landing`."""
+    return load_landed(spark, landing, TRIP_SCHEMA)

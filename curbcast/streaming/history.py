@@ -43,8 +43,8 @@ def next_hour_history(closed: DataFrame) -> DataFrame:
 
 def _per_zone(closed: DataFrame, describe: Describe, described: StructType) -> DataFrame:
     # Zones travel as text: beside a null zone, pandas would turn their ids into floats and round the large ones.
-    hour_number = F.expr("unix_seconds(window_start) div 3600")
-    numbered = closed.select(F.col(ZONE).cast("string"), hour_number.alias(HOUR), COUNT)
+    zone_text = F.coalesce(F.col(ZONE).cast("string"), F.lit(""))
+    numbered = closed.select(zone_text.alias(ZONE), F.expr("unix_seconds(window_start) div 3600").alias(HOUR), COUNT)
     rows = numbered.groupBy(ZONE).applyInPandasWithState(
         partial(_advance, describe),
         StructType([numbered.schema[ZONE], *described]),
@@ -52,7 +52,7 @@ def _per_zone(closed: DataFrame, describe: Describe, described: StructType) -> D
         "append",
         GroupStateTimeout.NoTimeout,
     )
-    return rows.withColumns({ZONE: F.col(ZONE).cast("long"), HOUR: F.timestamp_seconds(F.col(HOUR) * 3600)})
+    return rows.withColumns({ZONE: F.col(ZONE).try_cast("long"), HOUR: F.timestamp_seconds(F.col(HOUR) * 3600)})
 
 
 def _advance(
