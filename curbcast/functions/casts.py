@@ -19,10 +19,10 @@ from pyspark.sql.types import (
 
 from curbcast.functions.numeric import is_finite
 
-# Accepted spellings of whole numbers, decimal numbers and times.
-_WHOLE = r"[+-]?\d+"
-_DECIMAL = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
-_TIME = r"\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(?:\.\d+)?"
+# The characters of whole numbers, decimal numbers and times. Whether they add up to a value is left to the cast.
+_WHOLE = "[-+0-9]+"
+_DECIMAL = "[-+0-9.eE ]+"
+_TIME = "[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:[.][0-9]+)?"
 
 
 def _spelled(text: Column, pattern: str) -> Column:
@@ -38,7 +38,7 @@ def parse_cell(text: Column, target: DataType) -> Column:
     if isinstance(target, IntegralType):
         text = _spelled(text, _WHOLE)
     elif isinstance(target, FractionalType):
-        text = _spelled(text, f" *(?:{_DECIMAL}|NaN) *")
+        text = _spelled(text, f"{_DECIMAL}| *NaN *")
     elif isinstance(target, TimestampType):
         text = _spelled(text, _TIME)
     return text.try_cast(target)

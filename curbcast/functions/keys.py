@@ -17,6 +17,11 @@ def same_values(left: str, right: str, columns: Sequence[str]) -> Column:
     return reduce(operator.and_, (F.expr(f"{left}.`{name}` <=> {right}.`{name}`") for name in columns))
 
 
+def fingerprint(columns: Sequence[str]) -> Column:
+    """A 64-bit hash of the columns. Spark's hash skips nulls, so which columns are null is hashed as well."""
+    return F.xxhash64(*columns, *map(F.isnull, columns))
+
+
 def lottery_number(keys: Sequence[Column | str], seed: int = SEED) -> Column:
     """A uniform number in [0, 1) that depends only on the keys and the seed.
 

@@ -7,6 +7,9 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Adding and then subtracting this leaves the nearest multiple of 2**-24.
+_COARSENER = 1.5 * 2**28
+
 
 def is_finite(value: Column) -> Column:
     """False for NaN and both infinities, null for null. Spark orders NaN above infinity."""
@@ -18,6 +21,16 @@ def nan_as_null(value: Column) -> Column:
     return F.when(~F.isnan(value), value)
 
 
+def steady_sum(value: Column) -> Column:
+    """An aggregate: a sum whose last digits do not depend on the order of the rows.
+
+    Each value is split into a coarse part and a small rest, and for everyday amounts both add up without rounding.
+    A plain sum changes with the partitioning, and that is enough to move a tree's splits from one run to the next.
+    """
+    coarse = (value + _COARSENER) - _COARSENER
+    return F.sum(coarse) + F.nanvl(F.sum(value - coarse), F.lit(0.0))
+
+
 def percent(part: Column, whole: Column) -> Column:
     """`part` as a percentage of `whole`; null if `whole` is 0."""
     return F.try_divide(part * 100.0, whole)

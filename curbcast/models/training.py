@@ -23,12 +23,10 @@ from curbcast.models.encoding import (
 from curbcast.operators.scores import PERSISTENCE, persistence_forecast, regression_metrics
 from curbcast.schema import COUNT, SPLIT, ZONE_HOUR
 from curbcast.session import run_concurrently, small_table
-from curbcast.workspace import cached, shared_root
+from curbcast.workspace import cached, checkpointed
 
-ROWS_PER_PARTITION = 250_000
-
-# A small table is still spread over this many partitions, as long as each gets the least number of rows.
-_SMALL_TABLE_PARTITIONS, _LEAST_ROWS = 8, 1_000
+# Training partitions come in multiples of eight and hold at most this many rows. Only a tiny table gets fewer.
+_PARTITION_STEP, _MOST_ROWS, _LEAST_ROWS = 8, 125_000, 1_000
 
 # With fewer rows, a tree's resample may come out empty, and that tree would predict 0.
 _LEAST_ROWS_TO_RESAMPLE = 30
@@ -43,17 +41,13 @@ def training_layout(train: DataFrame) -> DataFrame:
     random numbers by partition and position, so this layout also gives the same model on any cluster, and the same
     rows in the same order when a lost partition is recomputed.
     """
-    rows = train.count()
-    spread = min(_SMALL_TABLE_PARTITIONS, math.ceil(rows / _LEAST_ROWS))
-    partitions = max(1, spread, math.ceil(rows / ROWS_PER_PARTITION))
+    rows = max(1, train.count())
+    partitions = min(_PARTITION_STEP * math.ceil(rows / _PARTITION_STEP / _MOST_ROWS), math.ceil(rows / _LEAST_ROWS))
     return train.repartition(partitions, *ZONE_HOUR).sortWithinPartitions(F.xxhash64(*ZONE_HOUR), *ZONE_HOUR)
 
 
 def fit_models(specs: Sequence[ModelSpec], train: DataFrame) -> list[PipelineModel]:
     """Fit every candidate, with its encoding, on all of `train` and nothing else. The fits overlap in time."""
-    spark = train.sparkSession
-    # With the shared folder known to the context, MLlib checkpoints the long lineages of its tree ensembles there.
-    shared_root(spark)
     with cached(training_layout(train)) as rows:
         zone_index = fit_zone_index(rows)
         categories = category_size(zone_index)
@@ -63,10 +57,11 @@ def fit_models(specs: Sequence[ModelSpec], train: DataFrame) -> list[PipelineMod
             if not usable_rows:
                 raise ValueError(f"There are no usable rows to train {spec.name} on.")
             encoding = fit_encoding(rows, _workable_encoding(spec, categories, usable_rows), spec.inputs, zone_index)
-            encoded = encoding.transform(rows).select(FEATURES, COUNT)
+            # Hundreds of jobs follow. Cutting the lineage keeps the encoding, with all its zones, out of their tasks.
+            encoded = checkpointed(encoding.transform(rows).select(FEATURES, COUNT))
             return PipelineModel([*encoding.stages, _regressor_for(spec, encoded, usable_rows).fit(encoded)])
 
-        return run_concurrently(spark, fit, specs)
+        return run_concurrently(train.sparkSession, fit, specs)
 
 
 def fit_model(spec: ModelSpec, train: DataFrame) -> PipelineModel:

@@ -1,4 +1,4 @@
-"""Judging models on several stretches of time: cross-validation, a search over settings, and a backtest.
+"""Testing models on several stretches of time: cross-validation, a search over settings, and a backtest.
 
 Every model here, encoding included, is fitted afresh on rows that precede the ones it is scored on.
 """
@@ -97,9 +97,7 @@ def search_settings(rows: DataFrame, grid: Grid = DEFAULT_GRID, folds: int = 2)
 
     `settings` is JSON that `ModelSpec.with_settings` takes. On equal errors the combination listed first wins.
     """
-    trials = [
-        (spec, dict(zip(choices, values))) for spec, choices in grid for values in product(*choices.values())
-    ]
+    trials = [(spec, dict(zip(choices, values))) for spec, choices in grid for values in product(*choices.values())]
     specs = [spec.with_settings(**changes) for spec, changes in trials]
     settings = F.get(F.lit([json.dumps(changes) for _, changes in trials]), "candidate")
     summary = (

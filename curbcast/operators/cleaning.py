@@ -9,9 +9,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbcast.functions.clock import minutes_between
+from curbcast.functions.clock import instant, minutes_between
+from curbcast.functions.keys import fingerprint
 from curbcast.operators.quantiles import exact_quantiles
-from curbcast.schema import DISTANCE, DROPOFF, DURATION, FARE, PASSENGERS, PICKUP, RIDE_SCHEMA
+from curbcast.schema import DISTANCE, DROPOFF, DURATION, FARE, PASSENGERS, PICKUP, RIDE_SCHEMA, ZONE
 
 PASSENGERS_FILLED = "passenger_count_filled"
 
@@ -89,6 +90,19 @@ def clean_trips(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFra
     )
 
 
+def clean_measures(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """The trips of `clean_trips` in only the columns that the panel needs: times, zone, fare, distance and duration.
+
+    Removing repeats is the largest shuffle of all, and here its rows are under half as wide: the other columns
+    travel as one fingerprint. Two different trips could only be confused if they agreed exactly in the first five
+    values, and then with a chance of 1 in 2**64.
+    """
+    measures = [PICKUP, DROPOFF, ZONE, FARE, DISTANCE]
+    others = fingerprint([name for name in raw.columns if name not in measures])
+    distinct = valid_trips(raw, with_cap(raw, rules)).select(*measures, others.alias("others")).distinct()
+    return distinct.select(*measures, minutes_between(PICKUP, DROPOFF).alias(DURATION))
+
+
 def rejection_reason(rules: CleaningRules) -> Column:
     """The name of the first check that a trip fails, or null for a valid trip."""
     return F.coalesce(*(F.when(passed, None).otherwise(name) for name, passed in trip_checks(rules).items()))
@@ -114,12 +128,12 @@ def earliest_trips(raw: DataFrame, count: int = 30_000, rules: CleaningRules = D
     """The `count` earliest clean trips in the feed's four columns; ties are ordered by the other three.
 
     Trips in different seconds cannot be repeats, so the first `count` occupied seconds hold all the trips wanted.
-    Finding them shuffles one narrow column, and only their trips go through the wide removal of repeats.
+    Finding them shuffles one narrow column, and only their trips are read in full to remove repeats.
     """
     valid = valid_trips(raw, with_cap(raw, rules))
     seconds = valid.select(F.unix_seconds(PICKUP).alias("second")).distinct()
-    last_second = seconds.orderBy("second").limit(count).agg(F.max("second")).scalar()
-    rides = valid.where(F.unix_seconds(PICKUP) <= last_second).distinct().select(*RIDE_SCHEMA.names)
+    (end,) = seconds.orderBy("second").limit(count).agg((F.max("second") + 1) * 1_000_000).first()
+    rides = valid.where(F.col(PICKUP) < instant(end)).distinct().select(*RIDE_SCHEMA.names)
     return rides.orderBy(*map(F.asc_nulls_last, rides.columns)).limit(count)
 
 

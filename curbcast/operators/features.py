@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from curbcast.functions.clock import MICROS_PER_HOUR, hours
+from curbcast.functions.clock import MICROS_PER_HOUR, hours, instant
 from curbcast.schema import COUNT, HISTORY_LENGTH, HOUR, LAGS, MEAN_COLUMNS, ROLLING_LENGTH, ROLLING_MEAN, ZONE
 
 
@@ -43,17 +43,15 @@ def row_history() -> dict[str, Column]:
     return lags | {ROLLING_MEAN: F.avg(COUNT).over(series.rowsBetween(-ROLLING_LENGTH, -1))}
 
 
-def add_clock_history(panel: DataFrame) -> DataFrame:
-    """Add the history columns counted in clock hours, where an hour without a row had no pickups."""
-    series = Window.partitionBy(ZONE).orderBy("micros")
+def clock_history() -> dict[str, Column]:
+    """The history columns counted in clock hours, where an hour without a row had no pickups."""
 
     def pickups(furthest: int, nearest: int) -> Column:
-        frame = series.rangeBetween(-furthest * MICROS_PER_HOUR, -nearest * MICROS_PER_HOUR)
+        frame = _zone_timeline().rangeBetween(-furthest * MICROS_PER_HOUR, -nearest * MICROS_PER_HOUR)
         return F.coalesce(F.sum(COUNT).over(frame), F.lit(0))
 
     lags = {name: pickups(offset, offset) for name, offset in LAGS.items()}
-    history = lags | {ROLLING_MEAN: pickups(ROLLING_LENGTH, 1) / ROLLING_LENGTH}
-    return panel.withColumn("micros", F.unix_micros(HOUR)).withColumns(history).drop("micros")
+    return lags | {ROLLING_MEAN: pickups(ROLLING_LENGTH, 1) / ROLLING_LENGTH}
 
 
 def feature_table(panel: DataFrame, leak_free: bool = False) -> DataFrame:
@@ -62,19 +60,27 @@ def feature_table(panel: DataFrame, leak_free: bool = False) -> DataFrame:
     The three means describe the very hour whose count is the label, so they are unknown at forecast time.
     `leak_free` replaces them with those of the zone's previous row.
     """
-    columns = row_history() | {"is_warm": past_warm_up()}
+    columns = row_history()
     if leak_free:
         columns |= {name: F.lag(name).over(zone_series()) for name in MEAN_COLUMNS}
-    return calendar_features(panel).withColumns(columns).where("is_warm").drop("is_warm")
+    return _warm_rows(panel, columns, past_warm_up())
 
 
 def clock_feature_table(panel: DataFrame) -> DataFrame:
     """The panel with calendar and clock-counted history columns, without each zone's first 168 hours."""
-    warm_from = F.first(HOUR).over(zone_series()) + hours(HISTORY_LENGTH)
-    rows = add_clock_history(calendar_features(panel)).withColumn("warm_from", warm_from)
-    return rows.where(F.col(HOUR) >= F.col("warm_from")).drop("warm_from")
+    is_warm = F.col(HOUR) >= F.first(HOUR).over(_zone_timeline()) + hours(HISTORY_LENGTH)
+    return _warm_rows(panel, clock_history(), is_warm)
 
 
 def trailing_period(rows: DataFrame, period_hours: int = 24, time: str = HOUR) -> DataFrame:
-    """The rows at most `period_hours` before the latest one, both ends included."""
-    return rows.where(F.col(time) >= rows.agg(F.max(time) - hours(period_hours)).scalar())
+    """The rows at most `period_hours` before the latest one, both ends included. Older files are skipped."""
+    (latest,) = rows.agg(F.unix_micros(F.max(time))).first()
+    return rows.where(F.col(time) >= instant(latest) - hours(period_hours))
+
+
+def _zone_timeline() -> WindowSpec:
+    return Window.partitionBy(ZONE).orderBy(F.unix_micros(HOUR))
+
+
+def _warm_rows(panel: DataFrame, history: dict[str, Column], is_warm: Column) -> DataFrame:
+    return calendar_features(panel).withColumns(history | {"is_warm": is_warm}).where("is_warm").drop("is_warm")

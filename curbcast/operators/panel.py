@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbcast.functions.clock import floor_to_hour
+from curbcast.functions.numeric import steady_sum
 from curbcast.operators.features import zone_series
 from curbcast.schema import (
     COUNT,
@@ -26,7 +27,9 @@ from curbcast.session import small_table
 
 
 def _means() -> list[Column]:
-    return [F.avg(measure).alias(name) for name, measure in zip(MEAN_COLUMNS, (DISTANCE, FARE, DURATION))]
+    """Clean trips have all three measures, so their means share one count."""
+    measures = zip(MEAN_COLUMNS, (DISTANCE, FARE, DURATION))
+    return [(steady_sum(F.col(measure)) / F.count("*")).alias(name) for name, measure in measures]
 
 
 def hourly_panel(clean: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""How many rows reach each stage between the raw trips and the splits."""
+"""How many rows reach each stage between the raw trips and the splits, and which cleaning rule stops the others."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbcast.functions.numeric import percent
-from curbcast.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_trips, measure_cap
+from curbcast.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_measures, measure_cap, trip_checks, with_cap
 from curbcast.operators.features import past_warm_up
 from curbcast.operators.panel import hourly_panel
 from curbcast.operators.reshape import aggregate_into_rows
@@ -21,7 +21,7 @@ def stage_counts(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFr
     The trips are cleaned only once: every later count can be read off the panel.
     """
     rules, raw_rows = measure_cap(raw, rules)
-    panel = hourly_panel(clean_trips(raw, rules)).select(HOUR, COUNT, past_warm_up().alias("has_features"))
+    panel = hourly_panel(clean_measures(raw, rules)).select(HOUR, COUNT, past_warm_up().alias("has_features"))
     panel = materialize(panel, "panel")
     has_features = F.col("has_features")
     split = quantile_cuts(panel.where(has_features), allow_empty=True).split_of()
@@ -35,3 +35,26 @@ def stage_counts(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFr
     kept = {"clean": percent(counts["clean"], counts["raw"])}
     report = ({"stage": stage, "row_count": count, "kept_pct": kept.get(stage)} for stage, count in counts.items())
     return aggregate_into_rows(panel, report)
+
+
+def rule_counts(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """One row per cleaning check, in order, counting raw rows with their repeats.
+
+    `failing_rows` fail the check, `removed_rows` fail no earlier one as well, and `rows_left` have passed all checks
+    so far. `only_fault_rows` fail no other check at all, so they are the rows that relaxing this one could win back.
+    """
+    failed = {name: ~passed.eqNullSafe(True) for name, passed in trip_checks(with_cap(raw, rules)).items()}
+    flags = raw.select(*(condition.alias(name) for name, condition in failed.items()))
+    faults = sum(F.col(name).cast("int") for name in failed)
+    report, survives = [], F.lit(True)
+    for step, name in enumerate(failed, start=1):
+        fails = F.col(name)
+        counts = {
+            "failing_rows": fails,
+            "removed_rows": survives & fails,
+            "only_fault_rows": fails & (faults == 1),
+            "rows_left": survives & ~fails,
+        }
+        report.append({"step": step, "rule": name} | {column: F.count_if(rows) for column, rows in counts.items()})
+        survives &= ~fails
+    return aggregate_into_rows(flags, report)

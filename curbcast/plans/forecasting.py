@@ -17,7 +17,7 @@ from curbcast.models.catalog import NEXT_HOUR_FOREST, ModelSpec
 from curbcast.models.registry import load_model, save_model
 from curbcast.models.training import fit_model
 from curbcast.operators.allocation import allocate_fleet, zone_workload
-from curbcast.operators.features import add_clock_history, calendar_features
+from curbcast.operators.features import calendar_features, clock_history
 from curbcast.operators.panel import fill_gaps, recorded_hours
 from curbcast.plans.serving import predict_pickups
 from curbcast.schema import COUNT, HISTORY_COLUMNS, HISTORY_LENGTH, HOUR, ZONE, ZONE_HOUR
@@ -49,14 +49,15 @@ class DemandHistory:
 
     def training_rows(self) -> DataFrame:
         """Every zone's inputs and count for every recorded hour."""
-        return calendar_features(add_clock_history(fill_gaps(self.series.select(*ZONE_HOUR, COUNT), self.recorded)))
+        filled = fill_gaps(self.series.select(*ZONE_HOUR, COUNT), self.recorded)
+        return calendar_features(filled.withColumns(clock_history()))
 
     def coming_rows(self) -> DataFrame:
         """Every zone's inputs for the coming hour, from the last week of its series."""
         coming = instant(self.coming_hour)
         last_week = self.series.where(F.col(HOUR) >= coming - hours(HISTORY_LENGTH)).select(*ZONE_HOUR, COUNT)
         unknown = self.series.select(ZONE).distinct().withColumn(HOUR, coming)
-        rows = add_clock_history(last_week.unionByName(unknown, allowMissingColumns=True))
+        rows = last_week.unionByName(unknown, allowMissingColumns=True).withColumns(clock_history())
         return calendar_features(rows.where(F.col(HOUR) == coming))
 
 

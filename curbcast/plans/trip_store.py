@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import logging
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,10 +62,9 @@ class TripStore:
         """
         self._table.append_new(clean_trips(delivery, self.rules()))
 
-    def read(self, dates: list[dt.date] | None = None) -> DataFrame:
+    def read(self, dates: Iterable[dt.date] | None = None) -> DataFrame:
         """The clean trips of the given pickup dates, or of all."""
-        trips = self._table.read_dated().drop(PASSENGERS_FILLED)
-        return trips if dates is None else trips.where(F.col(DATE).isin(dates))
+        return self._table.read_dated(dates).drop(PASSENGERS_FILLED)
 
     def read_range(self, first: dt.date, last: dt.date) -> DataFrame:
         """The clean trips from one pickup date to another, both included. Other dates' files are not opened."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from curbcast.operators import features, panel, splits
-from curbcast.operators.cleaning import clean_trips
+from curbcast.operators.cleaning import clean_measures
 from curbcast.operators.stages import stage_counts
 from curbcast.schema import HOUR
 from curbcast.sources.tables import read_table
@@ -14,7 +14,7 @@ from curbcast.workspace import materialize
 
 def hourly_zone_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the trips and count them per pickup zone and hour, with their mean distance, fare and duration."""
-    return panel.hourly_panel(clean_trips(read_table(spark, data_dir, "trips")))
+    return panel.hourly_panel(clean_measures(read_table(spark, data_dir, "trips")))
 
 
 def gap_filled_panel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from curbcast.plans.selection import check_saved_model, train_and_select
 from curbcast.plans.serving import score_recent
 from curbcast.queries.features import computed_features, split_by_row_quantile
 from curbcast.queries.inputs import LABELLED_ROW
-from curbcast.schema import PREDICTION
+from curbcast.schema import PREDICTION, ZONE
 from curbcast.session import small_table
 from curbcast.sources.exports import write_metrics_csv
 from curbcast.workspace import new_folder
@@ -86,6 +86,12 @@ def model_gain_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return gain_over_persistence(model.transform(in_split(rows, TEST)), "hour")
 
 
+def model_gain_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show in which zones the forest improves on persistence; the overall RMSE speaks mostly for the busiest."""
+    model, rows = _fitted(spark, data_dir, catalog.FOREST)
+    return gain_over_persistence(model.transform(in_split(rows, TEST)), ZONE)
+
+
 def ridge_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain the linear model by its named coefficients and their sizes."""
     model, _ = _fitted(spark, data_dir, catalog.RIDGE)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbcast.models.registry import ModelRegistry
 from curbcast.operators import monitoring
-from curbcast.operators.cleaning import clean_trips, with_cap
+from curbcast.operators.cleaning import clean_measures, with_cap
 from curbcast.operators.features import feature_table
 from curbcast.operators.panel import hourly_panel
 from curbcast.plans.retraining import deploy_first_version, retrain_if_drifted
@@ -33,7 +33,7 @@ def weekly_mae_drift(spark: SparkSession, data_dir: str, threshold: float = moni
 
 
 def dispatch_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how many feed rows each lateness allowance would put at risk, to judge the two-hour setting."""
+    """Measure how many feed rows each lateness allowance would put at risk, to weigh the two-hour setting."""
     return monitoring.lateness_profile(read_table(spark, data_dir, "dispatch_log"))
 
 
@@ -46,7 +46,7 @@ def retrain_on_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = with_cap(trips)
 
     def features_of(raw: DataFrame) -> DataFrame:
-        return materialize(feature_table(hourly_panel(clean_trips(raw, rules))), "features")
+        return materialize(feature_table(hourly_panel(clean_measures(raw, rules))), "features")
 
     registry = ModelRegistry(spark, new_folder(spark, "registry"))
     deploy_first_version(registry, features_of(trips))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbcast.operators import cleaning, quality
+from curbcast.operators import cleaning, quality, stages
 from curbcast.sources.exports import write_table
 from curbcast.sources.tables import read_table
 from curbcast.workspace import new_folder
@@ -42,6 +42,11 @@ def quarantine_rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(cleaning.rejected_trips(read_table(spark, data_dir, "trips")), new_folder(spark, "quarantine"))
 
 
+def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many raw trips each cleaning rule removes, and how many relaxing it alone would win back."""
+    return stages.rule_counts(read_table(spark, data_dir, "trips"))
+
+
 def distance_cap_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the 99.5th percentile of trip distance, the outlier cap, to a rank error of 0.0001."""
     return quality.estimate_distance_cap(read_table(spark, data_dir, "trips"))

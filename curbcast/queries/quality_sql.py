@@ -43,18 +43,33 @@ NULL_PROFILE = " UNION ALL ".join(
 
 REPEATED_TRIPS = f"SELECT {TRIP_COLUMNS}, count(*) AS copies FROM trips GROUP BY ALL HAVING copies > 1"
 
+_FAILURES = {
+    "fare": "fare_amount IS NULL OR fare_amount <= 0",
+    "distance": "trip_distance IS NULL OR trip_distance <= 0",
+    "distance_cap": f"trip_distance IS NULL OR isnan(trip_distance) OR trip_distance > ({cap_of(TRIPS)})",
+    "time_order": "(tpep_dropoff_datetime > tpep_pickup_datetime) IS NOT TRUE",
+    "year": "(year(tpep_pickup_datetime) BETWEEN 2009 AND 2030) IS NOT TRUE",
+    "duration": f"({MINUTES} BETWEEN 1 AND 180) IS NOT TRUE",
+}
+
+_FAILED_CHECKS = f"""
+    SELECT *, list_position(failed, true) AS first_failed
+    FROM (SELECT *, [{", ".join(_FAILURES.values())}] AS failed
+          FROM (SELECT {TRIP_COLUMNS}, count(*) AS copies FROM trips GROUP BY ALL))
+"""
+
 REJECTED_TRIPS = f"""
-    SELECT * FROM (
-        SELECT {TRIP_COLUMNS},
-               CASE WHEN fare_amount IS NULL OR fare_amount <= 0 THEN 'fare'
-                    WHEN trip_distance IS NULL OR trip_distance <= 0 THEN 'distance'
-                    WHEN isnan(trip_distance) OR trip_distance > ({cap_of(TRIPS)}) THEN 'distance_cap'
-                    WHEN (tpep_dropoff_datetime > tpep_pickup_datetime) IS NOT TRUE THEN 'time_order'
-                    WHEN year(tpep_pickup_datetime) NOT BETWEEN 2009 AND 2030 THEN 'year'
-                    WHEN {MINUTES} NOT BETWEEN 1 AND 180 THEN 'duration' END AS reason,
-               copies
-        FROM (SELECT {TRIP_COLUMNS}, count(*) AS copies FROM trips GROUP BY ALL))
-    WHERE reason IS NOT NULL
+    SELECT {TRIP_COLUMNS}, {list(_FAILURES)}[first_failed] AS reason, copies
+    FROM ({_FAILED_CHECKS}) WHERE first_failed IS NOT NULL
+"""
+
+RULE_COUNTS = f"""
+    SELECT step::INT AS step, {list(_FAILURES)}[step] AS rule,
+           sum(if(failed[step], copies, 0))::BIGINT AS failing_rows,
+           sum(if(first_failed = step, copies, 0))::BIGINT AS removed_rows,
+           sum(if(failed[step] AND list_sum(failed::INT[]) = 1, copies, 0))::BIGINT AS only_fault_rows,
+           sum(if(first_failed <= step, 0, copies))::BIGINT AS rows_left
+    FROM (SELECT *, generate_subscripts(failed, 1) AS step FROM ({_FAILED_CHECKS})) GROUP BY 1, 2
 """
 
 # The characters that a readable cell of each type is made of; the cast decides the rest.

@@ -24,12 +24,18 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.appName("curbcast").config(map=defaults | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def on_one_machine(spark: SparkSession) -> bool:
+    """Whether all of the session's tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def use_utc(spark: SparkSession) -> None:
     """Put the session on UTC, in which all hours, dates and weekdays are defined. Every reader calls this."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -32,18 +32,19 @@ class DatedTable:
     schema: StructType
     time_column: str
 
-    def read_dated(self) -> DataFrame:
-        """All rows with their `pickup_date`, on which filters skip whole folders. An unwritten table is empty."""
+    def read_dated(self, dates: Iterable[dt.date] | None = None) -> DataFrame:
+        """The rows of the given dates, or of all, with their `pickup_date`. Other dates' files are not even listed."""
         use_utc(self.spark)
         schema = struct_of({DATE: DateType()}, after=self.schema)
-        if not files.exists(self.spark, self.path):
+        folders = [self.path] if dates is None else [f"{self.path}/{DATE}={date}" for date in dates]
+        written = [folder for folder in folders if files.exists(self.spark, folder)]
+        if not written:
             return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(self.path)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*written)
 
-    def read(self, dates: Sequence[dt.date] | None = None) -> DataFrame:
-        """The rows of the given dates, or of all."""
-        rows = self.read_dated()
-        return (rows if dates is None else rows.where(F.col(DATE).isin(list(dates)))).drop(DATE)
+    def read(self, dates: Iterable[dt.date] | None = None) -> DataFrame:
+        """The rows of the given dates, or of all. A table that was never written is empty."""
+        return self.read_dated(dates).drop(DATE)
 
     def dates_of(self, rows: DataFrame) -> list[dt.date]:
         """The dates that `rows` fall on: one value per day, however many rows there are."""

@@ -42,7 +42,7 @@ def next_hour_history(closed: DataFrame) -> DataFrame:
 
 
 def _per_zone(closed: DataFrame, describe: Describe, described: StructType) -> DataFrame:
-    # Zones travel as text: beside a null zone, pandas would turn their ids into floats and round the large ones.
+    # Zones travel as text: beside a null zone, pandas would turn their ids into floats and spoil the large ones.
     zone_text = F.coalesce(F.col(ZONE).cast("string"), F.lit(""))
     numbered = closed.select(zone_text.alias(ZONE), F.expr("unix_seconds(window_start) div 3600").alias(HOUR), COUNT)
     rows = numbered.groupBy(ZONE).applyInPandasWithState(

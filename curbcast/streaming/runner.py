@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from curbcast.session import on_one_machine
 from curbcast.sources.parquet import scan_parquet
 
 POLL_INTERVAL = "3 seconds"
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def run_stream(writer: DataStreamWriter, checkpoint: str, keep_running: bool = False) -> StreamingQuery:
     """Process all available input and return the finished query, or start one that polls for new input."""
@@ -23,9 +29,26 @@ def run_stream(writer: DataStreamWriter, checkpoint: str, keep_running: bool = F
 
 def stream_to_parquet(rows: DataFrame, output: str, checkpoint: str, keep_running: bool = False) -> StreamingQuery:
     """Append every row of a stream exactly once to a Parquet folder."""
-    return run_stream(rows.writeStream.format("parquet").option("path", output), checkpoint, keep_running)
+    with _state_sized_for_machine(rows.sparkSession):
+        return run_stream(rows.writeStream.format("parquet").option("path", output), checkpoint, keep_running)
 
 
 def read_committed(spark: SparkSession, output: str, schema: StructType) -> DataFrame:
     """What `stream_to_parquet` has committed. Spark goes by the folder's log, so files of failed batches stay out."""
     return scan_parquet(spark, output, stored=schema)
+
+
+@contextmanager
+def _state_sized_for_machine(spark: SparkSession) -> Iterator[None]:
+    """On one machine, give a new stream one state partition per core, unless the session has chosen a number.
+
+    Spark never coalesces state partitions, so its default of 200 would write 200 state files in every batch.
+    """
+    if spark.conf.get(_PARTITIONS, None) or not on_one_machine(spark):
+        yield
+        return
+    spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_PARTITIONS)

@@ -13,6 +13,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbcast.session import on_one_machine
 from curbcast.sources.files import locate
 
 
@@ -21,7 +22,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if not on_one_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         root = f"file://{tempfile.mkdtemp(prefix='curbcast-')}"
     if not context.getCheckpointDir():
@@ -51,6 +52,12 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute `rows` into a checkpoint in the shared folder. Unlike a table, it keeps partitions and their order."""
+    shared_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the length of a block. Lost partitions are recomputed from their lineage."""

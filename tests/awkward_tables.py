@@ -131,8 +131,8 @@ def _dispatch_log(chance: random.Random, trips: list[dict]) -> list[dict]:
         if pickup is None or pickup.year < 2030:
             delay = dt.timedelta(minutes=chance.choice((20,) * 20 + (-15, 130, 200, 900, 20_000)))
             chunk = (max(pickup or START, START) + delay - START) // dt.timedelta(seconds=620)
-            arrival = {"chunk_id": chunk, "arrived_at": START + dt.timedelta(seconds=620 * chunk + chance.randint(0, 1))}
-            rows.append(arrival | {name: row[name] for name in RIDE_SCHEMA.names})
+            arrival = START + dt.timedelta(seconds=620 * chunk + chance.randint(0, 1))
+            rows.append({"chunk_id": chunk, "arrived_at": arrival} | {name: row[name] for name in RIDE_SCHEMA.names})
     return rows
 
 

@@ -10,7 +10,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from curbcast.operators.cleaning import CleaningRules, clean_trips, earliest_trips, rejected_trips, with_cap
+from curbcast.operators.cleaning import (
+    CleaningRules,
+    clean_measures,
+    clean_trips,
+    earliest_trips,
+    rejected_trips,
+    with_cap,
+)
 from curbcast.operators.quality import null_profile, quality_audit
 from curbcast.operators.quantiles import exact_quantiles
 from curbcast.operators.stages import stage_counts
@@ -55,6 +62,15 @@ def test_trips_on_the_limits_stay_once_and_the_fill_comes_last(spark):
     assert {minutes for (minutes,) in rows_of(clean.select("trip_duration_min"))} == {1.0, 10.0, 180.0}
 
 
+def test_the_narrow_and_the_full_cleaning_agree_on_what_a_repeat_is(spark):
+    near_twins = [trip(**{name: None}) for name in trip()] + [trip(store_and_fwd_flag=flag) for flag in ("n", "N ", "")]
+    near_twins += [trip(extra=None, mta_tax=0.5), trip(extra=0.5, mta_tax=None)]
+    twins = [trip(extra=-0.0), trip(tip_amount=NAN), trip(tip_amount=-NAN)]
+    raw = trips_frame(spark, ALL * 2 + near_twins + twins)
+    narrow = clean_measures(raw, RULES)
+    assert_same_rows(narrow, clean_trips(raw, RULES).select(*narrow.columns))
+
+
 def test_each_rejected_trip_gets_its_first_reason(spark):
     expected = [(*row.values(), reason, 2) for reason, rows in REJECTED.items() for row in rows]
     assert_same_rows(rejected_trips(trips_frame(spark, ALL * 2), RULES), expected)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from curbcast.operators.allocation import allocate_fleet, zone_workload
 from curbcast.operators.features import clock_feature_table, feature_table, trailing_period
-from curbcast.operators.panel import fill_gaps, zone_coverage
+from curbcast.operators.panel import fill_gaps, hourly_panel, zone_coverage
 from curbcast.operators.profiles import hourly_top_zones, top_zones
 from curbcast.operators.sampling import sample_capped, sample_exact, sample_fraction
 from curbcast.operators.scores import PERSISTENCE, leaderboard, regression_metrics, split_leaderboard
@@ -33,6 +33,13 @@ def history_by_row(features):
     return {row[:2]: row[2:] for row in rows_of(features.select(*ZONE_HOUR, *HISTORY_COLUMNS))}
 
 
+def test_panel_means_do_not_depend_on_partitioning_to_the_last_bit(spark):
+    amounts = {"trip_distance": F.col("id") % 977 / 100, "fare_amount": F.col("id") % 641 / 10}
+    keys = {ZONE: F.col("id") % 5, "tpep_pickup_datetime": F.timestamp_seconds(F.col("id") % 7_200)}
+    trips = spark.range(200_000).withColumns(keys | amounts | {"trip_duration_min": F.col("id") % 9_001 / 60})
+    assert sorted(rows_of(hourly_panel(trips))) == sorted(rows_of(hourly_panel(trips.repartition(11))))
+
+
 def test_row_lags_pass_over_a_gap_and_clock_lags_count_it_as_zero(spark):
     panel = panel_frame(spark, WITH_GAP)
     by_rows, by_clock = history_by_row(feature_table(panel)), history_by_row(clock_feature_table(panel))

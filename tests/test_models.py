@@ -60,8 +60,7 @@ def test_unseen_zones_are_scored_and_unusable_rows_skipped(spark, fitted, patter
 def test_models_do_not_depend_on_how_the_input_is_partitioned(fitted, patterned_rows):
     refitted = fit_models(list(SMALL_MODELS.values()), in_split(patterned_rows, "train").repartition(13))
     for name, model in zip(SMALL_MODELS, refitted):
-        again, before = (sorted(row[2] for row in rows_of(predictions(m, patterned_rows))) for m in (model, fitted[name]))
-        assert again == pytest.approx(before, abs=1e-6), name
+        assert_same_rows(predictions(model, patterned_rows), predictions(fitted[name], patterned_rows))
 
 
 @pytest.mark.parametrize("encoding", [Encoding.TREE, Encoding.LINEAR], ids=lambda encoding: encoding.name)
@@ -159,7 +158,8 @@ def test_shuffling_hurts_for_used_inputs_and_not_for_constant_ones(fitted, patte
 
 
 def test_importances_are_named_for_each_family(spark, fitted):
-    found = {name: dict(row[1:] for row in rows_of(explain.feature_importance(spark, fitted[name], 99))) for name in fitted}
+    rankings = {name: explain.feature_importance(spark, model, 99) for name, model in fitted.items()}
+    found = {name: dict(rows_of(ranking.drop("place"))) for name, ranking in rankings.items()}
     assert found["gbt"].keys() == {ZONE, *NUMERIC_INPUTS}
     assert sum(found["random_forest"].values()) == pytest.approx(1) and found["random_forest"]["month"] == 0
     assert {"zone_1", "zone_unknown", "lag_1h"} < found["linear_regression"].keys()
@@ -178,7 +178,8 @@ def test_rolling_folds_follow_blocks_of_distinct_hours(spark, hours):
 def test_a_fold_never_sees_what_comes_after_it(patterned_rows):
     last_week = F.col(HOUR) >= F.lit(str(at(3 * 168)))
     changed = patterned_rows.withColumn(COUNT, F.when(last_week, 1_000).otherwise(F.col(COUNT)))
-    before, after = (sorted(rows_of(validation.backtest_weekly(rows, catalog.RIDGE))) for rows in (patterned_rows, changed))
+    before = sorted(rows_of(validation.backtest_weekly(patterned_rows, catalog.RIDGE)))
+    after = sorted(rows_of(validation.backtest_weekly(changed, catalog.RIDGE)))
     assert [row[:3] for row in before] == [(at(336).date(), 1_344, 1_344), (at(504).date(), 2_688, 1_344)]
     assert_same_rows(after[:1], before[:1])
     assert after[1][3] > 900

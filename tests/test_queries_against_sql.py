@@ -27,6 +27,7 @@ EXPECTED = {
     quality.csv_file_validation: quality_sql.CSV_FILE_FAULTS,
     quality.repeated_trips: quality_sql.REPEATED_TRIPS,
     quality.quarantine_rejected_trips: quality_sql.REJECTED_TRIPS,
+    quality.cleaning_funnel: quality_sql.RULE_COUNTS,
     store.clean_trip_store: store_sql.CLEAN_TRIPS,
     store.earliest_clean_trips: store_sql.EARLIEST_CLEAN_TRIPS,
     store.landing_folder_to_panel: store_sql.PANEL_OF_BOTH_DUMPS,

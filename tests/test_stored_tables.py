@@ -74,7 +74,7 @@ def test_a_date_range_opens_no_other_dates(spark, store, tmp_path):
 
 def test_a_busy_date_is_written_by_several_tasks(spark, tmp_path):
     day = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 20)
-    rows = spark.range(0, 120_000, 1, 8).select(F.xxhash64("id").alias("id"), F.timestamp_seconds(day * 86_400).alias("t"))
+    rows = spark.range(0, 120_000, 1, 8).withColumns({"id": F.xxhash64("id"), "t": F.timestamp_seconds(day * 86_400)})
     small_tasks = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "150000"}
     with spark_settings(spark, small_tasks):
         DatedTable(spark, str(tmp_path), rows.schema, "t").overwrite(rows)

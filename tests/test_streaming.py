@@ -3,7 +3,6 @@
 import time
 
 import pytest
-from pyspark.sql import functions as F
 
 from curbcast.models.catalog import NEXT_HOUR_FOREST
 from curbcast.models.registry import load_model
