@@ -37,10 +37,15 @@ def calendar_features(rows: DataFrame, time: str = HOUR) -> DataFrame:
 
 
 def row_history() -> dict[str, Column]:
-    """The history columns counted in rows: empty hours are passed over, and a lag beyond the first row is null."""
+    """The history columns counted in rows: empty hours are passed over, and history before the first row is null."""
     series = zone_series()
+
+    def total_until(rows_back: int) -> Column:
+        return F.sum(COUNT).over(series.rowsBetween(Window.unboundedPreceding, -rows_back))
+
     lags = {name: F.lag(COUNT, offset).over(series) for name, offset in LAGS.items()}
-    return lags | {ROLLING_MEAN: F.avg(COUNT).over(series.rowsBetween(-ROLLING_LENGTH, -1))}
+    # Spark adds up a sliding frame anew for every row; a difference of running totals costs two additions.
+    return lags | {ROLLING_MEAN: (total_until(1) - total_until(ROLLING_LENGTH + 1)) / ROLLING_LENGTH}
 
 
 def clock_history() -> dict[str, Column]:

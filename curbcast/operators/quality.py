@@ -48,22 +48,24 @@ def daily_faults(raw: DataFrame, rules: Mapping[str, Column] | None = None) -> D
 
 def null_profile(deliveries: Mapping[str, DataFrame]) -> DataFrame:
     """Per named delivery and column: the rows, nulls and NaN values. Empty text is not null."""
-
-    def finding(delivery: str, field: StructField) -> ReportRow:
-        nulls = F.count("*") - F.count(field.name)
-        return {
-            "delivery": delivery,
-            "column_name": field.name,
-            "row_count": F.count("*"),
-            "null_count": nulls,
-            "nan_count": F.count_if(F.isnan(field.name)) if field.dataType == DoubleType() else F.lit(0).cast("long"),
-            "null_pct": percent(nulls, F.count("*")),
-        }
-
-    profiles = (
-        aggregate_into_rows(rows, [finding(name, field) for field in rows.schema]) for name, rows in deliveries.items()
-    )
-    return reduce(DataFrame.unionByName, profiles)
+    row_count = F.count("*")
+
+    def finding(field: StructField) -> ReportRow:
+        nans = F.count_if(F.isnan(field.name)) if field.dataType == DoubleType() else 0
+        return {"column_name": field.name, "row_count": row_count, "filled": F.count(field.name), "nans": nans}
+
+    def profile(delivery: str, rows: DataFrame) -> DataFrame:
+        nulls = F.col("row_count") - F.col("filled")
+        return aggregate_into_rows(rows, map(finding, rows.schema)).select(
+            F.lit(delivery).alias("delivery"),
+            "column_name",
+            "row_count",
+            nulls.alias("null_count"),
+            F.col("nans").cast("long").alias("nan_count"),
+            percent(nulls, F.col("row_count")).alias("null_pct"),
+        )
+
+    return reduce(DataFrame.unionByName, (profile(name, rows) for name, rows in deliveries.items()))
 
 
 def estimate_distance_cap(raw: DataFrame, quantile: float = 0.995, rank_error: float = 0.0001) -> DataFrame:

@@ -46,13 +46,14 @@ class TripStore:
         self._rules_file = f"{path}/_cleaning_rules.json"
 
     def rebuild(self, raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> CleaningReport:
-        """Overwrite the store with the cleaned `raw` trips."""
+        """Overwrite the store with the cleaned `raw` trips. The report is also logged, and kept in the store."""
         rules, raw_rows = measure_cap(raw, rules)
         self._table.overwrite(clean_trips(raw, rules))
         self.keep_rules(rules)
         report = CleaningReport(rules.distance_cap, raw_rows, self._table.read().count())
-        log.info("Kept %d of %d trips (%.2f%%)", report.clean_rows, raw_rows, report.kept_pct or 0)
-        log.info("The distance cap is %s miles", rules.distance_cap)
+        figures = json.dumps(asdict(report) | {"kept_pct": report.kept_pct})
+        files.write_text(self.spark, f"{self._table.path}/_cleaning_report.json", figures)
+        log.info("Rebuilt the trip store at %s: %s", self._table.path, figures)
         return report
 
     def merge(self, delivery: DataFrame) -> None:

@@ -19,14 +19,15 @@ _QUOTED_CELL = r'(?<![^,])(?:"[^"]*+(?:"|\z))++'
 
 
 def scan_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructType = TRIP_SCHEMA) -> DataFrame:
-    """Read CSV files that each begin with a header, whose names are ignored.
+    """Read CSV files, or folders of them. Each begins with a header, whose names are ignored.
 
     Blank lines are skipped and every other line gives a row: missing, empty and unreadable cells become null,
     and surplus cells are dropped.
     """
     use_utc(spark)
     locations = [paths] if isinstance(paths, str) else list(paths)
-    return _typed(spark.read.csv(locations, _as_text(schema), header=True, **_DIALECT), schema)
+    cells = spark.read.csv(locations, _as_text(schema), header=True, recursiveFileLookup=True, **_DIALECT)
+    return _typed(cells, schema)
 
 
 def stream_csv(spark: SparkSession, folder: str, schema: StructType, **options: str | int) -> DataFrame:

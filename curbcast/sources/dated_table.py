@@ -16,8 +16,8 @@ from curbcast.session import small_table, use_utc
 from curbcast.sources import files
 from curbcast.workspace import cached
 
-# Marker files beside the rows of the last merge: all of them are written, and all of them are in the table.
-_MARKS = ("_COMPLETE", "_PUBLISHED")
+# Inside the table, hidden from its readers: the rows of the last merge, and whether all of them are swapped in.
+_MERGE_ROWS, _MERGE_STATE = "_merge/rows", "_merge/state"
 
 
 @dataclass(frozen=True)
@@ -86,25 +86,20 @@ class DatedTable:
             dates = self.dates_of(changes)
             if not dates:
                 return
-            combine(self.read(dates), changes).write.mode("overwrite").parquet(self._last_merge)
-        self._publish_last_merge()
+            combine(self.read(dates), changes).write.mode("overwrite").parquet(f"{self.path}/{_MERGE_ROWS}")
+        files.write_text(self.spark, f"{self.path}/{_MERGE_STATE}", "swapping")
+        self._swap_in_merged_rows()
 
     def finish_interrupted_merge(self) -> None:
         """Complete the last merge if its rows were written aside but not all swapped in."""
-        complete, published = (files.exists(self.spark, f"{self._last_merge}/{mark}") for mark in _MARKS)
-        if complete and not published:
-            self._publish_last_merge()
-
-    @property
-    def _last_merge(self) -> str:
-        return f"{self.path}/_merge/rows"
-
-    def _publish_last_merge(self) -> None:
-        complete, published = (f"{self._last_merge}/{mark}" for mark in _MARKS)
-        files.write_text(self.spark, complete, "")
-        rows = self.spark.read.schema(self.schema).parquet(self._last_merge)
+        state = f"{self.path}/{_MERGE_STATE}"
+        if files.exists(self.spark, state) and files.read_text(self.spark, state) == "swapping":
+            self._swap_in_merged_rows()
+
+    def _swap_in_merged_rows(self) -> None:
+        rows = self.spark.read.schema(self.schema).parquet(f"{self.path}/{_MERGE_ROWS}")
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        files.write_text(self.spark, published, "")
+        files.write_text(self.spark, f"{self.path}/{_MERGE_STATE}", "done")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gathers each date into few files, and splits a very busy date over many tasks.

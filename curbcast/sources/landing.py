@@ -11,6 +11,7 @@ from curbcast.schema import TRIP_SCHEMA
 from curbcast.sources.csv import scan_csv
 from curbcast.sources.files import find_files
 from curbcast.sources.parquet import scan_parquet_many
+from curbcast.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -18,13 +19,15 @@ log = logging.getLogger(__name__)
 def load_landed(spark: SparkSession, landing: str, schema: StructType) -> DataFrame:
     """Load every dump at `landing` (a folder, a file or a glob) as one uncleaned table with the declared schema.
 
-    Parquet wins: CSV files are read only when there is no Parquet file. Finding neither is an error.
+    Parquet wins: CSV files are read only when there is no Parquet file. Finding neither is an error. Jobs pass over
+    their raw rows several times, so CSV is parsed once, into a scratch table.
     """
-    for extension, scan in (("parquet", scan_parquet_many), ("csv", scan_csv)):
-        files = find_files(spark, landing, extension)
-        if files:
-            log.info("Loading %d %s file(s) from %s", len(files), extension, landing)
-            return scan(spark, files, schema)
+    if files := find_files(spark, landing, "parquet"):
+        log.info("Loading %d Parquet file(s) from %s", len(files), landing)
+        return scan_parquet_many(spark, files, schema)
+    if files := find_files(spark, landing, "csv"):
+        log.info("Loading %d CSV file(s) from %s", len(files), landing)
+        return materialize(scan_csv(spark, files, schema), "parsed-csv")
     raise FileNotFoundError(f"Nothing to load: there is no .parquet or .csv file at {landing}")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, LongType
 
-from curbcast.functions.clock import floor_to_hour, hours
+from curbcast.functions.clock import floor_to_hour, hours, instant
 from curbcast.schema import COUNT, FARE, PICKUP, WINDOW_COUNT_SCHEMA, ZONE, struct_of
 from curbcast.sources.dated_table import DatedTable
 from curbcast.streaming.runner import read_committed, run_stream, stream_to_parquet
@@ -28,9 +28,16 @@ def hourly_counts(rides: DataFrame, allowance_hours: int = ALLOWANCE_HOURS) -> D
     An hour closes once a pickup `allowance_hours` past its end has been seen in any zone. It then leaves the state,
     and rides that still arrive for it are dropped.
     """
-    watermarked = rides.withWatermark(PICKUP, f"{allowance_hours} hours")
-    counts = watermarked.groupBy(F.window(PICKUP, "1 hour"), ZONE).agg(F.count("*"), F.avg(FARE))
-    return counts.select("window.start", "window.end", "*").drop("window").toDF(*WINDOW_COUNT_SCHEMA.names)
+    # Spark's watermark starts at 1970, so it would take a meter clock that is set earlier as late from the start.
+    event_time = F.when(F.col(PICKUP) < instant(0), instant(0)).otherwise(F.col(PICKUP))
+    return (
+        rides.withColumn("event_time", event_time)
+        .withWatermark("event_time", f"{allowance_hours} hours")
+        .groupBy(F.window("event_time", "1 hour"), floor_to_hour(PICKUP).alias("window_start"), ZONE)
+        .agg(F.count("*").alias(COUNT), F.avg(FARE).alias("avg_fare"))
+        .withColumn("window_end", F.col("window_start") + hours(1))
+        .select(*WINDOW_COUNT_SCHEMA.names)
+    )
 
 
 def append_closed_hours(
