@@ -9,19 +9,21 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from curbcast.models.registry import ModelRegistry
+from curbcast.models.validation import backtest_weekly
 from curbcast.operators import monitoring
 from curbcast.operators.features import feature_table
 from curbcast.operators.panel import hourly_panel
 from curbcast.operators.quality import quality_audit, validate_csv_lines
 from curbcast.plans import forecasting, retraining
 from curbcast.plans.demand_run import FULL_RUN, THREE_MODEL_RUN, run_demand
-from curbcast.plans.late_delivery import apply_delivery, stored_features, stored_panel
+from curbcast.plans.late_delivery import apply_delivery
+from curbcast.plans.service import Service
 from curbcast.plans.serving import score_recent
-from curbcast.plans.trip_store import TripStore, promote_landing
+from curbcast.plans.tuning import tune_settings
 from curbcast.schema import FORECAST_LOG_SCHEMA, RIDE_SCHEMA, TRIP_SCHEMA
 from curbcast.session import build_session
 from curbcast.sources.csv import scan_csv_lines, stream_csv
+from curbcast.sources.exports import write_table
 from curbcast.sources.files import exists, find_files
 from curbcast.sources.landing import load_landed, load_trips
 from curbcast.streaming import forecasts, hourly, ingest
@@ -43,72 +45,91 @@ def audit(spark: SparkSession, landing: str) -> None:
 
 def build(spark: SparkSession, landing: str, home: str) -> None:
     """Rebuild the trip store, the panel and the feature table under HOME."""
-    panel = stored_panel(spark, f"{home}/panel")
-    panel.overwrite(hourly_panel(promote_landing(spark, landing, f"{home}/trips").read()))
-    stored_features(spark, f"{home}/features").overwrite(feature_table(panel.read()))
+    service = Service(spark, home)
+    service.store.rebuild(load_trips(spark, landing))
+    service.panel.overwrite(hourly_panel(service.store.read()))
+    service.features.overwrite(feature_table(service.panel.read()))
 
 
 def merge(spark: SparkSession, landing: str, home: str) -> None:
     """Carry a late delivery into the three tables under HOME."""
-    tables = stored_panel(spark, f"{home}/panel"), stored_features(spark, f"{home}/features")
-    apply_delivery(TripStore(spark, f"{home}/trips"), *tables, load_trips(spark, landing))
+    service = Service(spark, home)
+    apply_delivery(service.store, service.panel, service.features, load_trips(spark, landing))
+
+
+def tune(spark: SparkSession, home: str) -> None:
+    """Search for better model settings; train, retrain and backtest use them from then on."""
+    service = Service(spark, home)
+    tune_settings(service.features.read(), service.settings_path).orderBy("model", "place").show(truncate=False)
+
+
+def backtest(spark: SparkSession, home: str) -> None:
+    """Show how a forest that was retrained every week would have done against persistence."""
+    service = Service(spark, home)
+    backtest_weekly(service.features.read(), service.forest()).orderBy("week_start").show(SHOWN_ROWS)
 
 
 def train(spark: SparkSession, home: str) -> None:
     """Train a forest on the feature table, and register and deploy it."""
-    retraining.deploy_first_version(_registry(spark, home), stored_features(spark, f"{home}/features").read())
+    service = Service(spark, home)
+    retraining.deploy_first_version(service.registry, service.features.read(), service.forest())
 
 
 def retrain(spark: SparkSession, forecast_log: str, feed: str, home: str) -> None:
     """Run the weekly drift check, and register a new version if it fires."""
+    service = Service(spark, home)
     logged, rides = load_landed(spark, forecast_log, FORECAST_LOG_SCHEMA), load_landed(spark, feed, RIDE_SCHEMA)
     drift = monitoring.weekly_drift(monitoring.forecasts_with_actuals(logged, rides))
-    features = stored_features(spark, f"{home}/features").read()
-    retraining.retrain_if_drifted(_registry(spark, home), features, drift).show(truncate=False)
+    versions = retraining.retrain_if_drifted(service.registry, service.features.read(), drift, service.forest())
+    versions.show(truncate=False)
 
 
 def promote(spark: SparkSession, home: str, version: int) -> None:
     """Deploy a registered version."""
-    _registry(spark, home).promote(version)
+    Service(spark, home).registry.promote(version)
 
 
 def score(spark: SparkSession, home: str) -> None:
     """Score the latest day with the deployed model."""
-    registry, features = _registry(spark, home), stored_features(spark, f"{home}/features").read()
-    score_recent(registry.path_of(registry.deployed().version), features, f"{home}/predictions")
+    service = Service(spark, home)
+    deployed = service.registry.path_of(service.registry.deployed().version)
+    score_recent(deployed, service.features.read(), service.predictions_path)
 
 
 def forecast(spark: SparkSession, home: str, refit: bool = False, fleet_size: int | None = None) -> None:
     """Forecast the coming hour and show where the fleet should wait. The first call trains the model."""
-    history = forecasting.DemandHistory.of(stored_panel(spark, f"{home}/panel").read())
-    if refit or not exists(spark, f"{home}/next_hour_model"):
-        forecasting.train_forecaster(history, f"{home}/next_hour_model")
-    coming = forecasting.forecast_next_hour(history, f"{home}/next_hour_model", f"{home}/forecasts")
-    forecasting.plan_fleet(history, coming, fleet_size).orderBy("drivers", ascending=False).show(SHOWN_ROWS)
+    service = Service(spark, home)
+    history = forecasting.DemandHistory.of(service.panel.read())
+    if refit or not exists(spark, service.forecaster_path):
+        forecasting.train_forecaster(history, service.forecaster_path)
+    coming = forecasting.forecast_next_hour(history, service.forecaster_path, service.forecasts_path)
+    plan = write_table(forecasting.plan_fleet(history, coming, fleet_size), service.fleet_plan_path)
+    plan.orderBy("drivers", ascending=False).show(SHOWN_ROWS)
 
 
 def watch_feed(spark: SparkSession, feed: str, home: str, keep_running: bool = False) -> None:
     """Follow the CSV feed: closed hours, live counts, distinct rides, live features and, given a model, forecasts."""
-
-    def paths(name: str) -> tuple[str, str]:
-        return f"{home}/live/{name}", f"{home}/checkpoints/{name}"
-
-    rides, (closed, _) = stream_csv(spark, feed, RIDE_SCHEMA), paths("closed_hours")
-    hourly.append_closed_hours(rides, *paths("closed_hours"), keep_running=keep_running)
-    hourly.upsert_live_counts(rides, *paths("counts"), keep_running)
-    ingest.append_new_rides(rides, *paths("rides"), keep_running)
-    forecasts.append_live_features(spark, closed, *paths("features"), keep_running)
-    if exists(spark, f"{home}/next_hour_model"):
-        forecasts.append_live_forecasts(spark, closed, f"{home}/next_hour_model", *paths("forecasts"), keep_running)
+    service, rides = Service(spark, home), stream_csv(spark, feed, RIDE_SCHEMA)
+    closed, checkpoint = service.live_paths("closed_hours")
+    hourly.append_closed_hours(rides, closed, checkpoint, keep_running=keep_running)
+    hourly.upsert_live_counts(rides, *service.live_paths("counts"), keep_running)
+    ingest.append_new_rides(rides, *service.live_paths("rides"), keep_running)
+    forecasts.append_live_features(spark, closed, *service.live_paths("features"), keep_running)
+    if exists(spark, model := service.forecaster_path):
+        forecasts.append_live_forecasts(spark, closed, model, *service.live_paths("forecasts"), keep_running)
 
 
 def watch_landing(spark: SparkSession, landing: str, home: str, keep_running: bool = False) -> None:
     """Add each new CSV file's clean trips to the trip store."""
-    trips = stream_csv(spark, landing, TRIP_SCHEMA)
-    ingest.merge_into_store(trips, f"{home}/trips", f"{home}/checkpoints/trips", keep_running)
+    service, trips = Service(spark, home), stream_csv(spark, landing, TRIP_SCHEMA)
+    ingest.merge_into_store(trips, service.store.path, service.checkpoint_path("landing"), keep_running)
 
 
-COMMANDS = (run, audit, build, merge, train, retrain, promote, score, forecast, watch_feed, watch_landing)
+COMMANDS = (
+    *(run, audit, build, merge),
+    *(tune, backtest, train, retrain, promote),
+    *(score, forecast, watch_feed, watch_landing),
+)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -136,7 +157,3 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments.pop("command")(spark, **arguments)
     if spark.streams.active:
         spark.streams.awaitAnyTermination()
-
-
-def _registry(spark: SparkSession, home: str) -> ModelRegistry:
-    return ModelRegistry(spark, f"{home}/registry")

@@ -5,9 +5,9 @@ All of them skip rows with a null, NaN or infinite numeric input.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from enum import Enum
+from itertools import count
 
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import (
@@ -146,8 +146,8 @@ def _tree_stages(size: int, inputs: Sequence[str]) -> list:
     """
     if size <= MAX_CATEGORY_SIZE:
         return [VectorAssembler(inputCols=[ZONE_INDEX, *inputs], outputCol=FEATURES)]
-    places = math.ceil(math.log(size, MAX_CATEGORY_SIZE))
-    base = math.floor(size ** (1 / places)) + 1
+    places = next(places for places in count(2) if MAX_CATEGORY_SIZE**places >= size)
+    base = next(base for base in count(2) if base**places >= size)
     digits = [f"{ZONE_DIGIT}_{place}" for place in range(places)]
     values = [f"{digit}_value" for digit in digits]
     formulas = (f"bigint({ZONE_INDEX}) div {base**place} % {base} AS {name}" for place, name in enumerate(values))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from itertools import chain
 
 from pyspark.ml import Estimator, PipelineModel
@@ -47,21 +48,31 @@ def training_layout(train: DataFrame) -> DataFrame:
 
 
 def fit_models(specs: Sequence[ModelSpec], train: DataFrame) -> list[PipelineModel]:
-    """Fit every candidate, with its encoding, on all of `train` and nothing else. The fits overlap in time."""
+    """Fit every candidate, with its encoding, on all of `train` and nothing else.
+
+    Candidates that take the same inputs share one encoded copy of the rows, and the fits overlap in time.
+    """
+    spark = train.sparkSession
     with cached(training_layout(train)) as rows:
+        usable_rows = {inputs: rows.where(usable(inputs)).count() for inputs in {spec.inputs for spec in specs}}
+        if not all(usable_rows.values()):
+            raise ValueError("There are no usable rows to train on.")
         zone_index = fit_zone_index(rows)
-        categories = category_size(zone_index)
+        specs = [_with_workable_encoding(spec, category_size(zone_index), usable_rows[spec.inputs]) for spec in specs]
 
-        def fit(spec: ModelSpec) -> PipelineModel:
-            usable_rows = rows.where(usable(spec.inputs)).count()
-            if not usable_rows:
-                raise ValueError(f"There are no usable rows to train {spec.name} on.")
-            encoding = fit_encoding(rows, _workable_encoding(spec, categories, usable_rows), spec.inputs, zone_index)
+        def encode(form: tuple[Encoding, Sequence[str]]) -> tuple[PipelineModel, DataFrame]:
+            encoding = fit_encoding(rows, *form, zone_index)
             # Hundreds of jobs follow. Cutting the lineage keeps the encoding, with all its zones, out of their tasks.
-            encoded = checkpointed(encoding.transform(rows).select(FEATURES, COUNT))
-            return PipelineModel([*encoding.stages, _regressor_for(spec, encoded, usable_rows).fit(encoded)])
+            return encoding, checkpointed(encoding.transform(rows).select(FEATURES, COUNT))
+
+        forms = list({(spec.encoding, spec.inputs) for spec in specs})
+        prepared = dict(zip(forms, run_concurrently(spark, encode, forms)))
+
+    def fit(spec: ModelSpec) -> PipelineModel:
+        encoding, encoded = prepared[spec.encoding, spec.inputs]
+        return PipelineModel([*encoding.stages, _regressor_for(spec, encoded, usable_rows[spec.inputs]).fit(encoded)])
 
-        return run_concurrently(train.sparkSession, fit, specs)
+    return run_concurrently(spark, fit, specs)
 
 
 def fit_model(spec: ModelSpec, train: DataFrame) -> PipelineModel:
@@ -83,17 +94,17 @@ def score_models(models: Mapping[str, PipelineModel], rows: DataFrame) -> DataFr
     return small_table(rows.sparkSession, scores, _SCORES)
 
 
-def _workable_encoding(spec: ModelSpec, categories: int, usable_rows: int) -> Encoding:
-    """The candidate's encoding, unless MLlib's trees cannot take it; the two that they know hold the same facts.
+def _with_workable_encoding(spec: ModelSpec, categories: int, usable_rows: int) -> ModelSpec:
+    """Switch a tree model between categories and indicators where MLlib cannot take its own. Both identify the zone.
 
-    They refuse a category with more values than there are rows. And they expand sparse indicators to full width
-    in every row, which is affordable only for a few hundred zones.
+    MLlib's trees refuse a category with more values than there are rows. And they expand sparse indicators to full
+    width in every row, which is affordable only for a few hundred zones.
     """
-    if not spec.grows_trees:
-        return spec.encoding
-    if usable_rows < min(categories, MAX_CATEGORY_SIZE + 1):
-        return Encoding.LINEAR
-    return Encoding.TREE if categories > MAX_CATEGORY_SIZE else spec.encoding
+    if spec.grows_trees and usable_rows < min(categories, MAX_CATEGORY_SIZE):
+        return replace(spec, encoding=Encoding.LINEAR)
+    if spec.grows_trees and categories > MAX_CATEGORY_SIZE:
+        return replace(spec, encoding=Encoding.TREE)
+    return spec
 
 
 def _regressor_for(spec: ModelSpec, encoded: DataFrame, usable_rows: int) -> Estimator:

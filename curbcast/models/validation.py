@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from curbcast.functions.clock import MICROS_PER_HOUR, instant, week_start
 from curbcast.models.catalog import BOOSTED_TREES, CORE_MODELS, FOREST, RIDGE, ModelSpec
+from curbcast.models.encoding import usable
 from curbcast.models.training import fit_models
 from curbcast.operators.panel import recorded_hours
 from curbcast.operators.scores import PERSISTENCE, PREVIOUS_COUNT, mae, rmse
+from curbcast.operators.splits import TRAIN, VALIDATION, in_split, split_by_quantile
 from curbcast.schema import HOUR
 from curbcast.session import run_concurrently, small_table
 
@@ -46,6 +48,11 @@ class Fold:
     end: int
 
 
+def rows_before_test(features: DataFrame) -> DataFrame:
+    """The usable train and validation rows of a stored feature table: all that choosing a model may look at."""
+    return in_split(split_by_quantile(features), TRAIN, VALIDATION).where(usable())
+
+
 def rolling_folds(rows: DataFrame, folds: int = 3) -> list[Fold]:
     """Cut the distinct hours into `folds` + 1 equal blocks; fold k scores block k. Empty blocks give no fold."""
     hours = recorded_hours(rows)
@@ -115,8 +122,9 @@ def search_settings(rows: DataFrame, grid: Grid = DEFAULT_GRID, folds: int = 2)
     return summary.withColumns({"place": place, "best": place == 1}).drop("candidate")
 
 
-def backtest_weekly(rows: DataFrame, spec: ModelSpec = FOREST) -> DataFrame:
-    """Per week, the errors of a model trained on all earlier rows, and those of persistence."""
+def backtest_weekly(features: DataFrame, spec: ModelSpec = FOREST) -> DataFrame:
+    """Per week of a stored feature table, the errors of a model trained on all earlier rows, and of persistence."""
+    rows = features.where(usable(spec.inputs))
     return score_folds([spec], rows, weekly_folds(rows)).select(
         F.to_date("start").alias("week_start"),
         "train_rows",

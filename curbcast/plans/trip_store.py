@@ -41,7 +41,7 @@ class TripStore:
     """Clean trips at a path, together with the rules that they were cleaned by."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
+        self.spark, self.path = spark, path
         self._table = DatedTable(spark, path, STORED_TRIP_SCHEMA, PICKUP)
         self._rules_file = f"{path}/_cleaning_rules.json"
 
@@ -52,8 +52,8 @@ class TripStore:
         self.keep_rules(rules)
         report = CleaningReport(rules.distance_cap, raw_rows, self._table.read().count())
         figures = json.dumps(asdict(report) | {"kept_pct": report.kept_pct})
-        files.write_text(self.spark, f"{self._table.path}/_cleaning_report.json", figures)
-        log.info("Rebuilt the trip store at %s: %s", self._table.path, figures)
+        files.write_text(self.spark, f"{self.path}/_cleaning_report.json", figures)
+        log.info("Rebuilt the trip store at %s: %s", self.path, figures)
         return report
 
     def merge(self, delivery: DataFrame) -> None:
@@ -74,7 +74,7 @@ class TripStore:
     def rules(self) -> CleaningRules:
         """The rules that deliveries are cleaned by. Their cap stays fixed, so stored trips never need revisiting."""
         if not files.exists(self.spark, self._rules_file):
-            raise FileNotFoundError(f"There is no trip store at {self._table.path}")
+            raise FileNotFoundError(f"There is no trip store at {self.path}")
         return CleaningRules(**json.loads(files.read_text(self.spark, self._rules_file)))
 
     def keep_rules(self, rules: CleaningRules) -> None:

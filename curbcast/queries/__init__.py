@@ -1,6 +1,6 @@
-"""Ready-made queries and jobs with their standard settings, each a function of `(spark, data_dir)`.
+"""Ready-made queries and jobs with their standard settings, each a function of `(spark, sf_dir)`.
 
-`data_dir` is a folder of input tables (see `curbcast.sources.tables`). Every function starts from the raw tables,
+`sf_dir` is the folder of source files (see `curbcast.sources.tables`). Every function starts from the raw tables,
 and one that writes does so in a new folder under `spark.checkpoint.dir`. To choose paths or settings, or to start
 from stored tables, call the operators and jobs that these functions put together.
 

@@ -12,63 +12,63 @@ from curbcast.sources.tables import read_table
 from curbcast.workspace import materialize
 
 
-def hourly_zone_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_zone_panel(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Clean the trips and count them per pickup zone and hour, with their mean distance, fare and duration."""
-    return panel.hourly_panel(clean_measures(read_table(spark, data_dir, "trips")))
+    return panel.hourly_panel(clean_measures(read_table(spark, sf_dir, "trips")))
 
 
-def gap_filled_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def gap_filled_panel(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Give every zone a row for every recorded hour, so that an hour without pickups counts as zero demand."""
-    return panel.fill_gaps(materialize(hourly_zone_panel(spark, data_dir), "panel"))
+    return panel.fill_gaps(materialize(hourly_zone_panel(spark, sf_dir), "panel"))
 
 
-def zone_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_coverage_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Show how complete each zone's series is, and how often gaps make its weekly lag older than a week."""
-    return panel.zone_coverage(hourly_zone_panel(spark, data_dir))
+    return panel.zone_coverage(hourly_zone_panel(spark, sf_dir))
 
 
-def demand_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_feature_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Add calendar columns and row-counted history to the panel, and drop each zone's warm-up rows."""
-    return features.feature_table(hourly_zone_panel(spark, data_dir))
+    return features.feature_table(hourly_zone_panel(spark, sf_dir))
 
 
-def clock_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def clock_lag_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build the features with history counted in clock hours, so that empty hours shift nothing."""
-    return features.clock_feature_table(hourly_zone_panel(spark, data_dir))
+    return features.clock_feature_table(hourly_zone_panel(spark, sf_dir))
 
 
-def leak_free_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def leak_free_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build the features with the previous row's means, so that every input is known before its hour."""
-    return features.feature_table(hourly_zone_panel(spark, data_dir), leak_free=True)
+    return features.feature_table(hourly_zone_panel(spark, sf_dir), leak_free=True)
 
 
-def computed_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def computed_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The feature table, computed once for callers that read it several times."""
-    return materialize(demand_feature_table(spark, data_dir), "features")
+    return materialize(demand_feature_table(spark, sf_dir), "features")
 
 
-def split_by_row_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_by_row_quantile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Split the feature rows by time into about 70% train, 15% validation and 15% test."""
-    return splits.split_by_quantile(computed_features(spark, data_dir))
+    return splits.split_by_quantile(computed_features(spark, sf_dir))
 
 
-def split_by_time_span(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_by_time_span(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Split the feature rows at 70% and 85% of the elapsed time."""
-    return splits.split_by_span(computed_features(spark, data_dir))
+    return splits.split_by_span(computed_features(spark, sf_dir))
 
 
-def split_cuts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_cuts_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimate the two row-quantile cuts in one pass, beside the feature table's size and time range."""
-    return splits.approximate_cuts(demand_feature_table(spark, data_dir))
+    return splits.approximate_cuts(demand_feature_table(spark, sf_dir))
 
 
-def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Give each split's size and time range under both ways of cutting."""
-    hours = materialize(demand_feature_table(spark, data_dir).select(HOUR), "feature-hours")
+    hours = materialize(demand_feature_table(spark, sf_dir).select(HOUR), "feature-hours")
     cuts = {"row_quantile": splits.quantile_cuts(hours), "time_span": splits.span_cuts(hours)}
     return splits.summarize_splits(hours, cuts)
 
 
-def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count the rows that reach each stage, from the raw trips to the three splits."""
-    return stage_counts(read_table(spark, data_dir, "trips"))
+    return stage_counts(read_table(spark, sf_dir, "trips"))

@@ -13,26 +13,26 @@ from curbcast.schema import COUNT, SPLIT, ZONE_HOUR
 LABELLED_ROW = (*ZONE_HOUR, SPLIT, COUNT)
 
 
-def naive_baseline_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def naive_baseline_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score persistence and three other untrained forecasts on the validation and test rows."""
-    return baseline_scores(in_split(split_by_row_quantile(spark, data_dir), VALIDATION, TEST))
+    return baseline_scores(in_split(split_by_row_quantile(spark, sf_dir), VALIDATION, TEST))
 
 
-def zone_numbering(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_numbering(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Number the zones by how often they occur in training, with one spare number for unknown zones."""
-    return zone_numbers(split_by_row_quantile(spark, data_dir))
+    return zone_numbers(split_by_row_quantile(spark, sf_dir))
 
 
-def tree_input_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def tree_input_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The zone number and the 12 unscaled inputs that the tree models take."""
-    return encoded_columns(split_by_row_quantile(spark, data_dir), Encoding.TREE, LABELLED_ROW)
+    return encoded_columns(split_by_row_quantile(spark, sf_dir), Encoding.TREE, LABELLED_ROW)
 
 
-def linear_input_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def linear_input_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The zone indicator and the 12 inputs, scaled by their training deviation, that the linear model takes."""
-    return encoded_columns(split_by_row_quantile(spark, data_dir), Encoding.LINEAR, LABELLED_ROW)
+    return encoded_columns(split_by_row_quantile(spark, sf_dir), Encoding.LINEAR, LABELLED_ROW)
 
 
-def standardized_input_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def standardized_input_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 13 standardized inputs that the kernel and neural models take."""
-    return encoded_columns(split_by_row_quantile(spark, data_dir), Encoding.DENSE, LABELLED_ROW)
+    return encoded_columns(split_by_row_quantile(spark, sf_dir), Encoding.DENSE, LABELLED_ROW)

@@ -16,31 +16,31 @@ from curbcast.streaming.runner import read_committed
 from curbcast.workspace import new_folder
 
 
-def stream_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_lag_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Attach demand history to each zone's hour as it closes, by the rules of the batch feature table."""
     folder = new_folder(spark, "live-features")
-    forecasts.append_live_features(spark, _closed_hours(spark, data_dir), f"{folder}/rows", f"{folder}/checkpoint")
+    forecasts.append_live_features(spark, _closed_hours(spark, sf_dir), f"{folder}/rows", f"{folder}/checkpoint")
     return read_committed(spark, f"{folder}/rows", forecasts.LIVE_FEATURE_SCHEMA)
 
 
-def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_model_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train and save the next-hour model, then forecast each zone's following hour whenever an hour closes."""
     folder = new_folder(spark, "live-forecasts")
-    train_forecaster(DemandHistory.of(hourly_zone_panel(spark, data_dir)), f"{folder}/model")
-    closed = _closed_hours(spark, data_dir)
+    train_forecaster(DemandHistory.of(hourly_zone_panel(spark, sf_dir)), f"{folder}/model")
+    closed = _closed_hours(spark, sf_dir)
     forecasts.append_live_forecasts(spark, closed, f"{folder}/model", f"{folder}/rows", f"{folder}/checkpoint")
     return read_committed(spark, f"{folder}/rows", forecasts.LIVE_FORECAST_SCHEMA)
 
 
-def stream_batch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_batch_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find the closed zone hours where the stream's committed counts and the cleaned batch panel disagree."""
-    live = read_closed_hours(spark, _closed_hours(spark, data_dir)).withColumnRenamed("window_start", HOUR)
-    until = closed_until(read_table(spark, data_dir, "dispatch_log"))
-    return reconcile_counts(live, hourly_zone_panel(spark, data_dir), until)
+    live = read_closed_hours(spark, _closed_hours(spark, sf_dir)).withColumnRenamed("window_start", HOUR)
+    until = closed_until(read_table(spark, sf_dir, "dispatch_log"))
+    return reconcile_counts(live, hourly_zone_panel(spark, sf_dir), until)
 
 
-def _closed_hours(spark: SparkSession, data_dir: str) -> str:
+def _closed_hours(spark: SparkSession, sf_dir: str) -> str:
     folder = new_folder(spark, "closed-hours")
-    rides = stream_parquet(spark, tables_glob(data_dir, "dispatch_log"), RIDE_SCHEMA)
+    rides = stream_parquet(spark, tables_glob(sf_dir, "dispatch_log"), RIDE_SCHEMA)
     append_closed_hours(rides, f"{folder}/rows", f"{folder}/checkpoint")
     return f"{folder}/rows"

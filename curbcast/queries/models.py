@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbcast.models import catalog, explain, validation
 from curbcast.models.catalog import ModelSpec
-from curbcast.models.encoding import usable
 from curbcast.models.registry import load_model, model_path, save_model
 from curbcast.models.training import fit_model
 from curbcast.operators.scores import gain_over_persistence
 from curbcast.operators.splits import TEST, TRAIN, VALIDATION, in_split
 from curbcast.plans.selection import check_saved_model, train_and_select
 from curbcast.plans.serving import score_recent
+from curbcast.plans.tuning import tune_settings
 from curbcast.queries.features import computed_features, split_by_row_quantile
 from curbcast.queries.inputs import LABELLED_ROW
 from curbcast.schema import PREDICTION, ZONE
@@ -22,128 +22,122 @@ from curbcast.sources.exports import write_metrics_csv
 from curbcast.workspace import new_folder
 
 
-def fit_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_ridge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train and save the ridge regression, and predict every split."""
-    return _predict_all_splits(spark, data_dir, catalog.RIDGE)
+    return _predict_all_splits(spark, sf_dir, catalog.RIDGE)
 
 
-def fit_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_decision_tree(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train and save one regression tree, and predict every split."""
-    return _predict_all_splits(spark, data_dir, catalog.DECISION_TREE)
+    return _predict_all_splits(spark, sf_dir, catalog.DECISION_TREE)
 
 
-def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_random_forest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train and save the random forest, and predict every split."""
-    return _predict_all_splits(spark, data_dir, catalog.FOREST)
+    return _predict_all_splits(spark, sf_dir, catalog.FOREST)
 
 
-def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_boosted_trees(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train and save the gradient-boosted trees, and predict every split."""
-    return _predict_all_splits(spark, data_dir, catalog.BOOSTED_TREES)
+    return _predict_all_splits(spark, sf_dir, catalog.BOOSTED_TREES)
 
 
-def fit_kernel_svr(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_kernel_svr(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train and save the support-vector regression with a radial kernel, and predict every split."""
-    return _predict_all_splits(spark, data_dir, catalog.KERNEL_SVR)
+    return _predict_all_splits(spark, sf_dir, catalog.KERNEL_SVR)
 
 
-def fit_neural_network(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_neural_network(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train and save the neural network with early stopping, and predict every split."""
-    return _predict_all_splits(spark, data_dir, catalog.NEURAL_NETWORK)
+    return _predict_all_splits(spark, sf_dir, catalog.NEURAL_NETWORK)
 
 
-def train_and_select_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_and_select_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train all six models, rank them against persistence, and save the best; returns the leaderboard."""
-    rows = split_by_row_quantile(spark, data_dir)
+    rows = split_by_row_quantile(spark, sf_dir)
     selection = train_and_select(rows, new_folder(spark, "model-selection"))
     check_saved_model(selection, in_split(rows, VALIDATION))
     return selection.board
 
 
-def score_latest_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_latest_day(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The nightly job: load the saved forest, score the most recent day and publish the predictions."""
-    path, rows = _saved(spark, data_dir, catalog.FOREST)
+    path, rows = _saved(spark, sf_dir, catalog.FOREST)
     return score_recent(path, rows, new_folder(spark, "predictions"))
 
 
-def predicted_vs_actual_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def predicted_vs_actual_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sample a fifth of the test rows with the forest's predictions, for a calibration chart."""
-    model, rows = _fitted(spark, data_dir, catalog.FOREST)
+    model, rows = _fitted(spark, sf_dir, catalog.FOREST)
     return explain.predicted_vs_actual(model, in_split(rows, TEST))
 
 
-def feature_importance_top(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importance_top(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rank the inputs that the forest relies on, and write the ranking as CSV."""
-    model, _ = _fitted(spark, data_dir, catalog.FOREST)
+    model, _ = _fitted(spark, sf_dir, catalog.FOREST)
     ranking = explain.feature_importance(spark, model)
     write_metrics_csv(ranking.drop("place"), new_folder(spark, "feature-importance"))
     return ranking
 
 
-def model_gain_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_gain_by_hour(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Show at which hours of the day the forest improves on persistence, on the test rows."""
-    model, rows = _fitted(spark, data_dir, catalog.FOREST)
+    model, rows = _fitted(spark, sf_dir, catalog.FOREST)
     return gain_over_persistence(model.transform(in_split(rows, TEST)), "hour")
 
 
-def model_gain_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_gain_by_zone(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Show in which zones the forest improves on persistence; the overall RMSE speaks mostly for the busiest."""
-    model, rows = _fitted(spark, data_dir, catalog.FOREST)
+    model, rows = _fitted(spark, sf_dir, catalog.FOREST)
     return gain_over_persistence(model.transform(in_split(rows, TEST)), ZONE)
 
 
-def ridge_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+def ridge_coefficients(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Explain the linear model by its named coefficients and their sizes."""
-    model, _ = _fitted(spark, data_dir, catalog.RIDGE)
+    model, _ = _fitted(spark, sf_dir, catalog.RIDGE)
     return explain.linear_terms(spark, model)
 
 
-def neural_training_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def neural_training_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The neural network's progress per pass, and the pass whose weights it kept."""
-    model, _ = _fitted(spark, data_dir, catalog.NEURAL_NETWORK)
+    model, _ = _fitted(spark, sf_dir, catalog.NEURAL_NETWORK)
     columns = "epoch int, train_mse double, holdout_r2 double, kept boolean"
     return small_table(spark, model.stages[-1].training_curve(), columns)
 
 
-def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def permutation_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rank the neural network's inputs by how much shuffling each one raises its validation error."""
-    model, rows = _fitted(spark, data_dir, catalog.NEURAL_NETWORK)
+    model, rows = _fitted(spark, sf_dir, catalog.NEURAL_NETWORK)
     return explain.permutation_importance(model, in_split(rows, VALIDATION))
 
 
-def rolling_origin_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_origin_cross_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Cross-validate the linear, forest and boosted models on three folds that never train on the future."""
-    return validation.cross_validate(_rows_before_test(spark, data_dir))
+    return validation.cross_validate(validation.rows_before_test(computed_features(spark, sf_dir)))
 
 
-def tune_model_settings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Search penalties, depths and tree counts over chronological folds, and write each family's best as CSV."""
-    trials = validation.search_settings(_rows_before_test(spark, data_dir))
-    write_metrics_csv(trials.where("best").orderBy("mean_rmse"), new_folder(spark, "best-settings"))
-    return trials
+def tune_model_settings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Search penalties, depths and tree counts over chronological folds, and keep each family's best in a file."""
+    return tune_settings(computed_features(spark, sf_dir), f"{new_folder(spark, 'tuning')}/settings.json")
 
 
-def weekly_retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_retrain_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Replay weekly retraining of the forest over the history, and compare each week's model with persistence."""
-    return validation.backtest_weekly(computed_features(spark, data_dir).where(usable()))
+    return validation.backtest_weekly(computed_features(spark, sf_dir))
 
 
-def _fitted(spark: SparkSession, data_dir: str, spec: ModelSpec) -> tuple[PipelineModel, DataFrame]:
-    rows = split_by_row_quantile(spark, data_dir)
+def _fitted(spark: SparkSession, sf_dir: str, spec: ModelSpec) -> tuple[PipelineModel, DataFrame]:
+    rows = split_by_row_quantile(spark, sf_dir)
     return fit_model(spec, in_split(rows, TRAIN)), rows
 
 
-def _saved(spark: SparkSession, data_dir: str, spec: ModelSpec) -> tuple[str, DataFrame]:
-    model, rows = _fitted(spark, data_dir, spec)
+def _saved(spark: SparkSession, sf_dir: str, spec: ModelSpec) -> tuple[str, DataFrame]:
+    model, rows = _fitted(spark, sf_dir, spec)
     path = model_path(new_folder(spark, "models"), spec.name)
     save_model(model, path)
     return path, rows
 
 
-def _predict_all_splits(spark: SparkSession, data_dir: str, spec: ModelSpec) -> DataFrame:
-    path, rows = _saved(spark, data_dir, spec)
+def _predict_all_splits(spark: SparkSession, sf_dir: str, spec: ModelSpec) -> DataFrame:
+    path, rows = _saved(spark, sf_dir, spec)
     return load_model(path).transform(rows).select(*LABELLED_ROW, PREDICTION)
-
-
-def _rows_before_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    return in_split(split_by_row_quantile(spark, data_dir), TRAIN, VALIDATION).where(usable())

@@ -15,34 +15,34 @@ from curbcast.sources.tables import read_table
 from curbcast.workspace import materialize, new_folder
 
 
-def upsert_latest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_latest_forecasts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the forecast log batch by batch to a serving table of the latest forecast per model, zone and hour."""
     table = serving_table(spark, new_folder(spark, "serving"))
-    backfill_forecasts(table, read_table(spark, data_dir, "forecast_log"))
+    backfill_forecasts(table, read_table(spark, sf_dir, "forecast_log"))
     return table.read()
 
 
-def logged_forecast_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def logged_forecast_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score each model's published forecasts against the feed's counts, and say whether it beats persistence."""
-    return monitoring.forecast_scores(_counted_forecasts(spark, data_dir))
+    return monitoring.forecast_scores(_counted_forecasts(spark, sf_dir))
 
 
-def weekly_mae_drift(spark: SparkSession, data_dir: str, threshold: float = monitoring.DRIFT_THRESHOLD) -> DataFrame:
+def weekly_mae_drift(spark: SparkSession, sf_dir: str, threshold: float = monitoring.DRIFT_THRESHOLD) -> DataFrame:
     """Flag the weeks in which a model's mean absolute error rose above `threshold` times its own past."""
-    return monitoring.weekly_drift(_counted_forecasts(spark, data_dir), threshold)
+    return monitoring.weekly_drift(_counted_forecasts(spark, sf_dir), threshold)
 
 
-def dispatch_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def dispatch_lateness_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Measure how many feed rows each lateness allowance would put at risk, to weigh the two-hour setting."""
-    return monitoring.lateness_profile(read_table(spark, data_dir, "dispatch_log"))
+    return monitoring.lateness_profile(read_table(spark, sf_dir, "dispatch_log"))
 
 
-def retrain_on_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def retrain_on_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Deploy a forest from the first dump; if the drift check fires, retrain with the late delivery added.
 
     Returns one row per registered version, scored on hours that none has seen, with the one `recommended`.
     """
-    trips = read_table(spark, data_dir, "trips")
+    trips = read_table(spark, sf_dir, "trips")
     rules = with_cap(trips)
 
     def features_of(raw: DataFrame) -> DataFrame:
@@ -50,10 +50,10 @@ def retrain_on_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
     registry = ModelRegistry(spark, new_folder(spark, "registry"))
     deploy_first_version(registry, features_of(trips))
-    current = features_of(trips.unionByName(read_table(spark, data_dir, "trips_late")))
-    return retrain_if_drifted(registry, current, weekly_mae_drift(spark, data_dir))
+    current = features_of(trips.unionByName(read_table(spark, sf_dir, "trips_late")))
+    return retrain_if_drifted(registry, current, weekly_mae_drift(spark, sf_dir))
 
 
-def _counted_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    forecasts, rides = (read_table(spark, data_dir, name) for name in ("forecast_log", "dispatch_log"))
+def _counted_forecasts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    forecasts, rides = (read_table(spark, sf_dir, name) for name in ("forecast_log", "dispatch_log"))
     return monitoring.forecasts_with_actuals(forecasts, rides)

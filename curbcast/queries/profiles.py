@@ -10,26 +10,26 @@ from curbcast.sources.exports import write_table
 from curbcast.workspace import new_folder
 
 
-def demand_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_by_hour(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Mean pickups per zone and hour, by hour of the day."""
-    return profiles.hour_profile(demand_feature_table(spark, data_dir))
+    return profiles.hour_profile(demand_feature_table(spark, sf_dir))
 
 
-def demand_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_by_weekday(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Mean pickups per zone and hour, by day of the week."""
-    return profiles.weekday_profile(demand_feature_table(spark, data_dir))
+    return profiles.weekday_profile(demand_feature_table(spark, sf_dir))
 
 
-def top_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_pickup_zones(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 15 zones with the most pickups after their warm-up."""
-    return profiles.top_zones(demand_feature_table(spark, data_dir))
+    return profiles.top_zones(demand_feature_table(spark, sf_dir))
 
 
-def zone_week_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_week_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish each zone's typical demand by weekday and hour as the dashboard's Parquet extract."""
-    return write_table(profiles.week_profile(demand_feature_table(spark, data_dir)), new_folder(spark, "week-profile"))
+    return write_table(profiles.week_profile(demand_feature_table(spark, sf_dir)), new_folder(spark, "week-profile"))
 
 
-def top_zones_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_zones_per_hour(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 15 busiest zones of every hour with their share of its demand, which shows where taxis should wait."""
-    return profiles.hourly_top_zones(hourly_zone_panel(spark, data_dir))
+    return profiles.hourly_top_zones(hourly_zone_panel(spark, sf_dir))

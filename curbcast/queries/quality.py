@@ -11,47 +11,47 @@ from curbcast.sources.tables import read_table
 from curbcast.workspace import new_folder
 
 
-def trip_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_quality_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count the raw trips with each of the six known faults, before anything is cleaned."""
-    return quality.quality_audit(read_table(spark, data_dir, "trips"))
+    return quality.quality_audit(read_table(spark, sf_dir, "trips"))
 
 
-def daily_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_quality_monitor(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count the six faults per pickup date and meter supplier, to trace bad data to its source."""
-    return quality.daily_faults(read_table(spark, data_dir, "trips"))
+    return quality.daily_faults(read_table(spark, sf_dir, "trips"))
 
 
-def delivery_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_null_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Compare missing values per column between the loaded dump and the late delivery."""
-    return quality.null_profile({name: read_table(spark, data_dir, name) for name in ("trips", "trips_late")})
+    return quality.null_profile({name: read_table(spark, sf_dir, name) for name in ("trips", "trips_late")})
 
 
-def csv_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_file_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Check each landed CSV file's header, and count its blank, short, long and unreadable lines."""
-    lines = read_table(spark, data_dir, "trip_csv_lines")
+    lines = read_table(spark, sf_dir, "trip_csv_lines")
     return quality.validate_csv_lines(lines.withColumn("is_header", F.col("line_no") == 1))
 
 
-def repeated_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
     """List the raw trips that were delivered more than once, with their number of copies."""
-    return cleaning.repeated_rows(read_table(spark, data_dir, "trips"))
+    return cleaning.repeated_rows(read_table(spark, sf_dir, "trips"))
 
 
-def quarantine_rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_rejected_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the trips that cleaning rejects to a quarantine folder, each with the first rule that it breaks."""
-    return write_table(cleaning.rejected_trips(read_table(spark, data_dir, "trips")), new_folder(spark, "quarantine"))
+    return write_table(cleaning.rejected_trips(read_table(spark, sf_dir, "trips")), new_folder(spark, "quarantine"))
 
 
-def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleaning_funnel(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Show how many raw trips each cleaning rule removes, and how many relaxing it alone would win back."""
-    return stages.rule_counts(read_table(spark, data_dir, "trips"))
+    return stages.rule_counts(read_table(spark, sf_dir, "trips"))
 
 
-def distance_cap_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def distance_cap_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimate the 99.5th percentile of trip distance, the outlier cap, to a rank error of 0.0001."""
-    return quality.estimate_distance_cap(read_table(spark, data_dir, "trips"))
+    return quality.estimate_distance_cap(read_table(spark, sf_dir, "trips"))
 
 
-def zone_distance_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_distance_quantiles_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimate each zone's median and 99.5th percentile distance, to see whom a single cap trims unfairly."""
-    return quality.zone_distance_quantiles(read_table(spark, data_dir, "trips"))
+    return quality.zone_distance_quantiles(read_table(spark, sf_dir, "trips"))

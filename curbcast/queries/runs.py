@@ -11,27 +11,27 @@ from curbcast.sources.tables import table_path
 from curbcast.workspace import new_folder
 
 
-def demand_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_run_end_to_end(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Go from landed trips to a deployed model, its predictions and all reports; returns the run's summary row."""
-    return run_demand(spark, table_path(data_dir, "trips"), new_folder(spark, "demand-run")).summary
+    return run_demand(spark, table_path(sf_dir, "trips"), new_folder(spark, "demand-run")).summary
 
 
-def demand_run_three_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_run_three_models(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The smaller run: split by elapsed time, compare three models on one encoding, and test only the winner."""
-    result = run_demand(spark, table_path(data_dir, "trips"), new_folder(spark, "demand-run"), THREE_MODEL_RUN)
+    result = run_demand(spark, table_path(sf_dir, "trips"), new_folder(spark, "demand-run"), THREE_MODEL_RUN)
     return result.selection.board.select(
         "model", "val_rows", "val_rmse", "val_mae", "val_r2", "deployed", "test_rmse", "test_mae", "test_r2"
     )
 
 
-def next_hour_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_hour_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Forecast each zone's pickups for the coming hour, using only what is known before it."""
-    return _forecast(spark, DemandHistory.of(hourly_zone_panel(spark, data_dir)))
+    return _forecast(spark, DemandHistory.of(hourly_zone_panel(spark, sf_dir)))
 
 
-def driver_allocation_plan(spark: SparkSession, data_dir: str, fleet_size: int | None = None) -> DataFrame:
+def driver_allocation_plan(spark: SparkSession, sf_dir: str, fleet_size: int | None = None) -> DataFrame:
     """Turn the coming hour's forecasts and each zone's usual trip length into a number of taxi drivers per zone."""
-    history = DemandHistory.of(hourly_zone_panel(spark, data_dir))
+    history = DemandHistory.of(hourly_zone_panel(spark, sf_dir))
     return plan_fleet(history, _forecast(spark, history), fleet_size)
 
 

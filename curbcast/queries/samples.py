@@ -15,17 +15,17 @@ from curbcast.sources.tables import read_table
 TRAINING_CAPS = {KERNEL_SVR.name: 30_000, NEURAL_NETWORK.name: 200_000}
 
 
-def sample_trips_fraction(spark: SparkSession, data_dir: str, fraction: float = 0.1) -> DataFrame:
+def sample_trips_fraction(spark: SparkSession, sf_dir: str, fraction: float = 0.1) -> DataFrame:
     """Draw a share of the raw trips without a shuffle. Each copy of a repeated trip is drawn separately."""
-    return sample_fraction(read_table(spark, data_dir, "trips"), fraction, FILE_POSITION)
+    return sample_fraction(read_table(spark, sf_dir, "trips"), fraction, FILE_POSITION)
 
 
-def sample_train_capped(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_train_capped(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Thin the training rows to an expected size for each of the two costly model families."""
-    train = in_split(split_by_row_quantile(spark, data_dir), TRAIN)
+    train = in_split(split_by_row_quantile(spark, sf_dir), TRAIN)
     return sample_capped(train, TRAINING_CAPS).select("model", *ZONE_HOUR, COUNT, "fraction")
 
 
-def sample_holdout_exact(spark: SparkSession, data_dir: str, size: int = 5_000) -> DataFrame:
+def sample_holdout_exact(spark: SparkSession, sf_dir: str, size: int = 5_000) -> DataFrame:
     """Draw an exact number of test rows for diagnostics."""
-    return sample_exact(in_split(split_by_row_quantile(spark, data_dir), TEST).drop(SPLIT), size)
+    return sample_exact(in_split(split_by_row_quantile(spark, sf_dir), TEST).drop(SPLIT), size)

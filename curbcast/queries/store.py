@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,57 +19,55 @@ from curbcast.workspace import new_folder
 REPORT_WEEK = (dt.date(2024, 2, 26), dt.date(2024, 3, 3))
 
 
-def clean_trip_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_trip_store(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Remove repeats, faults and outliers from the raw trips, store the rest by pickup date and read them back."""
-    return _new_store(spark, data_dir).read()
+    return _new_store(spark, sf_dir).read()
 
 
-def earliest_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def earliest_clean_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 30,000 earliest clean trips, in the four columns of the live feed."""
-    return earliest_trips(read_table(spark, data_dir, "trips"))
+    return earliest_trips(read_table(spark, sf_dir, "trips"))
 
 
-def landing_folder_to_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_folder_to_panel(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build the store and its hourly panel from the current and the archived dump, counting shared rides once."""
-    dumps = tables_glob(data_dir, "trips", "trips_archive")
+    dumps = tables_glob(sf_dir, "trips", "trips_archive")
     return hourly_panel(promote_landing(spark, dumps, new_folder(spark, "trip-store")).read())
 
 
-def store_date_range_report(
-    spark: SparkSession, data_dir: str, dates: tuple[dt.date, dt.date] = REPORT_WEEK
-) -> DataFrame:
+def store_date_range_report(spark: SparkSession, sf_dir: str, dates: Sequence[dt.date] = REPORT_WEEK) -> DataFrame:
     """Report daily demand per zone between two dates, reading only those dates of the store."""
-    return daily_panel(_new_store(spark, data_dir).read_range(*dates))
+    return daily_panel(_new_store(spark, sf_dir).read_range(*dates))
 
 
-def merge_late_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_late_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the late, partly repeated delivery into the store without rebuilding it, and return the whole store."""
-    store = _new_store(spark, data_dir)
-    store.merge(read_table(spark, data_dir, "trips_late"))
+    store = _new_store(spark, sf_dir)
+    store.merge(read_table(spark, sf_dir, "trips_late"))
     return store.read()
 
 
-def upsert_panel_late_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_panel_late_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Upsert the stored panel with the late delivery, and return it with each row's `status`."""
-    store = _new_store(spark, data_dir)
+    store = _new_store(spark, sf_dir)
     panel = _new_panel(store)
-    touched = late_delivery.merge_delivery(store, read_table(spark, data_dir, "trips_late"))
+    touched = late_delivery.merge_delivery(store, read_table(spark, sf_dir, "trips_late"))
     return late_delivery.upsert_panel(panel, store, touched)
 
 
-def refresh_features_late_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_features_late_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bring the stored feature table up to date with the late delivery, shifted histories included."""
-    store = _new_store(spark, data_dir)
+    store = _new_store(spark, sf_dir)
     panel = _new_panel(store)
     features = late_delivery.stored_features(spark, new_folder(spark, "features"))
     features.overwrite(feature_table(panel.read()))
-    late_delivery.apply_delivery(store, panel, features, read_table(spark, data_dir, "trips_late"))
+    late_delivery.apply_delivery(store, panel, features, read_table(spark, sf_dir, "trips_late"))
     return features.read()
 
 
-def _new_store(spark: SparkSession, data_dir: str) -> TripStore:
+def _new_store(spark: SparkSession, sf_dir: str) -> TripStore:
     store = TripStore(spark, new_folder(spark, "trip-store"))
-    store.rebuild(read_table(spark, data_dir, "trips"))
+    store.rebuild(read_table(spark, sf_dir, "trips"))
     return store
 
 

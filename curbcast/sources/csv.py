@@ -18,16 +18,18 @@ _DIALECT = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 _QUOTED_CELL = r'(?<![^,])(?:"[^"]*+(?:"|\z))++'
 
 
-def scan_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructType = TRIP_SCHEMA) -> DataFrame:
+def scan_csv(
+    spark: SparkSession, paths: str | Sequence[str], schema: StructType = TRIP_SCHEMA, check_headers: bool = False
+) -> DataFrame:
     """Read CSV files, or folders of them. Each begins with a header, whose names are ignored.
 
     Blank lines are skipped and every other line gives a row: missing, empty and unreadable cells become null,
-    and surplus cells are dropped.
+    and surplus cells are dropped. With `check_headers`, a header that names other columns is an error instead.
     """
     use_utc(spark)
     locations = [paths] if isinstance(paths, str) else list(paths)
-    cells = spark.read.csv(locations, _as_text(schema), header=True, recursiveFileLookup=True, **_DIALECT)
-    return _typed(cells, schema)
+    reader = spark.read.options(recursiveFileLookup=True, enforceSchema=not check_headers)
+    return _typed(reader.csv(locations, _as_text(schema), header=True, **_DIALECT), schema)
 
 
 def stream_csv(spark: SparkSession, folder: str, schema: StructType, **options: str | int) -> DataFrame:

@@ -10,13 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbcast import cli
-from curbcast.models.catalog import NEXT_HOUR_FOREST
+from curbcast.models.catalog import DECISION_TREE, NEXT_HOUR_FOREST, RIDGE
 from curbcast.models.registry import ModelRegistry
 from curbcast.operators.splits import split_by_span
 from curbcast.plans.demand_run import THREE_MODEL_RUN, RunSettings, run_demand
 from curbcast.plans.forecasting import DemandHistory, forecast_next_hour, train_forecaster
 from curbcast.plans.retraining import deploy_first_version, retrain_if_drifted
 from curbcast.plans.selection import train_and_select
+from curbcast.plans.tuning import tune_settings, with_tuned_settings
 from curbcast.queries import features_sql, live_sql, profiles_sql, quality_sql, store_sql
 from curbcast.schema import HOUR, RIDE_SCHEMA
 from curbcast.session import small_table
@@ -111,6 +112,15 @@ def test_the_forecaster_learns_from_empty_hours_but_not_from_short_series(spark)
     assert rows_of(history.coming_rows().select("pulocationid", HOUR, "lag_1h", "lag_24h")) == [(1, at(399), 3, 0)]
 
 
+def test_tuning_keeps_the_best_settings_of_each_family_for_later_training(spark, patterned_rows, tmp_path):
+    grid = [(RIDGE, {"regParam": (500.0, 0.01)}), (DECISION_TREE, {"maxDepth": (1, 5)})]
+    path = str(tmp_path / "settings.json")
+    assert with_tuned_settings(spark, RIDGE, path) == RIDGE
+    assert tune_settings(patterned_rows, path, grid).count() == 4
+    assert with_tuned_settings(spark, RIDGE, path) == RIDGE.with_settings(regParam=0.01)
+    assert with_tuned_settings(spark, DECISION_TREE, path) == DECISION_TREE.with_settings(maxDepth=5)
+
+
 def test_drift_registers_one_candidate_and_leaves_promotion_to_a_person(spark, patterned_rows, tmp_path):
     registry, forest = ModelRegistry(spark, str(tmp_path)), SMALL_MODELS["random_forest"]
 
@@ -135,14 +145,16 @@ def test_drift_registers_one_candidate_and_leaves_promotion_to_a_person(spark, p
 @pytest.mark.slow
 def test_the_commands_run_a_service_from_build_to_live_forecasts(spark, data_dir, tmp_path, capsys):
     home, feed, drops = (tmp_path / name for name in ("home", "feed", "drops"))
-    for folder in (feed, drops):
+    for folder in (home, feed, drops):
         folder.mkdir()
+    (home / "tuned_settings.json").write_text(json.dumps({"random_forest": {"numTrees": 5}}))
     rides = run_sql(data_dir, "SELECT COLUMNS(*)::VARCHAR FROM dispatch_log").to_pandas()[RIDE_SCHEMA.names]
     rides.replace("nan", "NaN").to_csv(feed / "rides.csv", index=False)
     run_sql(data_dir, "SELECT * FROM trips LIMIT 0").to_pandas().to_csv(drops / "only header.csv", index=False)
     commands = (
         ["audit", drops],
         ["build", table_path(data_dir, "trips"), home],
+        ["backtest", home],
         ["train", home],
         ["merge", table_path(data_dir, "trips_late"), home],
         ["watch-landing", drops, home],
@@ -159,7 +171,8 @@ def test_the_commands_run_a_service_from_build_to_live_forecasts(spark, data_dir
     features = spark.read.parquet(f"{home}/features").drop("pickup_date")
     assert_matches_sql(features, data_dir, store_sql.REFRESHED_FEATURES)
     assert_matches_sql(spark.read.parquet(f"{home}/live/closed_hours"), data_dir, live_sql.CLOSED_HOURS)
-    for table in ("predictions", "forecasts", "live/counts", "live/rides", "live/features", "live/forecasts"):
+    live_tables = (f"live/{name}" for name in ("counts", "rides", "features", "forecasts"))
+    for table in ("predictions", "forecasts", "fleet_plan", *live_tables):
         assert spark.read.parquet(f"{home}/{table}").count()
 
 

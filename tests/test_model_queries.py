@@ -173,7 +173,8 @@ def test_cross_validation_uses_growing_blocks_of_the_rows_before_test(result_of,
 
 def test_each_backtest_week_trains_on_all_earlier_rows(result_of, inputs):
     weeks = result_of(models.weekly_retrain_backtest)
-    assert len(weeks) == 3
+    mondays = inputs[HOUR].dt.to_period("W").dt.start_time
+    assert sorted(weeks.week_start) == sorted(set(mondays[(mondays - inputs[HOUR].min()).dt.days >= 1].dt.date))
     for week in weeks.itertuples():
         days = (inputs[HOUR] - pd.Timestamp(week.week_start)).dt.days
         scored = inputs[days.between(0, 6)]

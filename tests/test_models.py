@@ -183,11 +183,3 @@ def test_a_fold_never_sees_what_comes_after_it(patterned_rows):
     assert [row[:3] for row in before] == [(at(336).date(), 1_344, 1_344), (at(504).date(), 2_688, 1_344)]
     assert_same_rows(after[:1], before[:1])
     assert after[1][3] > 900
-
-
-def test_the_search_keeps_the_best_settings_of_each_family(patterned_rows):
-    grid = [(catalog.RIDGE, {"regParam": (500.0, 0.01)}), (catalog.DECISION_TREE, {"maxDepth": (1, 5)})]
-    trials = validation.search_settings(patterned_rows, grid)
-    assert trials.count() == 4
-    best = dict(rows_of(trials.where("best").select("model", "settings")))
-    assert best == {"linear_regression": '{"regParam": 0.01}', "decision_tree": '{"maxDepth": 5}'}

@@ -5,6 +5,7 @@ import json
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, TimestampType
 
@@ -99,6 +100,12 @@ def test_csv_cells_bind_by_position_and_every_data_line_stays(spark, tmp_path):
     assert_same_rows(scan_csv(spark, str(tmp_path)), expected)
 
 
+def test_swapped_columns_can_be_made_an_error(spark, tmp_path):
+    (tmp_path / "drop.csv").write_text(HEADER.replace("extra,mta_tax", "mta_tax,extra") + "\n" + csv_line())
+    with pytest.raises(Py4JJavaError, match="CSV header does not conform"):
+        scan_csv(spark, str(tmp_path), check_headers=True).collect()
+
+
 def test_files_are_validated_with_one_header_even_when_read_in_parts(spark, tmp_path):
     faults = ["", "1,2", csv_line() + ",x", csv_line(passenger_count="two"), csv_line(store_and_fwd_flag='"a,b"')]
     (tmp_path / "good.csv").write_text("\n".join([HEADER.upper(), *faults * 40]))
