@@ -61,10 +61,12 @@ class DatedTable:
         """
         with cached(rows):
             dates = self.dates_of(rows)
-            if dates:
-                stored = self.read(dates).alias("stored")
-                known = same_values("offered", "stored", self.schema.names)
-                self._writer(rows.alias("offered").join(stored, known, "anti")).mode("append").parquet(self.path)
+            if not dates:
+                return
+            offered, equal = rows.alias("offered"), same_values("offered", "stored", self.schema.names)
+            # Spark knows the size of the cached rows. If they are few, it finds them without shuffling stored rows.
+            known = self.read(dates).alias("stored").join(offered, equal, "semi")
+            self._writer(offered.join(known, equal, "anti")).mode("append").parquet(self.path)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Insert `changes`, replacing stored rows that have the same keys. A null key matches a null key."""
