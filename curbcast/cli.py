@@ -119,16 +119,28 @@ def watch_feed(spark: SparkSession, feed: str, home: str, keep_running: bool = F
         forecasts.append_live_forecasts(spark, closed, model, *service.live_paths("forecasts"), keep_running)
 
 
-def watch_landing(spark: SparkSession, landing: str, home: str, keep_running: bool = False) -> None:
+def watch_landing(
+    spark: SparkSession, landing: str, home: str, keep_running: bool = False, files_per_batch: int = 1_000
+) -> None:
     """Add each new CSV file's clean trips to the trip store."""
-    service, trips = Service(spark, home), stream_csv(spark, landing, TRIP_SCHEMA)
+    service, trips = Service(spark, home), stream_csv(spark, landing, TRIP_SCHEMA, maxFilesPerTrigger=files_per_batch)
     ingest.merge_into_store(trips, service.store.path, service.checkpoint_path("landing"), keep_running)
 
 
 COMMANDS = (
-    *(run, audit, build, merge),
-    *(tune, backtest, train, retrain, promote),
-    *(score, forecast, watch_feed, watch_landing),
+    run,
+    audit,
+    build,
+    merge,
+    tune,
+    backtest,
+    train,
+    retrain,
+    promote,
+    score,
+    forecast,
+    watch_feed,
+    watch_landing,
 )
 
 
@@ -139,12 +151,8 @@ def build_parser() -> argparse.ArgumentParser:
     for command in COMMANDS:
         subparser = subparsers.add_parser(command.__name__.replace("_", "-"), help=command.__doc__)
         subparser.set_defaults(command=command)
-        for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
-            flag = name if parameter.default is parameter.empty else f"--{name.replace('_', '-')}"
-            if parameter.annotation == "bool":
-                subparser.add_argument(flag, action="store_true")
-            else:
-                subparser.add_argument(flag, type=int if "int" in parameter.annotation else str, metavar=name.upper())
+        for parameter in list(inspect.signature(command, eval_str=True).parameters.values())[1:]:
+            _add_argument(subparser, parameter)
     return parser
 
 
@@ -157,3 +165,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments.pop("command")(spark, **arguments)
     if spark.streams.active:
         spark.streams.awaitAnyTermination()
+
+
+def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    option, kind = f"--{parameter.name.replace('_', '-')}", str if parameter.annotation is str else int
+    if parameter.default is parameter.empty:
+        parser.add_argument(parameter.name, type=kind, metavar=parameter.name.upper())
+    elif parameter.annotation is bool:
+        parser.add_argument(option, action="store_true")
+    else:
+        parser.add_argument(option, type=kind, default=parameter.default)

@@ -35,6 +35,17 @@ def as_matrix(arrays: pa.Array) -> np.ndarray:
     return arrays.flatten().to_numpy().reshape(len(arrays), -1)
 
 
+@dataclass(frozen=True)
+class Overview:
+    """The size of the training data, the variance of all its input values together, and its label's spread."""
+
+    rows: int
+    inputs: int
+    input_variance: float
+    label_mean: float
+    label_variance: float
+
+
 @dataclass(frozen=True)
 class TrainingBlocks:
     """Cached training rows, as one row of raw numbers per Arrow batch."""
@@ -60,6 +71,19 @@ class TrainingBlocks:
             partials = grouped.groupBy("group").applyInArrow(_add_group, _PARTIAL_SUMS)
         return _add_in_order(partials.collect())
 
+    def overview(self) -> Overview:
+        """Measure the data in one pass. Having no rows is an error."""
+        rows, values, value_sum, value_squares, label_sum, label_squares = self.total(_moments)
+        if not rows:
+            raise ValueError("There are no rows to train on.")
+        return Overview(
+            rows=int(rows),
+            inputs=int(values / rows),
+            input_variance=max(value_squares / values - (value_sum / values) ** 2, 0.0),
+            label_mean=label_sum / rows,
+            label_variance=max(label_squares / rows - (label_sum / rows) ** 2, 0.0),
+        )
+
 
 @contextmanager
 def training_blocks(rows: DataFrame, features: str, label: str) -> Iterator[TrainingBlocks]:
@@ -83,6 +107,13 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
             yield np.frombuffer(packed_inputs.as_buffer()).reshape(len(labels), -1), labels
 
 
+def _moments(_: int, partition: Iterator[Block]) -> np.ndarray:
+    sums = np.zeros(6)
+    for inputs, labels in partition:
+        sums += [len(labels), inputs.size, inputs.sum(), np.square(inputs).sum(), labels.sum(), labels @ labels]
+    return sums
+
+
 def _partial_sum(part: int, vector: np.ndarray) -> pa.Table:
     return pa.table({"part": [part], "vector": [np.asarray(vector, np.float64).tobytes()]})
 

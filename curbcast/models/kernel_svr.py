@@ -65,11 +65,11 @@ class KernelSVR(SavableStage, Estimator, HasFeaturesCol, HasLabelCol, HasPredict
     def _fit(self, dataset: DataFrame) -> KernelSVRModel:
         features, wanted = self.getFeaturesCol(), self.getOrDefault(self.numLandmarks)
         drawn = sample_exact(dataset.select(features), wanted * _CANDIDATES_PER_LANDMARK, [features], self.getSeed())
-        candidates = np.array([inputs for (inputs,) in drawn.collect()], np.float64)
-        if not len(candidates):
-            raise ValueError("There are no rows to train on.")
         with training_blocks(dataset, features, self.getLabelCol()) as blocks:
-            gamma = self.getOrDefault(self.gamma) if self.isSet(self.gamma) else _scaled_gamma(blocks)
+            data = blocks.overview()
+            usual_gamma = 1 / (data.inputs * data.input_variance or 1.0)
+            gamma = self.getOrDefault(self.gamma) if self.isSet(self.gamma) else usual_gamma
+            candidates = np.array([inputs for (inputs,) in drawn.collect()], np.float64)
             landmarks = _pick_landmarks(candidates, wanted, gamma, self.getSeed())
             weights, objectives = self._minimize(blocks, landmarks, gamma)
         return KernelSVRModel(
@@ -135,15 +135,6 @@ def _whitening(landmarks: np.ndarray, gamma: float) -> np.ndarray:
     return whitening
 
 
-def _scaled_gamma(blocks: TrainingBlocks) -> float:
-    def moments(_: int, partition: Iterator[Block]) -> np.ndarray:
-        return sum((np.array([len(x), x.size, x.sum(), np.square(x).sum()]) for x, _ in partition), np.zeros(4))
-
-    rows, values, total, squares = blocks.total(moments)
-    variance = squares / values - (total / values) ** 2
-    return rows / (values * variance) if variance > 0 else 1.0
-
-
 def _normal_equations(
     landmarks: np.ndarray,
     gamma: float,

@@ -125,11 +125,6 @@ class LocalTraining:
         return total_error
 
 
-def label_moments(_: int, partition: Iterator[Block]) -> np.ndarray:
-    """A partition's rows, input values, summed labels and summed squared labels."""
-    return sum((np.array([len(y), x.size, y.sum(), y @ y]) for x, y in partition), np.zeros(4))
-
-
 def _forward(layers: list[np.ndarray], inputs: np.ndarray) -> list[np.ndarray]:
     values = [inputs]
     for layer in layers:

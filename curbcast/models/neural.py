@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 
 from curbcast.functions.keys import SEED
 from curbcast.models.blocks import TrainingBlocks, training_blocks
-from curbcast.models.network import LocalTraining, Network, label_moments
+from curbcast.models.network import LocalTraining, Network
 from curbcast.models.stage import MatrixRegressionModel, SavableStage, setting
 
 log = logging.getLogger(__name__)
@@ -38,7 +38,7 @@ log = logging.getLogger(__name__)
 # Short partitions use smaller batches, down to the smallest, so that a pass still makes this many updates.
 _UPDATES_PER_PASS, _SMALLEST_BATCH = 100, 8
 
-# An average of n partitions moves about 1/n as far as a pass over all rows in a row would. Carrying a share of each
+# An average of n partitions moves about 1/n as far as one sequential pass over all rows. Carrying a share of each
 # move over into the next pass makes up for that (Chen and Huo, 2016); this is the largest share.
 _MOST_CARRIED_OVER = 0.8
 
@@ -116,15 +116,12 @@ class NeuralRegressor(
         )
 
     def _prepare(self, blocks: TrainingBlocks) -> LocalTraining:
-        rows, values, total, squares = blocks.total(label_moments)
-        if not rows:
-            raise ValueError("There are no rows to train on.")
-        mean = total / rows
-        batch_size = max(_SMALLEST_BATCH, int(rows / blocks.partitions / _UPDATES_PER_PASS))
+        data = blocks.overview()
+        batch_size = max(_SMALLEST_BATCH, data.rows // (blocks.partitions * _UPDATES_PER_PASS))
         return LocalTraining(
-            network=Network([round(values / rows), *self.getOrDefault(self.hiddenLayers), 1]),
-            label_mean=mean,
-            label_scale=math.sqrt(max(squares / rows - mean**2, 0.0)) or 1.0,
+            network=Network([data.inputs, *self.getOrDefault(self.hiddenLayers), 1]),
+            label_mean=data.label_mean,
+            label_scale=math.sqrt(data.label_variance) or 1.0,
             holdout=self.getOrDefault(self.holdout),
             batch_size=min(batch_size, self.getOrDefault(self.batchSize)),
             step_size=self.getStepSize(),

@@ -9,6 +9,9 @@ from py4j.java_gateway import JavaObject
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
+# A folder, a file or a glob, or a list of them.
+Location = str | list[str]
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds `path`, and the path in Hadoop's form."""
@@ -48,8 +51,8 @@ def with_extension(extension: str) -> dict[str, str]:
     return {"pathGlobFilter": f"*.{any_case}", "recursiveFileLookup": "true"}
 
 
-def find_files(spark: SparkSession, location: str, extension: str) -> list[str]:
-    """The files with an extension at `location`: a folder, a file or a glob. Hidden files are passed over."""
+def find_files(spark: SparkSession, location: Location, extension: str) -> list[str]:
+    """The files with an extension at `location`, in path order. Hidden files are passed over."""
     try:
         listing = spark.read.load(location, format="binaryFile", **with_extension(extension))
     except AnalysisException as error:

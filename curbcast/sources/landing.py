@@ -9,15 +9,15 @@ from pyspark.sql.types import StructType
 
 from curbcast.schema import TRIP_SCHEMA
 from curbcast.sources.csv import scan_csv
-from curbcast.sources.files import find_files
+from curbcast.sources.files import Location, find_files
 from curbcast.sources.parquet import scan_parquet_many
 from curbcast.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 
-def load_landed(spark: SparkSession, landing: str, schema: StructType) -> DataFrame:
-    """Load every dump at `landing` (a folder, a file or a glob) as one uncleaned table with the declared schema.
+def load_landed(spark: SparkSession, landing: Location, schema: StructType) -> DataFrame:
+    """Load every dump at `landing` as one uncleaned table with the declared schema.
 
     Parquet wins: CSV files are read only when there is no Parquet file. Finding neither is an error. Jobs pass over
     their raw rows several times, so CSV is parsed once, into a scratch table.
@@ -31,6 +31,6 @@ def load_landed(spark: SparkSession, landing: str, schema: StructType) -> DataFr
     raise FileNotFoundError(f"Nothing to load: there is no .parquet or .csv file at {landing}")
 
 
-def load_trips(spark: SparkSession, landing: str) -> DataFrame:
+def load_trips(spark: SparkSession, landing: Location) -> DataFrame:
     """The raw trips of all dumps at `landing`."""
     return load_landed(spark, landing, TRIP_SCHEMA)

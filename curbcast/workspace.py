@@ -10,6 +10,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,15 +20,12 @@ from curbcast.sources.files import locate
 
 def shared_root(spark: SparkSession) -> str:
     """The session's shared folder. Only a single-machine session may leave it unset and get a temporary one."""
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not on_one_machine(spark):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        root = f"file://{tempfile.mkdtemp(prefix='curbcast-')}"
+    context, named = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     if not context.getCheckpointDir():
-        context.setCheckpointDir(root)
-    return root.rstrip("/")
+        if not named and not on_one_machine(spark):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+        context.setCheckpointDir(named or Path(tempfile.mkdtemp(prefix="curbcast-")).as_uri())
+    return (named or context.getCheckpointDir()).rstrip("/")
 
 
 def new_folder(spark: SparkSession, label: str) -> str:

@@ -3,7 +3,6 @@
 import datetime as dt
 import json
 from dataclasses import replace
-from types import SimpleNamespace
 
 import pandas as pd
 import pytest
@@ -22,7 +21,6 @@ from curbcast.queries import features_sql, live_sql, profiles_sql, quality_sql,
 from curbcast.schema import HOUR, RIDE_SCHEMA
 from curbcast.session import small_table
 from curbcast.sources.tables import table_path
-from curbcast.workspace import materialize, shared_root
 from tests.support import (
     SMALL_MODELS,
     assert_matches_sql,
@@ -174,14 +172,3 @@ def test_the_commands_run_a_service_from_build_to_live_forecasts(spark, data_dir
     live_tables = (f"live/{name}" for name in ("counts", "rides", "features", "forecasts"))
     for table in ("predictions", "forecasts", "fleet_plan", *live_tables):
         assert spark.read.parquet(f"{home}/{table}").count()
-
-
-def test_intermediate_tables_lie_in_the_folder_that_the_session_names(spark):
-    files = materialize(spark.range(3), "numbers").inputFiles()
-    assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
-
-
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_root(SimpleNamespace(sparkContext=context, conf={}))

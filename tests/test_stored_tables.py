@@ -68,7 +68,8 @@ def test_a_date_range_opens_no_other_dates(spark, store, tmp_path):
     store.rebuild(trips_frame(spark, [trip(at(24 * day)) for day in range(4)]))
     for day in ("2024-01-01", "2024-01-04"):
         (outside,) = (tmp_path / "trips" / f"pickup_date={day}").glob("*.parquet")
-        outside.write_text("corrupted on purpose by this test")
+        # Made-up garbage, so that opening the file would fail.
+        outside.write_text("not Parquet")
     assert len(store.read_range(dt.date(2024, 1, 2), dt.date(2024, 1, 3)).collect()) == 2
 
 
