@@ -35,6 +35,7 @@ class ModelSpec:
         return replace(self, settings={**self.settings, **changes})
 
 
+# The standard settings of each family. The kernel and neural models carry theirs as class defaults.
 _TREES = {"maxBins": 256, "seed": SEED}
 
 RIDGE = ModelSpec("linear_regression", LinearRegression, Encoding.LINEAR, {"regParam": 0.1, "maxIter": 50})

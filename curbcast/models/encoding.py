@@ -26,6 +26,7 @@ from curbcast.models.standardizer import Standardizer, StandardizerModel
 from curbcast.operators.splits import TRAIN, in_split
 from curbcast.schema import CALENDAR_COLUMNS, HISTORY_COLUMNS, MEAN_COLUMNS, SPLIT, ZONE
 
+# The inputs that follow the zone, in vector order, and those of them that exist before their hour begins.
 NUMERIC_INPUTS = (*CALENDAR_COLUMNS, *MEAN_COLUMNS, *HISTORY_COLUMNS)
 KNOWN_IN_ADVANCE = (*CALENDAR_COLUMNS, *HISTORY_COLUMNS)
 

@@ -21,7 +21,7 @@ from curbcast.models.encoding import (
     fit_zone_index,
     usable,
 )
-from curbcast.operators.scores import PERSISTENCE, persistence_forecast, regression_metrics
+from curbcast.operators.scores import MEASURE_COLUMNS, PERSISTENCE, persistence_forecast, regression_metrics
 from curbcast.schema import COUNT, SPLIT, ZONE_HOUR
 from curbcast.session import run_concurrently, small_table
 from curbcast.workspace import cached, checkpointed
@@ -32,8 +32,6 @@ _PARTITION_STEP, _MOST_ROWS, _LEAST_ROWS = 8, 125_000, 1_000
 # With fewer rows, a tree's resample may come out empty, and that tree would predict 0.
 _LEAST_ROWS_TO_RESAMPLE = 30
 
-_SCORES = "model string, split string, row_count long, rmse double, mae double, r2 double"
-
 
 def training_layout(train: DataFrame) -> DataFrame:
     """Deal the rows out by a hash of zone and hour, into a number of partitions that only their count decides.
@@ -91,7 +89,7 @@ def score_models(models: Mapping[str, PipelineModel], rows: DataFrame) -> DataFr
         return [(name, *row) for row in regression_metrics(forecasters[name](rows), SPLIT).collect()]
 
     scores = chain.from_iterable(run_concurrently(rows.sparkSession, score, forecasters))
-    return small_table(rows.sparkSession, scores, _SCORES)
+    return small_table(rows.sparkSession, scores, f"model string, split string, {MEASURE_COLUMNS}")
 
 
 def _with_workable_encoding(spec: ModelSpec, categories: int, usable_rows: int) -> ModelSpec:

@@ -1,4 +1,4 @@
-"""Testing models on several stretches of time: cross-validation, a search over settings, and a backtest.
+"""Trials of models: cross-validation, a search over settings, a backtest, and a comparison of feature sets.
 
 Every model here, encoding included, is fitted afresh on rows that precede the ones it is scored on.
 """
@@ -8,21 +8,24 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import chain, pairwise, product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from curbcast.functions.clock import MICROS_PER_HOUR, instant, week_start
 from curbcast.models.catalog import BOOSTED_TREES, CORE_MODELS, FOREST, RIDGE, ModelSpec
 from curbcast.models.encoding import usable
-from curbcast.models.training import fit_models
+from curbcast.models.training import fit_model, fit_models
 from curbcast.operators.panel import recorded_hours
-from curbcast.operators.scores import PERSISTENCE, PREVIOUS_COUNT, mae, rmse
-from curbcast.operators.splits import TRAIN, VALIDATION, in_split, split_by_quantile
-from curbcast.schema import HOUR
+from curbcast.operators.scores import MEASURE_COLUMNS, PERSISTENCE, PREVIOUS_COUNT, mae, regression_metrics, rmse
+from curbcast.operators.splits import TEST, TRAIN, VALIDATION, in_split, split_by_quantile
+from curbcast.schema import HOUR, SPLIT, ZONE_HOUR
 from curbcast.session import run_concurrently, small_table
+from curbcast.workspace import materialize
 
+# Per model family, the values to try for each setting.
 Grid = Sequence[tuple[ModelSpec, Mapping[str, Sequence]]]
 
 DEFAULT_GRID: Grid = (
@@ -134,3 +137,22 @@ def backtest_weekly(features: DataFrame, spec: ModelSpec = FOREST) -> DataFrame:
         "baseline_rmse",
         "baseline_mae",
     )
+
+
+def compare_feature_sets(tables: Mapping[str, DataFrame], spec: ModelSpec = FOREST) -> DataFrame:
+    """Train the same model on each of the named feature tables, and give its errors per `feature_set` and split.
+
+    Only the zone hours that are usable in every table take part, so all models learn from and are scored on the same.
+    """
+    named = (table.withColumn("feature_set", F.lit(name)) for name, table in tables.items())
+    in_all = F.count("*").over(Window.partitionBy(*ZONE_HOUR)) == len(tables)
+    stacked = reduce(DataFrame.unionByName, named).where(usable(spec.inputs)).withColumn("in_all", in_all)
+    rows = split_by_quantile(materialize(stacked.where("in_all"), "feature-sets"))
+
+    def score(name: str) -> list[Row]:
+        own = rows.where(F.col("feature_set") == name)
+        scored = fit_model(spec, in_split(own, TRAIN)).transform(in_split(own, VALIDATION, TEST))
+        return regression_metrics(scored, "feature_set", SPLIT).collect()
+
+    scores = chain.from_iterable(run_concurrently(rows.sparkSession, score, tables))
+    return small_table(rows.sparkSession, scores, f"feature_set string, split string, {MEASURE_COLUMNS}")

@@ -15,7 +15,11 @@ from curbcast.schema import COUNT, HOUR, PICKUP, PREDICTED_PICKUPS, ZONE, ZONE_H
 from curbcast.workspace import materialize
 
 FORECAST_KEY = ("model", *ZONE_HOUR)
+
+# A week has drifted when its error is more than this many times the past error.
 DRIFT_THRESHOLD = 1.25
+
+# The lateness allowances to compare, in hours.
 ALLOWANCES = (0, 1, 2, 6, 24)
 
 

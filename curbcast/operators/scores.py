@@ -23,6 +23,7 @@ BASELINES = {
 }
 
 MEASURES = ("rmse", "mae", "r2")
+MEASURE_COLUMNS = "row_count long, rmse double, mae double, r2 double"
 SPLIT_PREFIXES = {VALIDATION: "val", TEST: "test"}
 
 

@@ -9,17 +9,18 @@ from curbcast.models import catalog, explain, validation
 from curbcast.models.catalog import ModelSpec
 from curbcast.models.registry import load_model, model_path, save_model
 from curbcast.models.training import fit_model
+from curbcast.operators.features import clock_feature_table, feature_table
 from curbcast.operators.scores import gain_over_persistence
 from curbcast.operators.splits import TEST, TRAIN, VALIDATION, in_split
 from curbcast.plans.selection import check_saved_model, train_and_select
 from curbcast.plans.serving import score_recent
 from curbcast.plans.tuning import tune_settings
-from curbcast.queries.features import computed_features, split_by_row_quantile
+from curbcast.queries.features import computed_features, hourly_zone_panel, split_by_row_quantile
 from curbcast.queries.inputs import LABELLED_ROW
 from curbcast.schema import PREDICTION, ZONE
 from curbcast.session import small_table
 from curbcast.sources.exports import write_metrics_csv
-from curbcast.workspace import new_folder
+from curbcast.workspace import materialize, new_folder
 
 
 def fit_ridge(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -126,6 +127,17 @@ def weekly_retrain_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
     return validation.backtest_weekly(computed_features(spark, sf_dir))
 
 
+def feature_set_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Show how the forest's error changes without the predicted hour's own means, and with lags by the clock."""
+    panel = materialize(hourly_zone_panel(spark, sf_dir), "panel")
+    tables = {
+        "standard": feature_table(panel),
+        "leak_free": feature_table(panel, leak_free=True),
+        "clock_lags": clock_feature_table(panel),
+    }
+    return validation.compare_feature_sets(tables)
+
+
 def _fitted(spark: SparkSession, sf_dir: str, spec: ModelSpec) -> tuple[PipelineModel, DataFrame]:
     rows = split_by_row_quantile(spark, sf_dir)
     return fit_model(spec, in_split(rows, TRAIN)), rows

@@ -14,6 +14,7 @@ from curbcast.schema import COUNT, FARE, PICKUP, WINDOW_COUNT_SCHEMA, ZONE, stru
 from curbcast.sources.dated_table import DatedTable
 from curbcast.streaming.runner import read_committed, run_stream, stream_to_parquet
 
+# How long after its end an hour still takes late rides.
 ALLOWANCE_HOURS = 2
 
 _LIVE_TOTALS = (COUNT, "fare_total", "fare_count")

@@ -207,3 +207,16 @@ def test_a_stale_model_in_the_log_brings_a_candidate(result_of):
     assert list(versions.status) == ["deployed", "candidate"]
     assert versions.train_rows.is_monotonic_increasing and versions.scored_rows.nunique() == 1
     assert (versions.mae < versions.baseline_mae).all()
+
+
+def test_tuning_tries_the_whole_grid_and_marks_each_familys_lowest_error(result_of):
+    trials = result_of(models.tune_model_settings)
+    assert dict(trials.model.value_counts()) == {"linear_regression": 3, "random_forest": 4, "gbt": 4}
+    assert sorted(trials.index[trials.best]) == sorted(trials.groupby("model").mean_rmse.idxmin())
+    assert (trials.mean_rmse < trials.baseline_rmse)[trials.best].all()
+
+
+def test_the_same_hour_means_flatter_the_forest(result_of):
+    scores = result_of(models.feature_set_comparison).pivot(index="split", columns="feature_set")
+    assert scores.row_count.shape == (2, 3) and set(scores.row_count.nunique(axis=1)) == {1}
+    assert (scores.rmse.standard < scores.rmse.leak_free).all()

@@ -1,6 +1,7 @@
 """Every model family on a planted signal, with reduced sizes where the size is not what is tested."""
 
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
@@ -10,9 +11,9 @@ from curbcast.models import catalog, explain, validation
 from curbcast.models.blocks import FAN_IN, training_blocks
 from curbcast.models.encoding import MAX_CATEGORY_SIZE, NUMERIC_INPUTS, Encoding, fit_encoding
 from curbcast.models.kernel_svr import KernelSVR
-from curbcast.models.network import Network
+from curbcast.models.network import LocalTraining, Network
 from curbcast.models.registry import load_model, save_model
-from curbcast.models.training import fit_model, fit_models
+from curbcast.models.training import fit_model, fit_models, training_layout
 from curbcast.operators.features import feature_table
 from curbcast.operators.scores import regression_metrics
 from curbcast.operators.splits import in_split
@@ -99,6 +100,16 @@ def test_partial_sums_of_many_partitions_are_added_in_a_tree(spark):
     assert list(total) == [sum(range(30)), 30]
 
 
+def test_a_pass_gives_the_same_result_after_the_cached_rows_are_lost(patterned_rows):
+    rows = training_layout(patterned_rows).select(F.array("hour", "lag_1h").alias("x"), COUNT)
+    training = LocalTraining(Network([2, 4, 1]), 50.0, 20.0, 0.1, 32, 1e-3, 1e-4, 42)
+    one_pass = partial(training.run_pass, training.initial_state(), 0)
+    with training_blocks(rows, "x", COUNT) as blocks:
+        before = blocks.total(one_pass)
+        blocks.packed.unpersist(blocking=True)
+        assert np.array_equal(blocks.total(one_pass), before)
+
+
 def test_network_gradients_equal_finite_differences():
     random, network, penalty = np.random.default_rng(0), Network([3, 5, 4, 1]), 0.3
     inputs, labels, weights = random.normal(size=(7, 3)), random.normal(size=7), network.initial_weights(1)
