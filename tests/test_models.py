@@ -66,11 +66,12 @@ def test_models_do_not_depend_on_how_the_input_is_partitioned(fitted, patterned_
 
 @pytest.mark.parametrize("encoding", [Encoding.TREE, Encoding.LINEAR], ids=lambda encoding: encoding.name)
 @pytest.mark.parametrize("zones", [300, MAX_CATEGORY_SIZE + 200])
-def test_a_tree_can_single_out_one_of_very_many_zones(spark, zones, encoding):
+def test_a_saved_tree_can_single_out_one_of_very_many_zones(spark, tmp_path, zones, encoding):
     alike = {name: F.lit(1.0) for name in NUMERIC_INPUTS}
     rows = spark.range(2 * zones).withColumns({ZONE: F.col("id") % zones, HOUR: F.timestamp_seconds("id"), **alike})
     rows = rows.withColumn(COUNT, F.when(F.col(ZONE) == 277, 50).otherwise(1))
-    model = fit_model(replace(catalog.DECISION_TREE, encoding=encoding), rows)
+    save_model(fit_model(replace(catalog.DECISION_TREE, encoding=encoding), rows), str(tmp_path / "model"))
+    model = load_model(str(tmp_path / "model"))
     assert regression_metrics(model.transform(rows)).first().rmse == 0
     assert explain.feature_importance(spark, model).first()[1:] in [(ZONE, 1.0), ("zone_277", 1.0)]
 
