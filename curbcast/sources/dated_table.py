@@ -51,7 +51,10 @@ class DatedTable:
         return sorted(date for (date,) in rows.select(F.to_date(self.time_column)).distinct().collect())
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
+        """Replace the whole table. A folder that holds anything else, such as the raw dumps, is refused."""
+        for name in files.entry_names(self.spark, self.path):
+            if not name.startswith((f"{DATE}=", "_", ".")):
+                raise FileExistsError(f"{self.path} holds {name}, so it is not a table that may be replaced.")
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
 
     def append_new(self, rows: DataFrame) -> None:

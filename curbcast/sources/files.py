@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
@@ -25,6 +26,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def entry_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names of the files and folders directly in `folder`; none if it does not exist."""
+    file_system, hadoop_path = locate(spark, folder)
+    entries = file_system.listStatus(hadoop_path) if file_system.exists(hadoop_path) else ()
+    return (entry.getPath().getName() for entry in entries)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small file, such as a summary or a marker."""
     file_system, hadoop_path = locate(spark, path)

@@ -10,7 +10,7 @@ from curbcast.operators.features import feature_table
 from curbcast.operators.panel import hourly_panel
 from curbcast.plans import late_delivery
 from curbcast.plans.serving import serving_table, upsert_forecasts
-from curbcast.plans.trip_store import TripStore
+from curbcast.plans.trip_store import TripStore, promote_landing
 from curbcast.schema import FORECAST_LOG_SCHEMA, ZONE_HOUR
 from curbcast.session import small_table
 from curbcast.sources.dated_table import DatedTable
@@ -32,6 +32,13 @@ def test_a_rebuild_reports_its_cap_and_leaves_nothing_of_the_old_store(spark, st
     assert rows_of(store.read().select("pickup_date").distinct()) == [(dt.date(2024, 1, 1),)]
 
 
+def test_a_rebuild_never_replaces_a_folder_of_other_files(spark, store):
+    trips_frame(spark, [trip()]).write.parquet(store.path)
+    with pytest.raises(FileExistsError, match="not a table that may be replaced"):
+        promote_landing(spark, store.path, store.path)
+    assert spark.read.parquet(store.path).count() == 1
+
+
 def test_a_merge_adds_only_new_trips_and_touches_no_stored_file(spark, store, tmp_path):
     stored = [trip(), trip(at(11), passenger_count=None), trip(at(12), fare_amount=NAN, vendorid=None), trip(at(40))]
     store.rebuild(trips_frame(spark, stored))
