@@ -82,16 +82,18 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return docs.withColumn(key, identity).dropDuplicates([key]).join(wanted.distinct(), key, "left_semi").drop(key)
 
 
-def cheapest_boundary(prefixes: DataFrame) -> int:
-    """The longest `prefix` that should be light, by the estimated cost of all sets under each choice.
+def cheapest_boundary(loads: DataFrame) -> int:
+    """The longest prefix that should be light, by the estimated cost of all sets under each choice.
 
-    A light set costs a row per subset. A heavy one costs a row per token, and the lengths of those tokens' lists.
-    Lengths are pooled four to a doubling, so only about a hundred sums are fetched.
+    `loads` has each prefix's number of `tokens`, the total length of their lists as `scanned`, and the number of
+    different `leaders` of those lists. A heavy set costs a row per token, and the scan. A light one costs a row per
+    subset, and the lists of the subsets whose tokens have the same leader: those tokens come from one family of texts,
+    so their subset is as common as they are. Lengths are pooled four to a doubling, which bounds what is fetched.
     """
-    length = F.size("prefix").cast("double")
-    scanned = F.aggregate("prefix", F.lit(0.0), lambda total, token: total + F.pow(2, F.shiftright(token, HASH_BITS)))
-    saving = ROW_COST * length + scanned - ROW_COST * length * (length - 1) / 2
-    pools = prefixes.groupBy(F.floor(4 * F.log2(length))).agg(F.max(F.size("prefix")), F.sum(saving))
+    tokens, scanned = F.col("tokens").cast("double"), F.col("scanned")
+    heavy = ROW_COST * tokens + scanned
+    light = ROW_COST * tokens * (tokens - 1) / 2 + scanned * (tokens / F.col("leaders") - 1) / 2
+    pools = loads.groupBy(F.floor(4 * F.log2(tokens))).agg(F.max("tokens"), F.sum(heavy - light))
     lengths, savings = zip((0, 0.0), *sorted(row[1:] for row in pools.collect()))
     return max(zip(accumulate(savings), lengths))[1]
 
@@ -104,8 +106,8 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """
     members, sets = shingle_sets(docs, similarity.shingling, similarity.share)
     entries = _entries(sets, similarity)
-    own, leader = F.struct("set_id", "size", "reach", "seeks"), F.col("leader")
-    led = entries.where((own["set_id"] != leader["set_id"]) & _may_link(own, leader, similarity))
+    own, leader = F.struct("set_id", "size", "reach"), F.col("leader")
+    led = entries.where((own["set_id"] != leader["set_id"]) & _within_reach(own, leader, similarity))
     stars = stored(_verified(led.select(*_in_order(own, leader)).distinct(), sets, similarity), "leader-links")
 
     groups = connected_components(stars.select("left", "right"))
@@ -117,40 +119,52 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _entries(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The stored lists on which sets meet: (key, set_id, size, reach, seeks, votes, leader).
+    """The lists on which sets meet, from stored tables: (key, set_id, size, reach, leader, seeks, votes).
 
-    A key is a token or a subset, and `votes` its number of tokens. Light sets stand in the tokens' lists only to be
-    found by heavy ones, which `seeks` tells. `reach` is the largest overlap that the set can have with a partner
-    whose first two common tokens include the key. A list's leader is the set that can share most of itself.
+    A key is a token or a subset, and `votes` its number of tokens. `reach` is the largest overlap that the set can
+    have with a partner whose first two common tokens include the key. Light sets stand in the tokens' lists only to
+    be found by heavy ones, which `seeks` tells.
     """
-    share, size, reach = similarity.share, F.col("size"), F.col("reach")
+    share = similarity.share
     least_overlap = F.expr(f"(size * {share.numerator} + {share.denominator - 1}) div {share.denominator}")
-    prefix = F.slice("tokens", 1, (F.size("tokens") - least_overlap + 2).cast("int"))
-    prefixes = sets.select("set_id", "size", F.size("tokens").cast("long").alias("shared"), prefix.alias("prefix"))
-    prefixes = stored(prefixes, "prefixes")
-    boundary = cheapest_boundary(prefixes) if similarity.boundary is None else similarity.boundary
-
-    sized = prefixes.withColumn("heavy", F.size("prefix") > boundary)
-    tokens = sized.select("*", F.posexplode("prefix").alias("place", "token"))
-    tokens = tokens.withColumn("reach", F.expr("least(shared, shared - place + 1)"))
-    inverted = tokens.selectExpr("token as key", "set_id", "size", "reach", "heavy as seeks", "1 as votes")
-    earlier = tokens.where(~F.col("heavy")).withColumn("earlier", F.explode(F.slice("prefix", 1, F.col("place"))))
-    entries = inverted.union(earlier.selectExpr("xxhash64(earlier, token)", "set_id", "size", "reach", "true", "2"))
-
-    # The smaller set of a linked pair could also link with one of its own size, so no partner is below `smallest`.
+    rarest = F.posexplode(F.slice("tokens", 1, (F.size("tokens") - least_overlap + 2).cast("int")))
+    tokens = sets.select("set_id", "size", F.size("tokens").cast("long").alias("shared"), rarest.alias("place", "key"))
+    listed = _on_useful_lists(tokens.withColumn("reach", F.expr("least(shared, shared - place + 1)")), similarity)
+    prefix = F.sort_array(F.collect_list(F.struct("key", "reach", "length", "leader")))
+    prefixes = listed.groupBy("set_id", "size").agg(prefix.alias("prefix"))
+    prefixes = stored(prefixes.where(F.size("prefix") > 1), "prefixes")
+
+    loads = prefixes.selectExpr(
+        "size(prefix) as tokens",
+        "aggregate(prefix.length, 0L, (total, length) -> total + length) as scanned",
+        "size(array_distinct(prefix.leader.set_id)) as leaders",
+    )
+    heavy = F.size("prefix") > (cheapest_boundary(loads) if similarity.boundary is None else similarity.boundary)
+    inverted = prefixes.select("set_id", "size", F.inline("prefix"), heavy.alias("seeks"), F.lit(1).alias("votes"))
+    light = prefixes.where(~heavy).select("*", F.posexplode("prefix").alias("place", "later"))
+    light = light.withColumn("earlier", F.explode(F.slice("prefix.key", 1, F.col("place"))))
+    subsets = light.selectExpr("xxhash64(earlier, later.key) as key", "set_id", "size", "later.reach")
+    subsets = _on_useful_lists(subsets, similarity).withColumns({"seeks": F.lit(True), "votes": F.lit(2)})
+    return inverted.unionByName(stored(subsets, "subsets")).drop("length")
+
+
+def _on_useful_lists(entries: DataFrame, similarity: Similarity) -> DataFrame:
+    """The entries that may find a partner on their list, with its `length` and its `leader`, the set that reaches most.
+
+    The smaller set of a linked pair could also link with one of its own size, so no partner is below `smallest`.
+    """
+    size, reach = F.col("size"), F.col("reach")
     lists = entries.groupBy("key").agg(
         F.count("*").alias("length"),
         F.min(F.when(similarity.allows(reach, 2 * size), size)).alias("smallest"),
-        F.max(F.struct((reach / size).alias("share"), "set_id", "size", "reach", "seeks")).alias("leader"),
+        F.max(F.struct((reach / size).alias("share"), "set_id", "size", "reach")).alias("leader"),
     )
-    useful = stored(lists.where((F.col("length") > 1) & F.col("smallest").isNotNull()).drop("length"), "lists")
-    viable = entries.join(useful, "key").where(similarity.allows(reach, size + F.col("smallest")))
-    return stored(viable.drop("smallest"), "entries")
+    useful = stored(lists.where((F.col("length") > 1) & F.col("smallest").isNotNull()), "lists")
+    return entries.join(useful, "key").where(similarity.allows(reach, size + F.col("smallest"))).drop("smallest")
 
 
-def _may_link(one: Column, other: Column, similarity: Similarity) -> Column:
-    within_reach = similarity.allows(F.least(one["reach"], other["reach"]), one["size"] + other["size"])
-    return (one["seeks"] | other["seeks"]) & within_reach
+def _within_reach(one: Column, other: Column, similarity: Similarity) -> Column:
+    return similarity.allows(F.least(one["reach"], other["reach"]), one["size"] + other["size"])
 
 
 def _in_order(one: Column, other: Column) -> tuple[Column, Column]:
@@ -168,7 +182,8 @@ def _candidates(entries: DataFrame, similarity: Similarity) -> DataFrame:
     scanning = entries.where("outside").select("key", entry.alias("one"))
     met = scanning.join(entries.select("key", entry.alias("other")), "key")
     once = ~other["outside"] | (one["set_id"] < other["set_id"])
-    pairs = met.where((one["group"] != other["group"]) & once & _may_link(one, other, similarity))
+    sought = (one["seeks"] | other["seeks"]) & (one["group"] != other["group"])
+    pairs = met.where(sought & once & _within_reach(one, other, similarity))
     voted = pairs.groupBy(*_in_order(one, other)).agg(F.sum(one["votes"]).alias("votes"))
     return voted.where(F.col("votes") >= 2).drop("votes")
 

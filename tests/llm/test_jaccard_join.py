@@ -12,7 +12,7 @@ from curbcast.llm.jaccard_join import (
     near_duplicate_groups,
     similar_pairs,
 )
-from curbcast.llm.shingles import HASH_BITS, Shingling
+from curbcast.llm.shingles import Shingling
 from curbcast.session import small_table
 from tests.llm.support import (
     ODD_TEXTS,
@@ -72,12 +72,13 @@ def test_the_join_loses_no_link_wherever_the_boundary_lies(spark, boundary):
     assert_same_rows(pairs, list(expected))
 
 
-def test_longer_lists_move_the_boundary_up(spark):
-    def boundary(rank):
-        prefixes = [([rank << HASH_BITS] * length,) for length in (2, 3, 10, 40, 5_000)]
-        return cheapest_boundary(small_table(spark, prefixes, "prefix array<long>"))
+def test_long_lists_move_the_boundary_up_unless_one_family_fills_them(spark):
+    def boundary(length, one_family=False):
+        loads = [(tokens, tokens * length, 1 if one_family else tokens) for tokens in (2, 3, 10, 40, 5_000)]
+        return cheapest_boundary(small_table(spark, loads, "tokens int, scanned long, leaders int"))
 
-    assert [boundary(rank) for rank in (1, 9, 13)] == [3, 10, 40]
+    assert [boundary(length) for length in (2, 512, 8_192)] == [3, 10, 40]
+    assert boundary(8_192, one_family=True) == 3
 
 
 def test_one_document_of_each_group_stays(spark):
