@@ -30,6 +30,11 @@ class ModelSpec:
         """Whether the regressor is a tree or an ensemble of trees."""
         return hasattr(self.regressor, "maxBins")
 
+    @property
+    def is_seeded(self) -> bool:
+        """Whether the regressor draws random numbers."""
+        return hasattr(self.regressor, "seed")
+
     def with_settings(self, **changes: Any) -> ModelSpec:
         """The same candidate with some settings changed."""
         return replace(self, settings={**self.settings, **changes})

@@ -7,7 +7,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from enum import Enum
-from itertools import count
 
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import (
@@ -33,10 +32,6 @@ KNOWN_IN_ADVANCE = (*CALENDAR_COLUMNS, *HISTORY_COLUMNS)
 FEATURES = "features"
 ZONE_INDEX = "zone_index"
 ZONE_INDICATORS = "zone_indicators"
-ZONE_DIGIT = "zone_digit"
-
-# The cost of a tree's split on a category grows with the square of its size, so larger ones are taken apart.
-MAX_CATEGORY_SIZE = 512
 
 
 class Encoding(Enum):
@@ -74,7 +69,7 @@ def fit_encoding(
         stages = [_keep_usable(columns), Standardizer(inputCols=columns, outputCol=FEATURES)]
     else:
         zone_index = zone_index or fit_zone_index(train)
-        rest = _tree_stages(category_size(zone_index), inputs) if encoding is Encoding.TREE else _linear_stages(inputs)
+        rest = _tree_stages(inputs) if encoding is Encoding.TREE else _linear_stages(inputs)
         stages = [_keep_usable(inputs), zone_index, *rest]
     return Pipeline(stages=stages).fit(train)
 
@@ -87,7 +82,7 @@ def find_stage(model: PipelineModel, kind: type | tuple[type, ...]) -> Transform
 def input_columns(model: PipelineModel) -> list[str]:
     """The columns of the feature table that a fitted pipeline reads, the zone first."""
     assembled = find_stage(model, (VectorAssembler, StandardizerModel)).getInputCols()
-    return [ZONE, *(name for name in assembled if not name.startswith((ZONE, ZONE_INDEX, ZONE_INDICATORS, ZONE_DIGIT)))]
+    return [ZONE, *(name for name in assembled if name not in (ZONE, ZONE_INDEX, ZONE_INDICATORS))]
 
 
 def usable_rows(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -140,21 +135,5 @@ def _linear_stages(inputs: Sequence[str]) -> list:
     ]
 
 
-def _tree_stages(size: int, inputs: Sequence[str]) -> list:
-    """Assemble the zone index, or, if it is too large, its digits in a base of at most `MAX_CATEGORY_SIZE`.
-
-    Each digit is an unordered category. Together they identify the zone, so trees can still tell any two apart.
-    """
-    if size <= MAX_CATEGORY_SIZE:
-        return [VectorAssembler(inputCols=[ZONE_INDEX, *inputs], outputCol=FEATURES)]
-    places = next(places for places in count(2) if MAX_CATEGORY_SIZE**places >= size)
-    base = next(base for base in count(2) if base**places >= size)
-    digits = [f"{ZONE_DIGIT}_{place}" for place in range(places)]
-    values = [f"{digit}_value" for digit in digits]
-    formulas = (f"bigint({ZONE_INDEX}) div {base**place} % {base} AS {name}" for place, name in enumerate(values))
-    labels = [[str(value) for value in range(base)]] * places
-    return [
-        SQLTransformer(statement=f"SELECT *, {', '.join(formulas)} FROM __THIS__"),
-        StringIndexerModel.from_arrays_of_labels(labels, inputCols=values, outputCols=digits),
-        VectorAssembler(inputCols=[*digits, *inputs], outputCol=FEATURES),
-    ]
+def _tree_stages(inputs: Sequence[str]) -> list:
+    return [VectorAssembler(inputCols=[ZONE_INDEX, *inputs], outputCol=FEATURES)]

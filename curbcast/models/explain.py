@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StandardScalerModel, StringIndexerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbcast.functions.keys import SEED, lottery_number
-from curbcast.models.encoding import ZONE_DIGIT, ZONE_INDEX, ZONE_INDICATORS, find_stage, input_columns, usable_rows
-from curbcast.operators.sampling import sample_fraction
+from curbcast.models.encoding import ZONE_INDEX, ZONE_INDICATORS, find_stage, input_columns, usable_rows
+from curbcast.operators.sampling import sample_exact, sample_fraction
 from curbcast.operators.scores import rmse
 from curbcast.schema import COUNT, PREDICTION, ZONE, ZONE_HOUR
 from curbcast.session import small_table
 from curbcast.workspace import materialize
 
+# The points of a calibration chart for the kernel and the neural model.
+CALIBRATION_POINTS = 5_000
+
 # Values are exchanged within random groups of about this many rows.
 _ROWS_PER_EXCHANGE = 10_000
 
@@ -36,10 +37,7 @@ def feature_importance(spark: SparkSession, model: PipelineModel, size: int = 15
         weights = abs(regressor.coefficients.toArray())
     else:
         return small_table(spark, [], _IMPORTANCES)
-    totals: dict[str, float] = defaultdict(float)
-    for name, weight in zip(_slot_names(model), weights, strict=True):
-        totals[name] += weight
-    ranked = sorted(totals.items(), key=lambda entry: (-entry[1], entry[0]))[:size]
+    ranked = sorted(zip(_slot_names(model), weights, strict=True), key=lambda entry: (-entry[1], entry[0]))[:size]
     placed = ((place, *entry) for place, entry in enumerate(ranked, start=1))
     return small_table(spark, placed, _IMPORTANCES)
 
@@ -89,10 +87,16 @@ def permutation_importance(model: PipelineModel, rows: DataFrame, seed: int = SE
     return compared.dropna(subset=["feature"]).withColumn("imp", F.col("shuffled_rmse") - F.col("base_rmse"))
 
 
-def predicted_vs_actual(model: PipelineModel, rows: DataFrame, fraction: float = 0.2, seed: int = SEED) -> DataFrame:
-    """A sample of counts and predictions for a calibration chart, with the `axis_max` that fits them all."""
-    scored = model.transform(sample_fraction(rows, fraction, seed=seed)).select(*ZONE_HOUR, COUNT, PREDICTION)
-    points = materialize(scored, "calibration")
+def predicted_vs_actual(
+    model: PipelineModel, rows: DataFrame, fraction: float = 0.2, seed: int = SEED, size: int | None = None
+) -> DataFrame:
+    """A sample of counts and predictions for a calibration chart, with the `axis_max` that fits them all.
+
+    It is about a `fraction` of the rows that the model scores or, if `size` is given, exactly that many of them.
+    """
+    scorable = usable_rows(model, rows)
+    drawn = sample_fraction(scorable, fraction, seed=seed) if size is None else sample_exact(scorable, size, seed=seed)
+    points = materialize(model.transform(drawn).select(*ZONE_HOUR, COUNT, PREDICTION), "calibration")
     return points.withColumn("axis_max", points.agg(F.max(F.greatest(COUNT, PREDICTION))).scalar())
 
 
@@ -103,5 +107,5 @@ def _slot_names(model: PipelineModel) -> list[str]:
         if column == ZONE_INDICATORS:
             names += [f"zone_{zone}" for zone in (*find_stage(model, StringIndexerModel).labels, "unknown")]
         else:
-            names.append(ZONE if column.startswith((ZONE_INDEX, ZONE_DIGIT)) else column)
+            names.append(ZONE if column == ZONE_INDEX else column)
     return names

@@ -12,21 +12,22 @@ from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import Estimator
 from pyspark.ml.param import TypeConverters
 from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasMaxIter, HasPredictionCol, HasSeed, HasTol
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from curbcast.functions.keys import SEED
-from curbcast.models.blocks import Block, TrainingBlocks, training_blocks
+from curbcast.functions.keys import SEED, lottery_number
+from curbcast.models.blocks import Block, TrainingBlocks, as_matrix, training_blocks
 from curbcast.models.stage import MatrixRegressionModel, SavableStage, setting
-from curbcast.operators.sampling import sample_exact
 from curbcast.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Landmarks are picked from a random sample that is this many times their number.
-_CANDIDATES_PER_LANDMARK = 8
+# Landmarks are added in so many passes over all rows, each of which puts forward so many candidates per landmark.
+_LANDMARK_PASSES, _CANDIDATES_PER_LANDMARK = 4, 8
 
 # Residuals within this share of the mean loss of one of its corners are weighted as if they were that far away.
 _CORNER_SHARE, _NARROWEST_CORNER = 0.03, 1e-3
@@ -63,14 +64,12 @@ class KernelSVR(SavableStage, Estimator, HasFeaturesCol, HasLabelCol, HasPredict
     defaults = {"cost": 1.0, "epsilon": 0.1, "numLandmarks": 256, "maxIter": 40, "tol": 1e-3, "seed": SEED}
 
     def _fit(self, dataset: DataFrame) -> KernelSVRModel:
-        features, wanted = self.getFeaturesCol(), self.getOrDefault(self.numLandmarks)
-        drawn = sample_exact(dataset.select(features), wanted * _CANDIDATES_PER_LANDMARK, [features], self.getSeed())
+        features = self.getFeaturesCol()
         with training_blocks(dataset, features, self.getLabelCol()) as blocks:
             data = blocks.overview()
             usual_gamma = 1 / (data.inputs * data.input_variance or 1.0)
             gamma = self.getOrDefault(self.gamma) if self.isSet(self.gamma) else usual_gamma
-            candidates = np.array([inputs for (inputs,) in drawn.collect()], np.float64)
-            landmarks = _pick_landmarks(candidates, wanted, gamma, self.getSeed())
+            landmarks = self._find_landmarks(dataset.select(features), data.inputs, gamma)
             weights, objectives = self._minimize(blocks, landmarks, gamma)
         return KernelSVRModel(
             featuresCol=features,
@@ -81,6 +80,22 @@ class KernelSVR(SavableStage, Estimator, HasFeaturesCol, HasLabelCol, HasPredict
             objectives=objectives,
         )
 
+    def _find_landmarks(self, rows: DataFrame, inputs: int, gamma: float) -> np.ndarray:
+        """Draw candidates from all rows in proportion to how badly the landmarks so far explain them, pass by pass.
+
+        Rare and distant rows, such as those of one hub among thousands of zones, get their landmarks this way.
+        """
+        features, wanted = self.getFeaturesCol(), self.getOrDefault(self.numLandmarks)
+        landmarks, random = np.zeros((0, inputs)), np.random.default_rng(self.getSeed())
+        for step in range(1, _LANDMARK_PASSES + 1):
+            more = wanted * step // _LANDMARK_PASSES - len(landmarks)
+            wait = -F.log1p(-lottery_number([features], self.getSeed() + step))
+            drawn = rows.select(features, F.try_divide(_unexplained(features, landmarks, gamma), wait).alias("claim"))
+            best = drawn.orderBy(F.desc("claim"), features).limit(more * _CANDIDATES_PER_LANDMARK).collect()
+            candidates = np.array([row[features] for row in best], np.float64).reshape(-1, inputs)
+            landmarks = np.vstack([landmarks, _pick_landmarks(candidates, landmarks, more, gamma, random)])
+        return landmarks
+
     def _minimize(self, blocks: TrainingBlocks, landmarks: np.ndarray, gamma: float) -> tuple[np.ndarray, list[float]]:
         cost, epsilon = self.getOrDefault(self.cost), self.getOrDefault(self.epsilon)
         whitening = _whitening(landmarks, gamma)
@@ -110,13 +125,24 @@ def kernel_basis(inputs: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.
     return np.exp(basis, out=basis)
 
 
-def _pick_landmarks(candidates: np.ndarray, wanted: int, gamma: float, seed: int) -> np.ndarray:
-    """Draw each landmark in proportion to how badly the earlier ones explain it (Chen et al., 2022).
+def _explained_parts(inputs: np.ndarray, landmarks: np.ndarray, gamma: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's coordinates in the span of the landmarks' kernels, and the share of its own kernel outside it."""
+    factors = (kernel_basis(inputs, landmarks, gamma) @ _whitening(landmarks, gamma))[:, :-1].T
+    return factors, np.maximum(1 - np.square(factors).sum(axis=0), 0.0)
 
-    This also places some among rare rows, such as those of the busiest zones, which a plain sample would miss.
-    """
-    random, picked = np.random.default_rng(seed), []
-    unexplained, factors = np.ones(len(candidates)), np.zeros((0, len(candidates)))
+
+def _unexplained(features: str, landmarks: np.ndarray, gamma: float) -> Column:
+    def measure(inputs: pa.Array) -> pa.Array:
+        return pa.array(_explained_parts(as_matrix(inputs), landmarks, gamma)[1] if len(inputs) else [], pa.float64())
+
+    return F.arrow_udf(measure, "double")(features)
+
+
+def _pick_landmarks(
+    candidates: np.ndarray, earlier: np.ndarray, wanted: int, gamma: float, random: np.random.Generator
+) -> np.ndarray:
+    """Draw each further landmark in proportion to how badly those before it explain it (Chen et al., 2022)."""
+    (factors, unexplained), picked = _explained_parts(candidates, earlier, gamma), []
     while len(picked) < wanted and unexplained.max() > _WEAKEST_DIRECTION:
         pick = random.choice(len(candidates), p=unexplained / unexplained.sum())
         rest = kernel_basis(candidates, candidates[[pick]], gamma)[:, 0] - factors[:, pick] @ factors
@@ -129,7 +155,7 @@ def _pick_landmarks(candidates: np.ndarray, wanted: int, gamma: float, seed: int
 def _whitening(landmarks: np.ndarray, gamma: float) -> np.ndarray:
     """The map to kernel weights from coordinates in which the penalty is a plain sum of squares."""
     strengths, directions = np.linalg.eigh(kernel_basis(landmarks, landmarks, gamma)[:, :-1])
-    kept = strengths > _WEAKEST_DIRECTION * strengths[-1]
+    kept = strengths > _WEAKEST_DIRECTION * strengths.max(initial=0.0)
     whitening = np.pad(directions[:, kept] / np.sqrt(strengths[kept]), (0, 1))
     whitening[-1, -1] = 1.0
     return whitening

@@ -35,13 +35,6 @@ from curbcast.models.stage import MatrixRegressionModel, SavableStage, setting
 
 log = logging.getLogger(__name__)
 
-# Short partitions use smaller batches, down to the smallest, so that a pass still makes this many updates.
-_UPDATES_PER_PASS, _SMALLEST_BATCH = 100, 8
-
-# An average of n partitions moves about 1/n as far as one sequential pass over all rows. Carrying a share of each
-# move over into the next pass makes up for that (Chen and Huo, 2016); this is the largest share.
-_MOST_CARRIED_OVER = 0.8
-
 
 class NeuralRegressionModel(MatrixRegressionModel):
     """A fitted network of rectified linear units, with the record of its training."""
@@ -76,16 +69,20 @@ class NeuralRegressor(
 
     A pass is stale if it does not raise the best held-out r2 by `tol`. Training ends when more than `patience`
     passes in a row are stale, or after `maxIter` passes. Every partition should be a random part of the rows.
+
+    The updates are plain Adam. With very many partitions, `carryOver` can speed up their average (Chen and Huo, 2016).
     """
 
     hiddenLayers = setting("hiddenLayers", "units per hidden layer", TypeConverters.toListInt)
-    batchSize = setting("batchSize", "the most rows per update", TypeConverters.toInt)
+    batchSize = setting("batchSize", "the rows per update", TypeConverters.toInt)
+    carryOver = setting("carryOver", "the share of a pass's move that is made once more", TypeConverters.toFloat)
     holdout = setting("holdout", "the share of the rows that only decides when to stop", TypeConverters.toFloat)
     patience = setting("patience", "how many stale passes in a row are tolerated", TypeConverters.toInt)
 
     defaults = {
         "hiddenLayers": [64, 32],
-        "batchSize": 200,
+        "batchSize": 32,
+        "carryOver": 0.0,
         "holdout": 0.1,
         "patience": 10,
         "maxIter": 200,
@@ -99,7 +96,7 @@ class NeuralRegressor(
         with training_blocks(dataset, self.getFeaturesCol(), self.getLabelCol()) as blocks:
             training = self._prepare(blocks)
             curve, best_r2, best_weights, stale = [], -math.inf, None, 0
-            for weights, mse, r2 in _passes(blocks, training):
+            for weights, mse, r2 in _passes(blocks, training, self.getOrDefault(self.carryOver)):
                 curve.append([mse, r2])
                 stale = stale + 1 if r2 < best_r2 + self.getTol() else 0
                 if r2 > best_r2:
@@ -117,25 +114,25 @@ class NeuralRegressor(
 
     def _prepare(self, blocks: TrainingBlocks) -> LocalTraining:
         data = blocks.overview()
-        batch_size = max(_SMALLEST_BATCH, data.rows // (blocks.partitions * _UPDATES_PER_PASS))
         return LocalTraining(
             network=Network([data.inputs, *self.getOrDefault(self.hiddenLayers), 1]),
             label_mean=data.label_mean,
             label_scale=math.sqrt(data.label_variance) or 1.0,
             holdout=self.getOrDefault(self.holdout),
-            batch_size=min(batch_size, self.getOrDefault(self.batchSize)),
+            batch_size=self.getOrDefault(self.batchSize),
             step_size=self.getStepSize(),
             penalty=self.getRegParam(),
             seed=self.getSeed(),
         )
 
 
-def _passes(blocks: TrainingBlocks, training: LocalTraining) -> Iterator[tuple[np.ndarray, float, float]]:
+def _passes(
+    blocks: TrainingBlocks, training: LocalTraining, carried_over: float
+) -> Iterator[tuple[np.ndarray, float, float]]:
     """Yield the averaged weights, training MSE and held-out r2 of pass after pass.
 
     The job that trains one pass first scores the result of the one before, which halves the number of jobs.
     """
-    carried_over = min(_MOST_CARRIED_OVER, 1 - 1 / blocks.partitions)
     state, previous_average, previous_mse = training.initial_state(), None, None
     for epoch in count():
         sums = blocks.total(partial(training.run_pass, state, epoch))

@@ -4,23 +4,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
+from contextlib import nullcontext
 from itertools import chain
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbcast.models.catalog import ModelSpec
-from curbcast.models.encoding import (
-    FEATURES,
-    MAX_CATEGORY_SIZE,
-    Encoding,
-    category_size,
-    fit_encoding,
-    fit_zone_index,
-    usable,
-)
+from curbcast.models.encoding import FEATURES, Encoding, category_size, fit_encoding, fit_zone_index, usable
 from curbcast.operators.scores import MEASURE_COLUMNS, PERSISTENCE, persistence_forecast, regression_metrics
 from curbcast.schema import COUNT, SPLIT, ZONE_HOUR
 from curbcast.session import run_concurrently, small_table
@@ -29,8 +21,10 @@ from curbcast.workspace import cached, checkpointed
 # Training partitions come in multiples of eight and hold at most this many rows. Only a tiny table gets fewer.
 _PARTITION_STEP, _MOST_ROWS, _LEAST_ROWS = 8, 125_000, 1_000
 
-# With fewer rows, a tree's resample may come out empty, and that tree would predict 0.
-_LEAST_ROWS_TO_RESAMPLE = 30
+_WEIGHT = "weight"
+
+# Enough filler rows that no resample misses them all, and a weight for them that leaves sums of counts exact.
+_LEAST_FILLERS, _TRACE_WEIGHT = 64, 2.0**-24
 
 
 def training_layout(train: DataFrame) -> DataFrame:
@@ -48,27 +42,29 @@ def training_layout(train: DataFrame) -> DataFrame:
 def fit_models(specs: Sequence[ModelSpec], train: DataFrame) -> list[PipelineModel]:
     """Fit every candidate, with its encoding, on all of `train` and nothing else.
 
-    Candidates that take the same inputs share one encoded copy of the rows, and the fits overlap in time.
+    Candidates that take the same inputs share one encoded copy of the rows, and the fits overlap in time. Only
+    seeded models need the rows in a fixed layout; without any, `train` is read as it is, so pass a stored table.
     """
-    spark = train.sparkSession
-    with cached(training_layout(train)) as rows:
-        usable_rows = {inputs: rows.where(usable(inputs)).count() for inputs in {spec.inputs for spec in specs}}
-        if not all(usable_rows.values()):
+    spark, seeded = train.sparkSession, any(spec.is_seeded for spec in specs)
+    with cached(training_layout(train)) if seeded else nullcontext(train) as rows:
+        if any(rows.where(usable(inputs)).isEmpty() for inputs in {spec.inputs for spec in specs}):
             raise ValueError("There are no usable rows to train on.")
         zone_index = fit_zone_index(rows)
-        specs = [_with_workable_encoding(spec, category_size(zone_index), usable_rows[spec.inputs]) for spec in specs]
 
         def encode(form: tuple[Encoding, Sequence[str]]) -> tuple[PipelineModel, DataFrame]:
             encoding = fit_encoding(rows, *form, zone_index)
+            encoded = encoding.transform(rows).select(FEATURES, COUNT)
             # Hundreds of jobs follow. Cutting the lineage keeps the encoding, with all its zones, out of their tasks.
-            return encoding, checkpointed(encoding.transform(rows).select(FEATURES, COUNT))
+            return encoding, checkpointed(encoded) if seeded else encoded
 
         forms = list({(spec.encoding, spec.inputs) for spec in specs})
         prepared = dict(zip(forms, run_concurrently(spark, encode, forms)))
 
     def fit(spec: ModelSpec) -> PipelineModel:
         encoding, encoded = prepared[spec.encoding, spec.inputs]
-        return PipelineModel([*encoding.stages, _regressor_for(spec, encoded, usable_rows[spec.inputs]).fit(encoded)])
+        regressor = spec.regressor(featuresCol=FEATURES, labelCol=COUNT, **spec.settings)
+        model = _grow(regressor, encoded, category_size(zone_index)) if spec.grows_trees else regressor.fit(encoded)
+        return PipelineModel([*encoding.stages, model])
 
     return run_concurrently(spark, fit, specs)
 
@@ -92,24 +88,16 @@ def score_models(models: Mapping[str, PipelineModel], rows: DataFrame) -> DataFr
     return small_table(rows.sparkSession, scores, f"model string, split string, {MEASURE_COLUMNS}")
 
 
-def _with_workable_encoding(spec: ModelSpec, categories: int, usable_rows: int) -> ModelSpec:
-    """Switch a tree model between categories and indicators where MLlib cannot take its own. Both identify the zone.
+def _grow(trees: Estimator, encoded: DataFrame, zones: int) -> Model:
+    """Fit a tree model with the same encoding and settings, however many zones and however few rows there are.
 
-    MLlib's trees refuse a category with more values than there are rows. And they expand sparse indicators to full
-    width in every row, which is affordable only for a few hundred zones.
+    MLlib refuses a category with more values than there are bins or rows, so each partition's first row is followed
+    by weightless copies. For a model that resamples they weigh a trace, or a tree that drew no row would predict 0.
     """
-    if spec.grows_trees and usable_rows < min(categories, MAX_CATEGORY_SIZE):
-        return replace(spec, encoding=Encoding.LINEAR)
-    if spec.grows_trees and categories > MAX_CATEGORY_SIZE:
-        return replace(spec, encoding=Encoding.TREE)
-    return spec
-
-
-def _regressor_for(spec: ModelSpec, encoded: DataFrame, usable_rows: int) -> Estimator:
-    regressor = spec.regressor(featuresCol=FEATURES, labelCol=COUNT, **spec.settings)
-    if spec.grows_trees:
-        categories = encoded.schema[FEATURES].metadata["ml_attr"].get("attrs", {}).get("nominal", [])
-        regressor.setMaxBins(max([regressor.getMaxBins(), *(len(category["vals"]) for category in categories)]))
-    if regressor.hasParam("bootstrap") and usable_rows < _LEAST_ROWS_TO_RESAMPLE:
-        regressor.setBootstrap(False)
-    return regressor
+    if encoded.schema[FEATURES].metadata["ml_attr"].get("attrs", {}).get("nominal"):
+        trees.setMaxBins(max(trees.getMaxBins(), zones))
+    resamples = trees.hasParam("bootstrap") and trees.getBootstrap()
+    is_first = F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("long"), 33)
+    copies = F.when(is_first, max(zones, _LEAST_FILLERS)).otherwise(0)
+    weights = F.array_prepend(F.array_repeat(F.lit(_TRACE_WEIGHT if resamples else 0.0), F.col("copies")), 1.0)
+    return trees.setWeightCol(_WEIGHT).fit(encoded.withColumn("copies", copies).withColumn(_WEIGHT, F.explode(weights)))

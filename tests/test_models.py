@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from curbcast.models import catalog, explain, validation
 from curbcast.models.blocks import FAN_IN, training_blocks
-from curbcast.models.encoding import MAX_CATEGORY_SIZE, NUMERIC_INPUTS, Encoding, fit_encoding
+from curbcast.models.encoding import NUMERIC_INPUTS, Encoding, fit_encoding
 from curbcast.models.kernel_svr import KernelSVR
 from curbcast.models.network import LocalTraining, Network
+from curbcast.models.neural import NeuralRegressor
 from curbcast.models.registry import load_model, save_model
 from curbcast.models.training import fit_model, fit_models, training_layout
 from curbcast.operators.features import feature_table
@@ -64,22 +65,48 @@ def test_models_do_not_depend_on_how_the_input_is_partitioned(fitted, patterned_
         assert_same_rows(predictions(model, patterned_rows), predictions(fitted[name], patterned_rows))
 
 
-@pytest.mark.parametrize("encoding", [Encoding.TREE, Encoding.LINEAR], ids=lambda encoding: encoding.name)
-@pytest.mark.parametrize("zones", [300, MAX_CATEGORY_SIZE + 200])
-def test_a_saved_tree_can_single_out_one_of_very_many_zones(spark, tmp_path, zones, encoding):
+def rows_that_differ_only_in_zone(spark, zones, count):
     alike = {name: F.lit(1.0) for name in NUMERIC_INPUTS}
-    rows = spark.range(2 * zones).withColumns({ZONE: F.col("id") % zones, HOUR: F.timestamp_seconds("id"), **alike})
-    rows = rows.withColumn(COUNT, F.when(F.col(ZONE) == 277, 50).otherwise(1))
-    save_model(fit_model(replace(catalog.DECISION_TREE, encoding=encoding), rows), str(tmp_path / "model"))
+    rows = spark.range(zones).withColumns({ZONE: F.col("id"), HOUR: F.timestamp_seconds("id"), **alike})
+    return rows.withColumn(COUNT, count)
+
+
+@pytest.mark.parametrize("zones", [511, 512, 3_000])
+def test_one_split_of_a_saved_tree_can_send_any_half_of_the_zones_left(spark, tmp_path, zones):
+    rows = rows_that_differ_only_in_zone(spark, zones, F.when(F.xxhash64(ZONE) > 0, 50).otherwise(1))
+    save_model(fit_model(catalog.DECISION_TREE, rows), str(tmp_path / "model"))
     model = load_model(str(tmp_path / "model"))
     assert regression_metrics(model.transform(rows)).first().rmse == 0
-    assert explain.feature_importance(spark, model).first()[1:] in [(ZONE, 1.0), ("zone_277", 1.0)]
+    assert (model.stages[-1].depth, model.stages[-1].numFeatures) == (1, 13)
+    assert explain.feature_importance(spark, model).first()[1:] == (ZONE, 1.0)
+
+
+def test_the_three_core_models_share_one_indicator_per_zone(spark):
+    rows = rows_that_differ_only_in_zone(spark, 600, F.when(F.col(ZONE) == 277, 50).otherwise(1))
+    specs = [replace(spec, settings=SMALL_MODELS[spec.name].settings) for spec in catalog.CORE_MODELS_ON_INDICATORS]
+    models = fit_models(specs, rows)
+    assert [model.stages[-1].numFeatures for model in models] == [600 + 13] * 3
+    assert all(model.stages[:-1] == models[0].stages[:-1] for model in models)
+    assert explain.feature_importance(spark, models[-1]).first()[1:] == ("zone_277", 1.0)
+
+
+def test_settings_do_not_follow_the_number_of_rows(spark, fitted, patterned_rows):
+    def local_training(count, partitions):
+        rows = spark.range(0, count, 1, partitions).select(F.array("id").alias("x"), F.lit(1).alias("y"))
+        with training_blocks(rows, "x", "y") as blocks:
+            return NeuralRegressor()._prepare(blocks)
+
+    assert local_training(20, 1) == local_training(200_000, 8)
+    forests = fitted["random_forest"], fit_model(SMALL_MODELS["random_forest"], patterned_rows.limit(5))
+    large, tiny = ({p.name: value for p, value in model.stages[-1].extractParamMap().items()} for model in forests)
+    assert large == tiny and tiny["bootstrap"]
 
 
-def test_zone_digits_tell_all_zones_apart(spark):
-    rows = spark.range(3_000).select(F.col("id").alias(ZONE), F.lit(1.0).alias("x"))
-    encoding = fit_encoding(rows.where(F.col(ZONE) > 0), Encoding.TREE, ["x"])
-    assert encoding.transform(rows).select(F.col("features").cast("string")).distinct().count() == 3_000
+def test_a_hub_among_thousands_of_zones_gets_landmarks(spark):
+    demand = F.when(F.col("id") % 10_000 == 0, 100.0).otherwise(0.0) + F.randn(1) / 10
+    rows = spark.range(0, 100_000, 1, 4).select(F.array(demand, F.randn(2)).alias("features"), demand.alias("label"))
+    landmarks = KernelSVR(numLandmarks=64, maxIter=1).fit(rows).getOrDefault("landmarks")
+    assert sum(demand > 50 for demand, _ in landmarks) >= 2
 
 
 @pytest.mark.parametrize("zones", [1, 3])
