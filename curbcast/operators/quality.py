@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import operator
-import string
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -16,7 +15,8 @@ from curbcast.functions.numeric import nan_as_null, percent, rounded_percent
 from curbcast.operators.quantiles import approximate_quantiles
 from curbcast.operators.reshape import ReportRow, aggregate_into_rows
 from curbcast.schema import DATE, DISTANCE, DROPOFF, FARE, PASSENGERS, PICKUP, TRIP_SCHEMA, VENDOR, ZONE
-from curbcast.sources.csv import count_cells, split_cells
+from curbcast.session import small_table
+from curbcast.sources.csv import count_cells, names_columns, split_cells
 
 
 def audit_rules() -> dict[str, Column]:
@@ -40,6 +40,12 @@ def quality_audit(raw: DataFrame, rules: Mapping[str, Column] | None = None) ->
     return aggregate_into_rows(raw, findings)
 
 
+def audit_report(spark: SparkSession, faults: Mapping[str, int], row_count: int) -> DataFrame:
+    """The rows of `quality_audit`, from counts that another pass over the raw trips has already taken."""
+    counts = small_table(spark, faults.items(), "rule string, count long")
+    return counts.withColumn("pct", rounded_percent(F.col("count"), F.lit(row_count), 3))
+
+
 def daily_faults(raw: DataFrame, rules: Mapping[str, Column] | None = None) -> DataFrame:
     """The audit's counts per pickup date and meter supplier, one column per rule."""
     faults = (F.count_if(broken).alias(name) for name, broken in (rules or audit_rules()).items())
@@ -90,23 +96,17 @@ def validate_csv_lines(lines: DataFrame, schema: StructType = TRIP_SCHEMA) -> Da
     `lines` has the columns `file_name`, `is_header` and `line`. Loading by position would hide all these faults.
     """
     line, is_header, cells, cell_count = F.col("line"), F.col("is_header"), F.col("cells"), F.col("cell_count")
-    names_match = [_fold_name(cells[name]) == name.lower() for name in schema.names]
     unreadable = [
         cells[field.name].isNotNull() & parse_cell(cells[field.name], field.dataType).isNull() for field in schema
     ]
     parsed = lines.withColumns({"cells": split_cells(line, schema), "cell_count": count_cells(line)})
     is_blank = F.trim(line) == ""
     is_data = ~is_header & ~is_blank
-    is_good_header = reduce(operator.and_, names_match, is_header & (cell_count == len(schema)))
     return parsed.groupBy("file_name").agg(
-        (F.count_if(is_good_header) > 0).alias("header_ok"),
+        (F.count_if(F.when(is_header, names_columns(line, schema))) > 0).alias("header_ok"),
         F.count_if(is_data).alias("data_lines"),
         F.count_if(~is_header & is_blank).alias("blank_lines"),
         F.count_if(is_data & (cell_count < len(schema))).alias("short_lines"),
         F.count_if(is_data & (cell_count > len(schema))).alias("long_lines"),
         F.count_if(is_data & reduce(operator.or_, unreadable)).alias("bad_cell_lines"),
     )
-
-
-def _fold_name(name: Column) -> Column:
-    return F.translate(F.trim(name), string.ascii_uppercase, string.ascii_lowercase)

@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import operator
+import string
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from curbcast.functions.casts import parse_cell
 from curbcast.schema import TRIP_SCHEMA, struct_of
-from curbcast.session import use_utc
+from curbcast.session import ship_with_tasks, use_utc
 from curbcast.sources.files import with_extension
 
+ship_with_tasks(__name__)
+
 # Double quotes protect commas, a doubled quote stands for one, and a backslash is an ordinary character.
 _DIALECT = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 _QUOTED_CELL = r'(?<![^,])(?:"[^"]*+(?:"|\z))++'
@@ -21,15 +28,19 @@ _QUOTED_CELL = r'(?<![^,])(?:"[^"]*+(?:"|\z))++'
 def scan_csv(
     spark: SparkSession, paths: str | Sequence[str], schema: StructType = TRIP_SCHEMA, check_headers: bool = False
 ) -> DataFrame:
-    """Read CSV files, or folders of them. Each begins with a header, whose names are ignored.
+    """Read CSV files, or folders of them. The first line of each is its header, whose names are ignored.
 
-    Blank lines are skipped and every other line gives a row: missing, empty and unreadable cells become null,
-    and surplus cells are dropped. With `check_headers`, a header that names other columns is an error instead.
+    Empty and all-space lines are skipped and every other line gives a row: missing, empty and unreadable cells become
+    null, and surplus cells are dropped. With `check_headers`, a header that names other columns is an error instead.
     """
     use_utc(spark)
     locations = [paths] if isinstance(paths, str) else list(paths)
-    reader = spark.read.options(recursiveFileLookup=True, enforceSchema=not check_headers)
-    return _typed(reader.csv(locations, _as_text(schema), header=True, **_DIALECT), schema)
+    lines = _mark_headers(spark.read.text(locations, recursiveFileLookup=True))
+    if check_headers:
+        complaint = F.concat(F.lit("The CSV header does not conform to the schema in "), "file_name")
+        is_wrong = F.col("is_header") & ~names_columns(F.col("line"), schema).eqNullSafe(True)
+        lines = lines.withColumn("is_header", F.when(is_wrong, F.raise_error(complaint)).otherwise(F.col("is_header")))
+    return _typed(lines, schema)
 
 
 def stream_csv(spark: SparkSession, folder: str, schema: StructType, **options: str | int) -> DataFrame:
@@ -39,20 +50,12 @@ def stream_csv(spark: SparkSession, folder: str, schema: StructType, **options:
     """
     use_utc(spark)
     reader = spark.readStream.options(**with_extension("csv"), **options)
-    return _typed(reader.csv(folder, _as_text(schema), header=True, **_DIALECT), schema)
+    return _typed(_mark_headers(reader.text(folder)), schema)
 
 
 def scan_csv_lines(spark: SparkSession, files: Sequence[str]) -> DataFrame:
     """Read files as unparsed lines: `file_name`, `is_header` and `line`. Large files are still read in parts."""
-    lines = spark.read.text(list(files)).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id()).alias("place"),
-        F.col("value").alias("line"),
-    )
-    # One row per file, so it is no larger than the list of files that was passed in.
-    headers = F.broadcast(lines.groupBy("file_name").agg(F.min("place").alias("header_place")))
-    is_header = F.coalesce(F.col("place") == F.col("header_place"), F.lit(False))
-    return lines.join(headers, "file_name").select("file_name", is_header.alias("is_header"), "line")
+    return _mark_headers(spark.read.text(list(files)))
 
 
 def split_cells(line: Column, schema: StructType) -> Column:
@@ -66,9 +69,39 @@ def count_cells(line: Column) -> Column:
     return F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(","))) + 1
 
 
+def names_columns(line: Column, schema: StructType) -> Column:
+    """Whether a line lists exactly the declared columns in their order, in any case and with any padding."""
+    cells = split_cells(line, schema)
+    folded = (F.translate(F.trim(cells[name]), string.ascii_uppercase, string.ascii_lowercase) for name in schema.names)
+    matches = (found == name.lower() for found, name in zip(folded, schema.names))
+    return reduce(operator.and_, matches, count_cells(line) == len(schema))
+
+
+def _mark_headers(text: DataFrame) -> DataFrame:
+    """Find each file's first line in the order of the scan, without a shuffle. Only a number per line goes to Python.
+
+    Spark's CSV source cannot be used for this: it passes over blank first lines, and drops lines of tabs.
+    """
+    file_name = F.col("_metadata.file_path")
+    opening_part = F.when(F.col("_metadata.file_block_start") == 0, F.xxhash64(file_name).bitwiseOR(1)).otherwise(0)
+    is_header = F.arrow_udf(_begins_part, "boolean").asNondeterministic()(opening_part)
+    return text.select(file_name.alias("file_name"), is_header.alias("is_header"), F.col("value").alias("line"))
+
+
+def _begins_part(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    previous = 0
+    for batch in batches:
+        parts = np.append(previous, batch.to_numpy())
+        yield pa.array((parts[1:] != 0) & (parts[1:] != parts[:-1]))
+        previous = parts[-1]
+
+
 def _as_text(schema: StructType) -> StructType:
     return struct_of(dict.fromkeys(schema.names, StringType()))
 
 
-def _typed(cells: DataFrame, schema: StructType) -> DataFrame:
+def _typed(lines: DataFrame, schema: StructType) -> DataFrame:
+    # A generator splits each data line once, however many later filters use its cells, and gives no row for others.
+    is_data = ~F.col("is_header") & (F.trim("line") != "")
+    cells = lines.select(F.inline(F.when(is_data, F.array(split_cells(F.col("line"), schema)))))
     return cells.select(*(parse_cell(F.col(field.name), field.dataType).alias(field.name) for field in schema))

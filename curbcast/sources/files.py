@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from urllib.parse import unquote
+from collections.abc import Iterable, Iterator
+from functools import cache
+from urllib.parse import quote, unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.errors import AnalysisException
@@ -13,6 +14,9 @@ from pyspark.sql import SparkSession
 # A folder, a file or a glob, or a list of them.
 Location = str | list[str]
 
+# Hadoop's schemes for stores that Arrow knows by another.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds `path`, and the path in Hadoop's form."""
@@ -70,6 +74,21 @@ def find_files(spark: SparkSession, location: Location, extension: str) -> list[
     return sorted(_literal_path(uri) for uri in listing.inputFiles())
 
 
+def arrow_uris(spark: SparkSession, files: Iterable[str]) -> list[str]:
+    """The URIs under which Arrow can open listed files. A mounted folder is looked up once, for all its files."""
+
+    @cache
+    def folder_uri(folder: str) -> str:
+        if folder.startswith("viewfs:") or not re.match(r"\w+:", folder):
+            file_system, hadoop_path = locate(spark, folder or ".")
+            folder = file_system.resolvePath(hadoop_path).toString()
+        scheme, place = folder.split(":", 1)
+        return f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(place.rstrip('/'), safe='/:@')}"
+
+    parts = (re.sub(r"\\(.)", r"\1", file).rpartition("/") for file in files)
+    return [f"{folder_uri(folder + slash)}/{quote(name)}" for folder, slash, name in parts]
+
+
 def _literal_path(uri: str) -> str:
     """Turn a listed URI into the path that readers take: not percent-encoded, and with glob characters escaped."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri))

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import hashlib
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
@@ -16,6 +17,7 @@ from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
 from curbcast.functions.casts import convert
 from curbcast.schema import TRIP_SCHEMA, struct_of
 from curbcast.session import run_concurrently, ship_with_tasks, small_table, use_utc
+from curbcast.sources.files import arrow_uris
 
 ship_with_tasks(__name__)
 
@@ -71,18 +73,24 @@ def scan_parquet_many(spark: SparkSession, files: Sequence[str], schema: StructT
 
 
 def _group_by_footer(spark: SparkSession, files: Sequence[str]) -> list[list[str]]:
-    listed = small_table(spark, ((file,) for file in files), "file string")
-    fingerprint = F.udf(_layout_fingerprint, "string", useArrow=True)
+    """Sort files by their stored columns, in one job whose tasks read the footers."""
+    listed = small_table(spark, enumerate(arrow_uris(spark, files)), "place long, uri string")
     groups: dict[str, list[str]] = defaultdict(list)
-    for file, layout in listed.select("file", fingerprint("file")).collect():
-        groups[layout].append(file)
+    for place, layout in sorted(listed.mapInArrow(_read_footers, "place long, layout string").collect()):
+        groups[layout].append(files[place])
     return list(groups.values())
 
 
-def _layout_fingerprint(file: str) -> str:
-    """A digest of the file's stored columns. A file that Arrow cannot open stands alone, for Spark to inspect."""
+def _read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        layouts = pa.array([_layout_fingerprint(uri) for uri in batch["uri"].to_pylist()], pa.string())
+        yield pa.record_batch({"place": batch["place"], "layout": layouts})
+
+
+def _layout_fingerprint(uri: str) -> str:
     try:
-        columns = pq.read_metadata(file).schema
-    except (OSError, pa.ArrowException):
-        return file
+        file_system, path = FileSystem.from_uri(uri)
+        columns = pq.read_metadata(path, filesystem=file_system).schema
+    except (OSError, pa.ArrowException) as error:
+        raise OSError(f"The Parquet footer of {uri} cannot be read: {error}") from error
     return hashlib.sha256("".join(repr(column) for column in columns).encode()).hexdigest()

@@ -117,7 +117,10 @@ def spark_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[No
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def plan_of(frame: DataFrame) -> str:
@@ -126,6 +129,13 @@ def plan_of(frame: DataFrame) -> str:
     return text.getvalue()
 
 
+def rows_scanned(frame: DataFrame) -> int:
+    """Run a plan without shuffles, and tell how many rows its file scan did not manage to skip."""
+    frame.collect()
+    scan = frame._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def data_files(folder: Path) -> set[str]:
     """The Parquet files in a table's date folders. Every write gives its files new names."""
     return {str(path.relative_to(folder)) for path in folder.glob("pickup_date=*/*.parquet")}

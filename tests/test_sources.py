@@ -5,7 +5,8 @@ import json
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from py4j.protocol import Py4JJavaError
+from pyspark.errors import PythonException, SparkRuntimeException
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, TimestampType
 
@@ -15,7 +16,7 @@ from curbcast.schema import TRIP_SCHEMA
 from curbcast.session import small_table
 from curbcast.sources.csv import scan_csv, scan_csv_lines
 from curbcast.sources.exports import write_metrics_csv, write_predictions, write_summary_json
-from curbcast.sources.files import find_files
+from curbcast.sources.files import arrow_uris, find_files
 from curbcast.sources.landing import load_trips
 from curbcast.sources.parquet import FEW_FILES
 from tests.support import NAN, assert_same_rows, at, plan_of, rows_of, spark_settings, trip
@@ -100,9 +101,21 @@ def test_csv_cells_bind_by_position_and_every_data_line_stays(spark, tmp_path):
     assert_same_rows(scan_csv(spark, str(tmp_path)), expected)
 
 
+def test_only_line_one_and_lines_of_spaces_are_skipped_even_when_files_are_read_in_parts(spark, tmp_path):
+    for name, first_line in {"empty": "", "spaces": "  ", "named": HEADER}.items():
+        (tmp_path / f"{name}.csv").write_text("\n".join([first_line, *[csv_line(), "\t", " \t ", "  "] * 30]))
+    blank = as_row(**dict.fromkeys(TRIP_SCHEMA.names))
+    for part_bytes in ("1000", "1g"):
+        sizes = {"maxPartitionBytes": part_bytes, "minPartitionNum": "1"}
+        with spark_settings(spark, {f"spark.sql.files.{key}": value for key, value in sizes.items()}):
+            assert_same_rows(scan_csv(spark, str(tmp_path)), [as_row(), blank, blank] * 90)
+            report = validate_csv_lines(scan_csv_lines(spark, find_files(spark, str(tmp_path), "csv")))
+            assert sum(row.data_lines for row in report.collect()) == 270
+
+
 def test_swapped_columns_can_be_made_an_error(spark, tmp_path):
     (tmp_path / "drop.csv").write_text(HEADER.replace("extra,mta_tax", "mta_tax,extra") + "\n" + csv_line())
-    with pytest.raises(Py4JJavaError, match="CSV header does not conform"):
+    with pytest.raises(SparkRuntimeException, match="CSV header does not conform"):
         scan_csv(spark, str(tmp_path), check_headers=True).collect()
 
 
@@ -128,14 +141,35 @@ def test_parquet_wins_over_csv_and_layouts_may_differ(spark, tmp_path):
     assert_same_rows(loaded, [as_row(), as_row(), as_row(passenger_count=3.0, ratecodeid=2.0, payment_type=None)])
 
 
-def test_many_files_take_one_scan_per_layout(spark, tmp_path):
-    for number in range(FEW_FILES + 5):
-        write_dump(tmp_path / f"dump {number}.parquet", trip(vendorid=number, passenger_count=(1, 1.0)[number % 2]))
+def test_many_files_take_one_schema_read_and_one_scan_per_layout(spark, tmp_path, monkeypatch):
+    for number in range(200):
+        write_dump(tmp_path / f"[{number}] 1%.parquet", trip(vendorid=number, passenger_count=(1, 1.0)[number % 2]))
+    opened, read_parquet = [], DataFrameReader.parquet
+    monkeypatch.setattr(DataFrameReader, "parquet", lambda *args: opened.append(len(args) - 1) or read_parquet(*args))
     loaded = load_trips(spark, str(tmp_path))
-    assert_same_rows(loaded, [as_row(vendorid=number) for number in range(FEW_FILES + 5)])
+    assert opened == [1, 1, 100, 100]
+    assert_same_rows(loaded, [as_row(vendorid=number) for number in range(200)])
     assert plan_of(loaded).count("ReadSchema") == 2
 
 
+def test_among_many_files_a_missing_column_and_a_broken_footer_are_reported(spark, tmp_path):
+    for number in range(FEW_FILES):
+        write_dump(tmp_path / f"{number}.parquet", trip())
+    write_dump(tmp_path / "odd.parquet", {name: value for name, value in trip().items() if name != "extra"})
+    with pytest.raises(ValueError, match="odd.parquet lacks the declared columns: extra"):
+        load_trips(spark, str(tmp_path))
+    (tmp_path / "odd.parquet").write_text("not Parquet")
+    with pytest.raises(PythonException, match="footer of .*odd.parquet cannot be read"):
+        load_trips(spark, str(tmp_path))
+
+
+def test_hadoop_paths_become_uris_that_arrow_knows(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.lake.link./landing", tmp_path.as_uri())
+    files = ["s3a://bucket/a b/\\[1\\].parquet", "hdfs://node:8020/x.parquet", "viewfs://lake/landing/x.parquet"]
+    expected = ["s3://bucket/a%20b/%5B1%5D.parquet", "hdfs://node:8020/x.parquet", f"file:{tmp_path}/x.parquet"]
+    assert arrow_uris(spark, [*files, f"{tmp_path}/x.parquet"]) == [*expected, expected[-1]]
+
+
 def test_all_csv_files_are_read_when_there_is_no_parquet(spark, tmp_path):
     for vendor in (1, 2):
         (tmp_path / f"{vendor}.csv").write_text(f"{HEADER}\n{csv_line(vendorid=vendor)}")
