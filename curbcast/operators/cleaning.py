@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import operator
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from curbcast.functions.clock import instant, minutes_between
 from curbcast.functions.keys import fingerprint
-from curbcast.operators.quantiles import exact_quantiles
+from curbcast.operators.quantiles import Quantiles, exact_quantiles
 from curbcast.schema import DISTANCE, DROPOFF, DURATION, FARE, PASSENGERS, PICKUP, RIDE_SCHEMA, ZONE
 
 PASSENGERS_FILLED = "passenger_count_filled"
@@ -36,15 +37,15 @@ class CleaningRules:
 DEFAULT_RULES = CleaningRules()
 
 
-def measure_cap(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> tuple[CleaningRules, int]:
-    """The rules with a missing cap filled in from `raw`, and the number of raw rows, from one pass.
+def measure_cap(
+    raw: DataFrame, rules: CleaningRules = DEFAULT_RULES, tallies: Mapping[str, Column] | None = None
+) -> tuple[CleaningRules, Quantiles]:
+    """The rules with a missing cap filled in from `raw`, and the counts of its rows and of `tallies`, from one pass.
 
     Without any distance to go by the cap is 0, which no trip meets.
     """
-    if rules.distance_cap is not None:
-        return rules, raw.count()
-    found = exact_quantiles(raw, F.col(DISTANCE), [rules.cap_quantile])
-    return replace(rules, distance_cap=found.values[0] or 0.0), found.row_count
+    found = exact_quantiles(raw, F.col(DISTANCE), [rules.cap_quantile], tallies=tallies)
+    return replace(rules, distance_cap=found.values[0] or 0.0) if rules.distance_cap is None else rules, found
 
 
 def with_cap(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> CleaningRules:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbcast.functions.numeric import nan_as_null
-from curbcast.workspace import materialize
+from curbcast.workspace import cached
 
 MAX_COLLECTED_VALUES = 50_000
 _RANGES_PER_STEP = 64
@@ -21,10 +21,11 @@ _RANGES_PER_STEP = 64
 
 @dataclass(frozen=True)
 class Quantiles:
-    """One value per requested probability (None if there are no values), and how many rows were read."""
+    """One value per requested probability (None if there are no values), the rows read, and any other counts of them."""
 
     values: tuple
     row_count: int
+    tallies: dict[str, int]
 
 
 def exact_share(share: float, total: int) -> int:
@@ -33,27 +34,34 @@ def exact_share(share: float, total: int) -> int:
 
 
 def exact_quantiles(
-    rows: DataFrame, value: Column, probabilities: Sequence[float], max_collected: int = MAX_COLLECTED_VALUES
+    rows: DataFrame,
+    value: Column,
+    probabilities: Sequence[float],
+    max_collected: int = MAX_COLLECTED_VALUES,
+    tallies: Mapping[str, Column] | None = None,
 ) -> Quantiles:
     """For each probability, the smallest value that has at least that share of all values at or below it.
 
     Spark's exact percentile gathers all distinct values in one task. Here the rows are reduced to a count per
-    value, which is collected only if it has at most `max_collected` entries. Meter readings and hours fit and
-    take one pass. A longer table stays distributed and is narrowed down to the range that holds the answer.
+    value, which is collected only if it has at most `max_collected` entries. A longer table stays distributed and is
+    narrowed down to the range that holds the answer. Either way the rows are read once, and that pass also counts
+    those that meet each condition in `tallies`.
     """
-    counts = rows.groupBy(nan_as_null(value).alias("value")).agg(F.count("*").alias("weight"))
-    head = counts.take(max_collected + 1)
-    if len(head) <= max_collected:
-        known = [entry for entry in head if entry.value is not None]
-        ranks = _ranks(probabilities, sum(entry.weight for entry in known))
-        values = (_value_at(known, rank) if known else None for rank in ranks)
-        return Quantiles(tuple(values), sum(entry.weight for entry in head))
-
-    counts = materialize(counts, "value-counts")
-    is_known = F.col("value").isNotNull()
-    row_count, value_count = counts.agg(F.sum("weight"), F.sum(F.when(is_known, F.col("weight")))).first()
-    values = (_narrow(counts.where(is_known), rank, max_collected) for rank in _ranks(probabilities, value_count))
-    return Quantiles(tuple(values), row_count)
+    tallies = tallies or {}
+    totals = (F.count("*").alias("weight"), *(F.count_if(met).alias(name) for name, met in tallies.items()))
+    with cached(rows.groupBy(nan_as_null(value).alias("value")).agg(*totals)) as counts:
+        if len(head := counts.take(max_collected + 1)) <= max_collected:
+            known = [entry[:2] for entry in head if entry.value is not None]
+            ranks = _ranks(probabilities, sum(weight for _, weight in known))
+            values = [_value_at(known, rank) if known else None for rank in ranks]
+            sums = [sum(entry[name] for entry in head) for name in ("weight", *tallies)]
+        else:
+            is_known = F.col("value").isNotNull()
+            summed = (F.when(is_known, F.col("weight")), "weight", *tallies)
+            value_count, *sums = counts.agg(*map(F.sum, summed)).first()
+            weights = counts.where(is_known).select("value", "weight")
+            values = [_narrow(weights, rank, max_collected) for rank in _ranks(probabilities, value_count)]
+    return Quantiles(tuple(values), sums[0], dict(zip(tallies, sums[1:])))
 
 
 def approximate_quantiles(value: Column, probabilities: Sequence[float], rank_error: float) -> Column:

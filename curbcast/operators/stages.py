@@ -20,13 +20,13 @@ def stage_counts(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFr
 
     The trips are cleaned only once: every later count can be read off the panel.
     """
-    rules, raw_rows = measure_cap(raw, rules)
+    rules, counted = measure_cap(raw, rules)
     panel = hourly_panel(clean_measures(raw, rules)).select(HOUR, COUNT, past_warm_up().alias("has_features"))
     panel = materialize(panel, "panel")
     has_features = F.col("has_features")
     split = quantile_cuts(panel.where(has_features), allow_empty=True).split_of()
     counts = {
-        "raw": F.lit(raw_rows).cast("long"),
+        "raw": F.lit(counted.row_count).cast("long"),
         "clean": F.coalesce(F.sum(COUNT), F.lit(0)),
         "panel": F.count("*"),
         "features": F.count_if(has_features),

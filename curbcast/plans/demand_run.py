@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from curbcast.functions.clock import instant
 from curbcast.models.catalog import ALL_MODELS, CORE_MODELS_ON_INDICATORS, ModelSpec
-from curbcast.models.explain import feature_importance, predicted_vs_actual
+from curbcast.models.explain import CALIBRATION_POINTS, feature_importance, predicted_vs_actual
+from curbcast.models.stage import MatrixRegressionModel
 from curbcast.operators.cleaning import DEFAULT_RULES, CleaningRules
 from curbcast.operators.features import feature_table
 from curbcast.operators.panel import hourly_panel
 from curbcast.operators.profiles import hour_profile, top_zones, weekday_profile
-from curbcast.operators.quality import quality_audit
+from curbcast.operators.quality import audit_report
 from curbcast.operators.scores import MEASURES, PERSISTENCE, split_leaderboard
 from curbcast.operators.splits import SPLITS, TEST, VALIDATION, TimeCuts, in_split, quantile_cuts, span_cuts
 from curbcast.plans.selection import Selection, train_and_select
@@ -54,16 +55,15 @@ def run_demand(spark: SparkSession, landing: str, output: str, settings: RunSett
     """Run everything on the dumps at `landing`, replacing these parts of `output`:
 
     trips             the clean store, by pickup date
-    models            the deployed model with its encoding
+    models            the winner with its encoding, and its name in deployed.txt; other models there are kept
     predictions       that model's predictions for the latest day
     metrics           the quality audit, both leaderboards and the model's importances, as CSV
     reports           demand by hour, weekday and zone as CSV, and the calibration sample as Parquet
     run_summary.json  winners, gain, leaderboards, time ranges and row counts
     """
-    raw = load_trips(spark, landing)
-    write_metrics_csv(quality_audit(raw), f"{output}/metrics/quality_audit")
     store = TripStore(spark, f"{output}/trips")
-    cleaning = store.rebuild(raw, settings.rules)
+    cleaning = store.rebuild(load_trips(spark, landing), settings.rules)
+    write_metrics_csv(audit_report(spark, cleaning.faults, cleaning.raw_rows), f"{output}/metrics/quality_audit")
 
     features = materialize(feature_table(hourly_panel(store.read())), "features")
     cuts = settings.find_cuts(features)
@@ -121,7 +121,8 @@ def _write_demand_reports(features: DataFrame, output: str) -> None:
 
 
 def _write_model_reports(selection: Selection, test_rows: DataFrame, output: str) -> None:
-    write_table(predicted_vs_actual(selection.model, test_rows), f"{output}/reports/predicted_vs_actual")
+    size = CALIBRATION_POINTS if isinstance(selection.model.stages[-1], MatrixRegressionModel) else None
+    write_table(predicted_vs_actual(selection.model, test_rows, size=size), f"{output}/reports/predicted_vs_actual")
     # A model without importances leaves just a header, so that an earlier winner's never linger.
     importances = feature_importance(test_rows.sparkSession, selection.model)
     write_metrics_csv(importances.drop("place"), f"{output}/metrics/feature_importance")

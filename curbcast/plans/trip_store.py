@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType
 
 from curbcast.operators.cleaning import DEFAULT_RULES, PASSENGERS_FILLED, CleaningRules, clean_trips, measure_cap
+from curbcast.operators.quality import audit_rules
 from curbcast.schema import DATE, DURATION, PICKUP, TRIP_SCHEMA, struct_of
 from curbcast.sources import files
 from curbcast.sources.dated_table import DatedTable
@@ -25,11 +26,12 @@ STORED_TRIP_SCHEMA = struct_of({DURATION: DoubleType(), PASSENGERS_FILLED: Boole
 
 @dataclass(frozen=True)
 class CleaningReport:
-    """What building the store did to the raw trips."""
+    """What building the store did to the raw trips, and how many of them had each fault of the audit."""
 
     distance_cap: float
     raw_rows: int
     clean_rows: int
+    faults: dict[str, int]
 
     @property
     def kept_pct(self) -> float | None:
@@ -47,10 +49,10 @@ class TripStore:
 
     def rebuild(self, raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> CleaningReport:
         """Overwrite the store with the cleaned `raw` trips. The report is also logged, and kept in the store."""
-        rules, raw_rows = measure_cap(raw, rules)
+        rules, counted = measure_cap(raw, rules, audit_rules())
         self._table.overwrite(clean_trips(raw, rules))
         self.keep_rules(rules)
-        report = CleaningReport(rules.distance_cap, raw_rows, self._table.read().count())
+        report = CleaningReport(rules.distance_cap, counted.row_count, self._table.read().count(), counted.tallies)
         figures = json.dumps(asdict(report) | {"kept_pct": report.kept_pct})
         files.write_text(self.spark, f"{self.path}/_cleaning_report.json", figures)
         log.info("Rebuilt the trip store at %s: %s", self.path, figures)

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
+import operator
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
+from curbcast.functions.clock import floor_to_hour, instant
 from curbcast.functions.keys import same_values
 from curbcast.schema import DATE, struct_of
 from curbcast.session import small_table, use_utc
@@ -19,12 +24,16 @@ from curbcast.workspace import cached
 # Inside the table, hidden from its readers: the rows of the last merge, and whether all of them are swapped in.
 _MERGE_ROWS, _MERGE_STATE = "_merge/rows", "_merge/state"
 
+# The most time ranges that are pushed into one scan. Beyond that, the nearest ones are read as one.
+_MOST_RANGES = 32
+
 
 @dataclass(frozen=True)
 class DatedTable:
     """Rows of `schema` at `path`, in one folder per date of `time_column`, which must not be null.
 
-    A change reads and writes only the dates that it concerns. The table takes one writer at a time.
+    A change reads and writes only the dates that it concerns. Files are sorted by time, so that a search can skip
+    most of a date. The table takes one writer at a time.
     """
 
     spark: SparkSession
@@ -33,19 +42,47 @@ class DatedTable:
     time_column: str
 
     def read_dated(self, dates: Iterable[dt.date] | None = None) -> DataFrame:
-        """The rows of the given dates, or of all, with their `pickup_date`. Other dates' files are not even listed."""
+        """The rows of the given dates, or of all, with their `pickup_date`. Other dates' files are not even listed.
+
+        If a merge was cut short, its dates are read from the rows that it set aside, so that none is missing.
+        """
         use_utc(self.spark)
+        dates = None if dates is None else sorted(dates)
         schema = struct_of({DATE: DateType()}, after=self.schema)
         folders = [self.path] if dates is None else [f"{self.path}/{DATE}={date}" for date in dates]
-        written = [folder for folder in folders if files.exists(self.spark, folder)]
-        if not written:
-            return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*written)
+        if written := [folder for folder in folders if files.exists(self.spark, folder)]:
+            stored = self.spark.read.schema(schema).option("basePath", self.path).parquet(*written)
+        else:
+            stored = small_table(self.spark, [], schema)
+        if not self._is_swapping():
+            return stored
+        merged = self._merged_rows().withColumn(DATE, F.to_date(self.time_column))
+        whole = stored.where(~F.col(DATE).isin(self.dates_of(merged))).unionByName(merged)
+        return whole if dates is None else whole.where(F.col(DATE).isin(dates))
 
     def read(self, dates: Iterable[dt.date] | None = None) -> DataFrame:
         """The rows of the given dates, or of all. A table that was never written is empty."""
         return self.read_dated(dates).drop(DATE)
 
+    def read_latest(self, hours: int) -> DataFrame:
+        """The rows of the dates that reach back `hours` from the latest row. The folders' names tell which they are."""
+        folders = (name.partition("=") for name in files.entry_names(self.spark, self.path))
+        dates = [dt.date.fromisoformat(value) for column, _, value in folders if column == DATE]
+        dates += self.dates_of(self._merged_rows()) if self._is_swapping() else []
+        return self.read(max(dates) - dt.timedelta(back) for back in range(math.ceil(hours / 24) + 1) if dates)
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The stored rows in the stretches of time that `rows` touch. Files and pages outside them are skipped."""
+        time = F.unix_micros(self.time_column)
+        hours = rows.groupBy(floor_to_hour(self.time_column), F.to_date(self.time_column).alias(DATE))
+        extents = hours.agg(F.min(time).alias("first"), F.max(time).alias("last")).select("first", "last", DATE)
+        if not (spans := sorted(extents.collect())):
+            return self.read([])
+        gaps = sorted(((one.last, other.first) for one, other in pairwise(spans)), key=lambda gap: gap[0] - gap[1])
+        ends = sorted([spans[0].first, spans[-1].last, *(end for gap in gaps[: _MOST_RANGES - 1] for end in gap)])
+        ranges = (F.col(self.time_column).between(*map(instant, pair)) for pair in zip(ends[::2], ends[1::2]))
+        return self.read({span[DATE] for span in spans}).where(reduce(operator.or_, ranges))
+
     def dates_of(self, rows: DataFrame) -> list[dt.date]:
         """The dates that `rows` fall on: one value per day, however many rows there are."""
         return sorted(date for (date,) in rows.select(F.to_date(self.time_column)).distinct().collect())
@@ -62,13 +99,13 @@ class DatedTable:
 
         Stored files are never touched. After an interruption, the same call adds just what is still missing.
         """
+        self.finish_interrupted_merge()
         with cached(rows):
-            dates = self.dates_of(rows)
-            if not dates:
+            if rows.isEmpty():
                 return
             offered, equal = rows.alias("offered"), same_values("offered", "stored", self.schema.names)
             # Spark knows the size of the cached rows. If they are few, it finds them without shuffling stored rows.
-            known = self.read(dates).alias("stored").join(offered, equal, "semi")
+            known = self.read_around(rows).alias("stored").join(offered, equal, "semi")
             self._writer(offered.join(known, equal, "anti")).mode("append").parquet(self.path)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
@@ -97,16 +134,24 @@ class DatedTable:
 
     def finish_interrupted_merge(self) -> None:
         """Complete the last merge if its rows were written aside but not all swapped in."""
-        state = f"{self.path}/{_MERGE_STATE}"
-        if files.exists(self.spark, state) and files.read_text(self.spark, state) == "swapping":
+        if self._is_swapping():
             self._swap_in_merged_rows()
 
+    def _is_swapping(self) -> bool:
+        state = f"{self.path}/{_MERGE_STATE}"
+        return files.exists(self.spark, state) and files.read_text(self.spark, state) == "swapping"
+
+    def _merged_rows(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{_MERGE_ROWS}")
+
     def _swap_in_merged_rows(self) -> None:
-        rows = self.spark.read.schema(self.schema).parquet(f"{self.path}/{_MERGE_ROWS}")
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        writer = self._writer(self._merged_rows())
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
         files.write_text(self.spark, f"{self.path}/{_MERGE_STATE}", "done")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        # Spark's default form of timestamps has no statistics by which a scan could skip anything.
+        rows.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         # Rebalancing gathers each date into few files, and splits a very busy date over many tasks.
         dated = rows.select(*self.schema.names, F.to_date(self.time_column).alias(DATE))
-        return dated.hint("rebalance", DATE).write.partitionBy(DATE)
+        return dated.hint("rebalance", DATE).sortWithinPartitions(DATE, self.time_column).write.partitionBy(DATE)

@@ -1,7 +1,7 @@
 """Storing each ride or trip once, however far apart its copies arrive.
 
-Stream state could only do this by holding every row for ever. Copies share their pickup date, though, so each batch
-is compared with just those dates of the output. That also makes a replayed batch harmless.
+Stream state could only do this by holding every row for ever. Copies share their pickup time, though, so each batch
+is compared with just those hours of the output. That also makes a replayed batch harmless.
 """
 
 from __future__ import annotations

@@ -14,7 +14,18 @@ from curbcast.plans.trip_store import TripStore, promote_landing
 from curbcast.schema import FORECAST_LOG_SCHEMA, ZONE_HOUR
 from curbcast.session import small_table
 from curbcast.sources.dated_table import DatedTable
-from tests.support import NAN, assert_same_rows, at, data_files, panel_frame, rows_of, spark_settings, trip, trips_frame
+from tests.support import (
+    NAN,
+    assert_same_rows,
+    at,
+    data_files,
+    panel_frame,
+    rows_of,
+    rows_scanned,
+    spark_settings,
+    trip,
+    trips_frame,
+)
 
 RULES = CleaningRules(distance_cap=20.0)
 
@@ -89,6 +100,32 @@ def test_a_busy_date_is_written_by_several_tasks(spark, tmp_path):
     assert sum("1970-01-01" in name for name in data_files(tmp_path)) > 2
 
 
+def test_a_search_for_repeats_reads_about_the_hours_that_a_batch_touches(spark, tmp_path):
+    day = spark.range(480_000).select(F.timestamp_micros(F.pmod(F.xxhash64("id"), F.lit(86_400_000_000))).alias("t"))
+    table = DatedTable(spark, str(tmp_path), day.schema, "t")
+    with spark_settings(spark, {"spark.sql.parquet.outputTimestampType": "INT96"}):
+        table.overwrite(day)
+    for hours in ([5], [2, 3, 4, 9, 20, 21]):
+        batch = day.where(F.hour("t").isin(hours))
+        assert batch.count() == table.read_around(batch).count()
+        assert rows_scanned(table.read_around(batch)) <= 20_000 * 2 * len(hours) + 20_000
+
+
+def test_the_latest_hours_are_read_without_listing_earlier_dates(spark, tmp_path):
+    table = late_delivery.stored_panel(spark, str(tmp_path / "panel"))
+    assert table.read_latest(24).isEmpty()
+    table.overwrite(panel_frame(spark, [(1, hour, 1) for hour in range(100)]))
+    assert sorted(file.split("/")[-2][-2:] for file in table.read_latest(24).inputFiles()) == ["04", "05"]
+
+
+def test_a_rebuild_audits_its_trips_in_the_pass_that_finds_the_cap(spark, store):
+    passes = spark.sparkContext.accumulator(0)
+    raw = trips_frame(spark, [trip(), trip(fare_amount=0.0), trip(trip_distance=None)]).coalesce(1)
+    report = store.rebuild(raw.mapInArrow(lambda batches: passes.add(1) or batches, raw.schema))
+    assert {rule for rule, count in report.faults.items() if count} == {"nonpositive_fare", "null_distance"}
+    assert passes.value == 2
+
+
 def test_an_upsert_that_died_while_swapping_dates_loses_nothing(spark, tmp_path, monkeypatch):
     table = late_delivery.stored_panel(spark, str(tmp_path))
     table.overwrite(panel_frame(spark, [(1, 0, 5), (None, 0, 6), (1, 30, 7)]))
@@ -101,6 +138,9 @@ def test_an_upsert_that_died_while_swapping_dates_loses_nothing(spark, tmp_path,
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(DatedTable, "_writer", die_after_clearing_a_date)
         table.upsert(panel_frame(spark, [(None, 0, 60)]), ZONE_HOUR)
+    for meanwhile in (table.read(), table.read_latest(24)):
+        assert_same_rows(meanwhile, panel_frame(spark, [(1, 0, 5), (None, 0, 60), (1, 30, 7)]))
+    assert_same_rows(table.read([dt.date(2024, 1, 2)]), panel_frame(spark, [(1, 30, 7)]))
     table.upsert(panel_frame(spark, [(2, 30, 8)]), ZONE_HOUR)
     assert_same_rows(table.read(), panel_frame(spark, [(1, 0, 5), (None, 0, 60), (1, 30, 7), (2, 30, 8)]))
 
