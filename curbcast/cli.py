@@ -11,14 +11,12 @@ from pyspark.sql import SparkSession
 
 from curbcast.models.validation import backtest_weekly
 from curbcast.operators import monitoring
-from curbcast.operators.features import feature_table
-from curbcast.operators.panel import hourly_panel
 from curbcast.operators.quality import quality_audit, validate_csv_lines
 from curbcast.plans import forecasting, retraining
 from curbcast.plans.demand_run import FULL_RUN, THREE_MODEL_RUN, run_demand
 from curbcast.plans.late_delivery import apply_delivery
+from curbcast.plans.nightly import build_tables, run_nightly, score_deployed
 from curbcast.plans.service import Service
-from curbcast.plans.serving import score_recent
 from curbcast.plans.tuning import tune_settings
 from curbcast.schema import FORECAST_LOG_SCHEMA, RIDE_SCHEMA, TRIP_SCHEMA
 from curbcast.session import build_session
@@ -45,10 +43,7 @@ def audit(spark: SparkSession, landing: str) -> None:
 
 def build(spark: SparkSession, landing: str, home: str) -> None:
     """Rebuild the trip store, the panel and the feature table under HOME."""
-    service = Service(spark, home)
-    service.store.rebuild(load_trips(spark, landing))
-    service.panel.overwrite(hourly_panel(service.store.read()))
-    service.features.overwrite(feature_table(service.panel.read()))
+    build_tables(Service(spark, home), load_trips(spark, landing))
 
 
 def merge(spark: SparkSession, landing: str, home: str) -> None:
@@ -70,7 +65,7 @@ def backtest(spark: SparkSession, home: str) -> None:
 
 
 def train(spark: SparkSession, home: str) -> None:
-    """Train a forest on the feature table, and register and deploy it."""
+    """Train a forest on the feature table and register it. Only the first one is deployed without `promote`."""
     service = Service(spark, home)
     retraining.deploy_first_version(service.registry, service.features.read(), service.forest())
 
@@ -91,9 +86,12 @@ def promote(spark: SparkSession, home: str, version: int) -> None:
 
 def score(spark: SparkSession, home: str) -> None:
     """Score the latest day with the deployed model."""
-    service = Service(spark, home)
-    deployed = service.registry.path_of(service.registry.deployed().version)
-    score_recent(deployed, service.features.read(), service.predictions_path)
+    score_deployed(Service(spark, home))
+
+
+def nightly(spark: SparkSession, landing: str, home: str) -> None:
+    """Audit a new delivery, carry it into the tables under HOME and score the latest day."""
+    run_nightly(Service(spark, home), load_trips(spark, landing))
 
 
 def forecast(spark: SparkSession, home: str, refit: bool = False, fleet_size: int | None = None) -> None:
@@ -138,6 +136,7 @@ COMMANDS = (
     retrain,
     promote,
     score,
+    nightly,
     forecast,
     watch_feed,
     watch_landing,

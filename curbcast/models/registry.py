@@ -73,9 +73,13 @@ class ModelRegistry:
             raise LookupError(f"There is no version {version} in {self.folder}")
         files.write_text(self.spark, self._pointer, str(version))
 
+    def has_deployed(self) -> bool:
+        """Whether any version has been promoted."""
+        return files.exists(self.spark, self._pointer)
+
     def deployed(self) -> ModelVersion:
         """The version that was promoted last."""
-        if not files.exists(self.spark, self._pointer):
+        if not self.has_deployed():
             raise LookupError(f"No model is deployed in {self.folder}")
         return self.versions()[int(files.read_text(self.spark, self._pointer)) - 1]
 

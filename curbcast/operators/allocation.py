@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbcast.functions.keys import same_values
@@ -14,43 +12,60 @@ from curbcast.schema import COUNT, HOUR, PREDICTED_PICKUPS, ZONE
 DEFAULT_UTILIZATION = 0.6
 
 
+def trip_lengths(panel: DataFrame) -> DataFrame:
+    """Each zone's mean trip length as `avg_trip_minutes`."""
+    minutes = F.sum(F.col("avg_duration") * F.col(COUNT)) / F.sum(COUNT)
+    return panel.groupBy(ZONE).agg(minutes.alias("avg_trip_minutes"))
+
+
+def workload_seconds(pickups: str) -> Column:
+    """The whole seconds of driving that a column of pickups stands for, at `avg_trip_minutes` each."""
+    return F.round(F.greatest(F.col(pickups) * F.col("avg_trip_minutes") * 60, F.lit(0.0))).cast("long")
+
+
 def zone_workload(forecast: DataFrame, panel: DataFrame) -> DataFrame:
     """Add each zone's mean trip length, and the whole seconds of driving that its forecast pickups stand for."""
-    minutes = F.sum(F.col("avg_duration") * F.col(COUNT)) / F.sum(COUNT)
-    lengths = panel.groupBy(ZONE).agg(minutes.alias("avg_trip_minutes")).alias("lengths")
-    seconds = F.greatest(F.col(PREDICTED_PICKUPS) * F.col("avg_trip_minutes") * 60, F.lit(0.0))
     return (
         forecast.alias("forecast")
-        .join(lengths, same_values("forecast", "lengths", [ZONE]), "left")
+        .join(trip_lengths(panel).alias("lengths"), same_values("forecast", "lengths", [ZONE]), "left")
         .select(f"forecast.{ZONE}", HOUR, PREDICTED_PICKUPS, "avg_trip_minutes")
-        .withColumn("workload_seconds", F.round(seconds).cast("long"))
+        .withColumn("workload_seconds", workload_seconds(PREDICTED_PICKUPS))
     )
 
 
+def with_drivers(
+    rows: DataFrame, name: str, seconds: Column, fleet_size: int | None = None, utilization: float = DEFAULT_UTILIZATION
+) -> DataFrame:
+    """Add a column of whole drivers that divides each hour's fleet among its zones, in proportion to `seconds`.
+
+    By default the fleet is the smallest that covers all zones together at the given utilization. Each zone gets the
+    whole part of its share, and the rest go to the largest remainders. Without any workload, all zones have equal
+    shares. The null zone gets none, as nobody can be sent to an unknown place. A window holds one row per zone.
+    """
+    hour, is_known = Window.partitionBy(HOUR), F.col(ZONE).isNotNull()
+    loads = rows.withColumn("load", F.when(is_known, F.coalesce(seconds, F.lit(0))).otherwise(0))
+    total = F.sum("load").over(hour)
+    fleet = F.ceil(total / (3600 * utilization)) if fleet_size is None else F.lit(fleet_size)
+    weight = F.when(total > 0, F.col("load")).otherwise(is_known.cast("long"))
+    # Whole numbers make the parts add up exactly. Load times fleet can exceed 64 bits.
+    shares = loads.withColumns({"fleet": fleet, "load": weight}).withColumns(
+        {"claim": F.expr("cast(load as decimal(38, 0)) * fleet"), "whole": F.greatest(total, F.lit(1))}
+    )
+    parts = shares.withColumns({"placed": F.expr("claim div whole"), "remainder": F.expr("claim % whole")})
+    unplaced = F.col("fleet") - F.sum("placed").over(hour)
+    rank = F.row_number().over(hour.orderBy(F.desc("remainder"), F.asc_nulls_last(ZONE)))
+    return parts.select(*rows.columns, (F.col("placed") + (is_known & (rank <= unplaced)).cast("long")).alias(name))
+
+
 def allocate_fleet(
     workload: DataFrame, fleet_size: int | None = None, utilization: float = DEFAULT_UTILIZATION
 ) -> DataFrame:
-    """Divide a fleet among the zones of one hour's `zone_workload`, in proportion to their workload.
+    """Divide a fleet among the zones of a `zone_workload`, by the rules of `with_drivers`.
 
-    `drivers_needed` is the fractional number that would serve a zone at the given utilization. `drivers` are whole
-    people who add up to `fleet_size`, by default the smallest fleet that covers all zones together: each zone gets
-    the whole part of its share, and the rest go to the largest remainders. The null zone gets none, as nobody can
-    be sent to an unknown place. The workload is read several times, so pass a stored one.
+    `drivers_needed` is the fractional number that would serve a zone at the given utilization, `drivers` are the whole
+    people that it gets, and `shortfall` is what they leave open.
     """
-    seconds_per_driver = 3600 * utilization
-    servable = F.when(F.col(ZONE).isNotNull(), F.col("workload_seconds")).otherwise(0)
-    total = workload.agg(F.sum(servable)).first()[0] or 0
-    if fleet_size is None:
-        fleet_size = math.ceil(total / seconds_per_driver)
-
-    # Whole-number arithmetic, so the remainders add up exactly to the number of drivers still to place.
-    divisor = max(total, 1)
-    shares = workload.withColumn("claim", servable * fleet_size).withColumn("remainder", F.col("claim") % divisor)
-    unplaced = (shares.agg(F.sum("remainder")).first()[0] or 0) // divisor
-    topped_up = shares.orderBy(F.desc("remainder"), ZONE).limit(unplaced).select(ZONE, F.lit(1).alias("extra"))
-    plan = shares.join(topped_up, ZONE, "left").select(
-        *workload.columns,
-        (F.col("workload_seconds") / seconds_per_driver).alias("drivers_needed"),
-        (F.expr(f"claim div {divisor}") + F.coalesce("extra", F.lit(0))).alias("drivers"),
-    )
+    seconds = F.col("workload_seconds")
+    needs = workload.withColumn("drivers_needed", seconds / (3600 * utilization))
+    plan = with_drivers(needs, "drivers", seconds, fleet_size, utilization)
     return plan.withColumn("shortfall", F.greatest(F.col("drivers_needed") - F.col("drivers"), F.lit(0.0)))

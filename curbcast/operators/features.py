@@ -18,9 +18,14 @@ def zone_series() -> WindowSpec:
     return Window.partitionBy(ZONE).orderBy(HOUR)
 
 
+def earlier_rows() -> Column:
+    """How many rows of its zone precede a row."""
+    return F.row_number().over(zone_series()).cast("long") - 1
+
+
 def past_warm_up() -> Column:
     """Whether enough rows of its zone precede a row to fill all of its row-counted history."""
-    return F.row_number().over(zone_series()) > HISTORY_LENGTH
+    return earlier_rows() >= HISTORY_LENGTH
 
 
 def calendar_features(rows: DataFrame, time: str = HOUR) -> DataFrame:
@@ -37,7 +42,10 @@ def calendar_features(rows: DataFrame, time: str = HOUR) -> DataFrame:
 
 
 def row_history() -> dict[str, Column]:
-    """The history columns counted in rows: empty hours are passed over, and history before the first row is null."""
+    """The history columns counted in rows, so that empty hours are passed over.
+
+    A lag before the zone's first row is null. The rolling mean takes as many of its rows as there are.
+    """
     series = zone_series()
 
     def total_until(rows_back: int) -> Column:
@@ -45,7 +53,8 @@ def row_history() -> dict[str, Column]:
 
     lags = {name: F.lag(COUNT, offset).over(series) for name, offset in LAGS.items()}
     # Spark adds up a sliding frame anew for every row; a difference of running totals costs two additions.
-    return lags | {ROLLING_MEAN: (total_until(1) - total_until(ROLLING_LENGTH + 1)) / ROLLING_LENGTH}
+    recent = total_until(1) - F.coalesce(total_until(ROLLING_LENGTH + 1), F.lit(0))
+    return lags | {ROLLING_MEAN: F.try_divide(recent, F.least(earlier_rows(), F.lit(ROLLING_LENGTH)))}
 
 
 def clock_history() -> dict[str, Column]:
@@ -71,6 +80,12 @@ def feature_table(panel: DataFrame, leak_free: bool = False) -> DataFrame:
     return _warm_rows(panel, columns, past_warm_up())
 
 
+def history_so_far(panel: DataFrame) -> DataFrame:
+    """Every panel row's count with as much row-counted history as it has. `warm_up` marks those that lack some."""
+    columns = {"history_rows": earlier_rows(), **row_history(), "warm_up": ~past_warm_up()}
+    return panel.select(ZONE, HOUR, COUNT).withColumns(columns)
+
+
 def clock_feature_table(panel: DataFrame) -> DataFrame:
     """The panel with calendar and clock-counted history columns, without each zone's first 168 hours."""
     is_warm = F.col(HOUR) >= F.first(HOUR).over(_zone_timeline()) + hours(HISTORY_LENGTH)

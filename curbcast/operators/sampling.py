@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbcast.functions.keys import SEED, lottery_number
@@ -37,3 +37,8 @@ def sample_capped(rows: DataFrame, caps: Mapping[str, int], keys: Keys = ZONE_HO
 def sample_exact(rows: DataFrame, size: int, keys: Keys = ZONE_HOUR, seed: int = SEED) -> DataFrame:
     """Draw exactly `size` rows without replacement, or all if there are fewer. Each task passes on at most `size`."""
     return rows.orderBy(lottery_number(keys, seed), *keys).limit(size)
+
+
+def ordered_head(rows: DataFrame, keys: Keys, size: int) -> DataFrame:
+    """The first `size` rows by `keys`, nulls first, with their `place` from 1. Each task passes on at most `size`."""
+    return rows.orderBy(*keys).limit(size).select(F.row_number().over(Window.orderBy(*keys)).alias("place"), "*")

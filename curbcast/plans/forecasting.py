@@ -7,6 +7,7 @@ pickups; trained on the sparse panel, it could never predict less than one.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -16,14 +17,18 @@ from curbcast.functions.clock import MICROS_PER_HOUR, hours, instant
 from curbcast.models.catalog import NEXT_HOUR_FOREST, ModelSpec
 from curbcast.models.registry import load_model, save_model
 from curbcast.models.training import fit_model
-from curbcast.operators.allocation import allocate_fleet, zone_workload
-from curbcast.operators.features import calendar_features, clock_history
+from curbcast.operators.allocation import allocate_fleet, trip_lengths, with_drivers, workload_seconds, zone_workload
+from curbcast.operators.features import calendar_features, clock_history, feature_table
 from curbcast.operators.panel import fill_gaps, recorded_hours
+from curbcast.operators.scores import PREVIOUS_COUNT
+from curbcast.operators.splits import quantile_cuts
 from curbcast.plans.serving import predict_pickups
-from curbcast.schema import COUNT, HISTORY_COLUMNS, HISTORY_LENGTH, HOUR, ZONE, ZONE_HOUR
+from curbcast.schema import COUNT, HISTORY_COLUMNS, HISTORY_LENGTH, HOUR, PREDICTED_PICKUPS, ZONE, ZONE_HOUR
 from curbcast.sources.exports import write_table
 from curbcast.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class DemandHistory:
@@ -78,4 +83,27 @@ def forecast_next_hour(history: DemandHistory, model_path: str, output: str) ->
 
 def plan_fleet(history: DemandHistory, forecast: DataFrame, fleet_size: int | None = None) -> DataFrame:
     """Divide a fleet among the zones by an hour's forecast pickups and each zone's usual trip length."""
-    return allocate_fleet(materialize(zone_workload(forecast, history.series), "workload"), fleet_size)
+    return allocate_fleet(zone_workload(forecast, history.series), fleet_size)
+
+
+def backtest_allocation(history: DemandHistory, spec: ModelSpec = NEXT_HOUR_FOREST) -> DataFrame:
+    """Plan every hour of the test split twice, from the model and from persistence, and measure the demand left unmet.
+
+    The model and the trip lengths know only the hours before that split, so zones without a pickup by then take no
+    part. `unmet_hours` is the driving time of a zone's real pickups beyond one hour per driver. The totals are logged.
+    """
+    feature_hours = feature_table(history.series).select(HOUR)
+    is_past = F.col(HOUR) < instant(quantile_cuts(feature_hours).val_end)
+    rows = materialize(history.training_rows(), "forecast-rows")
+    replayed = rows.join(feature_hours.where(~is_past).distinct(), HOUR, "semi")
+    forecast = predict_pickups(fit_model(spec, rows.where(is_past)), replayed, COUNT, PREVIOUS_COUNT)
+
+    plans = forecast.join(trip_lengths(history.series.where(is_past)), ZONE)
+    driving_hours, unmet = F.col(COUNT) * F.col("avg_trip_minutes") / 60, {}
+    for prefix, pickups in {"": PREDICTED_PICKUPS, "baseline_": PREVIOUS_COUNT}.items():
+        plans = with_drivers(plans, f"{prefix}drivers", workload_seconds(pickups))
+        unmet[f"{prefix}unmet_hours"] = F.greatest(driving_hours - F.col(f"{prefix}drivers"), F.lit(0.0))
+    result = materialize(plans.withColumns(unmet).withColumnRenamed("avg_trip_minutes", "avg_duration"), "backtest")
+    totals = result.agg(*(F.sum(name).alias(name) for name in ("drivers", "baseline_drivers", *unmet))).first()
+    log.info("Totals of the allocation backtest: %s", totals.asDict())
+    return result

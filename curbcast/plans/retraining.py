@@ -8,7 +8,7 @@ from dataclasses import astuple
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from curbcast.functions.clock import instant, week_start
+from curbcast.functions.clock import hours, instant, week_start
 from curbcast.models.catalog import FOREST, ModelSpec
 from curbcast.models.registry import ModelRegistry, ModelVersion, load_model
 from curbcast.models.training import fit_model
@@ -19,6 +19,9 @@ from curbcast.session import run_concurrently, small_table
 
 log = logging.getLogger(__name__)
 
+# The latest hours, which a candidate does not learn from so that versions can be compared on them: one of each hour.
+HOLDOUT_HOURS = 24
+
 _COMPARISON = (
     "version int, model string, trained_until timestamp, train_rows long, reason string, status string,"
     " scored_rows long, rmse double, mae double, baseline_mae double, recommended boolean"
@@ -34,22 +37,31 @@ def train_version(
 
 
 def deploy_first_version(registry: ModelRegistry, features: DataFrame, spec: ModelSpec = FOREST) -> None:
-    """Start a registry with a model fitted on the train split of stored `features`."""
-    registry.promote(train_version(registry, features, quantile_cuts(features).train_end, "first model", spec).version)
+    """Register a model fitted on the train split of stored `features`. It is deployed only if none is yet."""
+    is_first = not registry.has_deployed()
+    reason = "first model" if is_first else "trained on request"
+    entry = train_version(registry, features, quantile_cuts(features).train_end, reason, spec)
+    if is_first:
+        registry.promote(entry.version)
 
 
 def retrain_if_drifted(
-    registry: ModelRegistry, features: DataFrame, drift: DataFrame, spec: ModelSpec = FOREST
+    registry: ModelRegistry,
+    features: DataFrame,
+    drift: DataFrame,
+    spec: ModelSpec = FOREST,
+    holdout_hours: int = HOLDOUT_HOURS,
 ) -> DataFrame:
     """Register a new version if `drift` flags a week that the newest version has not wholly been trained on.
 
-    The new version learns from everything before the test split of the stored `features`. If the newest one already
+    The new version learns from all but the last `holdout_hours` of the stored `features`. If the newest one already
     has, nothing is trained, so a rerun registers nothing. Returns `compare_versions` either way.
     """
     newest = _rivals(registry)[-1]
     alerts = drift.where(F.col("drifted") & (F.col("week_start") >= week_start(instant(newest.trained_until))))
     worst = alerts.orderBy(F.desc(F.col("mae") - F.col("past_mae")), "model", "week_start").first()
-    if worst and (until := quantile_cuts(features).val_end) > newest.trained_until:
+    (until,) = features.agg(F.unix_micros(F.max(HOUR) - hours(holdout_hours - 1))).first()
+    if worst and until is not None and until > newest.trained_until:
         reason = f"MAE of {worst.model} rose from {worst.past_mae:.3f} to {worst.mae:.3f} in week {worst.week_start}"
         log.info("Registered version %d: %s", train_version(registry, features, until, reason, spec).version, reason)
     return compare_versions(registry, features)

@@ -18,6 +18,7 @@ from curbcast.operators.splits import TEST, TRAIN, VALIDATION, in_split
 from curbcast.schema import PREDICTION
 from curbcast.session import small_table
 from curbcast.sources.exports import write_metrics_csv
+from curbcast.sources.files import write_text
 
 log = logging.getLogger(__name__)
 
@@ -36,8 +37,9 @@ def train_and_select(
 ) -> Selection:
     """Fit the candidates on the train split of stored `rows`, and deploy the one with the lowest validation RMSE.
 
-    It is saved as it is, without refitting, under `output`/models; both leaderboards go to `output`/metrics. The test
-    split has no say in the choice. Without `test_all`, only the winner and persistence are scored on it.
+    It is saved by its name, without refitting, under `output`/models. An earlier winner of another name stays there,
+    and `deployed.txt` tells which is the current one. Both leaderboards go to `output`/metrics. The test split has no
+    say in the choice. Without `test_all`, only the winner and persistence are scored on it.
     """
     for split in (VALIDATION, TEST):
         if in_split(rows, split).isEmpty():
@@ -57,6 +59,7 @@ def train_and_select(
     winner = _deployed(board)
     selection = Selection(board, models[winner.model], model_path(f"{output}/models", winner.model))
     save_model(selection.model, selection.model_path)
+    write_text(rows.sparkSession, f"{output}/models/deployed.txt", winner.model)
     verdict = "beats" if (winner.gain_pct or 0) > 0 else "does not beat"
     log.info("Deployed %s, which %s persistence on the test split (gain: %s%%)", winner.model, verdict, winner.gain_pct)
     return selection

@@ -22,6 +22,7 @@ class Service:
         self.registry = ModelRegistry(spark, f"{home}/registry")
         self.settings_path = f"{home}/tuned_settings.json"
         self.forecaster_path = f"{home}/next_hour_model"
+        self.audit_path = f"{home}/delivery_audit"
         self.predictions_path = f"{home}/predictions"
         self.forecasts_path = f"{home}/forecasts"
         self.fleet_plan_path = f"{home}/fleet_plan"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,11 +11,13 @@ from pyspark.sql import functions as F
 from curbcast.models.registry import load_model
 from curbcast.operators.features import trailing_period
 from curbcast.operators.monitoring import latest_forecasts
+from curbcast.operators.sampling import ordered_head
 from curbcast.schema import COUNT, FORECAST_LOG_SCHEMA, HOUR, PREDICTED_PICKUPS, PREDICTION, ZONE, ZONE_HOUR
 from curbcast.sources.dated_table import DatedTable
 from curbcast.sources.exports import write_predictions
 
-PREVIEW_ROWS = 10
+SCORED_HOURS = 24
+PREVIEW_ROWS, STREAM_PREVIEW_ROWS = 10, 5
 
 
 def predict_pickups(model: PipelineModel, rows: DataFrame, *keep: str) -> DataFrame:
@@ -21,17 +25,34 @@ def predict_pickups(model: PipelineModel, rows: DataFrame, *keep: str) -> DataFr
     return model.transform(rows).select(*ZONE_HOUR, *keep, F.round(PREDICTION, 2).alias(PREDICTED_PICKUPS))
 
 
-def score_recent(model_path: str, features: DataFrame, output: str, period_hours: int = 24) -> DataFrame:
+def score_recent(
+    model_path: str, features: DataFrame, output: str, period_hours: int = SCORED_HOURS, keep: Sequence[str] = (COUNT,)
+) -> DataFrame:
     """Load a saved model, score the latest hours of the feature table and overwrite `output` with one file.
 
     Prints the first predictions and returns all of them as read back.
     """
     recent = trailing_period(features, period_hours)
-    published = write_predictions(predict_pickups(load_model(model_path), recent, COUNT), output)
-    published.orderBy(HOUR, F.asc_nulls_last(ZONE)).show(PREVIEW_ROWS)
+    published = write_predictions(predict_pickups(load_model(model_path), recent, *keep), output)
+    published.orderBy(HOUR, ZONE).show(PREVIEW_ROWS)
     return published
 
 
+def output_heads(
+    predictions: DataFrame, closed_hours: DataFrame, sizes: tuple[int, int] = (PREVIEW_ROWS, STREAM_PREVIEW_ROWS)
+) -> DataFrame:
+    """The first rows by hour and zone of the published predictions and of the stream's output, by `source`."""
+    outputs = {
+        "predictions": predictions.select(HOUR, ZONE, COUNT, PREDICTED_PICKUPS),
+        "stream": closed_hours.select(F.col("window_start").alias(HOUR), ZONE, COUNT, "avg_fare"),
+    }
+    first, second = (
+        ordered_head(rows, [HOUR, ZONE], size).select(F.lit(source).alias("source"), "*")
+        for (source, rows), size in zip(outputs.items(), sizes)
+    )
+    return first.unionByName(second, allowMissingColumns=True).orderBy("source", "place")
+
+
 def serving_table(spark: SparkSession, path: str) -> DatedTable:
     """The latest forecast per model, zone and hour, kept at `path`."""
     return DatedTable(spark, path, FORECAST_LOG_SCHEMA, HOUR)

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbcast.operators import features, panel, splits
-from curbcast.operators.cleaning import clean_measures
+from curbcast.operators import features, neighbours, panel, splits
+from curbcast.operators.cleaning import clean_measures, clean_trips
 from curbcast.operators.stages import stage_counts
 from curbcast.schema import HOUR
 from curbcast.sources.tables import read_table
@@ -42,6 +42,17 @@ def leak_free_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     return features.feature_table(hourly_zone_panel(spark, sf_dir), leak_free=True)
 
 
+def short_history_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Give every panel row the history that it has, so that new and quiet zones get a rolling mean from the start."""
+    return features.history_so_far(hourly_zone_panel(spark, sf_dir))
+
+
+def neighbour_demand_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Add to each feature row the previous hour's demand in its five most connected zones, and its own arrivals."""
+    flows = neighbours.zone_flows(clean_trips(read_table(spark, sf_dir, "trips")))
+    return neighbours.neighbour_features(materialize(flows, "flows"))
+
+
 def computed_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The feature table, computed once for callers that read it several times."""
     return materialize(demand_feature_table(spark, sf_dir), "features")

@@ -78,6 +78,39 @@ ROW_QUANTILE_SPLITS = f"""
     FROM ({FEATURE_TABLE})
 """
 
+HISTORY_SO_FAR = f"""
+    SELECT pulocationid, pickup_hour, pickup_count, row_number() OVER series - 1 AS history_rows,
+           lag(pickup_count, 1) OVER series AS lag_1h, lag(pickup_count, 24) OVER series AS lag_24h,
+           lag(pickup_count, 168) OVER series AS lag_168h,
+           avg(pickup_count) OVER (series ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING) AS roll_mean_24h,
+           lag_168h IS NULL AS warm_up
+    FROM ({HOURLY_PANEL}) WINDOW series AS (PARTITION BY pulocationid ORDER BY pickup_hour)
+"""
+
+NEIGHBOUR_FEATURES = f"""
+    WITH clean AS ({CLEAN_TRIPS}), labelled AS ({ROW_QUANTILE_SPLITS}), neighbours AS (
+        SELECT own, other, count(*) AS link, row_number() OVER (PARTITION BY own ORDER BY link DESC, other) AS place
+        FROM (
+            SELECT unnest([pulocationid, dolocationid]) AS own, unnest([dolocationid, pulocationid]) AS other FROM clean
+            WHERE tpep_pickup_datetime < (SELECT min(pickup_hour) FROM labelled WHERE split <> 'train'))
+        WHERE own <> other GROUP BY own, other QUALIFY place <= 5
+    ), arrivals AS (
+        SELECT dolocationid, date_trunc('hour', tpep_dropoff_datetime) AS arrived, count(*) AS rides
+        FROM clean GROUP BY ALL
+    )
+    SELECT target.pulocationid, target.pickup_hour, target.pickup_count, count(other)::INT AS neighbour_count,
+           arg_min(other, place) AS top_neighbour,
+           sum(link * coalesce(past.pickup_count, 0)) / sum(link) AS neighbour_lag_1h,
+           coalesce(max(rides), 0) AS dropoffs_lag_1h
+    FROM labelled AS target
+    LEFT JOIN neighbours ON own = target.pulocationid
+    LEFT JOIN ({HOURLY_PANEL}) AS past
+      ON past.pulocationid = other AND past.pickup_hour + INTERVAL 1 HOUR = target.pickup_hour
+    LEFT JOIN arrivals
+      ON dolocationid IS NOT DISTINCT FROM target.pulocationid AND arrived + INTERVAL 1 HOUR = target.pickup_hour
+    GROUP BY 1, 2, 3
+"""
+
 TIME_SPAN_SPLITS = f"""
     SELECT * EXCLUDE (elapsed, span),
            CASE WHEN 100 * elapsed < 70 * span THEN 'train'

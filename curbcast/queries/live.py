@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbcast.operators.monitoring import reconcile_counts
 from curbcast.plans.forecasting import DemandHistory, train_forecaster
+from curbcast.plans.serving import output_heads
 from curbcast.queries.features import hourly_zone_panel
+from curbcast.queries.models import score_latest_day
 from curbcast.schema import HOUR, RIDE_SCHEMA
 from curbcast.sources.parquet import stream_parquet
 from curbcast.sources.tables import read_table, tables_glob
@@ -39,6 +41,11 @@ def stream_batch_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reconcile_counts(live, hourly_zone_panel(spark, sf_dir), until)
 
 
+def published_output_heads(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The first ten published predictions and the first five committed rows of the stream, as a check after a run."""
+    return output_heads(score_latest_day(spark, sf_dir), read_closed_hours(spark, _closed_hours(spark, sf_dir)))
+
+
 def _closed_hours(spark: SparkSession, sf_dir: str) -> str:
     folder = new_folder(spark, "closed-hours")
     rides = stream_parquet(spark, tables_glob(sf_dir, "dispatch_log"), RIDE_SCHEMA)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curbcast.models import catalog, explain, validation
 from curbcast.models.catalog import ModelSpec
 from curbcast.models.registry import load_model, model_path, save_model
-from curbcast.models.training import fit_model
+from curbcast.models.training import fit_model, fit_models
 from curbcast.operators.features import clock_feature_table, feature_table
 from curbcast.operators.scores import gain_over_persistence
 from curbcast.operators.splits import TEST, TRAIN, VALIDATION, in_split
@@ -73,6 +76,16 @@ def predicted_vs_actual_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
     return explain.predicted_vs_actual(model, in_split(rows, TEST))
 
 
+def calibration_sample_exact(spark: SparkSession, sf_dir: str, size: int = explain.CALIBRATION_POINTS) -> DataFrame:
+    """Draw exactly `size` test rows, and pair their counts with the kernel and the neural model's predictions."""
+    rows, specs = split_by_row_quantile(spark, sf_dir), (catalog.KERNEL_SVR, catalog.NEURAL_NETWORK)
+    samples = (
+        explain.predicted_vs_actual(model, in_split(rows, TEST), size=size).select(F.lit(spec.name).alias("model"), "*")
+        for spec, model in zip(specs, fit_models(specs, in_split(rows, TRAIN)))
+    )
+    return reduce(DataFrame.unionByName, samples)
+
+
 def feature_importance_top(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rank the inputs that the forest relies on, and write the ranking as CSV."""
     model, _ = _fitted(spark, sf_dir, catalog.FOREST)

@@ -5,9 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from curbcast.plans.demand_run import THREE_MODEL_RUN, run_demand
-from curbcast.plans.forecasting import DemandHistory, forecast_next_hour, plan_fleet, train_forecaster
+from curbcast.plans.forecasting import (
+    DemandHistory,
+    backtest_allocation,
+    forecast_next_hour,
+    plan_fleet,
+    train_forecaster,
+)
+from curbcast.plans.nightly import build_tables, run_nightly
+from curbcast.plans.retraining import deploy_first_version
+from curbcast.plans.service import Service
 from curbcast.queries.features import hourly_zone_panel
-from curbcast.sources.tables import table_path
+from curbcast.sources.tables import read_table, table_path
 from curbcast.workspace import new_folder
 
 
@@ -24,6 +33,14 @@ def demand_run_three_models(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def nightly_incremental_run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Set a service up from the first dump, then do the nightly run on the late delivery; returns its predictions."""
+    service = Service(spark, new_folder(spark, "service"))
+    build_tables(service, read_table(spark, sf_dir, "trips"))
+    deploy_first_version(service.registry, service.features.read())
+    return run_nightly(service, read_table(spark, sf_dir, "trips_late"))
+
+
 def next_hour_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Forecast each zone's pickups for the coming hour, using only what is known before it."""
     return _forecast(spark, DemandHistory.of(hourly_zone_panel(spark, sf_dir)))
@@ -35,6 +52,11 @@ def driver_allocation_plan(spark: SparkSession, sf_dir: str, fleet_size: int | N
     return plan_fleet(history, _forecast(spark, history), fleet_size)
 
 
+def allocation_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Replay forecasting and allocation over the test hours, to see if the model leaves less unmet than persistence."""
+    return backtest_allocation(DemandHistory.of(hourly_zone_panel(spark, sf_dir)))
+
+
 def _forecast(spark: SparkSession, history: DemandHistory) -> DataFrame:
     folder = new_folder(spark, "next-hour")
     train_forecaster(history, f"{folder}/model")

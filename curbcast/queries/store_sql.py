@@ -104,3 +104,9 @@ UPSERTED_PANEL = f"""
 """
 
 REFRESHED_FEATURES = features_of(panel_of(MERGED_TRIPS))
+
+LATEST_REFRESHED_HISTORY = f"""
+    SELECT pulocationid, pickup_hour, pickup_count, lag_1h, lag_24h, lag_168h, roll_mean_24h FROM ({REFRESHED_FEATURES})
+    QUALIFY pickup_hour >= max(pickup_hour) OVER () - INTERVAL 24 HOURS
+        AND isfinite(avg_distance + avg_fare + avg_duration)
+"""

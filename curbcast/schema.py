@@ -19,6 +19,7 @@ DROPOFF = "tpep_dropoff_datetime"
 PASSENGERS = "passenger_count"
 DISTANCE = "trip_distance"
 ZONE = "pulocationid"
+DROPOFF_ZONE = "dolocationid"
 FARE = "fare_amount"
 DURATION = "trip_duration_min"
 DATE = "pickup_date"

@@ -8,10 +8,10 @@ from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import functions as F
 
 from curbcast.operators.allocation import allocate_fleet, zone_workload
-from curbcast.operators.features import clock_feature_table, feature_table, trailing_period
+from curbcast.operators.features import clock_feature_table, feature_table, history_so_far, trailing_period
 from curbcast.operators.panel import fill_gaps, hourly_panel, zone_coverage
 from curbcast.operators.profiles import hourly_top_zones, top_zones
-from curbcast.operators.sampling import sample_capped, sample_exact, sample_fraction
+from curbcast.operators.sampling import ordered_head, sample_capped, sample_exact, sample_fraction
 from curbcast.operators.scores import PERSISTENCE, leaderboard, regression_metrics, split_leaderboard
 from curbcast.operators.splits import span_cuts, split_by_quantile, split_by_span, summarize_splits
 from curbcast.queries import samples
@@ -188,3 +188,22 @@ def test_the_whole_fleet_is_placed_by_largest_remainder(workload, fleet, drivers
     plan = {row[ZONE]: row for row in allocate_fleet(workload, fleet).collect()}
     assert [plan[zone].drivers for zone in (1, 2, 3, 4, None)] == [*drivers, 0, 0]
     assert (plan[1].drivers_needed, plan[1].shortfall) == (10.0, 10.0 - drivers[0])
+
+
+@pytest.mark.parametrize("seconds, fleet, placed", [(5 * 10**10, None, 231_481_482), (0, 13, 13), (0, None, 0)])
+def test_a_huge_or_an_empty_workload_is_shared_equally(spark, seconds, fleet, placed):
+    zones = [(zone, at(0), seconds) for zone in (*range(10), None)]
+    workload = small_table(spark, zones, f"{ZONE} long, {HOUR} timestamp, workload_seconds long")
+    expected = {zone: placed // 10 + (zone < placed % 10) for zone in range(10)} | {None: 0}
+    assert dict(rows_of(allocate_fleet(workload, fleet).select(ZONE, "drivers"))) == expected
+
+
+def test_the_rolling_mean_takes_the_rows_that_a_young_zone_has(spark):
+    rows = history_so_far(panel_frame(spark, [(1, 3 * place, place) for place in range(27)])).orderBy(HOUR)
+    assert [row.roll_mean_24h for row in rows.collect()] == [None, *(place / 2 for place in range(24)), 12.5, 13.5]
+
+
+def test_the_ordered_head_is_numbered_in_its_order_with_nulls_first(spark):
+    rows = panel_frame(spark, [(zone, hour, 1) for hour in (2, 0, 1) for zone in (7, None, 3)]).repartition(4)
+    head = ordered_head(rows, [HOUR, ZONE], 4).select("place", HOUR, ZONE)
+    assert rows_of(head) == [(1, at(0), None), (2, at(0), 3), (3, at(0), 7), (4, at(1), None)]

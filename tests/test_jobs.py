@@ -14,18 +14,21 @@ from curbcast.models.registry import ModelRegistry
 from curbcast.operators.splits import split_by_span
 from curbcast.plans.demand_run import THREE_MODEL_RUN, RunSettings, run_demand
 from curbcast.plans.forecasting import DemandHistory, forecast_next_hour, train_forecaster
+from curbcast.plans.nightly import build_tables, run_nightly
 from curbcast.plans.retraining import deploy_first_version, retrain_if_drifted
 from curbcast.plans.selection import train_and_select
+from curbcast.plans.service import Service
 from curbcast.plans.tuning import tune_settings, with_tuned_settings
 from curbcast.queries import features_sql, live_sql, profiles_sql, quality_sql, store_sql
 from curbcast.schema import HOUR, RIDE_SCHEMA
 from curbcast.session import small_table
-from curbcast.sources.tables import table_path
+from curbcast.sources.tables import read_table, table_path
 from tests.support import (
     SMALL_MODELS,
     assert_matches_sql,
     assert_same_rows,
     at,
+    data_files,
     panel_frame,
     patterned_panel,
     rows_of,
@@ -73,7 +76,7 @@ def test_a_run_fills_its_output_folder_consistently(spark, data_dir, tmp_path, c
     for folder, sql in reports.items():
         assert_same_rows(list(read_report(tmp_path / folder).itertuples(index=False)), run_sql(data_dir, sql))
     assert len(pd.read_parquet(tmp_path / "reports" / "predicted_vs_actual"))
-    assert [path.name for path in (tmp_path / "models").iterdir()] == [f"pipeline_{summary['best_ml_model']}"]
+    assert [path.name for path in (tmp_path / "models").glob("*/")] == [f"pipeline_{summary['best_ml_model']}"]
     (predictions,) = (tmp_path / "predictions").glob("*.parquet")
     assert pd.read_parquet(predictions)[HOUR].nunique() == 25
     assert "only showing top 10 rows" in capsys.readouterr().out
@@ -94,6 +97,29 @@ def test_models_are_not_compared_on_an_empty_split(spark, tmp_path):
         train_and_select(split_by_span(panel_frame(spark, [(1, 0, 1), (1, 100, 1)])), str(tmp_path))
 
 
+def test_a_rerun_with_a_new_winner_names_it_as_deployed(patterned_rows, tmp_path):
+    for name in ("decision_tree", "linear_regression"):
+        selection = train_and_select(patterned_rows, str(tmp_path), [SMALL_MODELS[name]])
+        assert (tmp_path / "models" / "deployed.txt").read_text() == name
+        assert selection.model_path == str(tmp_path / "models" / f"pipeline_{name}")
+
+
+def test_a_nightly_run_can_be_repeated_after_a_failure_and_then_changes_nothing(spark, data_dir, tmp_path, monkeypatch):
+    service, delivery = Service(spark, str(tmp_path)), read_table(spark, data_dir, "trips_late")
+    build_tables(service, read_table(spark, data_dir, "trips"))
+    deploy_first_version(service.registry, service.features.read(), SMALL_MODELS["random_forest"])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr("curbcast.plans.late_delivery.refresh_features", lambda *_: 1 / 0)
+        run_nightly(service, delivery)
+
+    published = run_nightly(service, delivery)
+    assert_matches_sql(published.drop("predicted_pickups"), data_dir, store_sql.LATEST_REFRESHED_HISTORY)
+    before = rows_of(published), [data_files(tmp_path / table) for table in ("trips", "panel", "features")]
+    assert_same_rows(run_nightly(service, delivery), before[0])
+    assert [data_files(tmp_path / table) for table in ("trips", "panel", "features")] == before[1]
+    assert len(read_report(tmp_path / "delivery_audit")) == 6
+
+
 def test_a_forecast_replaces_only_its_own_hour(spark, tmp_path):
     panel, model, output = patterned_panel(spark, 2), str(tmp_path / "model"), str(tmp_path / "forecasts")
     earlier, later = DemandHistory.of(panel.where(F.col(HOUR) < F.lit(str(at(300))))), DemandHistory.of(panel)
@@ -136,8 +162,11 @@ def test_drift_registers_one_candidate_and_leaves_promotion_to_a_person(spark, p
     assert statuses(dt.date(2024, 1, 22)) == statuses(dt.date(2024, 1, 22)) == {1: "deployed", 2: "candidate"}
     with pytest.raises(LookupError, match="no version 3"):
         registry.promote(3)
+    assert patterned_rows.where(F.unix_micros(HOUR) >= registry.versions()[1].trained_until).count() == 24 * 8
     registry.promote(2)
     assert statuses() == {2: "deployed"}
+    deploy_first_version(registry, patterned_rows, forest)
+    assert (registry.deployed().version, len(registry.versions())) == (2, 3)
 
 
 @pytest.mark.slow

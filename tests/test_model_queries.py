@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 
 from curbcast.models.encoding import NUMERIC_INPUTS
+from curbcast.operators.scores import PERSISTENCE
 from curbcast.queries import features_sql, inputs_sql, live, live_sql, models, monitoring, runs
 from curbcast.schema import COUNT, HISTORY_COLUMNS, HOUR, LAGS, ZONE
 from tests.support import assert_matches_sql, run_sql, to_pandas
@@ -196,6 +197,52 @@ def test_the_default_fleet_just_covers_the_forecast(result_of):
     assert (plan.drivers - plan.drivers.sum() * plan.drivers_needed / plan.drivers_needed.sum()).abs().max() < 1
 
 
+def test_the_backtest_plans_each_test_hour_and_beats_persistence(result_of, inputs, data_dir):
+    plans = result_of(runs.allocation_backtest)
+    filled = run_sql(data_dir, features_sql.GAP_FILLED_PANEL).to_pandas()
+    assert len(plans.merge(filled, on=[*KEY, COUNT])) == len(plans) == plans[ZONE].nunique() * plans[HOUR].nunique()
+    assert set(plans[HOUR]) == set(in_split(inputs, "test")[HOUR]) and set(plans[ZONE]) == set(inputs[ZONE].dropna())
+    assert rmse(plans.predicted_pickups, plans) < rmse(plans.lag_1h, plans)
+    for prefix, pickups in (("", plans.predicted_pickups), ("baseline_", plans.lag_1h)):
+        drivers, needed = plans[f"{prefix}drivers"], pickups * plans.avg_duration / 36
+        assert (drivers - needed).groupby(plans[HOUR]).sum().between(-0.01, 1.01).all()
+        unmet = (plans[COUNT] * plans.avg_duration / 60 - drivers).clip(lower=0)
+        assert list(plans[f"{prefix}unmet_hours"]) == pytest.approx(list(unmet))
+
+
+def test_both_dense_models_are_shown_on_the_same_exact_sample(spark, data_dir, predicted_by):
+    sample = to_pandas(models.calibration_sample_exact(spark, data_dir, size=300))
+    assert len(sample) == 600 and len(sample[KEY].drop_duplicates()) == 300
+    for name, query in (("svr_rbf", models.fit_kernel_svr), ("mlp_regressor", models.fit_neural_network)):
+        points = sample[sample.model == name].merge(in_split(predicted_by(query), "test"), on=[*KEY, COUNT])
+        assert len(points) == 300 and list(points.prediction_x) == pytest.approx(list(points.prediction_y))
+        assert set(points.axis_max) == {max(points[COUNT].max(), points.prediction_x.max())}
+
+
+def test_the_heads_are_the_first_rows_of_both_outputs(result_of, data_dir):
+    heads = result_of(live.published_output_heads)
+    closed = run_sql(data_dir, live_sql.CLOSED_HOURS).to_pandas().rename(columns={"window_start": HOUR})
+    outputs = ((result_of(models.score_latest_day), 10), (closed, 5))
+    expected = pd.concat(rows.sort_values([HOUR, ZONE], na_position="first")[:size] for rows, size in outputs)
+    assert list(heads.place) == [*range(1, 11), *range(1, 6)] and heads.source.is_monotonic_increasing
+    values = heads.drop(columns=["source", "place"])
+    pd.testing.assert_frame_equal(values, expected[values.columns].set_axis(heads.index), check_dtype=False)
+
+
+def test_the_three_model_run_scores_the_rows_of_the_time_span_split(result_of, data_dir):
+    board = result_of(runs.demand_run_three_models).set_index("model")
+    rows = run_sql(data_dir, features_sql.TIME_SPAN_SPLITS).to_pandas()
+    every, usable = in_split(rows, "validation"), rows.dropna(subset=list(NUMERIC_INPUTS))
+    design = pd.get_dummies(usable[ZONE].fillna(-1), dtype=float).join(usable[list(NUMERIC_INPUTS)]).assign(one=1.0)
+    x, y, scored = design[usable.split == "train"], in_split(usable, "train")[COUNT], in_split(usable, "validation")
+    weights = np.linalg.lstsq(x.T @ x + len(y) * np.diag(0.1 / y.std(ddof=0) * x.var(ddof=0)), x.T @ y)[0]
+    forecasts = {"linear_regression": (design.loc[scored.index] @ weights, scored), PERSISTENCE: (every.lag_1h, every)}
+    for name, forecast in forecasts.items():
+        expected = [len(forecast[1]), rmse(*forecast), mae(*forecast)]
+        assert list(board.loc[name, ["val_rows", "val_rmse", "val_mae"]]) == pytest.approx(expected)
+    assert set(board.val_rows.drop(PERSISTENCE)) == {len(scored)}
+
+
 def test_every_closed_hour_gets_a_live_forecast(spark, data_dir):
     forecasts = live.stream_model_scoring(spark, data_dir)
     assert_matches_sql(forecasts.drop("predicted_pickups"), data_dir, live_sql.LIVE_FORECAST_INPUTS)

@@ -41,6 +41,8 @@ EXPECTED = {
     features.demand_feature_table: features_sql.FEATURE_TABLE,
     features.clock_lag_features: features_sql.CLOCK_FEATURE_TABLE,
     features.leak_free_features: features_sql.LEAK_FREE_FEATURE_TABLE,
+    features.short_history_features: features_sql.HISTORY_SO_FAR,
+    features.neighbour_demand_features: features_sql.NEIGHBOUR_FEATURES,
     features.split_by_row_quantile: features_sql.ROW_QUANTILE_SPLITS,
     features.split_by_time_span: features_sql.TIME_SPAN_SPLITS,
     features.split_summary: features_sql.SPLIT_EXTENTS,
