@@ -9,7 +9,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbcast.llm.expressions import BLANKS
@@ -20,6 +20,9 @@ ship_with_tasks(__name__)
 # How much text a task works on at a time. A longer text is a piece of its own.
 PIECE_BYTES = 1 << 20
 
+# The most that Spark sends to Python at once. Both sides keep buffers of that size outside the executor's heap.
+BATCH_BYTES = 1 << 23
+
 # An odd 64-bit multiplier, for combining hashes in order.
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -61,10 +64,17 @@ def map_pieces(compute: Callable[..., pa.Array], return_type: str, texts: Column
             for piece in pieces(batch.field(0)):
                 yield compute(*batch[piece].flatten())
 
+    _bound_batches(SparkSession.active())
     inputs = (column.alias(f"input_{place}") for place, column in enumerate((texts, *others)))
     return F.arrow_udf(over_batches, return_type)(F.struct(*inputs))
 
 
+def map_batches(rows: DataFrame, work: Callable[[Iterator], Iterator], schema: str) -> DataFrame:
+    """`mapInArrow` on batches of bounded size."""
+    _bound_batches(rows.sparkSession)
+    return rows.mapInArrow(work, schema)
+
+
 def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and where each text starts, followed by where the last one ends."""
     wide = texts.cast(pa.large_binary())
@@ -138,3 +148,8 @@ def hash_words(texts: pa.Array, table: bytes = BETWEEN_BLANKS) -> Words:
     further = mix(read(starts[owners] + skipped, lengths[owners] - skipped))
     np.add.at(hashes, owners, mix(further + skipped.view(np.uint64)))
     return Words(hashes, np.searchsorted(starts, text_bounds), starts, ends)
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    """Spark reads this when a plan runs, which may be long after an operator has returned, so it stays set."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from curbcast.llm.expressions import whole_text
 from curbcast.llm.frames import quoted, releasing_shuffles, stored
-from curbcast.llm.kernels import as_lists, bounds_of, map_pieces, pieces, tally
+from curbcast.llm.kernels import as_lists, bounds_of, map_batches, map_pieces, pieces, tally
 from curbcast.llm.maxent import (
     MaxentShape,
     add_feature_counts,
@@ -94,7 +94,7 @@ def fit_language_model(docs: DataFrame, settings: TrainingSettings = TrainingSet
     A null text is only an end, and a repeated row counts each time. Without documents all outcomes are alike.
     """
     shape, texts = settings.shape, docs.select(whole_text().alias("text"))
-    tallies = texts.mapInArrow(_count_tokens, "token long, n long")
+    tallies = map_batches(texts, _count_tokens, "token long, n long")
     vocabulary = stored(tallies.groupBy("token").agg(F.sum("n").alias("n")), "vocabulary")
     total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     lexicon, masses = _assign_outcomes(vocabulary, total, settings)
@@ -196,7 +196,7 @@ def _feature_counts(
             if (numbers := counts.reshape(-1)[start : start + _SLICE]).any():
                 yield from _slice_row(TaskContext.get().partitionId(), start, numbers).to_batches()
 
-    slices = texts.coalesce(tasks).mapInArrow(count_partition, _SLICES)
+    slices = map_batches(texts.coalesce(tasks), count_partition, _SLICES)
     while tasks > 1:
         tasks = -(-tasks // _FAN_IN)
         neighbours = slices.withColumn("part", F.expr(f"part div {_FAN_IN}")).groupBy("part", "start")

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from curbcast.llm.expressions import whole_text
 from curbcast.llm.frames import broadcast_if_small, document_key, stored, with_fields, with_notes
 from curbcast.llm.identifiers import Span, find_identifiers
-from curbcast.llm.kernels import as_lists, distinct_per_run, folding, hash_words, map_pieces, pieces, tally
+from curbcast.llm.kernels import as_lists, distinct_per_run, folding, hash_words, map_batches, map_pieces, pieces, tally
 from curbcast.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -76,7 +76,7 @@ def disclosing_terms(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolic
     information, so nothing discloses it.
     """
     texts = docs.select(whole_text().alias("text"))
-    seen = texts.mapInArrow(lambda batches: _count(batches, policy), "entity long, term long, context long, n long")
+    seen = map_batches(texts, lambda batches: _count(batches, policy), "entity long, term long, context long, n long")
     counts = stored(seen.groupBy("entity", "term", "context").agg(F.sum("n").alias("n")), "co-occurrences")
     has_entity, has_term = F.col("entity").isNotNull(), F.col("term").isNotNull()
     documents = counts.where(~has_entity & ~has_term).agg(F.sum("n")).first()[0] or 0

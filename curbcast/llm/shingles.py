@@ -15,12 +15,24 @@ from fractions import Fraction
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbcast.llm.expressions import whole_text
 from curbcast.llm.frames import document_key, releasing_shuffles, stored
-from curbcast.llm.kernels import STEP, as_lists, distinct_per_run, hash_words, mix, pieces, run_starts, tally, unroll
+from curbcast.llm.kernels import (
+    STEP,
+    as_lists,
+    distinct_per_run,
+    hash_words,
+    map_batches,
+    mix,
+    pieces,
+    run_starts,
+    tally,
+    unroll,
+)
 from curbcast.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -31,7 +43,7 @@ HASH_BITS = 58
 # The most shingles that are ever broadcast as hot.
 MAX_HOT_SHINGLES = 1 << 22
 
-_PIECE_BYTES = 1 << 22
+_PIECE_BYTES = 1 << 21
 _SURVEY = "doc_id long, document long, set_id long, n_shingles long, repeated array<long>, holders array<long>"
 _PARCELS = "shard long, tokens array<long>, set_ids array<long>, sizes array<int>"
 
@@ -65,7 +77,7 @@ def shingle_sets(docs: DataFrame, shingling: Shingling, min_shared: Fraction) ->
     sets are (set_id, size, tokens) for those that share at least `min_shared` of their shingles with other sets.
     """
     texts = docs.select(F.col("doc_id").cast("long"), document_key().alias("document"), whole_text().alias("text"))
-    survey = stored(texts.mapInArrow(lambda batches: _survey(batches, shingling.words), _SURVEY), "set-members")
+    survey = stored(map_batches(texts, lambda batches: _survey(batches, shingling.words), _SURVEY), "set-members")
     total = survey.agg(F.sum("n_shingles")).first()[0] or 0
     hot_from = max(shingling.hot_sets, total / MAX_HOT_SHINGLES)
     hot = docs.sparkSession.sparkContext.broadcast(_hot_shingles(survey, hot_from))
@@ -81,13 +93,13 @@ def shingle_sets(docs: DataFrame, shingling: Shingling, min_shared: Fraction) ->
                 yield from _parcels(keys % shards, sets.shingles, set_ids, sizes).to_batches()
 
     def rank(parcels: pa.Table) -> pa.Table:
-        tokens, set_ids, sizes = _shared_tokens(*_unpack(parcels), *hot.value)
+        tokens, set_ids, sizes = _shared_tokens(parcels, *hot.value)
         return _parcels(set_ids % shards, tokens, set_ids, sizes)
 
     def gather(parcels: pa.Table) -> pa.Table:
-        return _gather_sets(*_unpack(parcels), min_shared)
+        return _gather_sets(*(_unpack(parcels, name) for name in ("tokens", "set_ids", "sizes")), min_shared)
 
-    ranked = texts.select("text").mapInArrow(post, _PARCELS).groupBy("shard").applyInArrow(rank, _PARCELS)
+    ranked = map_batches(texts.select("text"), post, _PARCELS).groupBy("shard").applyInArrow(rank, _PARCELS)
     sets = ranked.groupBy("shard").applyInArrow(gather, "set_id long, size long, tokens array<long>")
     return survey.drop("repeated", "holders"), stored(sets, "shingle-sets")
 
@@ -148,24 +160,32 @@ def _parcels(shards: np.ndarray, tokens: np.ndarray, set_ids: np.ndarray, sizes:
     return pa.table({"shard": used} | {name: as_lists(values[order], counts) for name, values in columns.items()})
 
 
-def _unpack(parcels: pa.Table) -> list[np.ndarray]:
-    return [parcels[name].combine_chunks().flatten().to_numpy() for name in ("tokens", "set_ids", "sizes")]
+def _unpack(parcels: pa.Table, name: str) -> np.ndarray:
+    return np.concatenate([chunk.to_numpy() for chunk in pc.list_flatten(parcels[name]).chunks])
 
 
-def _shared_tokens(
-    shingles: np.ndarray, set_ids: np.ndarray, sizes: np.ndarray, hot: np.ndarray, hot_holders: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Count the sets that hold each of a shard's shingles, and turn the postings of the shared ones into tokens."""
-    seen, postings = tally(shingles)
-    rows = np.flatnonzero(pd.Index(shingles).isin(np.concatenate((seen[postings > 1], hot))))
-    rows = rows[np.lexsort((set_ids[rows], shingles[rows]))]
+def _repeated(values: np.ndarray) -> np.ndarray:
+    ordered = np.sort(values)
+    return tally(ordered[~run_starts(ordered)])[0]
+
+
+def _shared_tokens(parcels: pa.Table, hot: np.ndarray, hot_holders: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Count the sets that hold each of a shard's shingles, and turn the postings of the shared ones into tokens.
+
+    Most shingles occur once. They are dropped first, and one column at a time, so the shard is never copied whole.
+    """
+    shingles = _unpack(parcels, "tokens")
+    rows = np.flatnonzero(pd.Index(shingles).isin(np.concatenate((_repeated(shingles), hot))))
+    shingles = shingles[rows]
+    set_ids, sizes = (_unpack(parcels, name)[rows] for name in ("set_ids", "sizes"))
+    rows = np.lexsort((set_ids, shingles))
     rows = rows[run_starts(shingles[rows], set_ids[rows])]
-    seen, here = tally(shingles[rows])
+    shingles, set_ids, sizes = shingles[rows], set_ids[rows], sizes[rows]
+
+    seen, here = tally(shingles)
     places = pd.Index(hot).get_indexer(seen)
     # Every shard must rank a hot shingle alike, although each sees only some of its sets.
-    overall = np.where(places >= 0, np.append(hot_holders, 0)[places], here)
-    holders = np.zeros(len(shingles), np.int64)
-    holders[rows] = np.repeat(overall, here)
+    holders = np.repeat(np.where(places >= 0, np.append(hot_holders, 0)[places], here), here)
     shared = holders > 1
     ranks = np.minimum(np.log2(holders[shared]), 2 ** (63 - HASH_BITS) - 1).astype(np.int64)
     return ranks << HASH_BITS | shingles[shared], set_ids[shared], sizes[shared]
