@@ -71,13 +71,13 @@ class DatedTable:
         dates += self.dates_of(self._merged_rows()) if self._is_swapping() else []
         return self.read(max(dates) - dt.timedelta(back) for back in range(math.ceil(hours / 24) + 1) if dates)
 
-    def read_around(self, rows: DataFrame) -> DataFrame:
-        """The stored rows in the stretches of time that `rows` touch. Files and pages outside them are skipped."""
+    def read_around(self, rows: DataFrame) -> DataFrame | None:
+        """The stored rows in the stretches of time that `rows` touch, if any. Other files and pages are skipped."""
         time = F.unix_micros(self.time_column)
         hours = rows.groupBy(floor_to_hour(self.time_column), F.to_date(self.time_column).alias(DATE))
         extents = hours.agg(F.min(time).alias("first"), F.max(time).alias("last")).select("first", "last", DATE)
         if not (spans := sorted(extents.collect())):
-            return self.read([])
+            return None
         gaps = sorted(((one.last, other.first) for one, other in pairwise(spans)), key=lambda gap: gap[0] - gap[1])
         ends = sorted([spans[0].first, spans[-1].last, *(end for gap in gaps[: _MOST_RANGES - 1] for end in gap)])
         ranges = (F.col(self.time_column).between(*map(instant, pair)) for pair in zip(ends[::2], ends[1::2]))
@@ -101,11 +101,11 @@ class DatedTable:
         """
         self.finish_interrupted_merge()
         with cached(rows):
-            if rows.isEmpty():
+            if (nearby := self.read_around(rows)) is None:
                 return
             offered, equal = rows.alias("offered"), same_values("offered", "stored", self.schema.names)
             # Spark knows the size of the cached rows. If they are few, it finds them without shuffling stored rows.
-            known = self.read_around(rows).alias("stored").join(offered, equal, "semi")
+            known = nearby.alias("stored").join(offered, equal, "semi")
             self._writer(offered.join(known, equal, "anti")).mode("append").parquet(self.path)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
