@@ -233,7 +233,8 @@ def test_the_three_model_run_scores_the_rows_of_the_time_span_split(result_of, d
     board = result_of(runs.demand_run_three_models).set_index("model")
     rows = run_sql(data_dir, features_sql.TIME_SPAN_SPLITS).to_pandas()
     every, usable = in_split(rows, "validation"), rows.dropna(subset=list(NUMERIC_INPUTS))
-    design = pd.get_dummies(usable[ZONE].fillna(-1), dtype=float).join(usable[list(NUMERIC_INPUTS)]).assign(one=1.0)
+    zones = usable[ZONE].where(usable[ZONE].isin(in_split(rows, "train")[ZONE].dropna()), -1)
+    design = pd.get_dummies(zones, dtype=float).join(usable[list(NUMERIC_INPUTS)]).assign(one=1.0)
     x, y, scored = design[usable.split == "train"], in_split(usable, "train")[COUNT], in_split(usable, "validation")
     weights = np.linalg.lstsq(x.T @ x + len(y) * np.diag(0.1 / y.std(ddof=0) * x.var(ddof=0)), x.T @ y)[0]
     forecasts = {"linear_regression": (design.loc[scored.index] @ weights, scored), PERSISTENCE: (every.lag_1h, every)}
