@@ -106,7 +106,8 @@ def test_landed_files_are_cleaned_into_the_store_and_read_once(spark, tmp_path):
     store.keep_rules(CleaningRules(distance_cap=5.0))
     landing.run(ingest.merge_into_store, [trip().values(), trip(trip_distance=6.0).values(), trip(at(50)).values()])
     query = landing.run(ingest.merge_into_store, [trip().values(), trip(passenger_count=None).values()])
-    assert query.lastProgress["numInputRows"] == 2
+    # The source counts lines: the new file's header and its two trips.
+    assert query.lastProgress["numInputRows"] == 3
     assert_same_rows(store.read().select("tpep_pickup_datetime"), [(at(10),), (at(10),), (at(50),)])
 
 
