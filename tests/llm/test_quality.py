@@ -2,15 +2,19 @@
 
 import math
 import random
+import subprocess
+import sys
 from collections import Counter
 from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 
 from curbcast.llm.quality_classifier import (
     ClassifierSettings,
+    QualityClassifier,
     Weights,
     cut_chunks,
     fit_quality_classifier,
@@ -77,6 +81,12 @@ def test_without_both_labels_every_text_gets_their_share(spark, marks, expected)
     assert model.score_texts(pa.array(["", "any text"])).to_pylist() == pytest.approx([expected] * 2)
 
 
+def test_a_classifier_loads_where_the_library_is_not_installed(tmp_path):
+    model = QualityClassifier(QUICK, initial_weights(QUICK, np.random.default_rng(0)), 0.0)
+    load = "import pickle, sys; sys.modules['curbcast'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(model.score_texts), cwd=tmp_path, check=True)
+
+
 def measured_by_hand(text):
     words = (text or "").encode().split()
     lines = [line for line in (text or "").encode().split(b"\n") if line.split()]
