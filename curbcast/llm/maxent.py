@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from curbcast.llm.kernels import STEP, bounds_of, hash_words, mix, run_starts
+from curbcast.llm.kernels import STEP, bounds_of, hash_words, mix
 from curbcast.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -91,11 +91,26 @@ def add_feature_counts(counts: np.ndarray, factors: np.ndarray, rows: np.ndarray
     observed, expected = counts
     for _, step, active, choices, odds in _predictions(factors, rows, outcomes):
         odds /= np.einsum("ij->i", odds)[:, None]
+        chances = np.concatenate((odds, np.zeros_like(odds[:1])))
         for feature, row in enumerate(active):
             np.add.at(observed[step, feature].reshape(-1), row * odds.shape[1] + choices, np.float32(1))
-            order = np.argsort(row.astype(np.min_scalar_type(factors.shape[2])), kind="stable")
-            starts = np.flatnonzero(run_starts(row[order]))
-            expected[step, feature, row[order[starts]]] += np.add.reduceat(odds.take(order, axis=0), starts)
+            add_by_row(expected[step, feature], row, chances)
+
+
+def add_by_row(table: np.ndarray, rows: np.ndarray, vectors: np.ndarray) -> None:
+    """Add each vector to its row of the table. `vectors` ends with one more, all zeros, which serves as padding.
+
+    Rows that get about equally many vectors are padded to a rectangle and summed together. That adds whole vectors
+    at a time, where NumPy's own scattered and segmented sums go number by number.
+    """
+    order = np.append(np.argsort(rows.astype(np.min_scalar_type(len(table))), kind="stable"), len(rows))
+    lengths = np.bincount(rows)
+    starts, powers = bounds_of(lengths), np.frexp(lengths)[1]
+    for power in np.flatnonzero(np.bincount(powers)[1:]) + 1:
+        alike = np.flatnonzero(powers == power)
+        places = np.arange(lengths[alike].max())[:, None]
+        rectangle = order[np.where(places < lengths[alike], starts[alike] + places, len(rows))]
+        table[alike] += vectors.take(rectangle, axis=0).sum(axis=0)
 
 
 def _predictions(factors: np.ndarray, rows: np.ndarray, outcomes: np.ndarray) -> Iterator[tuple]:

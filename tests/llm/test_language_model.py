@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from curbcast.llm.language_model import TrainingSettings, fit_language_model, score_documents
-from curbcast.llm.maxent import MaxentShape, add_feature_counts, context_rows, log10_probabilities
+from curbcast.llm.maxent import MaxentShape, add_by_row, add_feature_counts, context_rows, log10_probabilities
 from tests.llm.support import (
     CLASHING,
     ODD_TEXTS,
@@ -56,6 +56,16 @@ def test_observed_minus_expected_is_the_gradient():
     assert ((counts[0] - counts[1]) * direction).sum() == pytest.approx(math.log(10) * (up - down) / 2e-6, rel=1e-5)
 
 
+@pytest.mark.parametrize("count", [0, 1, 5_000])
+def test_vectors_reach_their_rows_however_unevenly_those_are_used(count):
+    draw = np.random.default_rng(1)
+    rows, vectors = draw.zipf(1.3, count) % 300, draw.random((count, 4))
+    found, wanted = np.ones((2, 300, 4))
+    add_by_row(found, rows, np.pad(vectors, ((0, 1), (0, 0))))
+    np.add.at(wanted, rows, vectors)
+    assert found == pytest.approx(wanted)
+
+
 def test_the_words_of_each_outcome_and_one_unseen_word_make_up_its_mass(model):
     vocabulary = model.vocabulary.toArrow()
     outcomes, _ = model.lexicon.look_up(vocabulary["token"].to_numpy().view(np.uint64))
