@@ -6,6 +6,7 @@ import subprocess
 import sys
 from collections import Counter
 from dataclasses import replace
+from itertools import islice, permutations
 
 import numpy as np
 import pyarrow as pa
@@ -127,6 +128,13 @@ def test_the_ratio_is_the_mean_over_words_and_word_pairs(spark):
     assert found == pytest.approx(expected, abs=1e-6)
 
 
+def test_the_same_words_in_another_order_are_no_repeat(spark):
+    words = [word for order in islice(permutations("abcdefgh"), 0, None, 97) for word in order]
+    docs = documents(spark, [(1, " ".join(words))])
+    found = apply_quality_rules(docs, fit_likelihood_ratios(docs, docs, buckets=16)).first()
+    assert found.n_repeat_words == measured_by_hand(found.text)[4] < len(words)
+
+
 def test_the_rules_take_an_empty_table(spark):
     docs = documents(spark, [])
     assert apply_quality_rules(docs, fit_likelihood_ratios(docs, docs, buckets=16)).isEmpty()
