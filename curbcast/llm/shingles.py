@@ -16,11 +16,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbcast.llm.expressions import whole_text
-from curbcast.llm.frames import document_key, releasing_shuffles, stored
+from curbcast.llm.frames import BROADCAST_VALUES, document_key, releasing_shuffles, stored
 from curbcast.llm.kernels import (
     STEP,
     as_lists,
@@ -52,7 +53,8 @@ _PARCELS = "shard long, tokens array<long>, set_ids array<long>, sizes array<int
 class Shingling:
     """Shingles of `words` words. The other two settings shape the work and change no result.
 
-    A task counts about `shard_shingles` shingles at a time. One that `hot_sets` sets hold is spread over all tasks.
+    A task counts about `shard_shingles` shingles at a time. One that `hot_sets` sets hold is spread over all tasks,
+    and a set that as many rows have is sent by only one of them.
     """
 
     words: int = 5
@@ -78,19 +80,11 @@ def shingle_sets(docs: DataFrame, shingling: Shingling, min_shared: Fraction) ->
     """
     texts = docs.select(F.col("doc_id").cast("long"), document_key().alias("document"), whole_text().alias("text"))
     survey = stored(map_batches(texts, lambda batches: _survey(batches, shingling.words), _SURVEY), "set-members")
-    total = survey.agg(F.sum("n_shingles")).first()[0] or 0
+    rows, total = survey.agg(F.count("*"), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
     hot_from = max(shingling.hot_sets, total / MAX_HOT_SHINGLES)
     hot = docs.sparkSession.sparkContext.broadcast(_hot_shingles(survey, hot_from))
     shards = max(1, math.ceil(total / shingling.shard_shingles))
-
-    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hot_shingles = pd.Index(hot.value[0])
-        for batch in batches:
-            for piece in pieces(batch["text"], _PIECE_BYTES):
-                sets = _shingle(batch["text"][piece], shingling.words)
-                set_ids, sizes = sets.set_ids[sets.owners], sets.sizes.astype(np.int32)[sets.owners]
-                keys = np.where(hot_shingles.get_indexer(sets.shingles) >= 0, set_ids, sets.shingles)
-                yield from _parcels(keys % shards, sets.shingles, set_ids, sizes).to_batches()
+    copied = much_copied_sets(survey, max(shingling.hot_sets, rows / BROADCAST_VALUES))
 
     def rank(parcels: pa.Table) -> pa.Table:
         tokens, set_ids, sizes = _shared_tokens(parcels, *hot.value)
@@ -99,11 +93,49 @@ def shingle_sets(docs: DataFrame, shingling: Shingling, min_shared: Fraction) ->
     def gather(parcels: pa.Table) -> pa.Table:
         return _gather_sets(*(_unpack(parcels, name) for name in ("tokens", "set_ids", "sizes")), min_shared)
 
-    ranked = map_batches(texts.select("text"), post, _PARCELS).groupBy("shard").applyInArrow(rank, _PARCELS)
+    ranked = post_shingles(texts, copied, shingling.words, shards, hot).groupBy("shard").applyInArrow(rank, _PARCELS)
     sets = ranked.groupBy("shard").applyInArrow(gather, "set_id long, size long, tokens array<long>")
     return survey.drop("repeated", "holders"), stored(sets, "shingle-sets")
 
 
+def much_copied_sets(members: DataFrame, min_rows: float) -> pa.Table:
+    """(set_id, document) for each set that at least `min_rows` of the members have, with one of its documents."""
+    sets = members.where(F.col("set_id").isNotNull()).groupBy("set_id")
+    counted = sets.agg(F.count("*").alias("rows"), F.min("document").alias("document"))
+    with releasing_shuffles(members.sparkSession):
+        return counted.where(F.col("rows") >= min_rows).drop("rows").toArrow()
+
+
+def post_shingles(texts: DataFrame, copied: pa.Table, width: int, shards: int, hot: Broadcast) -> DataFrame:
+    """Address the shingles of `texts` (document, text) to shards: the `hot` ones by their set, others by themselves.
+
+    A task sees only the copies within one piece, so a set that turns up in every piece would flood its shards. The
+    `copied` sets are therefore passed over everywhere, and each is posted from the one document that stands for it.
+    """
+    spark = texts.sparkSession
+    copied_ids = spark.sparkContext.broadcast(copied["set_id"].to_numpy())
+
+    def posted(rows: DataFrame, of_copied: bool) -> DataFrame:
+        def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            hot_shingles, copied_sets = pd.Index(hot.value[0]), pd.Index(copied_ids.value)
+            for batch in batches:
+                for piece in pieces(batch["text"], _PIECE_BYTES):
+                    sets = _shingle(batch["text"][piece], width)
+                    wanted = ((copied_sets.get_indexer(sets.set_ids) >= 0) == of_copied)[sets.owners]
+                    shingles, owners = sets.shingles[wanted], sets.owners[wanted]
+                    set_ids, sizes = sets.set_ids[owners], sets.sizes.astype(np.int32)[owners]
+                    keys = np.where(hot_shingles.get_indexer(shingles) >= 0, set_ids, shingles)
+                    yield from _parcels(keys % shards, shingles, set_ids, sizes).to_batches()
+
+        return map_batches(rows.select("text"), post, _PARCELS)
+
+    others = posted(texts, of_copied=False)
+    if not len(copied):
+        return others
+    stand_ins = texts.join(F.broadcast(spark.createDataFrame(copied.select(["document"]))), "document", "left_semi")
+    return others.union(posted(stand_ins.select("text").distinct(), of_copied=True))
+
+
 def _shingle(texts: pa.Array, width: int) -> _Sets:
     """Shingle texts. Blank words follow each text, so one of fewer than `width` words gives one shingle."""
     words = hash_words(texts)
