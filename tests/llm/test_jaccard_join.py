@@ -3,8 +3,10 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 
+from curbcast.llm.frames import document_key
 from curbcast.llm.jaccard_join import (
     Similarity,
     cheapest_boundary,
@@ -12,7 +14,7 @@ from curbcast.llm.jaccard_join import (
     near_duplicate_groups,
     similar_pairs,
 )
-from curbcast.llm.shingles import Shingling
+from curbcast.llm.shingles import Shingling, much_copied_sets, post_shingles, shingle_sets
 from curbcast.session import small_table
 from tests.llm.support import (
     ODD_TEXTS,
@@ -81,6 +83,18 @@ def test_long_lists_move_the_boundary_up_unless_one_family_fills_them(spark):
     assert boundary(8_192, one_family=True) == 3
 
 
+def test_a_text_that_every_partition_holds_is_posted_once(spark):
+    text = " ".join(f"w{number}" for number in range(104))
+    partition = [(None, text), (None, text.upper()), (7, text), (8, "")]
+    docs = small_table(spark, [*partition * 8, (9, f"{text} more")], "doc_id long, text string")
+    members, sets = shingle_sets(docs, Shingling(hot_sets=8), Similarity().share)
+    assert_same_rows(sets.selectExpr("size", "size(tokens)"), [(100, 100), (101, 100)])
+
+    copied, nothing_hot = much_copied_sets(members, 8), spark.sparkContext.broadcast(np.zeros((2, 0), np.int64))
+    parcels = post_shingles(docs.withColumn("document", document_key()), copied, 5, 3, nothing_hot)
+    assert parcels.selectExpr("sum(size(tokens))").first()[0] == 100 + 101
+
+
 def test_one_document_of_each_group_stays(spark):
     long, other = prose(1, 100_000), prose(2, 50)
     stay = [(1, long), (4, other), (None, "alone"), (6, None), (7, None), (8, "")]
