@@ -14,6 +14,7 @@ from curbcast.plans.trip_store import TripStore, promote_landing
 from curbcast.schema import FORECAST_LOG_SCHEMA, ZONE_HOUR
 from curbcast.session import small_table
 from curbcast.sources.dated_table import DatedTable
+from curbcast.workspace import materialize
 from tests.support import (
     NAN,
     assert_same_rows,
@@ -43,6 +44,14 @@ def test_a_rebuild_reports_its_cap_and_leaves_nothing_of_the_old_store(spark, st
     assert rows_of(store.read().select("pickup_date").distinct()) == [(dt.date(2024, 1, 1),)]
 
 
+@pytest.mark.parametrize("raw_rows", [0, 2])
+def test_a_rebuild_that_writes_nothing_counts_no_clean_rows(spark, store, raw_rows):
+    raw = trips_frame(spark, [trip(fare_amount=0.0)] * raw_rows)
+    for source in (raw, materialize(raw, "raw")):
+        report = store.rebuild(source, RULES)
+        assert (report.raw_rows, report.clean_rows) == (raw_rows, 0)
+
+
 def test_a_rebuild_never_replaces_a_folder_of_other_files(spark, store):
     trips_frame(spark, [trip()]).write.parquet(store.path)
     with pytest.raises(FileExistsError, match="not a table that may be replaced"):
