@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from contextlib import nullcontext
 from itertools import chain
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 
 from curbcast.models.catalog import ModelSpec
 from curbcast.models.encoding import FEATURES, Encoding, category_size, fit_encoding, fit_zone_index, usable
-from curbcast.operators.scores import MEASURE_COLUMNS, PERSISTENCE, persistence_forecast, regression_metrics
-from curbcast.schema import COUNT, SPLIT, ZONE_HOUR
+from curbcast.operators.scores import MEASURE_COLUMNS, PERSISTENCE, error_measures, persistence_forecast
+from curbcast.schema import COUNT, PREDICTION, SPLIT, ZONE_HOUR
 from curbcast.session import run_concurrently, small_table
 from curbcast.workspace import cached, checkpointed
 
@@ -77,12 +78,20 @@ def fit_model(spec: ModelSpec, train: DataFrame) -> PipelineModel:
 def score_models(models: Mapping[str, PipelineModel], rows: DataFrame) -> DataFrame:
     """The error measures of the named models and of persistence per `split`, computed once and kept.
 
-    A model scores the rows that its encoding accepts; persistence scores all.
+    A model scores the rows that its encoding accepts; persistence scores all. Models that share a fitted encoding
+    share one scan.
     """
-    forecasters = {name: model.transform for name, model in models.items()} | {PERSISTENCE: persistence_forecast}
-
-    def score(name: str) -> list[tuple]:
-        return [(name, *row) for row in regression_metrics(forecasters[name](rows), SPLIT).collect()]
+    forecasters = defaultdict(dict, {(): {PERSISTENCE: persistence_forecast}})
+    for name, model in models.items():
+        forecasters[tuple(model.stages[:-1])][name] = model.stages[-1].transform
+
+    def score(encoding: tuple) -> list[tuple]:
+        scored, measures = PipelineModel(list(encoding)).transform(rows), []
+        for place, forecast in enumerate(forecasters[encoding].values()):
+            scored = forecast(scored).withColumnRenamed(PREDICTION, f"{PREDICTION}_{place}")
+            measures.append(F.struct(*error_measures(f"{PREDICTION}_{place}")))
+        splits = scored.groupBy(SPLIT).agg(*measures).collect()
+        return [(name, split, *found) for split, *each in splits for name, found in zip(forecasters[encoding], each)]
 
     scores = chain.from_iterable(run_concurrently(rows.sparkSession, score, forecasters))
     return small_table(rows.sparkSession, scores, f"model string, split string, {MEASURE_COLUMNS}")

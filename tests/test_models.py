@@ -14,9 +14,9 @@ from curbcast.models.kernel_svr import KernelSVR
 from curbcast.models.network import LocalTraining, Network
 from curbcast.models.neural import NeuralRegressor
 from curbcast.models.registry import load_model, save_model
-from curbcast.models.training import fit_model, fit_models, training_layout
+from curbcast.models.training import fit_model, fit_models, score_models, training_layout
 from curbcast.operators.features import feature_table
-from curbcast.operators.scores import regression_metrics
+from curbcast.operators.scores import PERSISTENCE, persistence_forecast, regression_metrics
 from curbcast.operators.splits import in_split
 from curbcast.schema import COUNT, HOUR, ZONE, ZONE_HOUR
 from curbcast.session import small_table
@@ -59,6 +59,14 @@ def test_unseen_zones_are_scored_and_unusable_rows_skipped(spark, fitted, patter
     assert all(np.isfinite(prediction) for _, _, prediction in scored)
 
 
+def test_models_scored_together_get_the_errors_that_they_get_alone(fitted, patterned_rows):
+    faults = {ZONE: F.when(F.col("hour") != 1, F.col(ZONE)), "avg_fare": F.when(F.col("hour") != 2, F.col("avg_fare"))}
+    rows = patterned_rows.withColumns(faults)
+    alone = {name: model.transform(rows) for name, model in fitted.items()} | {PERSISTENCE: persistence_forecast(rows)}
+    expected = [(name, *row) for name, scored in alone.items() for row in rows_of(regression_metrics(scored, "split"))]
+    assert_same_rows(score_models(fitted, rows), expected)
+
+
 def test_models_do_not_depend_on_how_the_input_is_partitioned(fitted, patterned_rows):
     refitted = fit_models(list(SMALL_MODELS.values()), in_split(patterned_rows, "train").repartition(13))
     for name, model in zip(SMALL_MODELS, refitted):
