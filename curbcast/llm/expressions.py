@@ -57,6 +57,20 @@ def sum_over(items: Column, term: Callable[[Column], Column]) -> Column:
     return F.aggregate(items, F.lit(0).cast("long"), lambda total, item: total + term(item))
 
 
+def sorted_contains(ordered: Column, wanted: Column) -> Column:
+    """Whether a sorted array of one or more values holds `wanted`, found by bisection. It never holds null."""
+
+    def search(value: Column) -> Column:
+        def advance(place: Column, power: Column) -> Column:
+            further = place + F.call_function("shiftleft", F.lit(1), power)
+            return F.when(F.get(ordered, further) <= value, further).otherwise(place)
+
+        powers = F.sequence(F.log2(F.size(ordered)).cast("int"), F.lit(0))
+        return F.get(ordered, F.aggregate(powers, F.lit(0), advance)).eqNullSafe(value)
+
+    return bind(wanted, search)
+
+
 def constant_tables(per_bucket: DataFrame, *logarithms: Column) -> list[Column]:
     """For each expression over a table with one row per `bucket`, a constant array of its values in millionths."""
 

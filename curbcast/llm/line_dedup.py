@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbcast.llm.expressions import BLANKS, bind, whole_text
+from curbcast.llm.expressions import BLANKS, bind, sorted_contains, whole_text
 from curbcast.llm.frames import broadcast_if_small, document_key, stored, with_fields, with_notes
 
 
@@ -36,7 +36,9 @@ def line_occurrences(docs: DataFrame, rule: SpreadRule) -> DataFrame:
     site = F.col(rule.site_column)
     lines = F.array_distinct(F.array_compact(F.transform(F.split(whole_text(), "\n"), _line_hash)))
     named_site = F.when(site.isNotNull(), F.xxhash64(site))
-    return docs.select(document_key().alias("document"), named_site.alias("site"), F.explode(lines).alias("line"))
+    # Selected beside the generator, the key would be computed from the whole text once for each of its lines.
+    keyed = docs.select(document_key().alias("document"), named_site.alias("site"), "text")
+    return keyed.select("document", "site", F.explode(lines).alias("line"))
 
 
 def widespread_lines(occurrences: DataFrame, rule: SpreadRule) -> DataFrame:
@@ -63,7 +65,7 @@ def remove_boilerplate(docs: DataFrame, rule: SpreadRule = SpreadRule(), mirror_
     occurrences = stored(line_occurrences(docs, rule), "lines")
     boilerplate = stored(widespread_lines(occurrences, rule), "boilerplate").select("line")
     found = occurrences.join(broadcast_if_small(boilerplate), "line", "left_semi")
-    cuts = stored(found.groupBy("document").agg(F.collect_set("line").alias("lines")), "line-cuts")
+    cuts = stored(found.groupBy("document").agg(F.sort_array(F.collect_set("line")).alias("lines")), "line-cuts")
     noted, note = with_notes(docs, broadcast_if_small(cuts, 1 + F.size("lines")))
     text, unwanted = F.col("text"), F.col(note)
     whole = F.struct(text.alias("text"), F.lit(0).cast("long").alias("n_removed_lines"))
@@ -77,7 +79,7 @@ def remove_boilerplate(docs: DataFrame, rule: SpreadRule = SpreadRule(), mirror_
             mirrored = F.length(text) - F.length(rest) > F.greatest(F.length(text) / 2, F.lit(mirror_chars))
             return F.when(mirrored, whole).otherwise(cut)
 
-        others = F.filter(lines, lambda line: ~F.array_contains(unwanted, _line_hash(line)).eqNullSafe(True))
+        others = F.filter(lines, lambda line: ~sorted_contains(unwanted, _line_hash(line)))
         return bind(others, outcome)
 
     cleaned = F.when(unwanted.isNull(), whole).otherwise(bind(F.split(whole_text(), "\n"), shortened))

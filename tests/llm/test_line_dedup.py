@@ -45,3 +45,14 @@ def test_a_mirrored_article_can_be_left_whole(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert remove_boilerplate(documents(spark, [])).isEmpty()
+
+
+def test_a_text_may_lose_any_number_of_different_lines(spark):
+    def page(count, site):
+        return "\n".join(f"shared {count} {number}\n{site} {number}" for number in range(count))
+
+    counts = (1, 2, 3, 4, 7, 8, 9, 50_000)
+    docs = documents(spark, [(count, page(count, site), None, site) for count in counts for site in "ab"])
+    cleaned = remove_boilerplate(docs, SpreadRule(min_sites=2)).collect()
+    assert sorted(row.n_removed_lines for row in cleaned) == sorted(counts * 2)
+    assert all(row.text == "\n".join(f"{row.source} {number}" for number in range(row.doc_id)) for row in cleaned)
