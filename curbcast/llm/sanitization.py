@@ -113,7 +113,8 @@ def sanitize(docs: DataFrame, disclosing: DataFrame, policy: DisclosurePolicy =
         return pa.array(rows, pa.struct([("spans", pa.list_(_SPAN)), ("sanitized", pa.string())]))
 
     suspected = F.explode(map_pieces(suspects, "array<long>", whole_text()))
-    found = docs.select(document_key().alias("document"), suspected.alias("term")).join(disclosing, "term")
+    keyed = docs.select(document_key().alias("document"), "text")
+    found = keyed.select("document", suspected.alias("term")).join(disclosing, "term")
     notes = found.groupBy("document").agg(F.collect_set(F.struct("term", "disclosure")).alias("terms"))
     noted, note = with_notes(docs, broadcast_if_small(stored(notes, "disclosures"), 1 + 2 * F.size("terms")))
     return with_fields(noted, map_pieces(rewrite, _SANITIZED, whole_text(), F.col(note))).drop(note)
