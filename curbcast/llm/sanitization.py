@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import regex
 import xxhash
@@ -39,6 +40,9 @@ _TERMS = folding(bytes(range(33)) + string.punctuation.encode() + b"\x7f")
 # The size of the bit filter that tells tasks which terms are worth looking up, in 64-bit cells.
 _FILTER_CELLS = 1 << 20
 
+# The most terms whose counts are broadcast, so that tasks can rule them out early. No result depends on it.
+_COMMON_TERMS = 1 << 20
+
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 _SANITIZED = "spans array<struct<kind: string, start: long, end: long>>, sanitized string"
 
@@ -47,14 +51,13 @@ _SANITIZED = "spans array<struct<kind: string, start: long, end: long>>, sanitiz
 class DisclosurePolicy:
     """What is protected, and how much a term may disclose.
 
-    A term occurs with an entity if it stands within `window_terms` terms of it. They must do so in `min_contexts`
-    different surroundings, so that neither chance nor copies of one document count as evidence. From `generalize_from`
+    A term occurs with an entity if one document holds both, however far apart. They must do so in `min_texts`
+    different texts, so that neither chance nor exact copies of one document count as evidence. From `generalize_from`
     a term is replaced by its class, and from `remove_from` it is removed.
     """
 
     phrases: tuple[str, ...] = ()
-    window_terms: int = 10
-    min_contexts: int = 3
+    min_texts: int = 3
     generalize_from: float = 0.9
     remove_from: float = 0.99
 
@@ -75,19 +78,21 @@ def disclosing_terms(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolic
     Every row of `docs` is a document, also a repeated or an empty one. An entity that all documents name carries no
     information, so nothing discloses it.
     """
-    texts = docs.select(whole_text().alias("text"))
-    seen = map_batches(texts, lambda batches: _count(batches, policy), "entity long, term long, context long, n long")
-    counts = stored(seen.groupBy("entity", "term", "context").agg(F.sum("n").alias("n")), "co-occurrences")
+    texts = docs.select(whole_text().alias("text")).withColumn("text_id", F.xxhash64("text"))
+    seen = map_batches(texts, lambda batches: _count(batches, policy), "entity long, term long, text_id long, n long")
+    counts = stored(seen.groupBy("entity", "term", "text_id").agg(F.sum("n").alias("n")), "occurrences")
     has_entity, has_term = F.col("entity").isNotNull(), F.col("term").isNotNull()
     documents = counts.where(~has_entity & ~has_term).agg(F.sum("n")).first()[0] or 0
-    entities = counts.where(has_entity & ~has_term).selectExpr("entity", "n as n_entity")
-    terms = counts.where(~has_entity & has_term).selectExpr("term", "n as n_term")
-    together = counts.where(has_entity & has_term).groupBy("entity", "term")
-    pairs = together.agg(F.sum("n").alias("n_both"), F.count("*").alias("contexts"))
+    terms = counts.where(has_term & (F.col("n") >= policy.min_texts)).selectExpr("term", "n as n_term")
+    mentions = _disclosable(counts.where(has_entity).selectExpr("entity", "text_id", "n as copies"), documents, policy)
+
+    met = _candidate_terms(texts, mentions, terms, policy).join(mentions, "text_id")
+    together = met.where(F.col("n_term") <= F.col("ceiling")).groupBy("entity", "term", "n_entity", "n_term")
+    pairs = together.agg(F.sum("copies").alias("n_both"), F.count("*").alias("texts"))
 
     content = F.log(documents / F.col("n_entity"))
     disclosure = F.try_divide(F.log(F.col("n_both") / F.col("n_term")) + content, content)
-    attested = pairs.where(F.col("contexts") >= policy.min_contexts).join(terms, "term").join(entities, "entity")
+    attested = pairs.where(F.col("texts") >= policy.min_texts)
     worst = attested.groupBy("term").agg(F.max(disclosure).alias("disclosure"))
     return stored(worst.where(F.col("disclosure") >= policy.generalize_from), "disclosing-terms")
 
@@ -132,17 +137,16 @@ def _free_terms(text: str, entities: list[Span]) -> tuple[np.ndarray, np.ndarray
 
 
 def _count(batches: Iterator[pa.RecordBatch], policy: DisclosurePolicy) -> Iterator[pa.RecordBatch]:
-    """Count the documents of each piece: all, by term, by entity, and by entity, nearby term and surroundings."""
-    names = ["entity", "term", "context", "n"]
+    """Count the documents of each piece: all, by term, and by entity and text."""
+    names = ["entity", "term", "text_id", "n"]
     for batch in batches:
         for piece in pieces(batch["text"], 1 << 22):
-            texts = batch["text"][piece]
+            texts, text_ids = batch["text"][piece], batch["text_id"][piece].to_pylist()
             counts, terms, plain = Counter({(None, None, None): len(texts)}), [], np.ones(len(texts), bool)
             for row, text in enumerate(texts.to_pylist()):
                 if entities := policy.entities(text):
-                    hashes, starts, _ = _free_terms(text, entities)
-                    counts.update(set(_mentions(text, entities, hashes, starts, policy.window_terms)))
-                    terms.append(tally(hashes)[0])
+                    counts.update({(_entity_hash(text, span), None, text_ids[row]) for span in entities})
+                    terms.append(tally(_free_terms(text, entities)[0])[0])
                     plain[row] = False
             yield pa.record_batch([pa.array(column, pa.int64()) for column in (*zip(*counts), counts.values())], names)
 
@@ -153,14 +157,53 @@ def _count(batches: Iterator[pa.RecordBatch], policy: DisclosurePolicy) -> Itera
             yield pa.record_batch([nothing, distinct, nothing, holders], names)
 
 
-def _mentions(text: str, entities: list[Span], hashes: np.ndarray, starts: np.ndarray, window: int) -> Iterator[tuple]:
-    for span in entities:
-        entity = xxhash.xxh3_64_intdigest(text[span.start : span.end].lower().encode()) >> 1
-        place = np.searchsorted(starts, span.start)
-        nearby = hashes[max(place - window, 0) : place + window]
-        context = int(nearby.sum())
-        yield entity, None, None
-        yield from ((entity, term, context) for term in nearby.tolist())
+def _entity_hash(text: str, span: Span) -> int:
+    return xxhash.xxh3_64_intdigest(text[span.start : span.end].lower().encode()) >> 1
+
+
+def _disclosable(mentions: DataFrame, documents: int, policy: DisclosurePolicy) -> DataFrame:
+    """The mentions (entity, text_id, copies) of the entities in enough texts, stored with `n_entity` and `ceiling`.
+
+    A term in more documents than the ceiling stays below the threshold even if it is in all of the entity's. Entities
+    of exactly the same texts are disclosed alike, so one stands for all: a list of addresses costs no more than one.
+    """
+    spread = mentions.groupBy("entity").agg(
+        F.sum("copies").alias("n_entity"), F.count("*").alias("texts"), F.bit_xor("text_id").alias("holders")
+    )
+    attested = spread.where((F.col("texts") >= policy.min_texts) & (F.col("n_entity") < documents))
+    entities = attested.groupBy("holders", "texts", "n_entity").agg(F.min("entity").alias("entity"))
+    ceiling = F.ceil(F.col("n_entity") * F.pow(documents / F.col("n_entity"), 1 - policy.generalize_from))
+    entities = stored(entities.select("entity", "n_entity", ceiling.alias("ceiling")), "entities")
+    return stored(mentions.join(entities, "entity"), "mentions")
+
+
+def _candidate_terms(texts: DataFrame, mentions: DataFrame, terms: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """(term, text_id, n_term), once for each different text of the mentions and each term that may disclose something.
+
+    The terms that most documents have are ruled out in the tasks, before anything is shuffled.
+    """
+    postings = terms.agg(F.sum("n_term")).first()[0] or 0
+    listed = terms.where(F.col("n_term") >= postings / _COMMON_TERMS).toArrow()
+    # The appended count is the one that place -1, a term that is not listed, reads.
+    table = listed["term"].to_numpy(), np.append(listed["n_term"].to_numpy(), 0)
+    common = texts.sparkSession.sparkContext.broadcast(table)
+
+    def rare_enough(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places, holders = pd.Index(common.value[0]), common.value[1]
+        for batch in batches:
+            for piece in pieces(batch["text"]):
+                kept = []
+                for text, ceiling in zip(batch["text"][piece].to_pylist(), batch["ceiling"][piece].to_pylist()):
+                    hashes, _ = tally(_free_terms(text, policy.entities(text))[0])
+                    kept.append(hashes[holders[places.get_indexer(hashes)] <= ceiling])
+                lists = as_lists(np.concatenate(kept), np.array(list(map(len, kept))))
+                yield pa.record_batch({"text_id": batch["text_id"][piece], "terms": lists})
+
+    ceilings = stored(mentions.groupBy("text_id").agg(F.max("ceiling").alias("ceiling")), "ceilings")
+    wanted = texts.join(broadcast_if_small(ceilings, 2), "text_id")
+    found = map_batches(wanted, rare_enough, "text_id long, terms array<long>")
+    held = stored(found.select("text_id", F.explode("terms").alias("term")).distinct(), "text-terms")
+    return held.join(terms, "term")
 
 
 def _bit_filter(disclosing: DataFrame) -> np.ndarray:

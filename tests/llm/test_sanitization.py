@@ -3,11 +3,13 @@
 import hashlib
 import math
 import re
+from collections import defaultdict
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from curbcast.llm import sanitization
 from curbcast.llm.identifiers import find_identifiers
 from curbcast.llm.queries import personal_data_spans, read_corpus_table
 from curbcast.llm.sanitization import DisclosurePolicy, disclosing_terms, sanitize
@@ -72,6 +74,40 @@ def test_terms_that_give_an_entity_away_are_hidden_everywhere(spark):
     assert_clashing_columns_kept(table)
 
 
+def test_a_far_away_name_and_a_fixed_signature_are_hidden(spark):
+    body, signature = prose(0, 200), f"{prose(0, 12)} Brimwold bw@mail.example"
+    texts = [f"{body} note{number}" for number in range(50)]
+    letters = [f"Zorvath {body} letter{number} zv@mail.example" for number in range(3)]
+    memos = [f"memo{number} {signature}" for number in range(3)]
+    docs = documents(spark, enumerate([*texts, *letters, *memos]))
+    found = dict(rows_of(sanitize(docs, disclosing_terms(docs)).select("text", "sanitized")))
+    assert [found[text] for text in letters] == [f" {body} letter{number} [email]" for number in range(3)]
+    assert [found[text] for text in memos] == [f"memo{number} {prose(0, 12)}  [email]" for number in range(3)]
+    assert all(found[text] == text for text in texts)
+
+
+@pytest.mark.parametrize("common_terms", [1, 1 << 20])
+def test_disclosures_are_those_of_counting_every_pair(spark, monkeypatch, common_terms):
+    monkeypatch.setattr(sanitization, "_COMMON_TERMS", common_terms)
+    texts = [f"{prose(n, 40)} a{n % 40}@x.example b{n % 40}@x.example c{n % 7}@x.example" for n in range(150)]
+    texts += [*texts[:30], *(prose(n, 40) for n in range(150, 300))]
+    holders = defaultdict(set)
+    for row, text in enumerate(texts):
+        for word in text.split():
+            holders[word].add(row)
+    entities = [holders.pop(word) for word in list(holders) if "@" in word]
+
+    def disclosure(term, entity):
+        if len({texts[row] for row in term & entity}) < 3:
+            return 0
+        return 1 + math.log(len(term & entity) / len(term)) / math.log(len(texts) / len(entity))
+
+    worst = sorted(max(disclosure(term, entity) for entity in entities) for term in holders.values())
+    found = disclosing_terms(documents(spark, [(None, text) for text in texts]), DisclosurePolicy(generalize_from=0.45))
+    expected = [value for value in worst if value >= 0.45]
+    assert expected and sorted(row.disclosure for row in found.collect()) == pytest.approx(expected)
+
+
 @pytest.mark.parametrize("copies", [0, 4])
 def test_no_documents_or_an_entity_in_all_of_them_disclose_nothing(spark, copies):
     docs = documents(spark, [(number, f"write{number} to a@b.example") for number in range(copies)])
