@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from curbcast.llm.bpe import encode_documents
 from curbcast.llm.expressions import BLANKS
 from curbcast.llm.frames import stored
-from curbcast.llm.jaccard_join import drop_near_duplicates
+from curbcast.llm.jaccard_join import Similarity, drop_near_duplicates
 from curbcast.llm.line_dedup import remove_boilerplate
 from curbcast.llm.mixing import fit_rates, repeat_copies, with_copies, with_posteriors
 from curbcast.llm.quality_classifier import keep_good_documents
@@ -24,8 +24,8 @@ from curbcast.llm.queries import (
     standard_tokenizer,
 )
 
-# Widespread lines that make up most of a document, and more than so many characters, are its body and not its frame.
-MIRROR_CHARS = 300
+# What counts as a copy, both where mirrored articles are spared and where one of them is kept.
+COPIES = Similarity()
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,9 +36,10 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the lines that many sources carry, and drop the documents that had nothing else.
 
-    Mirrored articles are left whole, for the next stage to keep one. A document that loses no line is unchanged.
+    A mirrored article keeps the lines that only its copies spread, for the next stage to keep one of them. A document
+    that loses no line is unchanged.
     """
-    cleaned = remove_boilerplate(_with_original(docs, "source"), mirror_chars=MIRROR_CHARS)
+    cleaned = remove_boilerplate(_with_original(docs, "source"), copies=COPIES)
     untouched, original = F.col("n_removed_lines") == 0, F.col("original")
     n_chars = F.when(untouched, original["n_chars"]).otherwise(F.length("text"))
     left = cleaned.where(untouched | (F.btrim("text", F.lit(BLANKS)) != ""))
@@ -48,7 +49,7 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents whose five-word shingles are at least 80% alike, keep the first. Texts without words all stay."""
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, COPIES)
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

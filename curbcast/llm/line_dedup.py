@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from curbcast.llm.expressions import BLANKS, bind, sorted_contains, whole_text
 from curbcast.llm.frames import broadcast_if_small, document_key, stored, with_fields, with_notes
+from curbcast.llm.jaccard_join import Similarity, near_duplicate_groups
 
 
 @dataclass(frozen=True)
@@ -52,19 +53,21 @@ def widespread_lines(occurrences: DataFrame, rule: SpreadRule) -> DataFrame:
     return counted.where(F.col("n_sites") >= rule.min_sites).union(likely.where(certain).select("*", F.lit(False)))
 
 
-def remove_boilerplate(docs: DataFrame, rule: SpreadRule = SpreadRule(), mirror_chars: int | None = None) -> DataFrame:
+def remove_boilerplate(docs: DataFrame, rule: SpreadRule = SpreadRule(), copies: Similarity | None = None) -> DataFrame:
     """Every row, with the boilerplate lines cut from its `text`, and their number as `n_removed_lines`.
 
     Lines end at line feeds and are compared without the white space around them. Blank lines always stay, and a null
     text stays null. A document without a site adds to no line's spread, but is cleaned like any other.
 
-    An article that many sites mirror is made of widespread lines, and would vanish from all of them. With
-    `mirror_chars`, a document that would lose most of its characters, and more than that many, is left whole, so that
-    removing near duplicates can keep one copy.
+    An article that many sites mirror is made of widespread lines, and would vanish from all of them. With `copies`,
+    documents that are so alike keep the lines that only their own group makes widespread, so that removing near
+    duplicates can keep one copy. They lose all other boilerplate.
     """
     occurrences = stored(line_occurrences(docs, rule), "lines")
     boilerplate = stored(widespread_lines(occurrences, rule), "boilerplate").select("line")
     found = occurrences.join(broadcast_if_small(boilerplate), "line", "left_semi")
+    if copies is not None:
+        found = _spread_beyond_copies(docs, found, rule, copies)
     cuts = stored(found.groupBy("document").agg(F.sort_array(F.collect_set("line")).alias("lines")), "line-cuts")
     noted, note = with_notes(docs, broadcast_if_small(cuts, 1 + F.size("lines")))
     text, unwanted = F.col("text"), F.col(note)
@@ -72,12 +75,8 @@ def remove_boilerplate(docs: DataFrame, rule: SpreadRule = SpreadRule(), mirror_
 
     def shortened(lines: Column) -> Column:
         def outcome(kept: Column) -> Column:
-            rest = F.array_join(kept, "\n")
-            cut = F.struct(rest.alias("text"), (F.size(lines) - F.size(kept)).cast("long").alias("n_removed_lines"))
-            if mirror_chars is None:
-                return cut
-            mirrored = F.length(text) - F.length(rest) > F.greatest(F.length(text) / 2, F.lit(mirror_chars))
-            return F.when(mirrored, whole).otherwise(cut)
+            removed = (F.size(lines) - F.size(kept)).cast("long")
+            return F.struct(F.array_join(kept, "\n").alias("text"), removed.alias("n_removed_lines"))
 
         others = F.filter(lines, lambda line: ~sorted_contains(unwanted, _line_hash(line)))
         return bind(others, outcome)
@@ -86,6 +85,26 @@ def remove_boilerplate(docs: DataFrame, rule: SpreadRule = SpreadRule(), mirror_
     return with_fields(noted, cleaned).drop(note)
 
 
+def _spread_beyond_copies(docs: DataFrame, found: DataFrame, rule: SpreadRule, copies: Similarity) -> DataFrame:
+    """The `found` occurrences whose line is still widespread if the sites of the document's group count as one.
+
+    Groups are formed among the documents of `found`. A site where another group has the line too counts on its own.
+    """
+    keys = stored(found.selectExpr("document as doc_id").distinct(), "line-carriers")
+    keyed = docs.select(document_key().alias("doc_id"), "text")
+    groups = near_duplicate_groups(keyed.join(broadcast_if_small(keys), "doc_id", "left_semi"), copies)
+    groups = stored(groups.select("doc_id", "component_id").toDF("document", "group").distinct(), "copy-groups")
+    placed = stored(found.join(groups, "document"), "grouped-lines")
+
+    only_group = F.when(F.min("group") == F.max("group"), F.min("group"))
+    sites = placed.where(F.col("site").isNotNull()).groupBy("line", "site").agg(only_group.alias("group"))
+    shares = stored(sites.groupBy("line", "group").agg(F.count("*").alias("own")), "site-shares")
+    spread = shares.groupBy("line").agg(F.sum("own").alias("n_sites"))
+    several = shares.where(F.col("group").isNotNull() & (F.col("own") > 1)).join(stored(spread, "site-totals"), "line")
+    mirrored = several.where(F.col("n_sites") - F.col("own") + 1 < rule.min_sites).select("line", "group")
+    return placed.join(broadcast_if_small(stored(mirrored, "mirrored-lines"), 2), ["line", "group"], "left_anti")
+
+
 def _line_hash(line: Column) -> Column:
     """The hash of a line without the white space around it, or null if it is blank."""
     bare = F.btrim(line, F.lit(BLANKS))

@@ -6,8 +6,8 @@ import corpus_pipeline
 from curbcast.llm.frames import stored
 from curbcast.llm.queries import LANGUAGE_WEIGHTS, read_corpus_table, standard_tokenizer
 from curbcast.sources.tables import table_path
-from tests.llm.support import ODD_TEXTS, assert_clashing_columns_kept, documents, with_clashing_columns
-from tests.support import to_pandas
+from tests.llm.support import ODD_TEXTS, assert_clashing_columns_kept, documents, prose, with_clashing_columns
+from tests.support import rows_of, to_pandas
 
 FOOTER = "The same words end the pages of many sites."
 
@@ -51,6 +51,15 @@ def test_the_footer_goes_and_one_copy_of_the_mirrored_article_stays(stages):
     assert distinct.text.is_unique and len(distinct) > 0.8 * len(stripped)
 
 
+def test_short_pages_and_mirrors_lose_a_long_footer_and_keep_their_own_text(spark, data_dir):
+    footer, article = f"{prose(100, 60)}\n{prose(101, 60)}", prose(102, 200)
+    pages = {n: prose(n, 80) for n in range(12)}
+    mirrors = {n: f"{article}\nposted by {n}" for n in range(12, 24)}
+    docs = documents(spark, [(n, f"{own}\n{footer}", None, f"site{n % 12}") for n, own in (pages | mirrors).items()])
+    stripped = corpus_pipeline.strip_boilerplate(spark, docs, data_dir)
+    assert dict(rows_of(stripped.select("doc_id", "text"))) == pages | mirrors
+
+
 def test_the_mix_takes_effect_and_all_of_it_is_tokenized(stages):
     mixed, tokenizer = stages[4].to_pandas().fillna({"text": ""}), standard_tokenizer()
     tokens = mixed.text.str.split().str.len().groupby(mixed.lang).sum()

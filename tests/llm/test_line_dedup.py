@@ -1,6 +1,7 @@
 """Removing lines by their spread over sites."""
 
 from curbcast.llm import frames
+from curbcast.llm.jaccard_join import Similarity
 from curbcast.llm.line_dedup import SpreadRule, remove_boilerplate, widespread_lines
 from tests.llm.support import ODD_TEXTS, assert_clashing_columns_kept, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
@@ -36,11 +37,11 @@ def test_coarse_sketches_still_give_the_exact_decision(spark):
     assert any(sites != line for line, sites, exact in found if not exact)
 
 
-def test_a_mirrored_article_can_be_left_whole(spark):
+def test_a_mirrored_article_can_keep_its_body_and_still_lose_its_frame(spark):
     article, pages = f"menu\n{prose(1, 100)}", [f"menu\n{prose(2, 100)}", "menu\nx"]
     docs = documents(spark, [(n, text, None, f"site{n}") for n, text in enumerate([article] * 3 + pages)])
-    found = dict(rows_of(remove_boilerplate(docs, THREE_SITES, mirror_chars=300).select("doc_id", "text")))
-    assert found == {0: article, 1: article, 2: article, 3: prose(2, 100), 4: "x"}
+    found = dict(rows_of(remove_boilerplate(docs, THREE_SITES, copies=Similarity()).select("doc_id", "text")))
+    assert found == {0: prose(1, 100), 1: prose(1, 100), 2: prose(1, 100), 3: prose(2, 100), 4: "x"}
 
 
 def test_an_empty_table_stays_empty(spark):
