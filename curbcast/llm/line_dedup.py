@@ -22,7 +22,7 @@ from curbcast.llm.jaccard_join import Similarity, near_duplicate_groups
 class SpreadRule:
     """A line is boilerplate if at least `min_sites` different values of `site_column` carry it."""
 
-    min_sites: int = 10
+    min_sites: int = 4
     site_column: str = "source"
     sketch_bits: int = 10
 

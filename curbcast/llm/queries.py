@@ -68,7 +68,7 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def texts_without_boilerplate(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's text without the lines that ten or more sources carry, and how many lines it lost."""
+    """Each document's text without the lines that four or more sources carry, and how many lines it lost."""
     return remove_boilerplate(read_corpus_table(spark, sf_dir, "documents")).select("doc_id", "text", "n_removed_lines")
 
 

@@ -11,7 +11,7 @@ lines AS (
     FROM (SELECT doc_id, source, unnest(parts) AS line, generate_subscripts(parts, 1) AS place FROM split)
 ),
 boilerplate AS (
-    SELECT bare, true AS unwanted FROM lines WHERE bare <> '' GROUP BY bare HAVING count(DISTINCT source) >= 10
+    SELECT bare, true AS unwanted FROM lines WHERE bare <> '' GROUP BY bare HAVING count(DISTINCT source) >= 4
 ),
 cleaned AS (
     SELECT doc_id, coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (unwanted IS NULL), '') AS text,

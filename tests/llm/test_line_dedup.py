@@ -28,6 +28,12 @@ def test_lines_go_by_their_sites_and_not_by_their_copies(spark, monkeypatch):
     assert_clashing_columns_kept(found)
 
 
+def test_by_default_a_line_on_four_sites_goes_and_one_on_three_stays(spark):
+    own = {n: f"page {n}\nquoted" if n else "page 0" for n in range(4)}
+    docs = documents(spark, [(n, f"{text}\nAll rights reserved.", None, f"site{n}") for n, text in own.items()])
+    assert dict(rows_of(remove_boilerplate(docs).select("doc_id", "text"))) == own
+
+
 def test_coarse_sketches_still_give_the_exact_decision(spark):
     rule = SpreadRule(min_sites=200, sketch_bits=7)
     occurrences = spark.range(1, 500).selectExpr("id as line", "explode(sequence(1000 * id + 1, 1001 * id)) as site")
