@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from curbcast.models.catalog import ModelSpec
 from curbcast.models.encoding import FEATURES, Encoding, category_size, fit_encoding, fit_zone_index, usable
+from curbcast.models.zone_trees import KNOWN_SETTINGS, fit_zone_trees
 from curbcast.operators.scores import MEASURE_COLUMNS, PERSISTENCE, error_measures, persistence_forecast
 from curbcast.schema import COUNT, PREDICTION, SPLIT, ZONE_HOUR
 from curbcast.session import run_concurrently, small_table
@@ -22,6 +23,9 @@ from curbcast.workspace import cached, checkpointed
 # Training partitions come in multiples of eight and hold at most this many rows. Only a tiny table gets fewer.
 _PARTITION_STEP, _MOST_ROWS, _LEAST_ROWS = 8, 125_000, 1_000
 
+# MLlib's trees cost rows times zones. Beyond this many zones, trees are grown on blocks of whole zones instead.
+_MOST_DENSE_ZONES = 512
+
 _WEIGHT = "weight"
 
 # Enough filler rows that no resample misses them all, and a weight for them that leaves sums of counts exact.
@@ -51,6 +55,7 @@ def fit_models(specs: Sequence[ModelSpec], train: DataFrame) -> list[PipelineMod
         if any(rows.where(usable(inputs)).isEmpty() for inputs in {spec.inputs for spec in specs}):
             raise ValueError("There are no usable rows to train on.")
         zone_index = fit_zone_index(rows)
+        zones = category_size(zone_index)
 
         def encode(form: tuple[Encoding, Sequence[str]]) -> tuple[PipelineModel, DataFrame]:
             encoding = fit_encoding(rows, *form, zone_index)
@@ -64,7 +69,12 @@ def fit_models(specs: Sequence[ModelSpec], train: DataFrame) -> list[PipelineMod
     def fit(spec: ModelSpec) -> PipelineModel:
         encoding, encoded = prepared[spec.encoding, spec.inputs]
         regressor = spec.regressor(featuresCol=FEATURES, labelCol=COUNT, **spec.settings)
-        model = _grow(regressor, encoded, category_size(zone_index)) if spec.grows_trees else regressor.fit(encoded)
+        if not spec.grows_trees:
+            model = regressor.fit(encoded)
+        elif zones > _MOST_DENSE_ZONES and spec.settings.keys() <= KNOWN_SETTINGS and regressor.getMaxDepth():
+            model = fit_zone_trees(regressor, encoded, zones, len(spec.inputs), spec.encoding is Encoding.LINEAR)
+        else:
+            model = _grow(regressor, encoded, zones)
         return PipelineModel([*encoding.stages, model])
 
     return run_concurrently(spark, fit, specs)
