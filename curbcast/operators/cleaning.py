@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import operator
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
@@ -11,12 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbcast.functions.clock import instant, minutes_between
-from curbcast.functions.keys import fingerprint
+from curbcast.functions.keys import SEED, fingerprint
 from curbcast.operators.quantiles import Quantiles, exact_quantiles
 from curbcast.schema import DISTANCE, DROPOFF, DURATION, FARE, PASSENGERS, PICKUP, RIDE_SCHEMA, ZONE
 
 PASSENGERS_FILLED = "passenger_count_filled"
 
+# How many rows one task compares for repeats, and how many of those are probed for rows that would fill it alone.
+_ROWS_PER_TASK, _PROBES_PER_TASK = 500_000, 100
+
 
 @dataclass(frozen=True)
 class CleaningRules:
@@ -109,9 +113,26 @@ def rejection_reason(rules: CleaningRules) -> Column:
     return F.coalesce(*(F.when(passed, None).otherwise(name) for name, passed in trip_checks(rules).items()))
 
 
-def count_copies(rows: DataFrame) -> DataFrame:
-    """The distinct rows with their number of `copies`. Copies are merged in each task before the shuffle."""
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+def count_copies(rows: DataFrame, at_most: int | None = None) -> DataFrame:
+    """The distinct rows with their number of `copies`. Unless they are known to be `at_most` so many, they are counted.
+
+    Nearly all rows differ, so merging copies before the shuffle would hold a whole file in memory for nothing. A large
+    table is first dealt into shares of a fixed size. Only rows so frequent that they would fill a share are merged
+    where they are read. A probe finds those; it decides which way a row takes, never the result.
+    """
+
+    def merged(part: DataFrame) -> DataFrame:
+        return part.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+
+    shares = 1 if rows.isStreaming else math.ceil((at_most or rows.count()) / _ROWS_PER_TASK)
+    if shares <= 1:
+        return merged(rows)
+    key = fingerprint(rows.columns)
+    probed = rows.sample(_PROBES_PER_TASK / _ROWS_PER_TASK, SEED).groupBy(key).count()
+    frequent = [found for found, _ in probed.where(F.col("count") >= _PROBES_PER_TASK).collect()]
+    shares = max(shares, rows.sparkSession.sparkContext.defaultParallelism)
+    usual = merged(rows.where(~key.isin(frequent)).repartition(shares, *rows.columns))
+    return usual.unionByName(merged(rows.where(key.isin(frequent)))) if frequent else usual
 
 
 def repeated_rows(rows: DataFrame) -> DataFrame:
