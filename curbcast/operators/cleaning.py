@@ -79,13 +79,14 @@ def valid_trips(raw: DataFrame, rules: CleaningRules) -> DataFrame:
     return raw.where(reduce(operator.and_, trip_checks(rules).values()))
 
 
-def clean_trips(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+def clean_trips(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES, raw_rows: int | None = None) -> DataFrame:
     """Drop faulty trips, outliers and exact repeats, then add the duration and fill missing passenger counts.
 
     `passenger_count_filled` marks the filled rows. It keeps them apart from trips that reported the same number,
-    which lets a later delivery be compared with stored trips as they were sent.
+    which lets a later delivery be compared with stored trips as they were sent. Giving `raw_rows` saves a count.
     """
-    distinct = valid_trips(raw, with_cap(raw, rules)).distinct()
+    valid = valid_trips(raw, with_cap(raw, rules))
+    distinct = valid.distinct() if valid.isStreaming else count_copies(valid, raw_rows).drop("copies")
     return distinct.withColumns(
         {
             PASSENGERS: F.coalesce(PASSENGERS, F.lit(rules.default_passengers)),

@@ -50,7 +50,7 @@ class TripStore:
     def rebuild(self, raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> CleaningReport:
         """Overwrite the store with the cleaned `raw` trips. The report is also logged, and kept in the store."""
         rules, counted = measure_cap(raw, rules, audit_rules())
-        clean_rows = self._table.overwrite(clean_trips(raw, rules))
+        clean_rows = self._table.overwrite(clean_trips(raw, rules, counted.row_count))
         self.keep_rules(rules)
         report = CleaningReport(rules.distance_cap, counted.row_count, clean_rows, counted.tallies)
         figures = json.dumps(asdict(report) | {"kept_pct": report.kept_pct})
