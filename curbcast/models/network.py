@@ -17,6 +17,10 @@ ship_with_tasks(__name__)
 # Adam's published decay rates and its guard against dividing by zero.
 _MEAN_DECAY, _SQUARE_DECAY, _GUARD = 0.9, 0.999, 1e-8
 
+# The weights and moments of unused units decay without end, and arithmetic on subnormal floats is many times slower.
+# Below this size they no longer affect any sum, and are set to 0.
+_NEGLIGIBLE = 1e-80
+
 
 @dataclass(frozen=True)
 class Network:
@@ -111,6 +115,7 @@ class LocalTraining:
         return np.concatenate([sums, state * sums[4]])
 
     def _train(self, state: np.ndarray, inputs: np.ndarray, labels: np.ndarray) -> float:
+        state[np.abs(state) < _NEGLIGIBLE] = 0.0
         weights, mean, square = state[1:].reshape(3, -1)
         total_error = 0.0
         for start in range(0, len(labels), self.batch_size):

@@ -230,3 +230,14 @@ def test_a_fold_never_sees_what_comes_after_it(patterned_rows):
     assert [row[:3] for row in before] == [(at(336).date(), 1_344, 1_344), (at(504).date(), 2_688, 1_344)]
     assert_same_rows(after[:1], before[:1])
     assert after[1][3] > 900
+
+
+def test_values_that_decay_in_training_become_zero_and_never_subnormal():
+    training = LocalTraining(Network([2, 4, 1]), 0.0, 1.0, 0.1, 32, 1e-3, 0.0, 42)
+    state = training.initial_state()
+    state[1:].reshape(3, -1)[1] = 1e-307
+    inputs = np.column_stack([np.zeros(2_000), np.linspace(-1, 1, 2_000)])
+    sums = training.run_pass(state, 0, 0, iter([(inputs, inputs[:, 1])]))
+    sizes = np.abs(sums[6:] / sums[4])
+    assert sizes[sizes > 0].min() >= np.finfo(float).tiny
+    assert np.array_equal(sums, training.run_pass(training.initial_state(), 0, 0, iter([(inputs, inputs[:, 1])])))
