@@ -83,10 +83,16 @@ def clean_trips(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES, raw_rows:
     """Drop faulty trips, outliers and exact repeats, then add the duration and fill missing passenger counts.
 
     `passenger_count_filled` marks the filled rows. It keeps them apart from trips that reported the same number,
-    which lets a later delivery be compared with stored trips as they were sent. Giving `raw_rows` saves a count.
+    which lets a later delivery be compared with stored trips as they were sent.
+
+    If `raw_rows` is given, or found along with the cap, repeats are removed in shares of a fixed size. A delivery under
+    a fixed cap is not read a second time to count it.
     """
-    valid = valid_trips(raw, with_cap(raw, rules))
-    distinct = valid.distinct() if valid.isStreaming else count_copies(valid, raw_rows).drop("copies")
+    if rules.distance_cap is None:
+        rules, counted = measure_cap(raw, rules)
+        raw_rows = counted.row_count
+    valid = valid_trips(raw, rules)
+    distinct = count_copies(valid, raw_rows).drop("copies") if raw_rows else valid.distinct()
     return distinct.withColumns(
         {
             PASSENGERS: F.coalesce(PASSENGERS, F.lit(rules.default_passengers)),

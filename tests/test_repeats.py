@@ -37,6 +37,6 @@ def test_a_row_that_would_fill_a_share_is_merged_before_its_shuffle(spark, raw):
 
 def test_cleaning_removes_repeats_in_such_shares(spark, raw):
     rules = cleaning.CleaningRules(distance_cap=20.0)
-    found = cleaning.clean_trips(raw, rules)
+    found = cleaning.clean_trips(raw, rules, raw.count())
     assert shares(found) == [max(30, spark.sparkContext.defaultParallelism)]
     assert_same_rows(found.select(*raw.columns), raw.distinct().fillna({"passenger_count": 1.0}))
