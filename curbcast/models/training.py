@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from curbcast.models.catalog import ModelSpec
 from curbcast.models.encoding import FEATURES, Encoding, category_size, fit_encoding, fit_zone_index, usable
-from curbcast.models.zone_trees import KNOWN_SETTINGS, fit_zone_trees
+from curbcast.models.zone_trees import KNOWN_SETTINGS, ZoneTreeTrainer
 from curbcast.operators.scores import MEASURE_COLUMNS, PERSISTENCE, error_measures, persistence_forecast
 from curbcast.schema import COUNT, PREDICTION, SPLIT, ZONE_HOUR
 from curbcast.session import run_concurrently, small_table
@@ -66,13 +66,18 @@ def fit_models(specs: Sequence[ModelSpec], train: DataFrame) -> list[PipelineMod
         forms = list({(spec.encoding, spec.inputs) for spec in specs})
         prepared = dict(zip(forms, run_concurrently(spark, encode, forms)))
 
+    trainers = {
+        (encoding, inputs): ZoneTreeTrainer(encoded, zones, len(inputs), encoding is Encoding.LINEAR)
+        for (encoding, inputs), (_, encoded) in prepared.items()
+    }
+
     def fit(spec: ModelSpec) -> PipelineModel:
         encoding, encoded = prepared[spec.encoding, spec.inputs]
         regressor = spec.regressor(featuresCol=FEATURES, labelCol=COUNT, **spec.settings)
         if not spec.grows_trees:
             model = regressor.fit(encoded)
         elif zones > _MOST_DENSE_ZONES and spec.settings.keys() <= KNOWN_SETTINGS and regressor.getMaxDepth():
-            model = fit_zone_trees(regressor, encoded, zones, len(spec.inputs), spec.encoding is Encoding.LINEAR)
+            model = trainers[spec.encoding, spec.inputs].fit(regressor)
         else:
             model = _grow(regressor, encoded, zones)
         return PipelineModel([*encoding.stages, model])

@@ -11,6 +11,7 @@ import base64
 import io
 import math
 import operator
+import threading
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import asdict, astuple, dataclass
 from functools import partial
@@ -26,8 +27,10 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from curbcast.models.blocks import FAN_IN, Block
+from curbcast.models.encoding import FEATURES
 from curbcast.models.stage import MatrixRegressionModel, setting
 from curbcast.models.tree import Shape, Sums, Tree
+from curbcast.schema import COUNT
 from curbcast.session import ship_with_tasks
 from curbcast.workspace import shared_root
 
@@ -103,32 +106,44 @@ class ZoneTreesModel(MatrixRegressionModel):
         return [_from_text(text) for text in self.getOrDefault(self.trees)]
 
 
-def fit_zone_trees(
-    regressor: Estimator, encoded: DataFrame, zones: int, numbers: int, indicators: bool
-) -> ZoneTreesModel:
-    """Grow the tree, forest or boosted trees that an MLlib `regressor` describes, on stored rows in a fixed layout."""
-    shape = Shape(zones, indicators, numbers, regressor.getMaxBins())
-    is_forest = isinstance(regressor, RandomForestRegressor)
-    rows = encoded.select(_entries(regressor.getFeaturesCol()), F.col(regressor.getLabelCol()).cast("double"))
-    rows = rows.toDF("vector", "label")
-    bounds, row_count = _level_bounds(rows, shape)
-    block_rows = _FOREST_BLOCK_ROWS if is_forest else _BLOCK_ROWS
-    blocks = _zone_blocks(rows, shape, bounds, math.ceil(row_count / block_rows))
-    growth = _Growth(shape, regressor.getMaxDepth(), regressor.getNumTrees() if is_forest else 1, regressor.getSeed())
-    if isinstance(regressor, GBTRegressor):
-        weights = [1.0] + [regressor.getStepSize()] * (regressor.getMaxIter() - 1)
-        trees = _boost(growth, blocks, weights)
-    else:
-        weights, trees = [1.0] * growth.trees, growth.grow(blocks)
-    return ZoneTreesModel(
-        featuresCol=regressor.getFeaturesCol(),
-        predictionCol=regressor.getPredictionCol(),
-        shape=asdict(shape),
-        bounds=[each.tolist() for each in bounds],
-        trees=[_to_text(tree) for tree in trees],
-        weights=weights,
-        averaged=is_forest,
-    )
+class ZoneTreeTrainer:
+    """Fits tree models to stored rows in a fixed layout. The rows are coded on first use, once for all models."""
+
+    def __init__(self, encoded: DataFrame, zones: int, numbers: int, indicators: bool) -> None:
+        self._encoded, self._shape = encoded, partial(Shape, zones, indicators, numbers)
+        self._bounds, self._blocks, self._coding = {}, {}, threading.Lock()
+
+    def fit(self, regressor: Estimator) -> ZoneTreesModel:
+        """Grow the tree, forest or boosted trees that an MLlib `regressor` describes."""
+        shape, is_forest = self._shape(regressor.getMaxBins()), isinstance(regressor, RandomForestRegressor)
+        bounds, blocks = self._coded(shape, _FOREST_BLOCK_ROWS if is_forest else _BLOCK_ROWS)
+        count = regressor.getNumTrees() if is_forest else 1
+        growth = _Growth(shape, regressor.getMaxDepth(), count, regressor.getSeed())
+        if isinstance(regressor, GBTRegressor):
+            weights = [1.0] + [regressor.getStepSize()] * (regressor.getMaxIter() - 1)
+            trees = _boost(growth, blocks, weights)
+        else:
+            weights, trees = [1.0] * count, growth.grow(blocks)
+        return ZoneTreesModel(
+            featuresCol=FEATURES,
+            predictionCol=regressor.getPredictionCol(),
+            shape=asdict(shape),
+            bounds=[each.tolist() for each in bounds],
+            trees=[_to_text(tree) for tree in trees],
+            weights=weights,
+            averaged=is_forest,
+        )
+
+    def _coded(self, shape: Shape, block_rows: int) -> tuple[list[np.ndarray], RDD]:
+        rows = self._encoded.select(_entries(FEATURES).alias("vector"), F.col(COUNT).cast("double").alias("label"))
+        with self._coding:
+            if shape not in self._bounds:
+                self._bounds[shape] = _level_bounds(rows, shape)
+            bounds, row_count = self._bounds[shape]
+            count = math.ceil(row_count / block_rows)
+            if (shape, count) not in self._blocks:
+                self._blocks[shape, count] = _zone_blocks(rows, shape, bounds, count)
+            return bounds, self._blocks[shape, count]
 
 
 @dataclass(frozen=True)
