@@ -57,6 +57,17 @@ class Sums:
         zones = np.hstack([self.zone_keys, other.zone_keys]), np.hstack([self.zone_sums, other.zone_sums])
         return Sums(self.nodes + other.nodes, self.levels + other.levels, *zones)
 
+    def __getstate__(self) -> dict:
+        """Most levels of a deep node are empty, so only the others are sent."""
+        filled = self.levels.real > 0
+        return vars(self) | {"levels": (filled, self.levels[filled])}
+
+    def __setstate__(self, state: dict) -> None:
+        filled, sums = state["levels"]
+        levels = np.zeros(filled.shape, complex)
+        levels[filled] = sums
+        vars(self).update(state, levels=levels)
+
 
 @dataclass(frozen=True)
 class Tree:
@@ -77,37 +88,52 @@ class Tree:
         inputs, starts, children = (self.nodes[name].copy() for name in ("input", "start", "child"))
         flat, offsets = codes.ravel(), inputs * codes.shape[1]
         for first in range(0, len(rows), _RUN):
-            run = rows[first : first + _RUN]
-            node = np.zeros_like(run)
+            run, node = rows[first : first + _RUN], np.zeros(1, int)
             for _ in range(self.depth):
-                bit = starts.take(node) + flat.take(offsets.take(node) + run)
-                node = children.take(node) + ((self.turns.take(bit >> 3) >> (bit.astype(np.uint8) & 7)) & 1)
-            yield run, node
+                place, bit, node = _pick(offsets, node), _pick(starts, node), _pick(children, node)
+                bit = bit + _pick(flat, place + run)
+                node = node + ((_pick(self.turns, bit >> 3) >> (bit.astype(np.uint8) & 7)) & 1)
+            yield run, np.broadcast_to(node, run.shape)
 
     def predict(self, codes: np.ndarray) -> np.ndarray:
         """The mean label of each row's leaf."""
-        return self.nodes["mean"].take(np.hstack([node for _, node in self.route(codes, np.arange(codes.shape[1]))]))
-
-    def sums(self, shape: Shape, uses: np.ndarray, codes: np.ndarray, values: np.ndarray, copies: np.ndarray) -> Sums:
-        """Add up `copies` of each row's value, by the codes of the inputs that its open node `uses`."""
+        means = self.nodes["mean"].copy()
+        return np.hstack([_pick(means, node) for _, node in self.route(codes, np.arange(codes.shape[1]))])
+
+    def sums(
+        self,
+        shape: Shape,
+        uses: np.ndarray,
+        codes: np.ndarray,
+        values: np.ndarray,
+        copies: np.ndarray,
+        zone_rows: np.ndarray | None = None,
+    ) -> Sums:
+        """Add up `copies` of each row's value, by the codes of the inputs that its open node `uses`.
+
+        Trees that sum the same rows can share `zone_rows`, the count of rows per zone.
+        """
         counts = uses[:, 1:].sum(axis=1)
         picks = 1 + np.argsort(~uses[:, 1:], axis=1, kind="stable")[:, : counts.max()]
-        occurs = np.bincount(codes[0]) > 0
-        zones, places = np.flatnonzero(occurs), occurs.cumsum() - 1
+        occurs = (np.bincount(codes[0]) if zone_rows is None else zone_rows) > 0
+        zones, places, lines = np.flatnonzero(occurs), occurs.cumsum() - 1, 1 + self.open_nodes
         # Rows that ended in an earlier leaf are added to a first line, which is dropped.
+        line_of = np.maximum(np.arange(len(self.nodes)) - (len(self.nodes) - lines), 0)
         flat, offsets = codes.ravel(), np.vstack([picks[0], picks]).T.copy() * codes.shape[1]
-        by_level = np.zeros((len(offsets), 1 + self.open_nodes, shape.levels), complex)
-        by_zone = np.zeros((1 + self.open_nodes, len(zones)), complex)
+        is_shared, zone_starts = (picks == picks[0]).all(axis=0), places * lines
+        by_level = np.zeros((len(offsets), lines, shape.levels), complex)
+        by_zone = np.zeros((len(zones), lines), complex)
         for run, node in self.route(codes, np.flatnonzero(copies > 0)):
-            line = np.maximum(node - (len(self.nodes) - self.open_nodes - 1), 0)
-            first_cell, weighted = line * shape.levels, values.take(run) * copies.take(run)
-            np.add.at(by_zone.ravel(), line * len(zones) + places.take(flat.take(run)), weighted)
-            for table, offset in zip(by_level, offsets):
-                np.add.at(table.ravel(), first_cell + flat.take(offset.take(line) + run), weighted)
-        by_level, by_zone = by_level.swapaxes(0, 1)[1:], by_zone[1:]
-        at, place = np.nonzero((by_zone.real > 0) & uses[:, :1])
+            line = _pick(line_of, node)
+            first_cell, weighted = line * shape.levels, _pick(values, run) * _pick(copies, run)
+            np.add.at(by_zone.ravel(), line + _pick(zone_starts, _pick(flat, run)), weighted)
+            for table, offset, shared in zip(by_level, offsets, is_shared):
+                own = _pick(flat[offset[0] :], run) if shared else _pick(flat, _pick(offset, line) + run)
+                np.add.at(table.ravel(), first_cell + own, weighted)
+        by_level, by_zone = by_level.swapaxes(0, 1)[1:], by_zone[:, 1:]
+        place, at = np.divmod(np.flatnonzero((by_zone.real > 0) & uses[:, 0]), self.open_nodes)
         levels, keys = by_level[np.arange(len(offsets)) < counts[:, None]], np.array([at, zones[place]], np.int32)
-        return Sums(by_zone.sum(axis=1), levels, keys, by_zone[at, place])
+        return Sums(by_zone.sum(axis=0), levels, keys, by_zone[place, at])
 
     def split(self, shape: Shape, allowed: np.ndarray, sums: Sums) -> Tree:
         """The tree with every open node split where that removes most squared error; ties go to the first input."""
@@ -140,6 +166,11 @@ class Tree:
         return Tree(nodes, np.append(self.turns, turns), self.depth + bool(len(halves)), len(halves))
 
 
+def _pick(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """`table[places]` for places that are known to exist. NumPy's default check would triple the time."""
+    return table.take(places, mode="wrap")
+
+
 def _leaves(first: int, means: np.ndarray) -> np.ndarray:
     leaves = np.zeros(len(means), NODE)
     leaves["input"], leaves["child"], leaves["mean"] = 1, first + np.arange(len(means)), means

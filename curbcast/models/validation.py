@@ -89,7 +89,8 @@ def score_folds(specs: Sequence[ModelSpec], rows: DataFrame, folds: Sequence[Fol
             for candidate, (spec, result) in enumerate(zip(specs, results))
         ]
 
-    scores = run_concurrently(spark, score_fold, folds, _CONCURRENT_FOLDS)
+    # Later folds train on more rows. They start first, so that the longest does not run alone at the end.
+    scores = run_concurrently(spark, score_fold, reversed(folds), _CONCURRENT_FOLDS)[::-1]
     return small_table(spark, chain.from_iterable(scores), _FOLD_SCORES)
 
 

@@ -26,7 +26,7 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from curbcast.models.blocks import FAN_IN, Block
+from curbcast.models.blocks import FAN_IN
 from curbcast.models.encoding import FEATURES
 from curbcast.models.stage import MatrixRegressionModel, setting
 from curbcast.models.tree import Shape, Sums, Tree
@@ -57,6 +57,10 @@ _LEADING_BITS = 11
 # The share of the levels that follows the values and not the rows, so that a hub's rare counts are told apart.
 _SHARE_BY_VALUE = 0.25
 
+# The rows' zone numbers, their levels with a line per input, and their labels. Every job reads all blocks again, so
+# each part has the narrowest type that holds it exactly.
+Block = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 class ZoneTreesModel(MatrixRegressionModel):
     """Predicts a weighted sum of regression trees from a vector column."""
@@ -164,12 +168,12 @@ class _Growth:
 
     def _deepen(self, blocks: RDD, trees: dict[int, Tree]) -> list[tuple[int, Tree]]:
         def summarize(block: Block, numbers: Sequence[int] = (0,)) -> Iterator[tuple[int, Sums]]:
-            codes, labels = block
-            values = np.ones(len(labels), complex)
-            values.imag = np.rint(labels / _LABEL_STEP) * _LABEL_STEP
+            zones, levels, labels = block
+            codes, zone_rows, values = np.vstack([zones, levels]), np.bincount(zones), np.ones(len(labels), complex)
+            values.imag = labels if labels.dtype.kind == "u" else np.rint(labels / _LABEL_STEP) * _LABEL_STEP
             for number in numbers:
                 uses, copies = self._drawn(number, trees[number]) > 0, self._copies(number, codes)
-                yield number, trees[number].sums(self.shape, uses, codes, values, copies)
+                yield number, trees[number].sums(self.shape, uses, codes, values, copies, zone_rows)
 
         def split(total: tuple[int, Sums]) -> tuple[int, Tree]:
             number, sums = total
@@ -188,9 +192,10 @@ class _Growth:
         rows = codes.shape[1]
         if self.trees == 1:
             return np.ones(rows, np.uint8)
-        shares = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)])
-        table = np.searchsorted(shares, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
-        copies = table.take(self._random(number, 0, int(codes[0, 0])).integers(2**16, size=rows, dtype=np.uint16))
+        shares = np.cumsum([0, *(math.exp(-1) / math.factorial(count) for count in range(12))])
+        table = np.arange(12, dtype=np.uint8).repeat(np.diff(np.rint(shares * 2**16)).astype(int))
+        draws = self._random(number, 0, int(codes[0, 0])).bit_generator.random_raw(math.ceil(rows / 4))
+        copies = table.take(draws.astype("<u8", copy=False).view("<u2")[:rows], mode="wrap")
         return copies if copies.any() else copies + 1
 
     def _drawn(self, number: int, tree: Tree) -> np.ndarray:
@@ -227,8 +232,8 @@ def _boost(growth: _Growth, blocks: RDD, weights: Sequence[float]) -> list[Tree]
 
 
 def _residuals(weighted: Sequence[tuple[float, Tree]], block: Block, scale: int = 1) -> Block:
-    codes, labels = block
-    return codes, scale * (labels - _weighted_sum(weighted, codes))
+    zones, levels, labels = block
+    return zones, levels, scale * (labels - _weighted_sum(weighted, np.vstack([zones, levels])))
 
 
 def _weighted_sum(weighted: Sequence[tuple[float, Tree]], codes: np.ndarray) -> np.ndarray:
@@ -262,10 +267,11 @@ def _level_bounds(rows: DataFrame, shape: Shape) -> tuple[list[np.ndarray], int]
 
 def _zone_blocks(rows: DataFrame, shape: Shape, bounds: Sequence[np.ndarray], count: int) -> RDD:
     """Checkpoint the coded rows as `count` blocks. Zones are numbered by size, so dealing them in turn is even."""
+    kind = np.min_scalar_type(max(shape.zones, shape.levels, count))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for place, batch in enumerate(batches, start=TaskContext.get().partitionId() << 32):
-            codes, labels = _codes(_inputs(shape, batch["vector"]), bounds).T, batch["label"].to_numpy()
+            codes, labels = _codes(_inputs(shape, batch["vector"]), bounds).T.astype(kind), batch["label"].to_numpy()
             order = np.argsort(codes[:, 0] % count, kind="stable")
             blocks, firsts = np.unique(codes[order, 0] % count, return_index=True)
             pieces = zip(blocks.tolist(), np.split(order, firsts[1:]))
@@ -279,8 +285,9 @@ def _zone_blocks(rows: DataFrame, shape: Shape, bounds: Sequence[np.ndarray], co
     def join(partition: Iterable[Row]) -> Iterator[Block]:
         if pieces := sorted(partition, key=lambda piece: piece.place):
             labels = np.frombuffer(b"".join(piece.labels for piece in pieces))
-            codes = np.frombuffer(b"".join(piece.codes for piece in pieces), np.int32).reshape(len(labels), -1)
-            yield np.ascontiguousarray(codes.T, np.min_scalar_type(max(shape.zones, shape.levels))), labels
+            codes = np.frombuffer(b"".join(piece.codes for piece in pieces), kind).reshape(len(labels), -1).T
+            levels = np.ascontiguousarray(codes[1:], np.min_scalar_type(shape.levels - 1))
+            yield codes[0].copy(), levels, _narrowed(labels)
 
     shared_root(rows.sparkSession)
     dealt = rows.mapInArrow(deal, "block long, place long, codes binary, labels binary")
@@ -290,6 +297,11 @@ def _zone_blocks(rows: DataFrame, shape: Shape, bounds: Sequence[np.ndarray], co
     return blocks.unpersist()
 
 
+def _narrowed(labels: np.ndarray) -> np.ndarray:
+    are_counts = 0 <= labels.min() and labels.max() < 2**32 and (labels == np.rint(labels)).all()
+    return labels.astype(np.min_scalar_type(int(labels.max()))) if are_counts else labels
+
+
 def _entries(vector: str) -> Column:
     """A vector's stored slots and values. A dense one gets an empty list of slots, as null lists reach Arrow slowly."""
     parts = F.unwrap_udt(vector)
