@@ -57,32 +57,37 @@ def fit_models(specs: Sequence[ModelSpec], train: DataFrame) -> list[PipelineMod
         zone_index = fit_zone_index(rows)
         zones = category_size(zone_index)
 
-        def encode(form: tuple[Encoding, Sequence[str]]) -> tuple[PipelineModel, DataFrame]:
-            encoding = fit_encoding(rows, *form, zone_index)
-            encoded = encoding.transform(rows).select(FEATURES, COUNT)
+        def on_blocks(spec: ModelSpec) -> bool:
+            is_known = spec.grows_trees and spec.settings.keys() <= KNOWN_SETTINGS
+            return zones > _MOST_DENSE_ZONES and is_known and spec.settings.get("maxDepth") != 0
+
+        def encode(form: tuple[Encoding, Sequence[str]]) -> tuple[PipelineModel, DataFrame, ZoneTreeTrainer]:
+            kind, inputs = form
+            encoding = fit_encoding(rows, kind, inputs, zone_index)
+            encoded = encoding.transform(rows)
+            vectors = encoded.select(FEATURES, COUNT)
             # Hundreds of jobs follow. Cutting the lineage keeps the encoding, with all its zones, out of their tasks.
-            return encoding, checkpointed(encoded) if seeded else encoded
+            # Trees on blocks of zones store their own, smaller copy.
+            if seeded and any((spec.encoding, spec.inputs) == form and not on_blocks(spec) for spec in specs):
+                vectors = checkpointed(vectors)
+            trainer = ZoneTreeTrainer(encoded if kind is Encoding.TREE else vectors, kind, zones, inputs)
+            return encoding, vectors, trainer
 
         forms = list({(spec.encoding, spec.inputs) for spec in specs})
         prepared = dict(zip(forms, run_concurrently(spark, encode, forms)))
 
-    trainers = {
-        (encoding, inputs): ZoneTreeTrainer(encoded, zones, len(inputs), encoding is Encoding.LINEAR)
-        for (encoding, inputs), (_, encoded) in prepared.items()
-    }
-
-    def fit(spec: ModelSpec) -> PipelineModel:
-        encoding, encoded = prepared[spec.encoding, spec.inputs]
-        regressor = spec.regressor(featuresCol=FEATURES, labelCol=COUNT, **spec.settings)
-        if not spec.grows_trees:
-            model = regressor.fit(encoded)
-        elif zones > _MOST_DENSE_ZONES and spec.settings.keys() <= KNOWN_SETTINGS and regressor.getMaxDepth():
-            model = trainers[spec.encoding, spec.inputs].fit(regressor)
-        else:
-            model = _grow(regressor, encoded, zones)
-        return PipelineModel([*encoding.stages, model])
-
-    return run_concurrently(spark, fit, specs)
+        def fit(spec: ModelSpec) -> PipelineModel:
+            encoding, vectors, trainer = prepared[spec.encoding, spec.inputs]
+            regressor = spec.regressor(featuresCol=FEATURES, labelCol=COUNT, **spec.settings)
+            if on_blocks(spec):
+                model = trainer.fit(regressor)
+            elif spec.grows_trees:
+                model = _grow(regressor, vectors, zones)
+            else:
+                model = regressor.fit(vectors)
+            return PipelineModel([*encoding.stages, model])
+
+        return run_concurrently(spark, fit, specs)
 
 
 def fit_model(spec: ModelSpec, train: DataFrame) -> PipelineModel:

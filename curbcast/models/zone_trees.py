@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from curbcast.models.blocks import FAN_IN
-from curbcast.models.encoding import FEATURES
+from curbcast.models.encoding import FEATURES, ZONE_INDEX, Encoding
 from curbcast.models.stage import MatrixRegressionModel, setting
 from curbcast.models.tree import Shape, Sums, Tree
 from curbcast.schema import COUNT
@@ -111,10 +111,13 @@ class ZoneTreesModel(MatrixRegressionModel):
 
 
 class ZoneTreeTrainer:
-    """Fits tree models to stored rows in a fixed layout. The rows are coded on first use, once for all models."""
+    """Fits tree models to kept rows in a fixed layout. The rows are coded on first use, once for all models."""
 
-    def __init__(self, encoded: DataFrame, zones: int, numbers: int, indicators: bool) -> None:
-        self._encoded, self._shape = encoded, partial(Shape, zones, indicators, numbers)
+    def __init__(self, encoded: DataFrame, encoding: Encoding, zones: int, inputs: Sequence[str]) -> None:
+        # The trees' own encoding only copies columns into its vector, and they reach Arrow much faster than it does.
+        columns = F.struct(*(F.col(name).cast("double") for name in (ZONE_INDEX, *inputs)))
+        self._encoded, self._vector = encoded, columns if encoding is Encoding.TREE else _entries(FEATURES)
+        self._shape = partial(Shape, zones, encoding is Encoding.LINEAR, len(inputs))
         self._bounds, self._blocks, self._coding = {}, {}, threading.Lock()
 
     def fit(self, regressor: Estimator) -> ZoneTreesModel:
@@ -139,7 +142,7 @@ class ZoneTreeTrainer:
         )
 
     def _coded(self, shape: Shape, block_rows: int) -> tuple[list[np.ndarray], RDD]:
-        rows = self._encoded.select(_entries(FEATURES).alias("vector"), F.col(COUNT).cast("double").alias("label"))
+        rows = self._encoded.select(self._vector.alias("vector"), F.col(COUNT).cast("double").alias("label"))
         with self._coding:
             if shape not in self._bounds:
                 self._bounds[shape] = _level_bounds(rows, shape)
@@ -310,7 +313,9 @@ def _entries(vector: str) -> Column:
 
 
 def _inputs(shape: Shape, vectors: pa.StructArray) -> np.ndarray:
-    """Dense or sparse vectors as a matrix: the zone's number (`zones` if no indicator is set), then the numbers."""
+    """Vectors or plain columns as a matrix: the zone's number (`zones` if no indicator is set), then the numbers."""
+    if pa.types.is_floating(vectors.type[0].type):
+        return np.array([column.to_numpy() for column in vectors.flatten()]).T
     indices, stored = vectors.flatten()
     values, lengths = stored.flatten().to_numpy(), stored.value_lengths().to_numpy()
     rows = np.repeat(np.arange(len(vectors)), lengths)
