@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -45,22 +45,42 @@ class Network:
 
     def predict(self, weights: np.ndarray, inputs: np.ndarray) -> np.ndarray:
         """The output for each row of `inputs`."""
-        return _forward(self.layers(weights), inputs)[-1][:, 0]
+        return _forward([(layer[:-1], layer[-1]) for layer in self.layers(weights)], inputs)[-1][:, 0]
 
     def gradient(
         self, weights: np.ndarray, inputs: np.ndarray, labels: np.ndarray, penalty: float
     ) -> tuple[float, np.ndarray]:
         """The summed squared error, and the gradient of (that + penalty * squared weights) / (2 * rows)."""
-        layers, gradient = self.layers(weights), np.empty_like(weights)
-        *layer_inputs, outputs = _forward(layers, inputs)
-        blame = outputs - labels[:, None]
-        error = float(np.square(blame).sum())
-        for layer, slope, incoming in reversed(list(zip(layers, self.layers(gradient), layer_inputs))):
-            slope[:-1] = incoming.T @ blame + penalty * layer[:-1]
-            slope[-1] = blame.sum(axis=0)
-            if incoming is not inputs:
-                blame = (blame @ layer[:-1].T) * (incoming > 0)
-        return error, gradient / len(labels)
+        return self.gradient_at(weights, penalty)(inputs, labels)
+
+    def gradient_at(
+        self, weights: np.ndarray, penalty: float
+    ) -> Callable[[np.ndarray, np.ndarray], tuple[float, np.ndarray]]:
+        """`gradient` for batch after batch, at `weights` that change in place. Each call overwrites the last result.
+
+        A batch is so small that making views and arrays for it would cost as much as its arithmetic.
+        """
+        gradient, decay = np.empty_like(weights), np.full_like(weights, penalty)
+        for layer in self.layers(decay):
+            layer[-1] = 0.0
+        layers, slopes = ([(layer[:-1], layer[-1]) for layer in self.layers(flat)] for flat in (weights, gradient))
+        backwards = [(links.T, *slope) for (links, _), slope in zip(layers, slopes)][::-1]
+
+        def of_batch(inputs: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
+            values = _forward(layers, inputs)
+            blame = values.pop() - labels[:, None]
+            error = float(np.add.reduce(blame * blame, None))
+            for links, link_slopes, bias_slopes in backwards:
+                incoming = values.pop()
+                np.dot(incoming.T, blame, link_slopes)
+                np.add.reduce(blame, 0, None, bias_slopes)
+                if values:
+                    blame = blame.dot(links)
+                    blame *= incoming > 0.0
+            np.add(gradient, decay * weights, gradient)
+            return error, np.divide(gradient, len(labels), gradient)
+
+        return of_batch
 
 
 @dataclass(frozen=True)
@@ -117,22 +137,30 @@ class LocalTraining:
     def _train(self, state: np.ndarray, inputs: np.ndarray, labels: np.ndarray) -> float:
         state[np.abs(state) < _NEGLIGIBLE] = 0.0
         weights, mean, square = state[1:].reshape(3, -1)
-        total_error = 0.0
+        gradient_of, work = self.network.gradient_at(weights, self.penalty), np.empty_like(weights)
+        total_error, updates = 0.0, float(state[0])
         for start in range(0, len(labels), self.batch_size):
             batch = slice(start, start + self.batch_size)
-            error, gradient = self.network.gradient(weights, inputs[batch], labels[batch], self.penalty)
-            total_error += error
-            state[0] += 1
-            mean += (1 - _MEAN_DECAY) * (gradient - mean)
-            square += (1 - _SQUARE_DECAY) * (gradient * gradient - square)
-            rate = self.step_size * math.sqrt(1 - _SQUARE_DECAY ** state[0]) / (1 - _MEAN_DECAY ** state[0])
-            weights -= rate * mean / (np.sqrt(square) + _GUARD)
+            error, gradient = gradient_of(inputs[batch], labels[batch])
+            total_error, updates = total_error + error, updates + 1
+            _approach(mean, gradient, 1 - _MEAN_DECAY, work)
+            _approach(square, np.square(gradient, gradient), 1 - _SQUARE_DECAY, work)
+            rate = self.step_size * math.sqrt(1 - _SQUARE_DECAY**updates) / (1 - _MEAN_DECAY**updates)
+            spread = np.add(np.sqrt(square, gradient), _GUARD, gradient)
+            weights -= np.divide(np.multiply(mean, rate, work), spread, work)
+        state[0] = updates
         return total_error
 
 
-def _forward(layers: list[np.ndarray], inputs: np.ndarray) -> list[np.ndarray]:
+def _approach(average: np.ndarray, value: np.ndarray, share: float, work: np.ndarray) -> None:
+    """Move a running average by a `share` of its way to `value`, in place."""
+    average += np.multiply(np.subtract(value, average, work), share, work)
+
+
+def _forward(layers: Sequence[tuple[np.ndarray, np.ndarray]], inputs: np.ndarray) -> list[np.ndarray]:
     values = [inputs]
-    for layer in layers:
-        sums = values[-1] @ layer[:-1] + layer[-1]
-        values.append(sums if layer is layers[-1] else np.maximum(sums, 0.0))
+    for links, biases in layers:
+        sums = values[-1].dot(links)
+        sums += biases
+        values.append(sums if len(values) == len(layers) else np.maximum(sums, 0.0, out=sums))
     return values
