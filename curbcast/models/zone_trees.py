@@ -45,8 +45,9 @@ _BLOCK_ROWS, _FOREST_BLOCK_ROWS, _TREES_PER_TASK = 300_000, 1_000_000, 8
 # A single tree's sums are added up in steps that bring about this many nodes' sums together.
 _NODES_AT_ONCE = 1_024
 
-# Boosting keeps its residuals on the executors, and renews them after so many trees.
-_TREES_PER_RENEWAL = 3
+# Boosting keeps its residuals on the executors. After so many trees they are checkpointed, or every task would carry
+# all earlier trees in its lineage.
+_TREES_PER_CHECKPOINT = 10
 
 # Labels are summed as multiples of this. Such sums are exact, so the order in which tasks finish changes nothing.
 _LABEL_STEP = 2.0**-20
@@ -219,24 +220,27 @@ class _Growth:
 
 def _boost(growth: _Growth, blocks: RDD, weights: Sequence[float]) -> list[Tree]:
     """The first tree fits the label itself. The others follow the slope of the squared loss, twice the residual."""
-    trees, pending = [], []
+    trees, kept = growth.grow(blocks), []
     try:
-        for weight in weights:
-            if len(pending) == _TREES_PER_RENEWAL:
-                renewed = blocks.map(partial(_residuals, pending)).persist(StorageLevel.MEMORY_AND_DISK)
-                renewed.count()
-                blocks.unpersist()
-                blocks, pending = renewed, []
-            trees += growth.grow(blocks.map(partial(_residuals, pending, scale=2)) if trees else blocks)
-            pending = [*pending, (weight, trees[-1])]
+        for number, weight in enumerate(weights[:-1], start=1):
+            blocks = blocks.map(partial(_slopes, weight, trees[-1], number == 1)).persist(StorageLevel.MEMORY_AND_DISK)
+            kept.append(blocks)
+            if number % _TREES_PER_CHECKPOINT == 0:
+                blocks.checkpoint()
+            trees += growth.grow(blocks)
+            if len(kept) > 1:
+                kept.pop(0).unpersist()
     finally:
-        blocks.unpersist()
+        for each in kept:
+            each.unpersist()
     return trees
 
 
-def _residuals(weighted: Sequence[tuple[float, Tree]], block: Block, scale: int = 1) -> Block:
-    zones, levels, labels = block
-    return zones, levels, scale * (labels - _weighted_sum(weighted, np.vstack([zones, levels])))
+def _slopes(weight: float, tree: Tree, is_first: bool, block: Block) -> Block:
+    """The block with twice its residuals after one more tree. Before the first tree it holds the labels themselves."""
+    zones, levels, before = block
+    explained = weight * tree.predict(np.vstack([zones, levels]))
+    return zones, levels, 2 * (before - explained) if is_first else before - 2 * explained
 
 
 def _weighted_sum(weighted: Sequence[tuple[float, Tree]], codes: np.ndarray) -> np.ndarray:
