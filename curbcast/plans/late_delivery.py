@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from curbcast.functions.clock import floor_to_hour
 from curbcast.functions.keys import same_values
-from curbcast.operators.cleaning import valid_trips
+from curbcast.operators.cleaning import CleaningRules, clean_measures, valid_trips
 from curbcast.operators.features import feature_table
-from curbcast.operators.panel import hourly_panel
+from curbcast.operators.panel import hourly_panel, recorded_hours
 from curbcast.plans.trip_store import TripStore
 from curbcast.schema import COUNT, DATE, FEATURE_SCHEMA, HOUR, PANEL_SCHEMA, PICKUP, ZONE, ZONE_HOUR
+from curbcast.session import small_table
 from curbcast.sources.dated_table import DatedTable
 from curbcast.workspace import materialize
 
@@ -57,6 +58,18 @@ def upsert_panel(panel: DatedTable, store: TripStore, touched: DataFrame) -> Dat
     return after.select("after.*", F.coalesce("status", F.lit("unchanged")).alias("status"))
 
 
+def panel_with_delivery(panel: DataFrame, raw: DataFrame, delivery: DataFrame, rules: CleaningRules) -> DataFrame:
+    """The panel of `raw` trips and a `delivery` together, from the stored `panel` of `raw` under the same fixed cap.
+
+    A repeat has its original's pickup hour, so only the hours with valid trips in the delivery are cleaned again.
+    """
+    hour, late = floor_to_hour(PICKUP), valid_trips(delivery, rules)
+    touched = small_table(raw.sparkSession, zip(recorded_hours(late.select(hour.alias(HOUR)))), f"{HOUR} timestamp")
+    earlier = valid_trips(raw, rules).join(touched, hour == F.col(HOUR), "semi")
+    recounted = hourly_panel(clean_measures(earlier.unionByName(late), rules))
+    return recounted.unionByName(panel.join(touched, HOUR, "anti"))
+
+
 def refresh_features(features: DatedTable, panel: DatedTable, touched: DataFrame) -> None:
     """Recompute each touched zone's features from its first touched hour on, and upsert the rows that differ.
 

@@ -9,8 +9,10 @@ from curbcast.operators import monitoring
 from curbcast.operators.cleaning import clean_measures, with_cap
 from curbcast.operators.features import feature_table
 from curbcast.operators.panel import hourly_panel
+from curbcast.plans.late_delivery import panel_with_delivery
 from curbcast.plans.retraining import deploy_first_version, retrain_if_drifted
 from curbcast.plans.serving import backfill_forecasts, serving_table
+from curbcast.session import run_concurrently
 from curbcast.sources.tables import read_table
 from curbcast.workspace import materialize, new_folder
 
@@ -42,16 +44,17 @@ def retrain_on_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Returns one row per registered version, scored on hours that none has seen, with the one `recommended`.
     """
-    trips = read_table(spark, sf_dir, "trips")
+    trips, late = (read_table(spark, sf_dir, name) for name in ("trips", "trips_late"))
     rules = with_cap(trips)
-
-    def features_of(raw: DataFrame) -> DataFrame:
-        return materialize(feature_table(hourly_panel(clean_measures(raw, rules))), "features")
-
+    panel = materialize(hourly_panel(clean_measures(trips, rules)), "panel")
     registry = ModelRegistry(spark, new_folder(spark, "registry"))
-    deploy_first_version(registry, features_of(trips))
-    current = features_of(trips.unionByName(read_table(spark, sf_dir, "trips_late")))
-    return retrain_if_drifted(registry, current, weekly_mae_drift(spark, sf_dir))
+    steps = (
+        lambda: deploy_first_version(registry, materialize(feature_table(panel), "features")),
+        lambda: materialize(feature_table(panel_with_delivery(panel, trips, late, rules)), "features"),
+        lambda: weekly_mae_drift(spark, sf_dir),
+    )
+    _, current, drift = run_concurrently(spark, lambda step: step(), steps)
+    return retrain_if_drifted(registry, current, drift)
 
 
 def _counted_forecasts(spark: SparkSession, sf_dir: str) -> DataFrame:
