@@ -4,17 +4,17 @@ from __future__ import annotations
 
 import math
 import operator
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbcast.functions.clock import instant, minutes_between
+from curbcast.functions.clock import floor_to_hour, instant, minutes_between
 from curbcast.functions.keys import SEED, fingerprint
 from curbcast.operators.quantiles import Quantiles, exact_quantiles
-from curbcast.schema import DISTANCE, DROPOFF, DURATION, FARE, PASSENGERS, PICKUP, RIDE_SCHEMA, ZONE
+from curbcast.schema import DISTANCE, DROPOFF, DURATION, FARE, HOUR, PASSENGERS, PICKUP, RIDE_SCHEMA, ZONE
 
 PASSENGERS_FILLED = "passenger_count_filled"
 
@@ -108,10 +108,19 @@ def clean_measures(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Data
     Removing repeats is the largest shuffle of all, and here its rows are under half as wide: the other columns
     travel as one fingerprint. Two different trips could only be confused if they agreed exactly in the first five
     values, and then with a chance of 1 in 2**64.
+
+    The trips of a zone and hour are compared in the same share, so the panel adds them up without moving them again.
     """
     measures = [PICKUP, DROPOFF, ZONE, FARE, DISTANCE]
     others = fingerprint([name for name in raw.columns if name not in measures])
-    distinct = valid_trips(raw, with_cap(raw, rules)).select(*measures, others.alias("others")).distinct()
+    raw_rows = None
+    if rules.distance_cap is None:
+        rules, counted = measure_cap(raw, rules)
+        raw_rows = counted.row_count
+    elif not raw.isStreaming:
+        raw_rows = raw.count()
+    valid = valid_trips(raw, rules).select(*measures, floor_to_hour(PICKUP).alias(HOUR), others.alias("others"))
+    distinct = count_copies(valid, raw_rows, together=[ZONE, HOUR])
     return distinct.select(*measures, minutes_between(PICKUP, DROPOFF).alias(DURATION))
 
 
@@ -120,12 +129,14 @@ def rejection_reason(rules: CleaningRules) -> Column:
     return F.coalesce(*(F.when(passed, None).otherwise(name) for name, passed in trip_checks(rules).items()))
 
 
-def count_copies(rows: DataFrame, at_most: int | None = None) -> DataFrame:
+def count_copies(rows: DataFrame, at_most: int | None = None, together: Sequence[str] = ()) -> DataFrame:
     """The distinct rows with their number of `copies`. Unless they are known to be `at_most` so many, they are counted.
 
     Nearly all rows differ, so merging copies before the shuffle would hold a whole file in memory for nothing. A large
     table is first dealt into shares of a fixed size. Only rows so frequent that they would fill a share are merged
     where they are read. A probe finds those; it decides which way a row takes, never the result.
+
+    Rows that agree in the columns `together` get the same share. If they would fill it, they count as frequent.
     """
 
     def merged(part: DataFrame) -> DataFrame:
@@ -134,11 +145,12 @@ def count_copies(rows: DataFrame, at_most: int | None = None) -> DataFrame:
     shares = 1 if rows.isStreaming else math.ceil((at_most or rows.count()) / _ROWS_PER_TASK)
     if shares <= 1:
         return merged(rows)
-    key = fingerprint(rows.columns)
+    together = together or rows.columns
+    key = fingerprint(together)
     probed = rows.sample(_PROBES_PER_TASK / _ROWS_PER_TASK, SEED).groupBy(key).count()
     frequent = [found for found, _ in probed.where(F.col("count") >= _PROBES_PER_TASK).collect()]
     shares = max(shares, rows.sparkSession.sparkContext.defaultParallelism)
-    usual = merged(rows.where(~key.isin(frequent)).repartition(shares, *rows.columns))
+    usual = merged(rows.where(~key.isin(frequent)).repartition(shares, *together))
     return usual.unionByName(merged(rows.where(key.isin(frequent)))) if frequent else usual
 
 

@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from curbcast.operators import cleaning
+from curbcast.schema import PICKUP
 from curbcast.workspace import materialize
 from tests.support import NAN, assert_same_rows, at, plan_of, trip, trips_frame
 
@@ -40,3 +42,18 @@ def test_cleaning_removes_repeats_in_such_shares(spark, raw):
     found = cleaning.clean_trips(raw, rules, raw.count())
     assert shares(found) == [max(30, spark.sparkContext.defaultParallelism)]
     assert_same_rows(found.select(*raw.columns), raw.distinct().fillna({"passenger_count": 1.0}))
+
+
+def test_the_trips_of_a_zone_and_hour_are_compared_in_one_share(spark, raw):
+    rows = raw.unionByName(trips_frame(spark, [trip(at(hour, 90)) for hour in range(11, 111)]))
+    found = cleaning.clean_measures(rows.where(F.col(PICKUP) >= at(11)))
+    assert shares(found) == [max(39, spark.sparkContext.defaultParallelism)]
+    assert found.select(F.date_trunc("hour", PICKUP), F.spark_partition_id()).distinct().count() == 290
+
+
+def test_a_zone_hour_that_would_fill_a_share_is_spread_by_whole_trips(spark, raw):
+    busy = [trip(at(5, second), pulocationid=None) for second in range(50)] * 2
+    rows, rules = materialize(raw.unionByName(trips_frame(spark, busy)), "rows"), cleaning.CleaningRules(20.0)
+    found = cleaning.clean_measures(rows, rules)
+    assert shares(found) and plan_of(found).count("ENSURE_REQUIREMENTS") == 1
+    assert_same_rows(found, cleaning.clean_trips(rows, rules).select(*found.columns))
