@@ -60,12 +60,13 @@ def row_history() -> dict[str, Column]:
 def clock_history() -> dict[str, Column]:
     """The history columns counted in clock hours, where an hour without a row had no pickups."""
 
-    def pickups(furthest: int, nearest: int) -> Column:
-        frame = _zone_timeline().rangeBetween(-furthest * MICROS_PER_HOUR, -nearest * MICROS_PER_HOUR)
+    def pickups(first: int, hours_back: int) -> Column:
+        frame = _zone_timeline().rangeBetween(first, -hours_back * MICROS_PER_HOUR)
         return F.coalesce(F.sum(COUNT).over(frame), F.lit(0))
 
-    lags = {name: pickups(offset, offset) for name, offset in LAGS.items()}
-    return lags | {ROLLING_MEAN: pickups(ROLLING_LENGTH, 1) / ROLLING_LENGTH}
+    lags = {name: pickups(-offset * MICROS_PER_HOUR, offset) for name, offset in LAGS.items()}
+    recent = pickups(Window.unboundedPreceding, 1) - pickups(Window.unboundedPreceding, ROLLING_LENGTH + 1)
+    return lags | {ROLLING_MEAN: recent / ROLLING_LENGTH}
 
 
 def feature_table(panel: DataFrame, leak_free: bool = False) -> DataFrame:

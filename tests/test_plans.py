@@ -62,3 +62,8 @@ def test_the_audit_reads_only_its_five_columns(spark, data_dir):
 def test_leaders_are_picked_before_their_shuffle(spark, data_dir):
     assert nodes(profiles.top_zones_per_hour(spark, data_dir), "WindowGroupLimit") == 2
     assert nodes(store.earliest_clean_trips(spark, data_dir), "Sort") == 0
+
+
+def test_clock_history_sums_no_sliding_span_of_hours(spark, data_dir):
+    frames = re.findall(r"RangeFrame, (-\d+), (-\d+)\)", plan_of(features.clock_lag_features(spark, data_dir)))
+    assert frames and all(first == last for first, last in frames)
