@@ -40,7 +40,13 @@ ship_with_tasks(__name__)
 KNOWN_SETTINGS = frozenset({"maxDepth", "maxBins", "seed", "numTrees", "maxIter", "stepSize", "cacheNodeIds"})
 
 # A forest's tasks divide the trees as well as the rows, so its blocks can be larger, which shuffles fewer sums.
-_BLOCK_ROWS, _FOREST_BLOCK_ROWS, _TREES_PER_TASK = 300_000, 1_000_000, 8
+_BLOCK_ROWS, _FOREST_BLOCK_ROWS = 300_000, 1_000_000
+
+# How many trees one task splits, and how many trees' sums of a block it may hold in memory.
+_TREES_PER_TASK, _MOST_TREES_PER_READ = 8, 20
+
+# Reading a block takes about as long as summing it for so many trees.
+_READ_COST = 6
 
 # A single tree's sums are added up in steps that bring about this many nodes' sums together.
 _NODES_AT_ONCE = 1_024
@@ -187,9 +193,10 @@ class _Growth:
             fan_in = min(FAN_IN, max(3, _NODES_AT_ONCE // trees[0].open_nodes))
             steps = max(1, math.ceil(math.log(blocks.getNumPartitions(), fan_in)))
             return [split((0, blocks.flatMap(summarize).values().treeReduce(operator.add, steps)))]
-        count = math.ceil(len(trees) / _TREES_PER_TASK)
+        count = _reads_per_block(len(trees), blocks.getNumPartitions(), blocks.context.defaultParallelism)
         tasks = blocks.cartesian(blocks.context.parallelize([list(trees)[at::count] for at in range(count)], count))
-        return tasks.flatMap(lambda task: summarize(*task)).reduceByKey(operator.add, count, int).map(split).collect()
+        sums = tasks.flatMap(lambda task: summarize(*task))
+        return sums.reduceByKey(operator.add, math.ceil(len(trees) / _TREES_PER_TASK), int).map(split).collect()
 
     def _copies(self, number: int, codes: np.ndarray) -> np.ndarray:
         """How often a tree takes each row of a block: in a forest Poisson counts with mean 1, unless all are 0."""
@@ -218,6 +225,15 @@ class _Growth:
         return np.random.default_rng([self.seed % 2**64, *keys])
 
 
+def _reads_per_block(trees: int, blocks: int, cores: int) -> int:
+    """Among how many tasks to divide a block's trees. Each reads it anew, which pays only if cores would be idle."""
+
+    def duration(reads: int) -> int:
+        return math.ceil(blocks * reads / cores) * (_READ_COST + math.ceil(trees / reads))
+
+    return min(range(math.ceil(trees / _MOST_TREES_PER_READ), math.ceil(trees / _TREES_PER_TASK) + 1), key=duration)
+
+
 def _boost(growth: _Growth, blocks: RDD, weights: Sequence[float]) -> list[Tree]:
     """The first tree fits the label itself. The others follow the slope of the squared loss, twice the residual."""
     trees, kept = growth.grow(blocks), []
