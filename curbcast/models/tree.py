@@ -16,7 +16,7 @@ from curbcast.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 # Rows are routed in runs that fit the processor's cache.
-_RUN = 16_384
+_RUN = 32_768
 
 # A row goes on to node `child` plus the bit of the tree's `turns` at `start` plus its code of `input`.
 # `gain` is the squared error that the split removed, and `slot` the place in the feature vector that earned it.
@@ -91,8 +91,7 @@ class Tree:
             run, node = rows[first : first + _RUN], np.zeros(1, int)
             for _ in range(self.depth):
                 place, bit, node = _pick(offsets, node), _pick(starts, node), _pick(children, node)
-                bit = bit + _pick(flat, place + run)
-                node = node + ((_pick(self.turns, bit >> 3) >> (bit.astype(np.uint8) & 7)) & 1)
+                node = node + self._turn(bit + _pick(flat, place + run))
             yield run, np.broadcast_to(node, run.shape)
 
     def predict(self, codes: np.ndarray) -> np.ndarray:
@@ -107,26 +106,24 @@ class Tree:
         codes: np.ndarray,
         values: np.ndarray,
         copies: np.ndarray,
-        zone_rows: np.ndarray | None = None,
+        zones: np.ndarray | None = None,
     ) -> Sums:
         """Add up `copies` of each row's value, by the codes of the inputs that its open node `uses`.
 
-        Trees that sum the same rows can share `zone_rows`, the count of rows per zone.
+        Trees that sum the same rows can share the `zones` and `codes` that `own_zones` gives.
         """
-        counts = uses[:, 1:].sum(axis=1)
+        if zones is None:
+            zones, codes = own_zones(codes[0], codes[1:])
+        counts, lines = uses[:, 1:].sum(axis=1), 1 + self.open_nodes
         picks = 1 + np.argsort(~uses[:, 1:], axis=1, kind="stable")[:, : counts.max()]
-        occurs = (np.bincount(codes[0]) if zone_rows is None else zone_rows) > 0
-        zones, places, lines = np.flatnonzero(occurs), occurs.cumsum() - 1, 1 + self.open_nodes
-        # Rows that ended in an earlier leaf are added to a first line, which is dropped.
-        line_of = np.maximum(np.arange(len(self.nodes)) - (len(self.nodes) - lines), 0)
         flat, offsets = codes.ravel(), np.vstack([picks[0], picks]).T.copy() * codes.shape[1]
-        is_shared, zone_starts = (picks == picks[0]).all(axis=0), places * lines
+        is_shared = (picks == picks[0]).all(axis=0)
+        # Rows that ended in an earlier leaf are added to a first line, which is dropped.
         by_level = np.zeros((len(offsets), lines, shape.levels), complex)
         by_zone = np.zeros((len(zones), lines), complex)
-        for run, node in self.route(codes, np.flatnonzero(copies > 0)):
-            line = _pick(line_of, node)
+        for run, line in self._open_lines(shape, zones, codes, np.flatnonzero(copies > 0)):
             first_cell, weighted = line * shape.levels, _pick(values, run) * _pick(copies, run)
-            np.add.at(by_zone.ravel(), line + _pick(zone_starts, _pick(flat, run)), weighted)
+            np.add.at(by_zone.ravel(), line + _pick(flat, run).astype(int) * lines, weighted)
             for table, offset, shared in zip(by_level, offsets, is_shared):
                 own = _pick(flat[offset[0] :], run) if shared else _pick(flat, _pick(offset, line) + run)
                 np.add.at(table.ravel(), first_cell + own, weighted)
@@ -165,6 +162,39 @@ class Tree:
         nodes = np.append(nodes, _leaves(len(nodes), halves.imag / halves.real))
         return Tree(nodes, np.append(self.turns, turns), self.depth + bool(len(halves)), len(halves))
 
+    def _open_lines(
+        self, shape: Shape, zones: np.ndarray, codes: np.ndarray, rows: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Runs of the numbered `rows`, with each one's open node counted from 1, or 0 if it ended in an earlier leaf.
+
+        A block has many rows and few zones, so it pays to write out every split's next step for each of its codes.
+        A step holds where the next split's steps begin, and in its lower half where that split's input lies.
+        """
+        is_split = self.nodes["child"] != np.arange(len(self.nodes))
+        splits = self.nodes[is_split]
+        widths = np.where(splits["input"] == 0, len(zones), shape.levels)
+        starts, entries = len(zones) + widths.cumsum() - widths, np.zeros(len(self.nodes), np.int64)
+        entries[is_split] = starts << 32 | splits["input"] * codes.shape[1]
+        entries[-self.open_nodes :] = 1 + np.arange(self.open_nodes)
+        flat, steps = codes.ravel(), np.zeros(len(zones) + widths.sum(), np.int64)
+        for chosen, known in ((splits["input"] == 0, zones), (splits["input"] > 0, np.arange(shape.levels))):
+            children = splits["child"][chosen, None] + self._turn(splits["start"][chosen, None] + known)
+            steps[starts[chosen, None] + np.arange(len(known))] = _pick(entries, children)
+        for first in range(0, len(rows), _RUN):
+            run, step = rows[first : first + _RUN], entries[:1]
+            for _ in range(self.depth):
+                step = _pick(steps, (step >> 32) + _pick(flat, (step & 0xFFFFFFFF) + run))
+            yield run, np.broadcast_to(step, run.shape)
+
+    def _turn(self, bits: np.ndarray) -> np.ndarray:
+        return (_pick(self.turns, bits >> 3) >> (bits.astype(np.uint8) & 7)) & 1
+
+
+def own_zones(zones: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The zones that occur in some rows, and the rows' codes with each zone numbered by its place among those."""
+    occurs = np.bincount(zones) > 0
+    return np.flatnonzero(occurs), np.vstack([_pick((occurs.cumsum() - 1).astype(zones.dtype), zones), levels])
+
 
 def _pick(table: np.ndarray, places: np.ndarray) -> np.ndarray:
     """`table[places]` for places that are known to exist. NumPy's default check would triple the time."""

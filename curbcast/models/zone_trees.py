@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from curbcast.models.blocks import FAN_IN
 from curbcast.models.encoding import FEATURES, ZONE_INDEX, Encoding
 from curbcast.models.stage import MatrixRegressionModel, setting
-from curbcast.models.tree import Shape, Sums, Tree
+from curbcast.models.tree import Shape, Sums, Tree, own_zones
 from curbcast.schema import COUNT
 from curbcast.session import ship_with_tasks
 from curbcast.workspace import shared_root
@@ -179,11 +179,11 @@ class _Growth:
     def _deepen(self, blocks: RDD, trees: dict[int, Tree]) -> list[tuple[int, Tree]]:
         def summarize(block: Block, numbers: Sequence[int] = (0,)) -> Iterator[tuple[int, Sums]]:
             zones, levels, labels = block
-            codes, zone_rows, values = np.vstack([zones, levels]), np.bincount(zones), np.ones(len(labels), complex)
+            (present, codes), values = own_zones(zones, levels), np.ones(len(labels), complex)
             values.imag = labels if labels.dtype.kind == "u" else np.rint(labels / _LABEL_STEP) * _LABEL_STEP
             for number in numbers:
-                uses, copies = self._drawn(number, trees[number]) > 0, self._copies(number, codes)
-                yield number, trees[number].sums(self.shape, uses, codes, values, copies, zone_rows)
+                uses, copies = self._drawn(number, trees[number]) > 0, self._copies(number, zones)
+                yield number, trees[number].sums(self.shape, uses, codes, values, copies, present)
 
         def split(total: tuple[int, Sums]) -> tuple[int, Tree]:
             number, sums = total
@@ -198,14 +198,14 @@ class _Growth:
         sums = tasks.flatMap(lambda task: summarize(*task))
         return sums.reduceByKey(operator.add, math.ceil(len(trees) / _TREES_PER_TASK), int).map(split).collect()
 
-    def _copies(self, number: int, codes: np.ndarray) -> np.ndarray:
+    def _copies(self, number: int, zones: np.ndarray) -> np.ndarray:
         """How often a tree takes each row of a block: in a forest Poisson counts with mean 1, unless all are 0."""
-        rows = codes.shape[1]
+        rows = len(zones)
         if self.trees == 1:
             return np.ones(rows, np.uint8)
         shares = np.cumsum([0, *(math.exp(-1) / math.factorial(count) for count in range(12))])
         table = np.arange(12, dtype=np.uint8).repeat(np.diff(np.rint(shares * 2**16)).astype(int))
-        draws = self._random(number, 0, int(codes[0, 0])).bit_generator.random_raw(math.ceil(rows / 4))
+        draws = self._random(number, 0, int(zones[0])).bit_generator.random_raw(math.ceil(rows / 4))
         copies = table.take(draws.astype("<u8", copy=False).view("<u2")[:rows], mode="wrap")
         return copies if copies.any() else copies + 1
 
