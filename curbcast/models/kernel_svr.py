@@ -38,6 +38,12 @@ _OVERSHOOT = 1.9
 # Directions in which the landmarks hardly differ are left out, relative to the strongest one.
 _WEAKEST_DIRECTION = 1e-8
 
+# Kernels are worked out for so many rows at a time, so that they stay in the processor's cache.
+_RUN = 384
+
+# Kernels below e to this power affect no sum. Far smaller ones, as around a hub, end up as slow subnormal floats.
+_LOWEST_EXPONENT = -200.0
+
 
 class KernelSVRModel(MatrixRegressionModel):
     """Predicts a weighted sum of radial kernels around the landmarks, plus an intercept."""
@@ -50,7 +56,7 @@ class KernelSVRModel(MatrixRegressionModel):
     def predictor(self) -> Callable[[np.ndarray], np.ndarray]:
         landmarks, weights = (np.array(self.getOrDefault(param)) for param in (self.landmarks, self.weights))
         gamma = self.getOrDefault(self.gamma)
-        return lambda inputs: kernel_basis(inputs, landmarks, gamma) @ weights
+        return lambda inputs: np.hstack([basis @ weights for _, basis in _basis_runs(inputs, landmarks, gamma)])
 
 
 class KernelSVR(SavableStage, Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol, HasMaxIter, HasTol, HasSeed):
@@ -125,6 +131,17 @@ def kernel_basis(inputs: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.
     return np.exp(basis, out=basis)
 
 
+def _basis_runs(inputs: np.ndarray, landmarks: np.ndarray, gamma: float) -> Iterator[tuple[slice, np.ndarray]]:
+    """Runs of the rows with their `kernel_basis`, whose exponents come from one product. Each overwrites the last."""
+    left = np.column_stack([inputs, np.square(inputs).sum(axis=1), np.ones(len(inputs))])
+    right = gamma * np.vstack([2 * landmarks.T, -np.ones(len(landmarks)), -np.square(landmarks).sum(axis=1)])
+    right, room = np.pad(right, ((0, 0), (0, 1))), np.empty((_RUN, len(landmarks) + 1))
+    for first in range(0, len(inputs), _RUN):
+        run, basis = slice(first, first + _RUN), room[: len(inputs) - first]
+        np.maximum(np.matmul(left[run], right, out=basis), _LOWEST_EXPONENT, out=basis)
+        yield run, np.exp(basis, out=basis)
+
+
 def _explained_parts(inputs: np.ndarray, landmarks: np.ndarray, gamma: float) -> tuple[np.ndarray, np.ndarray]:
     """Each row's coordinates in the span of the landmarks' kernels, and the share of its own kernel outside it."""
     factors = (kernel_basis(inputs, landmarks, gamma) @ _whitening(landmarks, gamma))[:, :-1].T
@@ -176,8 +193,8 @@ def _normal_equations(
     the parabola that meets it at the current residual.
     """
     rows, loss, target, gram = 0, 0.0, np.zeros(len(weights)), np.zeros((len(weights), len(weights)))
-    for inputs, labels in partition:
-        basis = kernel_basis(inputs, landmarks, gamma)
+    runs = ((basis, own[run]) for inputs, own in partition for run, basis in _basis_runs(inputs, landmarks, gamma))
+    for basis, labels in runs:
         residuals = labels - basis @ weights
         upper, lower = (0.5 / np.maximum(np.abs(residuals - corner), corner_width) for corner in (epsilon, -epsilon))
         rows += len(labels)

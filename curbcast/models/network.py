@@ -5,7 +5,8 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import cache
+from itertools import pairwise, zip_longest
 
 import numpy as np
 
@@ -45,7 +46,8 @@ class Network:
 
     def predict(self, weights: np.ndarray, inputs: np.ndarray) -> np.ndarray:
         """The output for each row of `inputs`."""
-        return _forward([(layer[:-1], layer[-1]) for layer in self.layers(weights)], inputs)[-1][:, 0]
+        layers = [(layer[:-1], layer[-1]) for layer in self.layers(weights)]
+        return _forward(layers, inputs, [0.0] * (len(layers) - 1))[-1][:, 0]
 
     def gradient(
         self, weights: np.ndarray, inputs: np.ndarray, labels: np.ndarray, penalty: float
@@ -60,14 +62,18 @@ class Network:
 
         A batch is so small that making views and arrays for it would cost as much as its arithmetic.
         """
-        gradient, decay = np.empty_like(weights), np.full_like(weights, penalty)
+        gradient, decay, pull = (_aligned(np.full_like(weights, penalty)) for _ in range(3))
         for layer in self.layers(decay):
             layer[-1] = 0.0
         layers, slopes = ([(layer[:-1], layer[-1]) for layer in self.layers(flat)] for flat in (weights, gradient))
         backwards = [(links.T, *slope) for (links, _), slope in zip(layers, slopes)][::-1]
 
+        @cache
+        def zeros(rows: int) -> list[np.ndarray]:
+            return [np.zeros((rows, size)) for size in self.sizes[1:-1]]
+
         def of_batch(inputs: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
-            values = _forward(layers, inputs)
+            values = _forward(layers, inputs, zeros(len(labels)))
             blame = values.pop() - labels[:, None]
             error = float(np.add.reduce(blame * blame, None))
             for links, link_slopes, bias_slopes in backwards:
@@ -76,8 +82,11 @@ class Network:
                 np.add.reduce(blame, 0, None, bias_slopes)
                 if values:
                     blame = blame.dot(links)
-                    blame *= incoming > 0.0
-            np.add(gradient, decay * weights, gradient)
+                    blame *= (incoming > 0.0).astype(float)
+            np.add(gradient, np.multiply(decay, weights, pull), gradient)
+            # Multiplying is quicker, and for a power of two it gives the very same result.
+            if len(labels).bit_count() == 1:
+                return error, np.multiply(gradient, 1 / len(labels), gradient)
             return error, np.divide(gradient, len(labels), gradient)
 
         return of_batch
@@ -136,8 +145,8 @@ class LocalTraining:
 
     def _train(self, state: np.ndarray, inputs: np.ndarray, labels: np.ndarray) -> float:
         state[np.abs(state) < _NEGLIGIBLE] = 0.0
-        weights, mean, square = state[1:].reshape(3, -1)
-        gradient_of, work = self.network.gradient_at(weights, self.penalty), np.empty_like(weights)
+        weights, mean, square = map(_aligned, state[1:].reshape(3, -1))
+        gradient_of, work = self.network.gradient_at(weights, self.penalty), _aligned(weights)
         total_error, updates = 0.0, float(state[0])
         for start in range(0, len(labels), self.batch_size):
             batch = slice(start, start + self.batch_size)
@@ -148,19 +157,28 @@ class LocalTraining:
             rate = self.step_size * math.sqrt(1 - _SQUARE_DECAY**updates) / (1 - _MEAN_DECAY**updates)
             spread = np.add(np.sqrt(square, gradient), _GUARD, gradient)
             weights -= np.divide(np.multiply(mean, rate, work), spread, work)
-        state[0] = updates
+        state[:] = np.hstack([updates, weights, mean, square])
         return total_error
 
 
+def _aligned(vector: np.ndarray) -> np.ndarray:
+    """A copy that begins at a cache line, where the processor's vector arithmetic is quickest."""
+    room = np.empty(len(vector) + 8)
+    copy = room[-room.ctypes.data % 64 // 8 :][: len(vector)]
+    copy[:] = vector
+    return copy
+
+
 def _approach(average: np.ndarray, value: np.ndarray, share: float, work: np.ndarray) -> None:
     """Move a running average by a `share` of its way to `value`, in place."""
     average += np.multiply(np.subtract(value, average, work), share, work)
 
 
-def _forward(layers: Sequence[tuple[np.ndarray, np.ndarray]], inputs: np.ndarray) -> list[np.ndarray]:
+def _forward(layers: Sequence[tuple[np.ndarray, np.ndarray]], inputs: np.ndarray, zeros: Sequence) -> list[np.ndarray]:
+    """Every layer's values. Each hidden one is cut off at its `zeros`, which is quicker if they are a full array."""
     values = [inputs]
-    for links, biases in layers:
+    for (links, biases), zero in zip_longest(layers, zeros):
         sums = values[-1].dot(links)
         sums += biases
-        values.append(sums if len(values) == len(layers) else np.maximum(sums, 0.0, out=sums))
+        values.append(sums if zero is None else np.maximum(sums, zero, out=sums))
     return values

@@ -7,7 +7,7 @@ number, the rows' weight plus i times their weighted labels, so that one additio
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -117,13 +117,17 @@ class Tree:
         counts, lines = uses[:, 1:].sum(axis=1), 1 + self.open_nodes
         picks = 1 + np.argsort(~uses[:, 1:], axis=1, kind="stable")[:, : counts.max()]
         flat, offsets = codes.ravel(), np.vstack([picks[0], picks]).T.copy() * codes.shape[1]
-        is_shared = (picks == picks[0]).all(axis=0)
+        is_shared, has_levels = (picks == picks[0]).all(axis=0), np.append(False, counts > 0)
         # Rows that ended in an earlier leaf are added to a first line, which is dropped.
         by_level = np.zeros((len(offsets), lines, shape.levels), complex)
         by_zone = np.zeros((len(zones), lines), complex)
         for run, line in self._open_lines(shape, zones, codes, np.flatnonzero(copies > 0)):
-            first_cell, weighted = line * shape.levels, _pick(values, run) * _pick(copies, run)
+            weighted = _pick(values, run) * _pick(copies, run)
             np.add.at(by_zone.ravel(), line + _pick(flat, run).astype(int) * lines, weighted)
+            if not counts.all():
+                kept = np.flatnonzero(_pick(has_levels, line))
+                run, line, weighted = _pick(run, kept), _pick(line, kept), _pick(weighted, kept)
+            first_cell = line * shape.levels
             for table, offset, shared in zip(by_level, offsets, is_shared):
                 own = _pick(flat[offset[0] :], run) if shared else _pick(flat, _pick(offset, line) + run)
                 np.add.at(table.ravel(), first_cell + own, weighted)
@@ -132,6 +136,21 @@ class Tree:
         levels, keys = by_level[np.arange(len(offsets)) < counts[:, None]], np.array([at, zones[place]], np.int32)
         return Sums(by_zone.sum(axis=0), levels, keys, by_zone[place, at])
 
+    def smaller_halves(self) -> np.ndarray:
+        """Of each two open siblings, the one with fewer rows. Its mean is the farther from that of their parent."""
+        means = self.nodes["mean"]
+        distances = np.abs(means[-self.open_nodes :].reshape(-1, 2) - means[self._last_parents(), None])
+        return (distances.argmax(axis=1)[:, None] == np.arange(2)).ravel()
+
+    def with_larger_halves(self, sums: Sums, above: Sums) -> Sums:
+        """Complete `sums` that have levels for the smaller halves only, from all levels of the depth `above`."""
+        each = (-1, len(above.levels) // len(above.nodes), above.levels.shape[1])
+        first_above = len(self.nodes) - self.open_nodes - len(above.nodes)
+        parents, smaller = above.levels.reshape(each)[self._last_parents() - first_above], sums.levels.reshape(each)
+        levels = (parents - smaller).repeat(2, axis=0)
+        levels[self.smaller_halves()] = smaller
+        return replace(sums, levels=levels.reshape(-1, each[-1]))
+
     def split(self, shape: Shape, allowed: np.ndarray, sums: Sums) -> Tree:
         """The tree with every open node split where that removes most squared error; ties go to the first input."""
         size, each = (1 + shape.numbers, self.open_nodes), np.arange(self.open_nodes)
@@ -162,6 +181,9 @@ class Tree:
         nodes = np.append(nodes, _leaves(len(nodes), halves.imag / halves.real))
         return Tree(nodes, np.append(self.turns, turns), self.depth + bool(len(halves)), len(halves))
 
+    def _last_parents(self) -> np.ndarray:
+        return np.flatnonzero(self.nodes["child"][: -self.open_nodes] >= len(self.nodes) - self.open_nodes)
+
     def _open_lines(
         self, shape: Shape, zones: np.ndarray, codes: np.ndarray, rows: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:

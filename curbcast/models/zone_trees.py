@@ -170,6 +170,8 @@ class _Growth:
     seed: int
 
     def grow(self, blocks: RDD) -> list[Tree]:
+        if self.trees == 1:
+            return [_single_tree(self.shape, self.depth, blocks)]
         trees = dict.fromkeys(range(self.trees), Tree.root(self.shape))
         for _ in range(self.depth):
             if growing := {number: tree for number, tree in trees.items() if tree.open_nodes}:
@@ -177,10 +179,9 @@ class _Growth:
         return list(trees.values())
 
     def _deepen(self, blocks: RDD, trees: dict[int, Tree]) -> list[tuple[int, Tree]]:
-        def summarize(block: Block, numbers: Sequence[int] = (0,)) -> Iterator[tuple[int, Sums]]:
+        def summarize(block: Block, numbers: Sequence[int]) -> Iterator[tuple[int, Sums]]:
             zones, levels, labels = block
-            (present, codes), values = own_zones(zones, levels), np.ones(len(labels), complex)
-            values.imag = labels if labels.dtype.kind == "u" else np.rint(labels / _LABEL_STEP) * _LABEL_STEP
+            (present, codes), values = own_zones(zones, levels), _values(labels)
             for number in numbers:
                 uses, copies = self._drawn(number, trees[number]) > 0, self._copies(number, zones)
                 yield number, trees[number].sums(self.shape, uses, codes, values, copies, present)
@@ -189,20 +190,14 @@ class _Growth:
             number, sums = total
             return number, trees[number].split(self.shape, self._allowed(number, trees[number]), sums)
 
-        if self.trees == 1:
-            fan_in = min(FAN_IN, max(3, _NODES_AT_ONCE // trees[0].open_nodes))
-            steps = max(1, math.ceil(math.log(blocks.getNumPartitions(), fan_in)))
-            return [split((0, blocks.flatMap(summarize).values().treeReduce(operator.add, steps)))]
         count = _reads_per_block(len(trees), blocks.getNumPartitions(), blocks.context.defaultParallelism)
         tasks = blocks.cartesian(blocks.context.parallelize([list(trees)[at::count] for at in range(count)], count))
         sums = tasks.flatMap(lambda task: summarize(*task))
         return sums.reduceByKey(operator.add, math.ceil(len(trees) / _TREES_PER_TASK), int).map(split).collect()
 
     def _copies(self, number: int, zones: np.ndarray) -> np.ndarray:
-        """How often a tree takes each row of a block: in a forest Poisson counts with mean 1, unless all are 0."""
+        """How often a tree takes each row of a block: Poisson counts with mean 1, unless all are 0."""
         rows = len(zones)
-        if self.trees == 1:
-            return np.ones(rows, np.uint8)
         shares = np.cumsum([0, *(math.exp(-1) / math.factorial(count) for count in range(12))])
         table = np.arange(12, dtype=np.uint8).repeat(np.diff(np.rint(shares * 2**16)).astype(int))
         draws = self._random(number, 0, int(zones[0])).bit_generator.random_raw(math.ceil(rows / 4))
@@ -212,19 +207,46 @@ class _Growth:
     def _drawn(self, number: int, tree: Tree) -> np.ndarray:
         """Per open node, how many slots of the zone and of each numeric input it may use. Every task draws the same."""
         sizes = [self.shape.zone_slots] + [1] * self.shape.numbers
-        wanted = math.ceil(self.shape.slots / 3) if self.trees > 1 else self.shape.slots
+        wanted = math.ceil(self.shape.slots / 3)
         return self._random(number, 1, tree.depth).multivariate_hypergeometric(sizes, wanted, tree.open_nodes)
 
     def _allowed(self, number: int, tree: Tree) -> np.ndarray:
         """Per open node, which slots of the vector those are."""
         drawn, random = self._drawn(number, tree), self._random(number, 2, tree.depth)
         zone = np.arange(self.shape.zone_slots) < drawn[:, :1]
-        return np.hstack([random.permuted(zone, axis=1) if self.trees > 1 else zone, drawn[:, 1:] > 0])
+        return np.hstack([random.permuted(zone, axis=1), drawn[:, 1:] > 0])
 
     def _random(self, *keys: int) -> np.random.Generator:
         return np.random.default_rng([self.seed % 2**64, *keys])
 
 
+def _single_tree(shape: Shape, depth: int, blocks: RDD) -> Tree:
+    """Grow one tree on all rows and slots. Only the smaller of two siblings is summed; the other is the rest."""
+    tree, above, block_count = Tree.root(shape), None, blocks.getNumPartitions()
+    while tree.open_nodes and tree.depth < depth:
+        uses = np.ones((tree.open_nodes, 1 + shape.numbers), bool)
+        if above:
+            uses[~tree.smaller_halves(), 1:] = False
+        fan_in = min(FAN_IN, max(3, _NODES_AT_ONCE // tree.open_nodes))
+        steps = max(1, math.ceil(math.log(block_count, fan_in)))
+        sums = blocks.map(partial(_block_sums, shape, tree, uses)).treeReduce(operator.add, steps)
+        above = tree.with_larger_halves(sums, above) if above else sums
+        tree = tree.split(shape, np.ones((tree.open_nodes, shape.slots), bool), above)
+    return tree
+
+
+def _block_sums(shape: Shape, tree: Tree, uses: np.ndarray, block: Block) -> Sums:
+    zones, levels, labels = block
+    present, codes = own_zones(zones, levels)
+    return tree.sums(shape, uses, codes, _values(labels), np.ones(len(labels), np.uint8), present)
+
+
+def _values(labels: np.ndarray) -> np.ndarray:
+    values = np.ones(len(labels), complex)
+    values.imag = labels if labels.dtype.kind == "u" else np.rint(labels / _LABEL_STEP) * _LABEL_STEP
+    return values
+
+
 def _reads_per_block(trees: int, blocks: int, cores: int) -> int:
     """Among how many tasks to divide a block's trees. Each reads it anew, which pays only if cores would be idle."""
 

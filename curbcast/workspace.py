@@ -7,6 +7,7 @@ outlives any executor.
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -17,6 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from curbcast.session import on_one_machine
 from curbcast.sources.files import locate
 
+# The frames of the `cached` blocks that are open now, in any thread.
+_in_use: list[DataFrame] = []
+_caching = threading.Lock()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The session's shared folder. Only a single-machine session may leave it unset and get a temporary one."""
@@ -58,8 +63,16 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache `rows` for the length of a block. Lost partitions are recomputed from their lineage."""
+    """Cache `rows` for the length of a block. Lost partitions are recomputed from their lineage.
+
+    Spark keeps one cache for equal plans, so of overlapping blocks on the same rows only the last may release it.
+    """
+    with _caching:
+        _in_use.append(rows.persist())
     try:
-        yield rows.persist()
+        yield rows
     finally:
-        rows.unpersist()
+        with _caching:
+            _in_use.remove(rows)
+            if not any(map(rows.sameSemantics, _in_use)):
+                rows.unpersist()

@@ -18,3 +18,20 @@ def test_sums_over_a_blocks_own_zones_land_in_the_nodes_that_prediction_reaches(
         assert sums.nodes.tolist() == expected[-tree.open_nodes :].tolist()
         tree = tree.split(shape, uses, sums)
     assert set(tree.nodes["input"]) == {0, 1, 2} and sums.nodes.real.sum() < copies.sum()
+
+
+def test_the_larger_of_two_siblings_gets_its_sums_without_being_summed():
+    random, shape, rows = np.random.default_rng(2), Shape(zones=40, indicators=False, numbers=2, levels=16), 5_000
+    codes = np.vstack([random.integers(0, 40, rows), random.integers(0, 16, (2, rows))])
+    values = 1 + 1j * np.where(codes[1] < 4, 0, 50 + codes[0] % 7 + codes[2] + random.integers(0, 8, rows) / 4)
+    copies, tree = np.ones(rows, int), Tree.root(shape)
+    above = tree.sums(shape, np.ones((1, 3), bool), codes, values, copies)
+    for _ in range(5):
+        tree = tree.split(shape, np.ones((tree.open_nodes, 3), bool), above)
+        uses, smaller = np.ones((tree.open_nodes, 3), bool), tree.smaller_halves()
+        expected = tree.sums(shape, uses, codes, values, copies)
+        uses[~smaller, 1:] = False
+        halves = tree.sums(shape, uses, codes, values, copies)
+        above = tree.with_larger_halves(halves, above)
+        assert halves.levels.real.sum() <= expected.levels.real.sum() / 2
+        assert all(np.array_equal(part, vars(above)[name]) for name, part in vars(expected).items())

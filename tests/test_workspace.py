@@ -5,7 +5,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from curbcast.workspace import materialize, shared_root
+from curbcast.workspace import cached, materialize, shared_root
 
 
 def stand_in(master, settings):
@@ -35,3 +35,11 @@ def test_a_single_machine_gets_one_temporary_folder():
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     files = materialize(spark.range(3), "numbers").inputFiles()
     assert files and all(urlparse(file).path.startswith(urlparse(shared_root(spark)).path) for file in files)
+
+
+def test_equal_rows_stay_cached_until_their_last_user_is_done(spark):
+    with cached(spark.range(17)) as rows:
+        with cached(spark.range(17)), cached(spark.range(18)) as others:
+            assert others.storageLevel.useMemory
+        assert rows.storageLevel.useMemory and not others.storageLevel.useMemory
+    assert not rows.storageLevel.useMemory
