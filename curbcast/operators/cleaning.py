@@ -8,13 +8,15 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbcast.functions.clock import floor_to_hour, instant, minutes_between
 from curbcast.functions.keys import SEED, fingerprint
-from curbcast.operators.quantiles import Quantiles, exact_quantiles
+from curbcast.operators.quantiles import Quantiles, approximate_quantiles, exact_quantiles
 from curbcast.schema import DISTANCE, DROPOFF, DURATION, FARE, HOUR, PASSENGERS, PICKUP, RIDE_SCHEMA, ZONE
+from curbcast.workspace import cached
 
 PASSENGERS_FILLED = "passenger_count_filled"
 
@@ -92,14 +94,28 @@ def clean_trips(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES, raw_rows:
         rules, counted = measure_cap(raw, rules)
         raw_rows = counted.row_count
     valid = valid_trips(raw, rules)
-    distinct = count_copies(valid, raw_rows).drop("copies") if raw_rows else valid.distinct()
-    return distinct.withColumns(
-        {
-            PASSENGERS: F.coalesce(PASSENGERS, F.lit(rules.default_passengers)),
-            DURATION: minutes_between(PICKUP, DROPOFF),
-            PASSENGERS_FILLED: F.col(PASSENGERS).isNull(),
-        }
-    )
+    return _completed(count_copies(valid, raw_rows).drop("copies") if raw_rows else valid.distinct(), rules)
+
+
+def clean_trips_by_time(raw: DataFrame, rules: CleaningRules, raw_rows: int) -> DataFrame:
+    """The trips of `clean_trips` under rules whose cap is set, in partitions that each cover one stretch of time.
+
+    A repeat has its original's pickup time, so the shuffle that finds repeats also prepares storing them by date.
+    A probe places the stretches so that they hold equally many trips. Trips of an instant that would fill one alone
+    are merged where they are read, and spread by all their values.
+    """
+    valid, micros = valid_trips(raw, rules), F.unix_micros(PICKUP)
+    shares = max(math.ceil(raw_rows / _ROWS_PER_TASK), raw.sparkSession.sparkContext.defaultParallelism, 2)
+    with cached(valid.sample(_PROBES_PER_TASK / _ROWS_PER_TASK, SEED).select(PICKUP)) as probed:
+        counted = probed.groupBy(micros).count()
+        frequent = [found for found, _ in counted.where(F.col("count") >= _PROBES_PER_TASK).collect()]
+        cuts = approximate_quantiles(micros.cast("double"), [at / shares for at in range(1, shares)], 0.1 / shares)
+        (edges,) = probed.where(~micros.isin(frequent)).agg(cuts).first()
+    stretches = Bucketizer(splits=[-math.inf, *sorted(set(edges or [0])), math.inf], inputCol="at", outputCol="share")
+    placed = stretches.transform(valid.where(~micros.isin(frequent)).withColumn("at", micros.cast("double")))
+    dealt = placed.select(*valid.columns, F.col("share").cast("int")).repartitionById(shares, "share")
+    usual = dealt.distinct().drop("share")
+    return _completed(usual.unionByName(valid.where(micros.isin(frequent)).distinct()) if frequent else usual, rules)
 
 
 def clean_measures(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
@@ -178,5 +194,15 @@ def earliest_trips(raw: DataFrame, count: int = 30_000, rules: CleaningRules = D
     return rides.orderBy(*map(F.asc_nulls_last, rides.columns)).limit(count)
 
 
+def _completed(distinct: DataFrame, rules: CleaningRules) -> DataFrame:
+    return distinct.withColumns(
+        {
+            PASSENGERS: F.coalesce(PASSENGERS, F.lit(rules.default_passengers)),
+            DURATION: minutes_between(PICKUP, DROPOFF),
+            PASSENGERS_FILLED: F.col(PASSENGERS).isNull(),
+        }
+    )
+
+
 def _new_year(year: int) -> Column:
     return F.lit(f"{year:04d}-01-01 00:00:00Z").cast("timestamp")

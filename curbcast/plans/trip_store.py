@@ -12,7 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType
 
-from curbcast.operators.cleaning import DEFAULT_RULES, PASSENGERS_FILLED, CleaningRules, clean_trips, measure_cap
+from curbcast.operators.cleaning import (
+    DEFAULT_RULES,
+    PASSENGERS_FILLED,
+    CleaningRules,
+    clean_trips,
+    clean_trips_by_time,
+    measure_cap,
+)
 from curbcast.operators.quality import audit_rules
 from curbcast.schema import DATE, DURATION, PICKUP, TRIP_SCHEMA, struct_of
 from curbcast.sources import files
@@ -50,7 +57,7 @@ class TripStore:
     def rebuild(self, raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> CleaningReport:
         """Overwrite the store with the cleaned `raw` trips. The report is also logged, and kept in the store."""
         rules, counted = measure_cap(raw, rules, audit_rules())
-        clean_rows = self._table.overwrite(clean_trips(raw, rules, counted.row_count))
+        clean_rows = self._table.overwrite(clean_trips_by_time(raw, rules, counted.row_count), gathered=True)
         self.keep_rules(rules)
         report = CleaningReport(rules.distance_cap, counted.row_count, clean_rows, counted.tallies)
         figures = json.dumps(asdict(report) | {"kept_pct": report.kept_pct})

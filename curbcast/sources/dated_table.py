@@ -87,13 +87,17 @@ class DatedTable:
         """The dates that `rows` fall on: one value per day, however many rows there are."""
         return sorted(date for (date,) in rows.select(F.to_date(self.time_column)).distinct().collect())
 
-    def overwrite(self, rows: DataFrame) -> int:
-        """Replace the whole table and count the rows as they are written. A folder with other content is refused."""
+    def overwrite(self, rows: DataFrame, gathered: bool = False) -> int:
+        """Replace the whole table and count the rows as they are written. A folder with other content is refused.
+
+        Rows that are `gathered` into partitions of few dates each are written from where they are.
+        """
         for name in files.entry_names(self.spark, self.path):
             if not name.startswith((f"{DATE}=", "_", ".")):
                 raise FileExistsError(f"{self.path} holds {name}, so it is not a table that may be replaced.")
         written = Observation()
-        self._writer(rows, written).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+        writer = self._writer(rows, written, gathered)
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
         return written.get["rows"]
 
     def append_new(self, rows: DataFrame) -> None:
@@ -151,11 +155,13 @@ class DatedTable:
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
         files.write_text(self.spark, f"{self.path}/{_MERGE_STATE}", "done")
 
-    def _writer(self, rows: DataFrame, written: Observation | None = None) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, written: Observation | None = None, gathered: bool = False) -> DataFrameWriter:
         # Spark's default form of timestamps has no statistics by which a scan could skip anything.
         rows.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-        # Rebalancing gathers each date into few files, and splits a very busy date over many tasks.
-        dated = rows.select(*self.schema.names, F.to_date(self.time_column).alias(DATE)).hint("rebalance", DATE)
+        dated = rows.select(*self.schema.names, F.to_date(self.time_column).alias(DATE))
+        if not gathered:
+            # Rebalancing gathers each date into few files, and splits a very busy date over many tasks.
+            dated = dated.hint("rebalance", DATE)
         if written is not None:
             # After the shuffle, a task that has to be repeated is still counted only once.
             dated = dated.observe(written, F.count("*").alias("rows"))

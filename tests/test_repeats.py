@@ -1,12 +1,15 @@
 """Finding and removing repeats in tables that are larger than one task's share."""
 
 import re
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from curbcast.operators import cleaning
-from curbcast.schema import PICKUP
+from curbcast.plans.trip_store import TripStore
+from curbcast.schema import DATE, PICKUP
 from curbcast.workspace import materialize
 from tests.support import NAN, assert_same_rows, at, plan_of, trip, trips_frame
 
@@ -57,3 +60,21 @@ def test_a_zone_hour_that_would_fill_a_share_is_spread_by_whole_trips(spark, raw
     found = cleaning.clean_measures(rows, rules)
     assert shares(found) and plan_of(found).count("ENSURE_REQUIREMENTS") == 1
     assert_same_rows(found, cleaning.clean_trips(rows, rules).select(*found.columns))
+
+
+def test_a_store_is_built_with_one_shuffle_of_its_trips(spark, raw, tmp_path):
+    store, rules = TripStore(spark, str(tmp_path / "store")), cleaning.CleaningRules(20.0)
+    with patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as write:
+        report = store.rebuild(raw, rules)
+    expected = cleaning.clean_trips(raw, rules).drop(cleaning.PASSENGERS_FILLED)
+    assert plan_of(write.call_args.args[0]._df).count(") Exchange") == 1
+    assert report.clean_rows == expected.count()
+    assert_same_rows(store.read().drop(DATE), expected)
+
+
+def test_stretches_of_time_stay_even_on_a_busy_date_and_in_a_busy_instant(spark, raw):
+    busy = [*(trip(at(5, second)) for second in range(200)), *(trip(at(6), extra=1.0 * cent) for cent in range(40))]
+    rows, rules = materialize(raw.unionByName(trips_frame(spark, busy * 2)), "rows"), cleaning.CleaningRules(20.0)
+    found = cleaning.clean_trips_by_time(rows, rules, rows.count())
+    assert max(size for _, size in found.groupBy(F.spark_partition_id()).count().collect()) <= 20
+    assert_same_rows(found, cleaning.clean_trips(rows, rules))
