@@ -77,6 +77,9 @@ class ZoneTreesModel(MatrixRegressionModel):
     trees = setting("trees", "each tree's arrays, compressed", TypeConverters.toListString)
     weights = setting("weights", "one weight per tree", TypeConverters.toListFloat)
     averaged = setting("averaged", "whether the sum is divided by the number of trees", TypeConverters.toBoolean)
+    copied = setting("copied", "the columns that the vector is a plain copy of, if any", TypeConverters.toListString)
+
+    defaults = {"copied": []}
 
     @property
     def numFeatures(self) -> int:
@@ -102,12 +105,13 @@ class ZoneTreesModel(MatrixRegressionModel):
         return lambda inputs: _weighted_sum(weighted, _codes(inputs, bounds)) / divisor
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        predict, shape = self.predictor(), self._shape()
+        predict, shape, copied = self.predictor(), self._shape(), self.getOrDefault(self.copied)
+        vector = _vector(self.getFeaturesCol(), copied if set(copied) <= set(dataset.columns) else [])
 
         def predict_batch(vectors: pa.Array) -> pa.Array:
             return pa.array(predict(_inputs(shape, vectors)) if len(vectors) else [], pa.float64())
 
-        prediction = F.arrow_udf(predict_batch, "double")(_entries(self.getFeaturesCol()))
+        prediction = F.arrow_udf(predict_batch, "double")(vector)
         return dataset.withColumn(self.getPredictionCol(), prediction)
 
     def _shape(self) -> Shape:
@@ -121,9 +125,8 @@ class ZoneTreeTrainer:
     """Fits tree models to kept rows in a fixed layout. The rows are coded on first use, once for all models."""
 
     def __init__(self, encoded: DataFrame, encoding: Encoding, zones: int, inputs: Sequence[str]) -> None:
-        # The trees' own encoding only copies columns into its vector, and they reach Arrow much faster than it does.
-        columns = F.struct(*(F.col(name).cast("double") for name in (ZONE_INDEX, *inputs)))
-        self._encoded, self._vector = encoded, columns if encoding is Encoding.TREE else _entries(FEATURES)
+        self._copied = [ZONE_INDEX, *inputs] if encoding is Encoding.TREE else []
+        self._encoded, self._vector = encoded, _vector(FEATURES, self._copied)
         self._shape = partial(Shape, zones, encoding is Encoding.LINEAR, len(inputs))
         self._bounds, self._blocks, self._coding = {}, {}, threading.Lock()
 
@@ -146,6 +149,7 @@ class ZoneTreeTrainer:
             trees=[_to_text(tree) for tree in trees],
             weights=weights,
             averaged=is_forest,
+            copied=self._copied,
         )
 
     def _coded(self, shape: Shape, block_rows: int) -> tuple[list[np.ndarray], RDD]:
@@ -347,6 +351,11 @@ def _narrowed(labels: np.ndarray) -> np.ndarray:
     return labels.astype(np.min_scalar_type(int(labels.max()))) if are_counts else labels
 
 
+def _vector(name: str, copied: Sequence[str]) -> Column:
+    """A vector for the tasks. If it only holds `copied` columns, these go instead: they reach Arrow much faster."""
+    return F.struct(*(F.col(column).cast("double") for column in copied)) if copied else _entries(name)
+
+
 def _entries(vector: str) -> Column:
     """A vector's stored slots and values. A dense one gets an empty list of slots, as null lists reach Arrow slowly."""
     parts = F.unwrap_udt(vector)
