@@ -114,27 +114,31 @@ class Tree:
         """
         if zones is None:
             zones, codes = own_zones(codes[0], codes[1:])
-        counts, lines = uses[:, 1:].sum(axis=1), 1 + self.open_nodes
-        picks = 1 + np.argsort(~uses[:, 1:], axis=1, kind="stable")[:, : counts.max()]
+        counts, lines = uses.sum(axis=1), 1 + self.open_nodes
+        picks = np.argsort(~uses, axis=1, kind="stable")[:, : counts.max()]
         flat, offsets = codes.ravel(), np.vstack([picks[0], picks]).T.copy() * codes.shape[1]
-        is_shared, has_levels = (picks == picks[0]).all(axis=0), np.append(False, counts > 0)
-        # Rows that ended in an earlier leaf are added to a first line, which is dropped.
-        by_level = np.zeros((len(offsets), lines, shape.levels), complex)
-        by_zone = np.zeros((len(zones), lines), complex)
+        is_shared, has_more = (picks == picks[0]).all(axis=0), np.append(False, counts > 1)
+        # A node's first input may be the zone. Rows of earlier leaves are added to a first line, which is dropped.
+        by_first = np.zeros((lines, max(len(zones), shape.levels)), complex)
+        by_others = np.zeros((len(offsets) - 1, lines, shape.levels), complex)
+
+        def code(turn: int, run: np.ndarray, line: np.ndarray) -> np.ndarray:
+            offset = offsets[turn]
+            return _pick(flat[offset[0] :], run) if is_shared[turn] else _pick(flat, _pick(offset, line) + run)
+
         for run, line in self._open_lines(shape, zones, codes, np.flatnonzero(copies > 0)):
             weighted = _pick(values, run) * _pick(copies, run)
-            np.add.at(by_zone.ravel(), line + _pick(flat, run).astype(int) * lines, weighted)
-            if not counts.all():
-                kept = np.flatnonzero(_pick(has_levels, line))
+            np.add.at(by_first.ravel(), line * by_first.shape[1] + code(0, run, line), weighted)
+            if counts.min() == 1:
+                kept = np.flatnonzero(_pick(has_more, line))
                 run, line, weighted = _pick(run, kept), _pick(line, kept), _pick(weighted, kept)
             first_cell = line * shape.levels
-            for table, offset, shared in zip(by_level, offsets, is_shared):
-                own = _pick(flat[offset[0] :], run) if shared else _pick(flat, _pick(offset, line) + run)
-                np.add.at(table.ravel(), first_cell + own, weighted)
-        by_level, by_zone = by_level.swapaxes(0, 1)[1:], by_zone[:, 1:]
-        place, at = np.divmod(np.flatnonzero((by_zone.real > 0) & uses[:, 0]), self.open_nodes)
-        levels, keys = by_level[np.arange(len(offsets)) < counts[:, None]], np.array([at, zones[place]], np.int32)
-        return Sums(by_zone.sum(axis=0), levels, keys, by_zone[place, at])
+            for turn, table in enumerate(by_others, start=1):
+                np.add.at(table.ravel(), first_cell + code(turn, run, line), weighted)
+        by_first, is_numeric = by_first[1:], (np.arange(len(offsets)) < counts[:, None]) & (picks > 0)
+        levels = np.hstack([by_first[:, None, : shape.levels], by_others.swapaxes(0, 1)[1:]])[is_numeric]
+        at, place = np.divmod(np.flatnonzero((by_first.real > 0) & uses[:, :1]), by_first.shape[1])
+        return Sums(by_first.sum(axis=1), levels, np.array([at, zones[place]], np.int32), by_first[at, place])
 
     def smaller_halves(self) -> np.ndarray:
         """Of each two open siblings, the one with fewer rows. Its mean is the farther from that of their parent."""

@@ -1,5 +1,7 @@
 """The arithmetic of growing one tree on one block of rows."""
 
+from unittest.mock import Mock
+
 import numpy as np
 
 from curbcast.models.tree import Shape, Tree, own_zones
@@ -35,3 +37,12 @@ def test_the_larger_of_two_siblings_gets_its_sums_without_being_summed():
         above = tree.with_larger_halves(halves, above)
         assert halves.levels.real.sum() <= expected.levels.real.sum() / 2
         assert all(np.array_equal(part, vars(above)[name]) for name, part in vars(expected).items())
+
+
+def test_a_row_is_added_only_for_the_inputs_that_its_node_uses(monkeypatch):
+    shape = Shape(zones=3, indicators=False, numbers=2, levels=2)
+    codes, values = np.array([[0, 1, 2], [0, 1, 1], [1, 1, 0]]), 1 + 1j * np.array([2.0, 7.0, 4.0])
+    monkeypatch.setattr(np, "add", Mock(wraps=np.add))
+    sums = Tree.root(shape).sums(shape, np.array([[False, False, True]]), codes, values, np.array([1, 1, 2]))
+    assert np.add.at.call_count == 1
+    assert (sums.nodes.tolist(), sums.levels.tolist(), sums.zone_sums.size) == ([4 + 17j], [[2 + 8j, 2 + 9j]], 0)
