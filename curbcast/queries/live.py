@@ -10,6 +10,7 @@ from curbcast.plans.serving import output_heads
 from curbcast.queries.features import hourly_zone_panel
 from curbcast.queries.models import score_latest_day
 from curbcast.schema import HOUR, RIDE_SCHEMA
+from curbcast.session import run_concurrently
 from curbcast.sources.parquet import stream_parquet
 from curbcast.sources.tables import read_table, tables_glob
 from curbcast.streaming import forecasts
@@ -43,7 +44,8 @@ def stream_batch_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def published_output_heads(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The first ten published predictions and the first five committed rows of the stream, as a check after a run."""
-    return output_heads(score_latest_day(spark, sf_dir), read_closed_hours(spark, _closed_hours(spark, sf_dir)))
+    predictions, closed = run_concurrently(spark, lambda job: job(spark, sf_dir), (score_latest_day, _closed_hours))
+    return output_heads(predictions, read_closed_hours(spark, closed))
 
 
 def _closed_hours(spark: SparkSession, sf_dir: str) -> str:
