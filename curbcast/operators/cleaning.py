@@ -97,6 +97,11 @@ def clean_trips(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES, raw_rows:
     return _completed(count_copies(valid, raw_rows).drop("copies") if raw_rows else valid.distinct(), rules)
 
 
+def needs_shares(row_count: int) -> bool:
+    """Whether there are more rows than one task compares for repeats. Fewer are not worth a probe."""
+    return row_count > _ROWS_PER_TASK
+
+
 def clean_trips_by_time(raw: DataFrame, rules: CleaningRules, raw_rows: int) -> DataFrame:
     """The trips of `clean_trips` under rules whose cap is set, in partitions that each cover one stretch of time.
 
@@ -115,7 +120,8 @@ def clean_trips_by_time(raw: DataFrame, rules: CleaningRules, raw_rows: int) ->
     placed = stretches.transform(valid.where(~micros.isin(frequent)).withColumn("at", micros.cast("double")))
     dealt = placed.select(*valid.columns, F.col("share").cast("int")).repartitionById(shares, "share")
     usual = dealt.distinct().drop("share")
-    return _completed(usual.unionByName(valid.where(micros.isin(frequent)).distinct()) if frequent else usual, rules)
+    busy = valid.where(micros.isin(frequent)).distinct().repartition(shares, *valid.columns)
+    return _completed(usual.unionByName(busy) if frequent else usual, rules)
 
 
 def clean_measures(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:

@@ -19,6 +19,7 @@ from curbcast.operators.cleaning import (
     clean_trips,
     clean_trips_by_time,
     measure_cap,
+    needs_shares,
 )
 from curbcast.operators.quality import audit_rules
 from curbcast.schema import DATE, DURATION, PICKUP, TRIP_SCHEMA, struct_of
@@ -57,7 +58,9 @@ class TripStore:
     def rebuild(self, raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> CleaningReport:
         """Overwrite the store with the cleaned `raw` trips. The report is also logged, and kept in the store."""
         rules, counted = measure_cap(raw, rules, audit_rules())
-        clean_rows = self._table.overwrite(clean_trips_by_time(raw, rules, counted.row_count), gathered=True)
+        by_time = needs_shares(counted.row_count)
+        clean = clean_trips_by_time if by_time else clean_trips
+        clean_rows = self._table.overwrite(clean(raw, rules, counted.row_count), gathered=by_time)
         self.keep_rules(rules)
         report = CleaningReport(rules.distance_cap, counted.row_count, clean_rows, counted.tallies)
         figures = json.dumps(asdict(report) | {"kept_pct": report.kept_pct})

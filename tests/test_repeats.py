@@ -63,6 +63,7 @@ def test_a_zone_hour_that_would_fill_a_share_is_spread_by_whole_trips(spark, raw
 
 
 def test_a_store_is_built_with_one_shuffle_of_its_trips(spark, raw, tmp_path):
+    raw = raw.unionByName(raw).where(F.col(PICKUP) >= at(11))
     store, rules = TripStore(spark, str(tmp_path / "store")), cleaning.CleaningRules(20.0)
     with patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as write:
         report = store.rebuild(raw, rules)
